@@ -1,0 +1,28 @@
+"""The subject and body of MIME mail."""
+
+from email import message_from_bytes, policy
+
+from pyspark.sql import Column
+
+from crawlsift.formats.base import attempt
+from crawlsift.schemas import BOOLEAN, STRING, schema_of
+from crawlsift.workers import value_udf
+
+MESSAGE = schema_of(subject=STRING, body=STRING, is_html=BOOLEAN)
+
+
+def _message(payload: bytes) -> tuple[str, str, bool]:
+    message = message_from_bytes(payload, policy=policy.default)
+    body = message.get_body(("plain", "html"))
+    texts = str(message.get("Subject", "")), "" if body is None else body.get_content()
+    subject, content = (text.encode(errors="replace").decode() for text in texts)
+    return subject, content, body is not None and body.get_content_subtype() == "html"
+
+
+def parse_mail(payload: bytes) -> tuple[str, str, bool] | None:
+    return attempt(_message, payload)[0]
+
+
+def read_mail(payload: Column) -> Column:
+    """The decoded `MESSAGE`, preferring a plain body to an HTML one; null if it cannot be decoded."""
+    return value_udf(parse_mail, MESSAGE)(payload)
