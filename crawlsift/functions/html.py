@@ -24,13 +24,13 @@ _CONTROL_CODES = "".join(chr(code) for code in range(128, 160))
 _CONTROL_MEANINGS = "".join(bytes([code]).decode("windows-1252", "ignore") or chr(code) for code in range(128, 160))
 
 
-def _blank_out(text: Column, opening: str, closing: str) -> Column:
-    """Replace every stretch from '<' and `opening` to `closing` by a space.
+def _blank_out(text: Column, opening: str, rest: str) -> Column:
+    """Replace every stretch of '<', `opening` and `rest` by a space.
 
-    After an opening that is never closed no later one can be, so the second branch keeps the rest in one step
-    where a plain search would scan it again for each opening.
+    After an opening that is never closed no later one can be, so the second branch keeps the remaining text in one
+    step where a plain search would scan it again for each opening.
     """
-    return F.regexp_replace(text, f"(?s)<{opening}(?:.*?{closing}|(?<=(<{opening}))(.*))", "$1$2 ")
+    return F.regexp_replace(text, f"(?s)<{opening}(?:{rest}|(?<=(<{opening}))(.*))", "$1$2 ")
 
 
 def _named_character(name: Column) -> Column:
@@ -81,9 +81,9 @@ def html_to_text(html: Column) -> Column:
     Comments, scripts, styles and the head are left out, other tags vanish, entities are decoded and white space
     is tidied.
     """
-    text = _blank_out(html, "!--", "-->")
+    text = _blank_out(html, "!--", ".*?-->")
     for element in HIDDEN_ELEMENTS:
-        text = _blank_out(text, rf"(?i:{element})(?=[\s/>])", rf"</(?i:{element})\s*+>")
+        text = _blank_out(text, rf"(?i:{element})(?=[\s/>])", rf"[^>]*+>.*?</(?i:{element})\s*+>")
     text = F.regexp_replace(text, rf"(?i)</?(?:{'|'.join(BLOCK_ELEMENTS)})(?:[\s/][^>]*+)?(?:>|\z)", "\n")
     text = F.regexp_replace(text, "<[^>]*+>?", "")
     return tidy(decode_entities(text))

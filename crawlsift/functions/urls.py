@@ -15,7 +15,7 @@ _ORIGIN = r"""(?x)
     \A (?i:url:)? ((?i:https?|ftp|file)) :            # protocol
     (?: // (?: [^/@]* @ [^/@]* @ [^/]*                # an authority with several '@' has no host
              | (?: [^/@]* @ )?+                       # user information
-               ( \[ [^\]/]* \] | [^/:]* )             # host
+               ( (?> \[ [^\]/]* \] | [^/:]* ) )       # host
                (?: : [0-9]* )? (?= / | \z ) )         # port
       | (?! // ) )
 """

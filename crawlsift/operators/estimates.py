@@ -42,7 +42,8 @@ def heavy_hosts(records: DataFrame, share: float = 0.01) -> DataFrame:
         .groupBy(F.spark_partition_id() % _MERGE_GROUPS)
         .agg(F.count("*").alias("records"), F.expr(f"approx_top_k_accumulate(host, {counters})").alias("sketch"))
     )
-    merged = partial.agg(
+    # Grouping by a constant gives no row for an empty input, on which an ungrouped merge would fail.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.sum("records").alias("records"), F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch")
     )
     return (

@@ -67,8 +67,10 @@ class ArchiveReader:
                 self.cut_off |= not is_complete
                 if is_complete:
                     yield Frame(offset, head, block_length, block)
-            elif is_first or not self._skip_damage():
+            elif is_first and (self._start or not self._buffer.startswith(SIGNATURES[PLAIN])):
                 break
+            elif not self._skip_damage():
+                return
             is_first = False
         if self.packaging == GZIP and not self._start:
             # A gzip file that holds no archive is still read to its end, to learn whether it is cut off.

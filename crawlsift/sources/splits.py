@@ -29,7 +29,7 @@ def _leads_to(stream: BinaryIO, size: int, start: int, stop: int) -> int | None:
     """Where the next stretch begins if one begins at `start` and reaches `stop`; None if no record is there."""
     reader = ArchiveReader(stream, start, stop)
     records = sum(1 for _ in reader)
-    return (reader.resume_at or size) if records else None
+    return reader.resume_at or (size if records or not start else None)
 
 
 def _signature_positions(stream: BinaryIO, start: int, stop: int) -> Iterator[int]:
@@ -46,7 +46,8 @@ def _cut(large: DataFrame, split_bytes: int) -> DataFrame:
 
     def guess_hop(file_path: str, uri: str, size: int, boundary: int) -> Iterator[tuple]:
         with open_file(uri, opened) as stream:
-            for start in _signature_positions(stream, boundary, min(size, boundary + split_bytes)):
+            guesses = _signature_positions(stream, boundary, min(size, boundary + split_bytes)) if boundary else [0]
+            for start in guesses:
                 if stop := _leads_to(stream, size, start, boundary + split_bytes):
                     yield file_path, uri, size, start, stop
                     return
