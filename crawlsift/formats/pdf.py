@@ -1,7 +1,10 @@
 """The lines of text that PDF pages draw, and where they draw them (ISO 32000, chapter 9)."""
 
+from codecs import charmap_decode
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from math import hypot
+from struct import unpack_from
 
 from pyspark.sql import Column
 from pyspark.sql.types import ArrayType, DoubleType
@@ -15,13 +18,15 @@ LINE = schema_of(x=DoubleType(), y=DoubleType(), size=DoubleType(), text=STRING)
 
 _IDENTITY = (1.0, 0.0, 0.0, 1.0, 0.0, 0.0)
 _STARTS_LINE = {b"BT", b"Td", b"TD", b"Tm", b"T*", b"'", b'"'}
-_SHOWS_TEXT = {b"Tj", b"TJ", b"'", b'"'}
+_SHOWS_STRING = {b"Tj", b"'", b'"'}
 # A move within a line, in thousandths of the font size, from which on it is read as a space.
 _WORD_GAP = -200
+_WINDOWS_1252 = bytes(range(256)).decode("windows-1252", "replace")
+_UNKNOWN = "\N{REPLACEMENT CHARACTER}"
 
 
 def _windows_1252(codes: bytes) -> str:
-    return codes.decode("windows-1252", "replace")
+    return charmap_decode(codes, "strict", _WINDOWS_1252)[0]
 
 
 def _unicode_decoder(table: bytes) -> Callable[[bytes], str]:
@@ -36,15 +41,48 @@ def _unicode_decoder(table: bytes) -> Callable[[bytes], str]:
                 if isinstance(target, bytes):
                     target = [(int.from_bytes(target) + step).to_bytes(len(target)) for step in range(len(codes))]
                 targets.update(zip((code.to_bytes(len(low)) for code in codes), target))
-    width = max(map(len, targets), default=1)
-    characters = {bytes([code]): _windows_1252(bytes([code])) for code in range(256)} if width == 1 else {}
-    characters.update((code, target.decode("utf-16-be", "replace")) for code, target in targets.items())
+    characters = {int.from_bytes(code): target.decode("utf-16-be", "replace") for code, target in targets.items()}
+    if all(len(code) == 1 for code in targets):
+        narrow = dict(enumerate(_WINDOWS_1252)) | characters
+        return lambda shown: charmap_decode(shown, "strict", narrow)[0]
+    wide = defaultdict(lambda: _UNKNOWN, characters).__getitem__
+    return lambda shown: "".join(map(wide, unpack_from(f">{len(shown) // 2}H", shown))) + _UNKNOWN * (len(shown) % 2)
 
-    def decode(shown: bytes) -> str:
-        starts = range(0, len(shown), width)
-        return "".join([characters.get(shown[at : at + width], "\N{REPLACEMENT CHARACTER}") for at in starts])
 
-    return decode
+def _drawing(pdf: PdfFile, content: bytes, resources: dict, decoders: dict) -> Iterator[tuple[bytes, list, str]]:
+    """Each operator of a page and of the forms that it draws, with its operands and the text that it shows."""
+    decode, saved = _windows_1252, []
+    for operator, operands, _ in statements(content):
+        text = ""
+        if operator in _SHOWS_STRING:
+            text = decode(operands[-1])
+        elif operator == b"TJ":
+            text = "".join([decode(it) if isinstance(it, bytes) else " " * (it <= _WORD_GAP) for it in operands[-1]])
+        elif operator == b"Tf":
+            table = pdf.resolve(resources, "Font", operands[0], "ToUnicode")
+            if isinstance(table, dict) and id(table) not in decoders:
+                decoders[id(table)] = _unicode_decoder(pdf.stream(table))
+            decode = decoders.get(id(table), _windows_1252)
+        elif operator == b"q":
+            saved.append(decode)
+        elif operator == b"Q" and saved:
+            decode = saved.pop()
+        elif operator == b"Do" and pdf.resolve(resources, "XObject", operands[0], "Subtype") == "Form":
+            form = pdf.resolve(resources, "XObject", operands[0])
+            yield from [(b"q", [], ""), (b"cm", pdf.listed(form, "Matrix") or _IDENTITY, "")]
+            yield from _drawing(pdf, pdf.stream(form), pdf.resolve(form, "Resources") or resources, decoders)
+            operator = b"Q"
+        yield operator, operands, text
+
+
+def _drawings(payload: bytes) -> Iterator[Iterator[tuple[bytes, list, str]]]:
+    pdf, decoders = PdfFile(payload), {}
+    return (_drawing(pdf, content, resources, decoders) for content, resources in pdf.pages())
+
+
+def _page_texts(payload: bytes) -> Iterator[str]:
+    for drawing in _drawings(payload):
+        yield "".join(["\n" + text if operator in _STARTS_LINE else text for operator, _, text in drawing])
 
 
 def _product(first, second) -> tuple[float, ...]:
@@ -52,61 +90,41 @@ def _product(first, second) -> tuple[float, ...]:
     return a * g + b * i, a * h + b * j, c * g + d * i, c * h + d * j, e * g + f * i + k, e * h + f * j + m
 
 
-def _drawn_lines(pdf: PdfFile, content: bytes, resources: dict, decoders: dict, page_matrix=_IDENTITY) -> list[dict]:
+def _placed_lines(drawing: Iterator[tuple[bytes, list, str]]) -> list[dict]:
     lines: list[dict] = []
     saved: list[tuple] = []
-    line, line_matrix, decode, size, leading = None, _IDENTITY, _windows_1252, 1.0, 0.0
-    for operator, operands, _ in statements(content):
-        if operator in _STARTS_LINE:
-            line = None
-            if operator in (b"BT", b"Tm"):
-                line_matrix = operands if operator == b"Tm" else _IDENTITY
-            else:
-                right, up = operands if operator in (b"Td", b"TD") else (0.0, -leading)
-                leading = -up if operator == b"TD" else leading
-                line_matrix = _product((1, 0, 0, 1, right, up), line_matrix)
-        if operator in _SHOWS_TEXT:
-            if line is None:
-                *_, c, d, x, y = _product(line_matrix, page_matrix)
-                lines.append(line := {"x": x, "y": y, "size": abs(size) * hypot(c, d), "text": ""})
-            shown = operands[-1] if operator == b"TJ" else operands[-1:]
-            line["text"] += "".join([decode(it) if isinstance(it, bytes) else " " * (it <= _WORD_GAP) for it in shown])
+    line, line_matrix, page_matrix, size, leading = None, _IDENTITY, _IDENTITY, 1.0, 0.0
+    for operator, operands, text in drawing:
+        if operator in (b"BT", b"Tm"):
+            line, line_matrix = None, operands if operator == b"Tm" else _IDENTITY
+        elif operator in _STARTS_LINE:
+            right, up = operands if operator in (b"Td", b"TD") else (0.0, -leading)
+            leading = -up if operator == b"TD" else leading
+            line, line_matrix = None, _product((1, 0, 0, 1, right, up), line_matrix)
         elif operator == b"Tf":
-            table, size = pdf.resolve(resources, "Font", operands[0], "ToUnicode"), operands[1]
-            if isinstance(table, dict) and id(table) not in decoders:
-                decoders[id(table)] = _unicode_decoder(pdf.stream(table))
-            decode = decoders.get(id(table), _windows_1252)
+            _, size = operands
         elif operator == b"TL":
             [leading] = operands
         elif operator == b"cm":
             page_matrix = _product(operands, page_matrix)
         elif operator == b"q":
-            saved.append((page_matrix, decode, size, leading))
+            saved.append((page_matrix, size, leading))
         elif operator == b"Q" and saved:
-            page_matrix, decode, size, leading = saved.pop()
-        elif operator == b"Do" and pdf.resolve(resources, "XObject", operands[0], "Subtype") == "Form":
-            form = pdf.resolve(resources, "XObject", operands[0])
-            matrix = _product(pdf.listed(form, "Matrix") or _IDENTITY, page_matrix)
-            lines += _drawn_lines(pdf, pdf.stream(form), pdf.resolve(form, "Resources") or resources, decoders, matrix)
+            page_matrix, size, leading = saved.pop()
+        if text and line is None:
+            *_, c, d, x, y = _product(line_matrix, page_matrix)
+            lines.append(line := {"x": x, "y": y, "size": abs(size) * hypot(c, d), "text": text})
+        elif text:
+            line["text"] += text
     return lines
 
 
-def _pages(payload: bytes) -> list[list[dict]]:
-    pdf, decoders = PdfFile(payload), {}
-    return [_drawn_lines(pdf, content, resources, decoders) for content, resources in pdf.pages()]
-
-
-def _page_texts(payload: bytes) -> Iterator[str]:
-    for lines in _pages(payload):
-        yield "\n".join(line["text"] for line in lines)
-
-
 def parse_pdf(payload: bytes) -> dict:
     return parsed("PDF file", _page_texts, payload)
 
 
 def place_pdf_lines(payload: bytes) -> list[list[dict]] | None:
-    return attempt(_pages, payload)[0]
+    return attempt(lambda: list(map(_placed_lines, _drawings(payload))))[0]
 
 
 def read_pdf(payload: Column) -> Column:

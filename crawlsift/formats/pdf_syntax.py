@@ -2,6 +2,7 @@
 
 import re
 import zlib
+from binascii import unhexlify
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -9,21 +10,23 @@ from crawlsift.formats.base import DamagedDocument, attempt
 from crawlsift.workers import MAX_VALUE_BYTES
 
 _TOKEN = re.compile(
-    rb"""(?: [\s\0] | %[^\r\n]* )*+
-    (?: \( (?P<literal> (?: [^()\\]++ | \\. )*+ ) \)
+    rb"""[\s\0]*+
+    (?: / (?P<name> [^\s\0()<>\[\]{}/%]*+ )
+      | \( (?P<literal> [^()\\]*+ (?: \\. [^()\\]*+ )*+ ) \)
+      | < (?P<hex> [0-9a-fA-F\s]*+ ) >
+      | (?P<operator> [A-Za-z'"] [^\s\0()<>\[\]{}/%]*+ )
       | (?P<link> \d++ ) \s++ \d++ \s++ R \b
       | (?P<number> [+-]? (?: \d++ \.? \d*+ | \.\d++ ) )
-      | / (?P<name> [^\s\0()<>\[\]{}/%]*+ )
-      | < (?P<hex> [0-9a-fA-F\s]*+ ) >
       | (?P<open> << | \[ )
       | (?P<close> >> | \] )
       | (?P<nested> \( )
-      | (?P<operator> [^\s\0()<>\[\]{}/%]++ | . ) )""",
+      | (?P<ignored> %[^\r\n]*+ | .? ) )""",
     re.VERBOSE | re.DOTALL,
 )
 _PARENTHESIS = re.compile(rb"\\.|[()]", re.DOTALL)
 _ESCAPE = re.compile(rb"\\([0-7]{1,3}|\r\n|.)", re.DOTALL)
 _ESCAPED = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f", b"\r\n": b"", b"\r": b"", b"\n": b""}
+_ESCAPED |= {b"%0*o" % (digits, code): bytes([code & 0xFF]) for digits in (1, 2, 3) for code in range(8**digits)}
 _INLINE_IMAGE_END = re.compile(rb"\sEI(?!\S)|\Z")
 _SECTION = re.compile(rb"(?<!\d)(\d++)\s++\d++\s++obj|trailer")
 _STREAM_START, _STREAM_END = re.compile(rb"\r?\n?"), re.compile(rb"\s*endstream")
@@ -35,9 +38,10 @@ class Link(NamedTuple):
     number: int
 
 
-def _unescape(escape: re.Match) -> bytes:
-    code = escape[1]
-    return bytes([int(code, 8) & 0xFF]) if code[0] in b"01234567" else _ESCAPED.get(code, code)
+def _unescape(literal: bytes) -> bytes:
+    pieces = _ESCAPE.split(literal)
+    pieces[1::2] = map(_ESCAPED.get, pieces[1::2], pieces[1::2])
+    return b"".join(pieces)
 
 
 def _closing_parenthesis(data: bytes, position: int) -> int:
@@ -53,22 +57,24 @@ def statements(data: bytes, position: int = 0) -> Iterator[tuple[bytes, list, in
     """Each operator with its operands and the position after it. Names come as str and strings as bytes."""
     operands: list = []
     enclosing: list[list] = []
-    while token := _TOKEN.match(data, position):
-        kind, position = token.lastgroup, token.end()
+    tokens = _TOKEN.finditer(data, position)
+    while token := next(tokens, None):
+        kind = token.lastgroup
         text = token[kind]
-        if kind == "number":
+        if kind == "operator" and not enclosing:
+            yield text, operands, token.end()
+            operands = []
+            if text == b"ID":
+                tokens = _TOKEN.finditer(data, _INLINE_IMAGE_END.search(data, token.end()).end())
+        elif kind == "number":
             operands.append(float(text))
         elif kind == "name":
             operands.append(text.decode("latin-1"))
+        elif kind == "hex":
+            digits = b"".join(text.split())
+            operands.append(unhexlify(digits + b"0" * (len(digits) % 2)))
         elif kind == "literal":
-            operands.append(_ESCAPE.sub(_unescape, text))
-        elif kind == "operator" and enclosing:
-            operands.append(None)
-        elif kind == "operator":
-            yield text, operands, position
-            operands = []
-            if text == b"ID":
-                position = _INLINE_IMAGE_END.search(data, position).end()
+            operands.append(_unescape(text))
         elif kind == "link":
             operands.append(Link(int(text)))
         elif kind == "open":
@@ -77,13 +83,12 @@ def statements(data: bytes, position: int = 0) -> Iterator[tuple[bytes, list, in
         elif kind == "close":
             items, operands = operands, enclosing.pop()
             operands.append(items if text == b"]" else dict(zip(items[::2], items[1::2])))
-        elif kind == "hex":
-            digits = b"".join(text.split()).decode()
-            operands.append(bytes.fromhex(digits + "0" * (len(digits) % 2)))
-        else:
-            end = _closing_parenthesis(data, position)
-            operands.append(_ESCAPE.sub(_unescape, data[position:end]))
-            position = end + 1
+        elif kind == "operator":
+            operands.append(None)
+        elif kind == "nested":
+            end = _closing_parenthesis(data, token.end())
+            operands.append(_unescape(data[token.end() : end]))
+            tokens = _TOKEN.finditer(data, end + 1)
 
 
 class PdfFile:
@@ -145,12 +150,17 @@ class PdfFile:
                 raise DamagedDocument("a stream is cut off or too large")
         return content
 
-    def pages(self, node: dict | None = None, resources: dict | None = None) -> Iterator[tuple[bytes, dict]]:
+    def pages(self) -> Iterator[tuple[bytes, dict]]:
         """The content and resources of every page, in the order of the page tree."""
-        if node is None:
-            [node] = self.listed(self._trailer, "Root", "Pages")
-        resources = self.resolve(node, "Resources") or resources or {}
-        if "Kids" not in node:
-            yield b"\n".join(map(self.stream, self.listed(node, "Contents"))), resources
-        for child in self.listed(node, "Kids"):
-            yield from self.pages(dict(child), resources)
+        [root] = self.listed(self._trailer, "Root", "Pages")
+        pending, opened = [(root, {})], set()
+        while pending:
+            node, inherited = pending.pop()
+            resources = self.resolve(node, "Resources") or inherited
+            if "Kids" not in node:
+                yield b"\n".join(map(self.stream, self.listed(node, "Contents"))), resources
+            elif id(node) in opened:
+                raise DamagedDocument("the page tree loops")
+            else:
+                opened.add(id(node))
+                pending += [(child, resources) for child in reversed(self.listed(node, "Kids"))]

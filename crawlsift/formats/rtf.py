@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from crawlsift.formats.base import PARSED, DamagedDocument, parsed
 from crawlsift.workers import value_udf
 
-_TOKEN = re.compile(rb"\\([a-zA-Z]+)(-?\d+)? ?|\\'([0-9a-fA-F]{2})|\\(.)|([{}])|([^\\{}\r\n]+)", re.DOTALL)
+_TOKEN = re.compile(rb"\\([a-zA-Z]+)(-?\d+)? ?|((?:[^\\{}\r\n]++|\\'[0-9a-fA-F]{2})++)|\\(.)|([{}])", re.DOTALL)
 _CODE_PAGE = re.compile(rb"(?<!\\)\\ansicpg(\d+)")
 
 # Controls that stand for visible characters, and those that open a group with nothing to show.
@@ -33,7 +33,7 @@ def _visible_pieces(payload: bytes) -> Iterator[bytes | str]:
     hidden, fallback_length, to_skip, position = False, 1, 0, 0
     while token := _TOKEN.search(payload, position):
         position = token.end()
-        word, number, hex_code, symbol, brace, text = token.groups()
+        word, number, text, symbol, brace = token.groups()
         control = word or symbol
         if brace == b"{":
             enclosing.append((hidden, fallback_length))
@@ -47,12 +47,11 @@ def _visible_pieces(payload: bytes) -> Iterator[bytes | str]:
         elif hidden or control in _HIDDEN:
             hidden = True
         elif text:
-            yield text[to_skip:]
-            to_skip = max(0, to_skip - len(text))
+            codes = text.replace(b"\\'", b"\\x").decode("unicode-escape").encode("latin-1")
+            yield codes[to_skip:]
+            to_skip = max(0, to_skip - len(codes))
         elif to_skip:
             to_skip -= 1
-        elif hex_code:
-            yield bytes([int(hex_code, 16)])
         elif control == b"u" and number:
             yield chr(int(number) & 0xFFFF)
             to_skip = fallback_length

@@ -40,9 +40,14 @@ def ascii_lower(text: Column) -> Column:
     return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
 
 
-def first_match(text: Column, pattern: str) -> Column:
-    """The first group of the first match of `pattern`; null, not '', if nothing matches."""
-    return F.get(F.regexp_extract_all(text, F.lit(pattern), 1), 0)
+def first_match(text: Column, pattern: str, group: int = 1) -> Column:
+    """A group of the first match of `pattern`; null, not '', if nothing matches."""
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), group), 0)
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)` with the value computed once. Spark would compute it anew in each branch that mentions it."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
 def total(amount: Column | str) -> Column:

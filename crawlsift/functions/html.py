@@ -11,13 +11,14 @@ from html.entities import html5
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from crawlsift.functions.base import column_function
+from crawlsift.functions.base import column_function, let
 from crawlsift.functions.text import tidy
 
 HIDDEN_ELEMENTS = ("script", "style", "head")
 BLOCK_ELEMENTS = tuple(
     "p div br li ul ol h1 h2 h3 h4 h5 h6 article nav footer header section table tr td th body html".split()
 )
+_BLOCK_NAME = f"/?(?:{'|'.join(BLOCK_ELEMENTS)})"
 
 # HTML reads the numbers 128 to 159 as Windows-1252, where that charset assigns them.
 _CONTROL_CODES = "".join(chr(code) for code in range(128, 160))
@@ -33,6 +34,36 @@ def _blank_out(text: Column, opening: str, rest: str) -> Column:
     return F.regexp_replace(text, f"(?s)<{opening}(?:{rest}|(?<=(<{opening}))(.*))", "$1$2 ")
 
 
+def _strip_rule_by_rule(html: Column) -> Column:
+    """The rules for markup in their order: comments, hidden elements, block tags, any other tags."""
+    text = _blank_out(html, "!--", ".*?-->")
+    for element in HIDDEN_ELEMENTS:
+        text = _blank_out(text, rf"(?i:{element})(?=[\s/>])", rf"[^>]*+>.*?</(?i:{element})\s*+>")
+    text = F.regexp_replace(text, rf"(?i)<{_BLOCK_NAME}(?:[\s/][^>]*+)?(?:>|\z)", "\n")
+    return F.regexp_replace(text, "<[^>]*+>?", "")
+
+
+def _strip_in_one_search(html: Column) -> Column:
+    """The same text for a page whose tags all close and whose hidden parts nest, as nearly all pages' do.
+
+    A replacement can only repeat what it has matched, so '<<' stands in for a space and '<>' for a line feed. At
+    markup for which the order of the rules matters, the search gives up and ends the text with '<'.
+    """
+    hidden, openings = "!--(?>.*?-->)", "!--"
+    for element in HIDDEN_ELEMENTS:
+        inside = rf"(?:[^<]++|<(?:{hidden}|(?!{openings}|/{element}[\s<>])))*+"
+        hidden += rf"|{element}(?=[\s/>])[^<>]*+>{inside}</{element}\s*+>"
+        openings += rf"|{element}[\s/<>]"
+    kinds = (
+        rf"(?={openings})(?<=(<))(?:{hidden})",
+        rf"(?={_BLOCK_NAME}(?:[\s/][^<>]*+)?>)(?<=(<))[^>]*+(>)",
+        rf"(?!{openings})[^<>]*+>",
+        "(?<=(<)).*",
+    )
+    marked = F.regexp_replace(html, f"(?si)<(?:{'|'.join(kinds)})", "$1$1$2$3$4")
+    return F.replace(F.replace(marked, F.lit("<<"), F.lit(" ")), F.lit("<>"), F.lit("\n"))
+
+
 def _named_character(name: Column) -> Column:
     """The characters of an HTML5 entity. Spark searches maps linearly, so the names are grouped by initial."""
     by_initial: dict[str, dict[str, str]] = defaultdict(dict)
@@ -57,7 +88,7 @@ def _numbered_character(name: Column) -> Column:
             .otherwise("\N{REPLACEMENT CHARACTER}")
         )
 
-    return F.transform(F.array(number), character)[0]
+    return let(number, character)
 
 
 @column_function
@@ -68,7 +99,8 @@ def decode_entities(text: Column) -> Column:
         name = F.substring_index(piece, ";", 1)
         is_numbered = name.startswith("#") & name.rlike(r"\A#(?:[0-9]+|[xX][0-9a-fA-F]+)\z")
         character = F.when(is_numbered, _numbered_character(name)).otherwise(_named_character(name))
-        decoded = F.when(piece.contains(";"), F.concat(character, F.substr(piece, F.length(name) + 2)))
+        rest = F.substr(piece.cast("binary"), F.octet_length(name) + 2).cast("string")
+        decoded = F.when(piece.contains(";"), F.concat(character, rest))
         return F.when(position == 0, piece).otherwise(F.coalesce(decoded, F.concat(F.lit("&"), piece)))
 
     return F.array_join(F.transform(F.split(text, "&"), decode_piece), "")
@@ -81,9 +113,5 @@ def html_to_text(html: Column) -> Column:
     Comments, scripts, styles and the head are left out, other tags vanish, entities are decoded and white space
     is tidied.
     """
-    text = _blank_out(html, "!--", ".*?-->")
-    for element in HIDDEN_ELEMENTS:
-        text = _blank_out(text, rf"(?i:{element})(?=[\s/>])", rf"[^>]*+>.*?</(?i:{element})\s*+>")
-    text = F.regexp_replace(text, rf"(?i)</?(?:{'|'.join(BLOCK_ELEMENTS)})(?:[\s/][^>]*+)?(?:>|\z)", "\n")
-    text = F.regexp_replace(text, "<[^>]*+>?", "")
+    text = let(_strip_in_one_search(html), lambda it: F.when(it.endswith("<"), _strip_rule_by_rule(html)).otherwise(it))
     return tidy(decode_entities(text))

@@ -67,10 +67,12 @@ def declared_charset(payload: Column, http_content_type: Column) -> Column:
 def tidy(text: Column) -> Column:
     """Make each run of blanks one space, trim every line and drop the empty ones."""
 
-    # Plain replacement is many times faster than a regular expression, so only lines that need one get it.
+    # Looking for something is many times faster than replacing it, so only what needs a step gets it.
+    def to_space(so_far: Column, blank: Column) -> Column:
+        return F.when(so_far.contains(blank), F.replace(so_far, blank, F.lit(" "))).otherwise(so_far)
+
     def tidy_line(line: Column) -> Column:
         return F.trim(F.when(line.contains("  "), F.regexp_replace(line, "  +", " ")).otherwise(line))
 
-    for blank in _BLANKS:
-        text = F.replace(text, F.lit(blank), F.lit(" "))
-    return F.array_join(F.array_remove(F.transform(F.split(text, "\n"), tidy_line), ""), "\n")
+    lines = F.split(F.aggregate(F.lit(list(_BLANKS)), text, to_space), "\n")
+    return F.array_join(F.array_remove(F.transform(lines, tidy_line), ""), "\n")

@@ -7,18 +7,19 @@ Unicode. These functions split an address without judging or normalising its par
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from crawlsift.functions.base import ascii_lower, column_function
+from crawlsift.functions.base import ascii_lower, column_function, first_match
 
 ID_SEPARATOR = "::"
 
-_ORIGIN = r"""(?x)
-    \A (?i:url:)? ((?i:https?|ftp|file)) :            # protocol
-    (?: // (?: [^/@]* @ [^/@]* @ [^/]*                # an authority with several '@' has no host
-             | (?: [^/@]* @ )?+                       # user information
-               ( (?> \[ [^\]/]* \] | [^/:]* ) )       # host
-               (?: : [0-9]* )? (?= / | \z ) )         # port
+_ORIGIN = r"""(?sx)
+    \A [\x00-\x20]*+ (?i:url:)? ((?i:https?|ftp|file)) :      # 1: protocol
+    (?: // (?: [^/?\#@]*+ @ [^/?\#@]*+ @ [^/?\#]*+            # an authority with several '@' has no host
+             | (?: [^/?\#@]*+ @ )?+                           # user information
+               ( (?> \[ [^/?\#\]]*+ \] | [^/?\#:]*+ ) )       # 2: host
+               (?: : [0-9]*+ )? (?= [/?\#] | \z ) )           # port
       | (?! // ) )
 """
+_PATH = r"([^?\#]*+)"
 _CONTROLS_AND_SPACE = "".join(map(chr, range(0x21)))
 
 _CAPTURE_TIME = r"\A((?!0000)\d{4}-\d\d-\d\dT(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)(?:\.\d+)?Z\z"
@@ -26,29 +27,21 @@ _ID_TIME = r"\A::((?!0000)\d{4})(\d\d)(\d\d)([01]\d|2[0-3])([0-5]\d)([0-5]\d)\z"
 _ID_TIME_LENGTH = len("::yyyyMMddHHmmss")
 
 
-def _without_fragment(address: Column) -> Column:
-    return F.substring_index(F.btrim(address, F.lit(_CONTROLS_AND_SPACE)), "#", 1)
+def _trimmed(address: Column) -> Column:
+    """The address without trailing blanks. Few have any, and looking at one byte is far cheaper than trimming."""
+    ends_in_blank = F.substr(address.cast("binary"), F.lit(-1)) <= b" "
+    return F.when(ends_in_blank, F.rtrim(address, F.lit(_CONTROLS_AND_SPACE))).otherwise(address)
 
 
-def _without_query(address: Column) -> Column:
-    return F.substring_index(_without_fragment(address), "?", 1)
-
-
-def _parts(address: Column) -> dict[str, Column]:
-    """The four parts of an address that is known to be valid."""
-    location = _without_query(address)
-    return {
-        "protocol": F.lower(F.regexp_extract(location, _ORIGIN, 1)),
-        "host": F.regexp_extract(location, _ORIGIN, 2),
-        "path": F.regexp_replace(location, _ORIGIN, ""),
-        "query": F.get(F.split(_without_fragment(address), r"\?", 2), 1),
-    }
+def _protocol(trimmed: Column) -> Column:
+    """Null if the address is invalid."""
+    return F.lower(first_match(trimmed, _ORIGIN))
 
 
 @column_function
 def is_valid_url(address: Column) -> Column:
     """Whether the address is http, https, ftp or file, with a numeric port if it has one. Null for null."""
-    return _without_query(address).rlike(_ORIGIN)
+    return _trimmed(address).rlike(_ORIGIN)
 
 
 @column_function
@@ -58,22 +51,30 @@ def url_parts(address: Column) -> Column:
     The protocol is lower-cased. The host has neither user information nor port. The query is null without a '?'.
     The fragment is dropped, and nothing is decoded.
     """
-    return F.when(is_valid_url(address), F.struct(*(part.alias(name) for name, part in _parts(address).items())))
+    trimmed = _trimmed(address)
+    parts = F.struct(
+        _protocol(trimmed).alias("protocol"),
+        F.regexp_extract(trimmed, _ORIGIN, 2).alias("host"),
+        F.regexp_extract(trimmed, _ORIGIN + _PATH, 3).alias("path"),
+        F.get(F.split(F.substring_index(trimmed, "#", 1), r"\?", 2), 1).alias("query"),
+    )
+    return F.when(trimmed.rlike(_ORIGIN), parts)
 
 
 @column_function
 def site_host(address: Column) -> Column:
     """The host in lower case, for grouping; null for a null or invalid address."""
-    return F.when(is_valid_url(address), ascii_lower(_parts(address)["host"]))
+    return ascii_lower(first_match(_trimmed(address), _ORIGIN, 2))
 
 
 @column_function
 def page_key(address: Column) -> Column:
     """`protocol::host::path::query`, which all captures of a page share. A missing query is written 'null'."""
-    parts = _parts(address)
-    host_and_path = F.regexp_replace(_without_query(address), _ORIGIN, f"$2{ID_SEPARATOR}")
-    key = F.concat_ws(ID_SEPARATOR, parts["protocol"], host_and_path, F.coalesce(parts["query"], F.lit("null")))
-    return F.when(is_valid_url(address), key)
+    trimmed = _trimmed(address)
+    # Fragments are dropped anyway, so one is appended from which the same search takes the word 'null'.
+    pattern = _ORIGIN + _PATH + r"(?: \? ([^\#]*+) .* | .* (null) )"
+    rest = F.regexp_replace(F.concat(trimmed, F.lit("#null")), pattern, ID_SEPARATOR.join(["", "$2", "$3", "$4$5"]))
+    return F.concat(_protocol(trimmed), rest)
 
 
 @column_function

@@ -6,17 +6,13 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crawlsift import storage
+from crawlsift import hadoop, storage
 from crawlsift.functions.routing import KINDS
-from crawlsift.sources.sequence_files import TEXT_CLASS
-
-_OUTPUT_FORMAT = "org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat"
 
 
 def write_pairs(pairs: DataFrame, folder: str) -> None:
     """Write `id` and `value` to a new folder. Text cannot be null, so a null value is written as ''."""
-    rows = pairs.select("id", F.coalesce("value", F.lit(""))).rdd.map(tuple)
-    rows.saveAsNewAPIHadoopFile(folder, _OUTPUT_FORMAT, TEXT_CLASS, TEXT_CLASS)
+    hadoop.write_sequence_files(pairs.select("id", F.coalesce("value", F.lit(""))), folder)
 
 
 def kind_folders(folder: str) -> list[str]:

@@ -5,17 +5,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crawlsift import hadoop
 from crawlsift.functions.routing import KINDS
-from crawlsift.schemas import STRING, schema_of
-
-PAIRS = schema_of(id=STRING, value=STRING)
-TEXT_CLASS = "org.apache.hadoop.io.Text"
 
 
 def read_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """The pairs in one folder, as `id` and `value`."""
-    pairs = spark.sparkContext.sequenceFile(folder, TEXT_CLASS, TEXT_CLASS)
-    return spark.createDataFrame(pairs, PAIRS, verifySchema=False)
+    return hadoop.read_sequence_files(spark, folder).toDF("id", "value")
 
 
 def read_routed_pairs(spark: SparkSession, folder: str) -> DataFrame:

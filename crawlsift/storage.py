@@ -7,23 +7,19 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-SCRATCH_SETTING = "spark.checkpoint.dir"
-
+from crawlsift import hadoop
 
-def _locate(spark: SparkSession, path: str):
-    """The Hadoop file system of `path` and the path within it, so that the session's credentials apply."""
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+SCRATCH_SETTING = "spark.checkpoint.dir"
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """`path` with its scheme and authority, as Spark itself would resolve it."""
-    file_system, location = _locate(spark, path)
+    file_system, location = hadoop.locate(spark, path)
     return file_system.makeQualified(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = hadoop.locate(spark, path)
     return file_system.exists(location)
 
 
@@ -36,20 +32,20 @@ def require_absent(spark: SparkSession, *paths: str) -> None:
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of the entries of a folder; none if the folder is absent."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = hadoop.locate(spark, folder)
     if not file_system.exists(location):
         return []
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
 def total_bytes(spark: SparkSession, path: str) -> int:
-    file_system, location = _locate(spark, path)
+    file_system, location = hadoop.locate(spark, path)
     return file_system.getContentSummary(location).getLength()
 
 
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file. It appears whole or not at all, also on object stores."""
-    file_system, location = _locate(spark, path)
+    file_system, location = hadoop.locate(spark, path)
     file_system.create(location, False).close()
 
 
@@ -76,7 +72,7 @@ def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
     try:
         yield folder
     finally:
-        file_system, location = _locate(spark, folder)
+        file_system, location = hadoop.locate(spark, folder)
         file_system.delete(location, True)
 
 

@@ -145,6 +145,12 @@ def test_random_broken_html(spark):
     check(spark, html_to_text, {page: plain.html_text(page) for page in pages})
 
 
+def test_random_html_whose_hidden_parts_overlap(spark):
+    tags = "<!-- --> <script> </script> <script </script <style> </STYLE> <head> </head> </head <p> <b> > a b"
+    pages = random_joins(tags.split(), 30_000, 9)
+    check(spark, html_to_text, {page: plain.html_text(page) for page in pages})
+
+
 def test_every_named_entity(spark):
     check(spark, decode_entities, {f"&{name}": text if name[-1] == ";" else f"&{name}" for name, text in html5.items()})
 
