@@ -103,7 +103,11 @@ def decode_entities(text: Column) -> Column:
         decoded = F.when(piece.contains(";"), F.concat(character, rest))
         return F.when(position == 0, piece).otherwise(F.coalesce(decoded, F.concat(F.lit("&"), piece)))
 
-    return F.array_join(F.transform(F.split(text, "&"), decode_piece), "")
+    def decode_all(whole: Column) -> Column:
+        decoded = F.array_join(F.transform(F.split(whole, "&"), decode_piece), "")
+        return F.when(whole.contains("&"), decoded).otherwise(whole)
+
+    return let(text, decode_all)
 
 
 @column_function

@@ -55,7 +55,7 @@ def sniff_type(payload: Column) -> Column:
         detected = detected.when(starts_with(signature), media_type)
     return (
         detected.when(starts_with(_XML_START) | starts_with(UTF8_BOM + _XML_START), xml_type)
-        .when(start.rlike(_HTML_MARKUP), media.HTML)
+        .when(start.contains("<") & start.rlike(_HTML_MARKUP), media.HTML)
         .when(~start.contains("\x00"), media.PLAIN)
         .otherwise(media.OCTET_STREAM)
     )

@@ -7,7 +7,7 @@ Unicode. These functions split an address without judging or normalising its par
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from crawlsift.functions.base import ascii_lower, column_function, first_match
+from crawlsift.functions.base import ascii_lower, column_function, first_match, let
 
 ID_SEPARATOR = "::"
 
@@ -64,7 +64,7 @@ def url_parts(address: Column) -> Column:
 @column_function
 def site_host(address: Column) -> Column:
     """The host in lower case, for grouping; null for a null or invalid address."""
-    return ascii_lower(first_match(_trimmed(address), _ORIGIN, 2))
+    return let(first_match(_trimmed(address), _ORIGIN, 2), ascii_lower)
 
 
 @column_function
@@ -83,10 +83,16 @@ def compact_date(warc_date: Column) -> Column:
     return F.regexp_replace(warc_date, "[-TZ:]", "")
 
 
+@column_function
+def capture_id(page: Column, warc_date: Column) -> Column:
+    """The `record_id` for a known `page_key`."""
+    return F.concat(page, F.lit(ID_SEPARATOR), compact_date(warc_date))
+
+
 @column_function
 def record_id(address: Column, warc_date: Column) -> Column:
     """`protocol::host::path::query::date`, the key of a capture; null without a date or a valid address."""
-    return F.concat(page_key(address), F.lit(ID_SEPARATOR), compact_date(warc_date))
+    return capture_id(page_key(address), warc_date)
 
 
 @column_function

@@ -1,5 +1,7 @@
 """Jobs that extract a folder of documents and keep its text up to date."""
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,35 +13,44 @@ from crawlsift.schemas import BOOLEAN, LONG, STRING, TIME, schema_of
 from crawlsift.sinks.keyed_table import KeyedTable
 from crawlsift.sources.folders import read_files
 
+_FILE_TEXTS = schema_of(file_path=STRING, content=STRING, cause=STRING)
+
 
 def export_entries(
-    files: DataFrame, folder: str, *, limit: int | None = TEXT_LIMIT, media_types: tuple[str, ...] | None = None
-) -> DataFrame:
+    files: DataFrame,
+    folder: str,
+    *,
+    table_folder: str | None = None,
+    limit: int | None = TEXT_LIMIT,
+    media_types: tuple[str, ...] | None = None,
+) -> None:
     """Write `(path,text)` and a line feed for each file to a new folder of text files, and log each failure.
 
-    Nothing in an entry is escaped, so the output cannot be split into files again. The same rows are therefore
-    returned as a table of `file_path`, `content` and `cause`. The options are those of `extract_files`.
+    Nothing in an entry is escaped, so the output cannot be split into files again. With `table_folder` the same rows
+    are also kept there for `read_file_texts`. The other options are those of `extract_files`.
     """
-    storage.require_absent(files.sparkSession, folder)
-    extracted = extract_files(files, limit=limit, media_types=media_types)
-    texts = storage.materialize(extracted.select("file_path", "content", "cause"), "file-texts")
-    log_failures(texts.where(F.col("cause").isNotNull()).select("file_path", "cause"), "FAILED %s (%s)")
-    texts.select(F.concat(F.lit("("), "file_path", F.lit(","), "content", F.lit(")"))).write.text(folder)
-    return texts
+    spark = files.sparkSession
+    storage.require_absent(spark, folder)
+    with nullcontext(table_folder) if table_folder else storage.temporary_folder(spark, "file-texts") as table:
+        storage.require_absent(spark, table)
+        extract_files(files, limit=limit, media_types=media_types).select(_FILE_TEXTS.names).write.parquet(table)
+        texts = read_file_texts(spark, table)
+        log_failures(texts.where(F.col("cause").isNotNull()).select("file_path", "cause"), "FAILED %s (%s)")
+        texts.select(F.concat(F.lit("("), "file_path", F.lit(","), "content", F.lit(")"))).write.text(folder)
+
+
+def read_file_texts(spark: SparkSession, table_folder: str) -> DataFrame:
+    """`file_path`, `content` and the `cause` of any failure, from the table that `export_entries` has kept."""
+    return spark.read.schema(_FILE_TEXTS).parquet(table_folder)
 
 
 def run_file_job(
-    spark: SparkSession,
-    input_folder: str | None = None,
-    output_folder: str | None = None,
-    *,
-    limit: int | None = TEXT_LIMIT,
-    media_types: tuple[str, ...] | None = None,
-) -> DataFrame:
-    """`export_entries` for every file below a folder."""
+    spark: SparkSession, input_folder: str | None = None, output_folder: str | None = None, **options
+) -> None:
+    """`export_entries`, with its options, for every file below a folder."""
     require_folders("files", input_folder, output_folder)
     storage.require_absent(spark, output_folder)
-    return export_entries(read_files(spark, input_folder), output_folder, limit=limit, media_types=media_types)
+    export_entries(read_files(spark, input_folder), output_folder, **options)
 
 
 class FileTextTable:
@@ -69,7 +80,7 @@ class FileTextTable:
         """
         latest = keep_last(changes, ["file_path"], self._ORDER)
         if skip_stale:
-            known = self._table.read().select("file_path", F.struct(*self._ORDER).alias("known"))
+            known = self._table.keys().select("file_path", F.struct(*self._ORDER).alias("known"))
             is_newer = F.col("known").isNull() | (F.struct(*self._ORDER) > F.col("known"))
             latest = latest.join(known, "file_path", "left").where(is_newer)
         written = latest.withColumn("content", F.when(~F.col("is_deleted"), F.col("content")))

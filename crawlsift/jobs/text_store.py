@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlsift import storage
+from crawlsift.operators.skew import sieve
 from crawlsift.operators.store import COLUMN_OF_QUALIFIER, fresh_rows, last_per_id, retry_errors, split_puts
 from crawlsift.schemas import LONG, PUTS, STRING, TIME, schema_of
 from crawlsift.sinks.keyed_table import KeyedTable
@@ -45,6 +46,10 @@ class TextStore:
         last_put = F.greatest("content_type_seq", "content_seq").alias("last_put_seq")
         return self._rows.read().select("id", "content_type", "content", "stored_at", last_put)
 
+    def get(self, *ids: str) -> DataFrame:
+        """The rows of a few ids. Files are sorted by id, so Parquet's statistics rule out most of each."""
+        return self.read().where(F.col("id").isin(*ids))
+
     def rejected_puts(self) -> DataFrame:
         return self._rejects.read()
 
@@ -81,7 +86,8 @@ class TextStore:
             put, stored_seq = F.col(f"{column}_put"), F.col(f"{column}_seq")
             cells[f"{column}_seq"] = F.greatest(put["put_seq"], stored_seq)
             cells[column] = F.when(put["put_seq"] == cells[f"{column}_seq"], put["cell_value"]).otherwise(F.col(column))
-        self._write(last_puts.join(self._rows.read(), "id", "left").withColumns(cells))
+        touched = sieve(self._rows.read(), puts, ["id"])
+        self._write(last_puts.join(touched, "id", "left").withColumns(cells))
 
     def retry_errors(self, records: DataFrame) -> DataFrame:
         """Repair the error rows whose records can now be extracted. Returns the outcome for every error row."""

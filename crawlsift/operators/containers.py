@@ -1,10 +1,11 @@
 """The documents inside zip and gzip files, however deeply those are nested."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from crawlsift.formats.base import attempt
 from crawlsift.formats.packages import identify_package, open_package, read_member
@@ -12,14 +13,14 @@ from crawlsift.functions.mime import SIGNATURES
 from crawlsift.media import GZIP, ZIP
 from crawlsift.operators.documents import may_be, with_text
 from crawlsift.operators.skew import shuffle_partitions
-from crawlsift.schemas import BYTES, INT, LONG, STRING, schema_of
+from crawlsift.schemas import BYTES, INT, STRING, schema_of
 from crawlsift.sources.http import gunzip
 from crawlsift.workers import flat_map
 
 # A container at this depth is reported instead of opened. That ends files which contain themselves.
 MAX_DEPTH = 20
 
-_MEMBERS = schema_of(file_path=STRING, member_no=LONG, member_path=STRING, depth=INT, closed_type=STRING, member=BYTES)
+_MEMBER = schema_of(member_path=STRING, depth=INT, closed_type=STRING, member=BYTES)
 
 
 def _container_type(content: bytes) -> str | None:
@@ -51,25 +52,23 @@ def _leaves(content: bytes, names: tuple[str, ...] = ()) -> Iterator[tuple]:
         yield "!".join(names), len(names), container_type, None if container_type else content
 
 
-def unpack_file(file_path: str, content: bytes) -> Iterator[tuple]:
-    for member_no, leaf in enumerate(_leaves(content)):
-        yield file_path, member_no, *leaf
+def unpack_file(content: bytes, *key) -> Iterator[tuple]:
+    for leaf in _leaves(content):
+        yield *key, *leaf
 
 
-def unpack_containers(files: DataFrame) -> DataFrame:
-    """The type, status and text of every document in the containers among `files`.
+def unpack_containers(files: DataFrame, content: str = "content", key: Sequence[str] = ("file_path",)) -> DataFrame:
+    """The type, status and text of every document in the containers among `files`, with the container's `key`.
 
     `member_path` joins the names from the outermost container inwards with '!', and `depth` counts them; the one
     member of a gzip file is named '-'. A container that cannot be inflated whole, or that lies at `MAX_DEPTH`,
     gives one row for itself with status 'error'.
     """
-    containers = files.where(may_be("content", ZIP, GZIP)).select("file_path", "content")
+    containers = files.where(may_be(content, ZIP, GZIP)).select(content, *key)
+    members = flat_map(containers, unpack_file, StructType([*containers.schema[1:], *_MEMBER]))
     # Parsing costs far more than inflating, so the members of a large container are dealt out first.
-    members = flat_map(containers, unpack_file, _MEMBERS).repartition(
-        shuffle_partitions(files.sparkSession), "file_path", "member_no"
-    )
-    return with_text(members, "member").select(
-        "file_path",
+    return with_text(members.repartition(shuffle_partitions(files.sparkSession)), "member").select(
+        *key,
         "member_path",
         "depth",
         F.coalesce("closed_type", "content_type").alias("content_type"),

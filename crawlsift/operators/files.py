@@ -26,7 +26,8 @@ def extract_files(
     texts = with_text(files, "content") if media_types is None else texts_of_types(files, "content", *media_types)
     cause = F.when(F.col("content_type").isNull(), UNREADABLE).when(F.col("status") == ERROR, PARSE_ERROR)
     if limit is not None:
-        cause = cause.when(F.length("text") > limit, TOO_LONG)
+        # Bytes are known without counting, and there are never fewer of them than code points.
+        cause = cause.when((F.octet_length("text") > limit) & (F.length("text") > limit), TOO_LONG)
     return texts.withColumn("cause", cause).withColumn("content", F.nvl2("cause", F.lit(FAILED), "text"))
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crawlsift.functions.urls import capture_time, page_key
+from crawlsift.functions.urls import capture_id, capture_time, page_key
 from crawlsift.operators.records import DROP, extract_records
 from crawlsift.operators.skew import in_slices
 from crawlsift.schemas import OK, RECORD_KEY
@@ -20,8 +20,10 @@ def page_captures(records: DataFrame) -> DataFrame:
         (F.col("warc_type") == "response") & (F.col("http_status") == 200) & F.col("captured_at").isNotNull()
     )
     readable = extract_records(fetched, malformed=DROP, raw_html=False).where(F.col("status") == OK)
-    return readable.select(
-        page_key("target_uri").alias("page"), *CAPTURE_ORDER, "id", "content_type", F.col("content").alias("text")
+    return (
+        readable.withColumn("page", page_key("target_uri"))
+        .withColumn("id", capture_id("page", "warc_date"))
+        .select("page", *CAPTURE_ORDER, "id", "content_type", F.col("content").alias("text"))
     )
 
 

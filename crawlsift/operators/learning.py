@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from crawlsift import media, storage
 from crawlsift.functions.base import column_function
+from crawlsift.functions.html import html_to_text
 from crawlsift.functions.mime import sniff_type
-from crawlsift.functions.text import LATIN1
+from crawlsift.functions.text import CHARSETS, LATIN1, UTF8, declared_charset, decode_as, decode_utf8
 from crawlsift.operators.records import DROP, validate_records
 from crawlsift.operators.skew import keep_last, narrow_to
 from crawlsift.schemas import RECORD_KEY, STRING
@@ -38,9 +39,22 @@ def format_tokens(payload: Column) -> Column:
 
 @column_function
 def charset_tokens(payload: Column) -> Column:
-    """Each different high byte outside UTF-8 sequences, and one 'utf-8' for each different such sequence."""
-    found = F.regexp_extract_all(F.decode(payload, LATIN1), F.lit(rf"(?=[\x80-\xFF])(?s:{_UTF8_SEQUENCE}|.)"), 0)
-    return F.transform(F.array_distinct(found), lambda token: F.when(F.length(token) > 1, "utf-8").otherwise(token))
+    """Each different high byte, with whether it stands alone, as accents do, or in a run, as Cyrillic letters do.
+
+    UTF-8 sequences give 'utf-8' instead. Most text is valid UTF-8 as a whole, which needs no search.
+    """
+
+    def describe(found: Column) -> Column:
+        return (
+            F.when(found.startswith(" "), F.array(found, F.lit("alone")))
+            .when(F.length(found) == 1, F.array(found, F.lit("in a run")))
+            .otherwise(F.lit([UTF8]))
+        )
+
+    high_bytes = F.regexp_replace(F.decode(payload, LATIN1), r"[\x00-\x7F]++", " ")
+    different = F.array_distinct(F.regexp_extract_all(high_bytes, F.lit(f"{_UTF8_SEQUENCE}| [^ ](?= )|[^ ]"), 0))
+    tokens = F.flatten(F.transform(different, describe))
+    return F.when(F.is_valid_utf8(payload.cast("string")), F.lit([UTF8])).otherwise(tokens)
 
 
 def fit_classifier(examples: DataFrame) -> PipelineModel | None:
@@ -59,24 +73,41 @@ def fit_classifier(examples: DataFrame) -> PipelineModel | None:
     return Pipeline(stages=stages).fit(numbered)
 
 
-def _learn(payloads: DataFrame, labels: DataFrame, label_column: str, tokens_of: Callable[[str], Column]) -> DataFrame:
-    """Each distinct record of `payloads` with its latest `label`, `held_out` and the `predicted` label."""
+def _is_held_out() -> Column:
+    return F.col("file_offset") % _HOLD_OUT_EVERY == 0
+
+
+def _latest_labels(labels: DataFrame, label_column: str) -> DataFrame:
     given = labels.select(*RECORD_KEY, "label_id", F.col(label_column).alias("label")).where("label is not null")
-    latest = keep_last(given, RECORD_KEY, ["label_id"]).drop("label_id")
-    held_out = F.col("file_offset") % _HOLD_OUT_EVERY == 0
-    tokens = tokens_of("payload").alias("tokens")
+    return keep_last(given, RECORD_KEY, ["label_id"]).drop("label_id")
+
 
-    labelled = narrow_to(payloads, given.where(~held_out), RECORD_KEY).select(*RECORD_KEY, tokens)
-    examples = labelled.dropDuplicates(list(RECORD_KEY)).join(latest.where(~held_out), list(RECORD_KEY))
+def _predictor(
+    payloads: DataFrame, labels: DataFrame, label_column: str, tokens_of: Callable[[str], Column]
+) -> Callable[[DataFrame], DataFrame]:
+    """Learn from the labelled payloads that are not held out. The result adds `predicted` to any payloads."""
+    taught = labels.where(~_is_held_out() & F.col(label_column).isNotNull())
+    labelled = narrow_to(payloads, taught, RECORD_KEY).select(*RECORD_KEY, tokens_of("payload").alias("tokens"))
+    examples = labelled.dropDuplicates(list(RECORD_KEY)).join(_latest_labels(taught, label_column), list(RECORD_KEY))
     model = fit_classifier(storage.materialize(examples, "examples"))
 
-    described = payloads.select(*RECORD_KEY, tokens)
-    guessed = model.transform(described) if model else described.withColumn("predicted", F.lit(None).cast(STRING))
+    def predict(rows: DataFrame) -> DataFrame:
+        if model is None:
+            return rows.withColumn("predicted", F.lit(None).cast(STRING))
+        return model.transform(rows.withColumn("tokens", tokens_of("payload"))).select(*rows.columns, "predicted")
+
+    return predict
+
+
+def _learn(payloads: DataFrame, labels: DataFrame, label_column: str, tokens_of: Callable[[str], Column]) -> DataFrame:
+    """Each distinct record of `payloads` with its latest `label`, `held_out` and the `predicted` label."""
+    predict = _predictor(payloads, labels, label_column, tokens_of)
     return (
-        guessed.select(*RECORD_KEY, "predicted")
-        .dropDuplicates(list(RECORD_KEY))
-        .join(latest, list(RECORD_KEY), "left")
-        .select(*RECORD_KEY, "label", held_out.alias("held_out"), "predicted")
+        predict(payloads)
+        .select(*RECORD_KEY, "predicted")
+        .distinct()
+        .join(_latest_labels(labels, label_column), list(RECORD_KEY), "left")
+        .select(*RECORD_KEY, "label", _is_held_out().alias("held_out"), "predicted")
     )
 
 
@@ -86,9 +117,41 @@ def learn_formats(records: DataFrame, labels: DataFrame) -> DataFrame:
     return _learn(plain.select(*RECORD_KEY, "payload"), labels, "format_label", format_tokens)
 
 
-def learn_charsets(records: DataFrame, labels: DataFrame) -> DataFrame:
-    """Guess the charset that `charset_label` would name for every HTML or plain text that is not pure ASCII."""
+def _texts_beyond_ascii(records: DataFrame) -> DataFrame:
     # A high byte read as Latin-1 takes two bytes in Spark's UTF-8 strings.
     has_high_byte = F.octet_length(F.decode("payload", LATIN1)) > F.length("payload")
-    texts = records.where(sniff_type("payload").isin(media.HTML, media.PLAIN) & has_high_byte)
-    return _learn(texts.select(*RECORD_KEY, "payload"), labels, "charset_label", charset_tokens)
+    return records.where(sniff_type("payload").isin(media.HTML, media.PLAIN) & has_high_byte)
+
+
+def learn_charsets(records: DataFrame, labels: DataFrame) -> DataFrame:
+    """Guess the charset that `charset_label` would name for every HTML or plain text that is not pure ASCII."""
+    texts = _texts_beyond_ascii(records).select(*RECORD_KEY, "payload")
+    return _learn(texts, labels, "charset_label", charset_tokens)
+
+
+def recode_legacy_texts(records: DataFrame, labels: DataFrame) -> DataFrame:
+    """The true text of the distinct pages and plain texts that an extraction garbles because they are not UTF-8.
+
+    Declarations are often missing or wrong, so `charset` is the learned one, and the declared one only if there are
+    no labels to learn from. `garbled_chars` and `lost_chars` count U+FFFD in the payload as read before and now.
+    """
+    texts = _texts_beyond_ascii(validate_records(records, DROP))
+    usable_labels = labels.where(F.col("charset_label").isin(*CHARSETS))
+    predict = _predictor(texts, usable_labels, "charset_label", charset_tokens)
+    replacement = F.lit("\N{REPLACEMENT CHARACTER}")
+    return (
+        predict(texts.where(~F.is_valid_utf8(F.col("payload").cast("string"))))
+        .withColumn("declared_charset", declared_charset("payload", "http_content_type")["charset"])
+        .withColumn("charset", F.coalesce("predicted", "declared_charset"))
+        .withColumn("decoded", decode_as("payload", "charset"))
+        .select(
+            *RECORD_KEY,
+            "id",
+            "declared_charset",
+            "charset",
+            F.regexp_count(decode_utf8("payload"), replacement).alias("garbled_chars"),
+            F.regexp_count("decoded", replacement).alias("lost_chars"),
+            F.coalesce(F.when(sniff_type("payload") == media.HTML, html_to_text("decoded")), "decoded").alias("text"),
+        )
+        .distinct()
+    )

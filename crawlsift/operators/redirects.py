@@ -1,18 +1,26 @@
 """Where archived redirects lead."""
 
+from collections.abc import Iterator
 from functools import reduce
+from itertools import islice
 
-from pyspark.sql import Column, DataFrame, Observation
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlsift import storage
 from crawlsift.functions.base import column_function
-from crawlsift.functions.urls import capture_time, is_valid_url, record_id
+from crawlsift.functions.urls import capture_time, is_valid_url, record_id, site_host
 from crawlsift.operators.history import CAPTURE_ORDER
 from crawlsift.operators.skew import keep_last, look_up
 from crawlsift.schemas import RECORD_KEY
 
 REDIRECT_STATUSES = (301, 302, 303, 307, 308)
+RESOLVED, MISSING, LOOP = "resolved", "missing", "loop"
+
+# A task follows redirects among this many Arrow batches at a time: by default half a million addresses.
+_BATCHES_AT_A_TIME = 50
 
 
 @column_function
@@ -24,76 +32,84 @@ def redirect_target(address: Column, http_status: Column, location: Column) -> C
     return F.when(http_status.isin(*REDIRECT_STATUSES) & (location != ""), target)
 
 
-def _last_responses(records: DataFrame) -> DataFrame:
-    """For each address, the `id` of its last response and the address `final_uri` to which that redirects."""
+def _first_walks(records: DataFrame) -> DataFrame:
+    """A walk from each address, by its last response. `outcome` is null until the walk is finished.
+
+    An address with content is finished where it stands. One that redirects has gone a hop, to `final_uri`. Hops are
+    counted in floating point, since a walk in a loop may double in length until a whole number would overflow.
+    """
     responses = records.where((F.col("warc_type") == "response") & F.col("http_status").isNotNull()).select(
         "target_uri",
         capture_time("warc_date").alias("captured_at"),
         *RECORD_KEY,
         "warc_date",
-        redirect_target("target_uri", "http_status", "http_location").alias("final_uri"),
+        redirect_target("target_uri", "http_status", "http_location").alias("next_uri"),
     )
     usable = responses.where(F.col("captured_at").isNotNull() & is_valid_url("target_uri"))
-    last = keep_last(usable, ["target_uri"], CAPTURE_ORDER)
-    return last.select("target_uri", "final_uri", record_id("target_uri", "warc_date").alias("id"))
-
-
-def _first_hop(responses: DataFrame) -> DataFrame:
-    """One walk for each redirecting address, a single hop long. Its `outcome` is null if it has to go on."""
-    ahead = responses.select(
-        F.col("target_uri").alias("final_uri"), "id", F.col("final_uri").isNull().alias("has_content")
-    )
-    walks = responses.where(F.col("final_uri").isNotNull()).drop("id")
-    return look_up(walks, ahead, ["final_uri"], spread_by=["target_uri"]).select(
+    has_content = F.col("next_uri").isNull()
+    return keep_last(usable, ["target_uri"], CAPTURE_ORDER).select(
         "target_uri",
-        F.when(F.col("id").isNull(), "missing").when(F.col("has_content"), "resolved").alias("outcome"),
-        "final_uri",
-        F.lit(1).cast("bigint").alias("hops"),
-        F.when(F.col("has_content"), F.col("id")).alias("final_id"),
+        F.when(has_content, RESOLVED).alias("outcome"),
+        F.coalesce("next_uri", "target_uri").alias("final_uri"),
+        F.when(has_content, 0.0).otherwise(1.0).alias("hops"),
+        F.when(has_content, record_id("target_uri", "warc_date")).alias("final_id"),
     )
 
 
-def _extend(unfinished: DataFrame, walks: DataFrame) -> DataFrame:
-    """Append to each unfinished walk the whole walk that starts where it stands, which doubles its length."""
+def _follow_nearby(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Take each unfinished walk as far as the other walks at hand lead, and mark those that never leave them."""
+    while at_hand := list(islice(batches, _BATCHES_AT_A_TIME)):
+        walks = pd.concat(at_hand, ignore_index=True)
+        ahead = pd.Index(walks["target_uri"]).get_indexer(walks["final_uri"])
+        reached, hops = walks["final_uri"].to_numpy(copy=True), walks["hops"].to_numpy(copy=True)
+        for _ in range(len(walks).bit_length()):
+            going = np.flatnonzero(ahead >= 0)
+            via = ahead[going]
+            reached[going], hops[going], ahead[going] = reached[via], hops[going] + hops[via], ahead[via]
+        yield walks.assign(outcome=np.where(ahead >= 0, LOOP, None), final_uri=reached, hops=hops)
+
+
+def _extend(unfinished: DataFrame, count: int, walks: DataFrame) -> DataFrame:
+    """Append to each unfinished walk the whole walk that starts where it stands, which at least doubles its length.
+
+    Most redirects stay on their site, so a site's walks are brought together and followed without a join first.
+    Spark divides a site that is too large for one task.
+    """
+    by_site = unfinished.withColumn("site", site_host("target_uri")).hint("rebalance", "site").drop("site")
+    advanced = storage.materialize(by_site.mapInPandas(_follow_nearby, walks.schema), "walks")
     ahead = walks.select(F.col("target_uri").alias("final_uri"), F.struct(*walks.columns[1:]).alias("ahead"))
-    return look_up(unfinished, ahead, ["final_uri"], spread_by=["target_uri"]).select(
+    return look_up(advanced, ahead, ["final_uri"], ["target_uri"], count).select(
         "target_uri",
-        "ahead.outcome",
-        "ahead.final_uri",
-        (F.col("hops") + F.col("ahead.hops")).alias("hops"),
+        F.coalesce("outcome", F.nvl2("ahead", "ahead.outcome", F.lit(MISSING))).alias("outcome"),
+        F.coalesce("ahead.final_uri", "final_uri").alias("final_uri"),
+        (F.col("hops") + F.coalesce("ahead.hops", F.lit(0))).alias("hops"),
         "ahead.final_id",
     )
 
 
-def _store(walks: DataFrame) -> tuple[DataFrame, int]:
-    """The walks without their lineage, and how many are unfinished."""
-    observation = Observation()
-    counted = walks.observe(observation, F.count_if(F.col("outcome").isNull()).alias("unfinished"))
-    return storage.materialize(counted, "redirects"), observation.get["unfinished"]
-
-
 def resolve_redirects(records: DataFrame) -> DataFrame:
     """For each address whose last response redirects, where the chain ends, however long it is.
 
     `outcome` is 'resolved' at a response that does not redirect, whose id is `final_id`; 'missing' at an address
     that was never captured; or 'loop'. `final_uri` and `hops` are null for loops.
 
-    Walks double in length with each join, so a chain of n hops takes about log2(n) joins. A join that finishes no
-    walk proves that the rest are loops: a longer chain with an end would contain a walk short enough to finish.
+    A chain of n hops takes about log2(n) joins at most. A join that finishes no walk proves that the rest are loops:
+    in a chain with an end, the last unfinished walk would have been finished.
     """
     is_unfinished = F.col("outcome").isNull()
-    latest, unfinished = _store(_first_hop(storage.materialize(_last_responses(records), "responses")))
+    latest, unfinished = storage.materialize_and_count(_first_walks(records), "walks", is_unfinished)
     finished: list[DataFrame] = []
     unfinished_before = None
     while unfinished not in (0, unfinished_before):
-        extended = _extend(latest.where(is_unfinished), reduce(DataFrame.union, finished, latest))
+        extended = _extend(latest.where(is_unfinished), unfinished, reduce(DataFrame.union, finished, latest))
         finished.append(latest.where(~is_unfinished))
         unfinished_before = unfinished
-        latest, unfinished = _store(extended)
-    return reduce(DataFrame.union, finished, latest).select(
-        "target_uri",
-        F.coalesce("outcome", F.lit("loop")).alias("outcome"),
-        F.when(~is_unfinished, F.col("final_uri")).alias("final_uri"),
-        F.when(~is_unfinished, F.col("hops")).cast("int").alias("hops"),
-        "final_id",
+        latest, unfinished = storage.materialize_and_count(extended, "walks", is_unfinished)
+    has_end = F.col("outcome") != LOOP
+    return (
+        reduce(DataFrame.union, finished, latest)
+        .where(F.col("hops") > 0)
+        .fillna(LOOP, ["outcome"])
+        .withColumn("final_uri", F.when(has_end, F.col("final_uri")))
+        .withColumn("hops", F.when(has_end, F.col("hops")).cast("int"))
     )

@@ -8,7 +8,7 @@ from crawlsift.functions.base import total
 from crawlsift.functions.mime import sniff_type
 from crawlsift.functions.routing import KINDS
 from crawlsift.functions.urls import capture_time, site_host
-from crawlsift.operators.records import DROP, drop_system_records, extract_records
+from crawlsift.operators.records import DROP, drop_system_records, extract_records, has_failed, is_truncated
 from crawlsift.schemas import ERROR, MALFORMED, RECORD_KEY, STATUSES
 
 NONE = "(none)"
@@ -55,6 +55,33 @@ def host_profile(extracted: DataFrame) -> DataFrame:
     )
 
 
+def failure_causes(extracted: DataFrame) -> DataFrame:
+    """The distinct failed records for each status, detected type and cause, with the first of them as an example.
+
+    Numbers and quoted names are masked in a cause, so that like failures meet. `truncated_records` counts those that
+    the crawler says it cut short, for which no better parser would help.
+    """
+    cause = F.regexp_replace("message", r"(?<![\w-])(?:0x\p{XDigit}+|\d+|b?'[^']*')", "_")
+    failures = extracted.where(has_failed("status")).select(
+        *RECORD_KEY,
+        "status",
+        F.coalesce("detected_type", F.lit(NONE)).alias("detected_type"),
+        cause.alias("cause"),
+        is_truncated("headers").alias("truncated"),
+    )
+    example = F.min(F.struct(*RECORD_KEY))
+    return (
+        failures.distinct()
+        .groupBy("status", "detected_type", "cause")
+        .agg(
+            F.count("*").alias("records"),
+            F.count_if("truncated").alias("truncated_records"),
+            example["file_name"].alias("example_file"),
+            example["file_offset"].alias("example_offset"),
+        )
+    )
+
+
 def hourly_outcomes(records: DataFrame) -> DataFrame:
     """Deliveries by status, and their bytes, for each hour of capture time. Works on streams too."""
     # Plain arithmetic: `date_trunc` would go through the session's time zone and its gaps.

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlsift import storage
-from crawlsift.functions.base import ascii_lower, column_function
+from crawlsift.functions.base import ascii_lower, column_function, let
 from crawlsift.functions.headers import header_value
 from crawlsift.functions.urls import record_id
 from crawlsift.operators.documents import with_text
@@ -18,7 +18,7 @@ _ORIGINAL_KEY = ("original_file", "original_offset")
 
 @column_function
 def _digest(headers: Column) -> Column:
-    return F.transform(F.array(header_value(headers, "WARC-Payload-Digest")), lambda value: ascii_lower(value))[0]
+    return let(header_value(headers, "WARC-Payload-Digest"), ascii_lower)
 
 
 def _clues(record_identifier: Column) -> Column:
@@ -27,18 +27,20 @@ def _clues(record_identifier: Column) -> Column:
 
 
 def _link_to_originals(revisits: DataFrame, responses: DataFrame) -> DataFrame:
+    clue = ["rank", "clue"]
+    described = revisits.select(
+        *RECORD_KEY, record_id("target_uri", "warc_date").alias("id"), _clues(header_value("headers", "WARC-Refers-To"))
+    )
+    asked, count = storage.materialize_and_count(described.distinct(), "clues")
     first_with_clue = (
         responses.select(*_ORIGINAL_KEY, _clues(F.col("record_id")))
         .where(F.col("clue") != "")
-        .groupBy("rank", "clue")
+        .groupBy(clue)
         .agg(F.min(F.struct("rank", *_ORIGINAL_KEY)).alias("original"))
     )
-    asked = revisits.select(
-        *RECORD_KEY, record_id("target_uri", "warc_date").alias("id"), _clues(header_value("headers", "WARC-Refers-To"))
-    ).distinct()
     matched_by = F.coalesce(F.get(F.lit(list(_MATCHES)), "original.rank"), F.lit("none"))
     return (
-        look_up(asked, first_with_clue, ["rank", "clue"], spread_by=RECORD_KEY)
+        look_up(asked, first_with_clue, clue, RECORD_KEY, count)
         .groupBy(*RECORD_KEY, "id")
         .agg(F.min("original").alias("original"))
         .select(*RECORD_KEY, "id", matched_by.alias("matched_by"), *(f"original.{name}" for name in _ORIGINAL_KEY))
@@ -56,7 +58,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     responses = records.where((F.col("warc_type") == "response") & F.col("payload").isNotNull()).withColumnsRenamed(
         dict(zip(RECORD_KEY, _ORIGINAL_KEY))
     )
-    links = storage.materialize(_link_to_originals(revisits, responses), "revisits")
-    originals = narrow_to(responses.select(*_ORIGINAL_KEY, "payload"), links, _ORIGINAL_KEY)
+    links, count = storage.materialize_and_count(_link_to_originals(revisits, responses), "revisits")
+    originals = narrow_to(responses.select(*_ORIGINAL_KEY, "payload"), links, _ORIGINAL_KEY, count)
     texts = with_text(originals, "payload").select(*_ORIGINAL_KEY, "status", "text").dropDuplicates(_ORIGINAL_KEY)
-    return look_up(links, texts, _ORIGINAL_KEY, spread_by=RECORD_KEY).select(*links.columns, "status", "text")
+    return look_up(links, texts, _ORIGINAL_KEY, RECORD_KEY, count).select(*links.columns, "status", "text")

@@ -34,12 +34,43 @@ def keep_last(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Data
     return winners.select(*(name if name in key else f"_last.{name}" for name in rows.columns))
 
 
-def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+def sieve(rows: DataFrame, wanted: DataFrame, key: Sequence[str], wanted_count: int | None = None) -> DataFrame:
+    """Drop rows whose key is not in `wanted` before a join shuffles them, if that needs no shuffle of its own.
+
+    `wanted` is counted, unless `wanted_count` bounds it already. A short list is broadcast as hashes, which may let
+    a stray row through. With a long one all rows stay.
+    """
+    if (wanted.count() if wanted_count is None else wanted_count) > MAX_BROADCAST_KEYS:
+        return rows
+    hashes = wanted.select(F.xxhash64(*key).alias("_wanted"))
+    return rows.join(F.broadcast(hashes), F.xxhash64(*key) == F.col("_wanted"), "left_semi")
+
+
+def narrow_to(rows: DataFrame, wanted: DataFrame, key: Sequence[str], wanted_count: int | None = None) -> DataFrame:
+    """`sieve` for rows that are yet to be parsed, for which a long list is worth a shuffle.
+
+    Spark's adaptive execution splits the skewed partitions of that shuffle. An exact join still has to follow.
+    """
+    wanted_count = wanted.count() if wanted_count is None else wanted_count
+    if wanted_count <= MAX_BROADCAST_KEYS:
+        return sieve(rows, wanted, key, wanted_count)
+    return rows.join(storage.materialize(wanted.select(*key).distinct(), "wanted-keys"), list(key), "left_semi")
+
+
+def look_up(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], spread_by: Sequence[str], row_count: int | None = None
+) -> DataFrame:
     """Left-join `rows` to a `table` that has one row per key, with frequent keys spread over many tasks.
 
-    The rows of a frequent key are salted by a hash of their `spread_by` columns, and only that key's table row is
-    repeated for each salt. `rows` is read twice, the first time for its keys alone.
+    A small batch of rows only scans the table and does not shuffle it. The rows of a frequent key are salted by a
+    hash of their `spread_by` columns, and only that key's table row is repeated for each salt. The keys of `rows`
+    are read more than once, and counted unless `row_count` is known.
     """
+    row_count = rows.count() if row_count is None else row_count
+    table = sieve(table, rows, key, row_count)
+    if row_count <= ROWS_PER_SALT:
+        return rows.join(table, list(key), "left")
+
     key_hash = F.xxhash64(*key)
     salted_keys = (
         rows.groupBy(key_hash.alias("_hash"))
@@ -59,20 +90,6 @@ def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str], spread_by: Se
     return spread.join(repeated, [*key, "_salt"], "left").drop("_salt")
 
 
-def narrow_to(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Keep the rows whose key is in `wanted`, so that no other payloads are shuffled or parsed.
-
-    `wanted` is counted. A short list is broadcast as hashes and `rows` stay where they are; a long one is joined
-    by a shuffle, whose skewed partitions Spark's adaptive execution splits. Hashes may let a stray row through, so
-    an exact join has to follow.
-    """
-    if wanted.count() > MAX_BROADCAST_KEYS:
-        keys = storage.materialize(wanted.select(*key).distinct(), "wanted-keys")
-        return rows.join(keys, list(key), "left_semi")
-    hashes = wanted.select(F.xxhash64(*key).alias("_wanted"))
-    return rows.join(F.broadcast(hashes), F.xxhash64(*key) == F.col("_wanted"), "left_semi")
-
-
 def in_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Cut rows into consecutive slices of like size along a unique `order`, and add their `slice` number.
 

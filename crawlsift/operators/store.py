@@ -8,7 +8,7 @@ from crawlsift.functions.base import column_function
 from crawlsift.functions.routing import kinds_of
 from crawlsift.functions.urls import id_page, id_time
 from crawlsift.operators.records import DROP, ERROR_TYPE, extract_validated, has_failed, validate_records
-from crawlsift.operators.skew import in_slices, keep_last, look_up, narrow_to
+from crawlsift.operators.skew import in_slices, keep_last, look_up, narrow_to, sieve
 from crawlsift.schemas import ERROR, RECORD_KEY
 
 # Cell writes name this column family, and one of these qualifiers for a column of the store.
@@ -45,13 +45,15 @@ def _on_timeline(rows: DataFrame, *columns: Column | str) -> DataFrame:
     return rows.select(id_page("id").alias("page"), second.alias("second"), *columns).where("second is not null")
 
 
-def _nearest_ids(requests: DataFrame, store: DataFrame) -> DataFrame:
+def _nearest_ids(requests: DataFrame, request_count: int, store: DataFrame) -> DataFrame:
     """`request_id`, `id` and `offset_seconds` of the requests whose page is stored.
 
     Requests and captures are sorted into one timeline, in which a request finds its neighbours without being
     paired with all captures of its page.
     """
-    timeline = _on_timeline(store, "id").unionByName(_on_timeline(requests, "request_id"), allowMissingColumns=True)
+    asked = _on_timeline(requests, "request_id")
+    captures = sieve(_on_timeline(store, "id"), asked, ["page"], request_count)
+    timeline = captures.unionByName(asked, allowMissingColumns=True)
     order = ["page", "second", "request_id"]
     capture = F.when(F.col("id").isNotNull(), F.struct("page", "second", "id"))
     sliced = in_slices(timeline, order).withColumn("capture", capture)
@@ -94,9 +96,10 @@ def nearest_captures(requests: DataFrame, store: DataFrame) -> DataFrame:
 
     `matched_id`, `offset_seconds` and the stored values are null if the id is undated or its page is not stored.
     """
-    matches = requests.select("request_id").join(_nearest_ids(requests, store), "request_id", "left")
+    count = requests.count()
+    matches = requests.select("request_id").join(_nearest_ids(requests, count, store), "request_id", "left")
     values = store.select("id", "content_type", "content")
-    return look_up(storage.materialize(matches, "nearest"), values, ["id"], spread_by=["request_id"]).select(
+    return look_up(storage.materialize(matches, "nearest"), values, ["id"], ["request_id"], count).select(
         "request_id", F.col("id").alias("matched_id"), "offset_seconds", "content_type", "content"
     )
 

@@ -11,6 +11,7 @@ from crawlsift.functions.routing import HTML_KIND, MARKUP_TYPES
 from crawlsift.functions.text import declared_charset, decode_as
 from crawlsift.jobs.archives import run_html_job, run_table_job
 from crawlsift.operators import records as operators
+from crawlsift.operators.containers import unpack_containers
 from crawlsift.operators.documents import may_be, texts_of_types
 from crawlsift.schemas import RECORD_KEY
 from crawlsift.sinks.routed_table import read_extracted, read_quarantine, write_routed_table
@@ -76,6 +77,12 @@ def xml_to_text(spark: SparkSession, tables: str) -> DataFrame:
     return texts.select(*RECORD_KEY, "content_type", "status", "text")
 
 
+def archived_container_text(spark: SparkSession, tables: str) -> DataFrame:
+    """The text of the documents inside crawled zip and gzip files, which an extraction leaves as 'unsupported'."""
+    records = operators.validate_records(read_table(spark, tables, "warc_records"), operators.DROP)
+    return unpack_containers(records, "payload", [*RECORD_KEY, "id"])
+
+
 def malformed_records(spark: SparkSession, tables: str) -> DataFrame:
     """The records that cannot be extracted for want of a type, a date, a valid address or a payload, and why."""
     validated = operators.validate_records(read_table(spark, tables, "warc_records"))

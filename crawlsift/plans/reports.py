@@ -17,6 +17,11 @@ def host_extraction_profile(spark: SparkSession, tables: str) -> DataFrame:
     return reports.host_profile(extract_records(read_for_parsing(spark, tables, "warc_records"), malformed=DROP))
 
 
+def failed_record_causes(spark: SparkSession, tables: str) -> DataFrame:
+    """How many records fail for each reason, with an example: which fault is worth fixing first."""
+    return reports.failure_causes(extract_records(read_for_parsing(spark, tables, "warc_records")))
+
+
 def largest_payloads(spark: SparkSession, tables: str) -> DataFrame:
     """The ten largest payloads of each type: the records that strain an extraction without a length limit."""
     return reports.largest_by_type(read_table(spark, tables, "warc_records"))
@@ -67,3 +72,9 @@ def learned_charset_guess(spark: SparkSession, tables: str) -> DataFrame:
     """The learned charset of each text payload, for pages that declare none or a wrong one."""
     labels = read_table(spark, tables, "payload_labels")
     return learning.learn_charsets(read_for_parsing(spark, tables, "warc_records"), labels)
+
+
+def legacy_charset_text(spark: SparkSession, tables: str) -> DataFrame:
+    """The text of the payloads that are not UTF-8, decoded with their learned charset instead of being garbled."""
+    labels = read_table(spark, tables, "payload_labels")
+    return learning.recode_legacy_texts(read_table(spark, tables, "warc_records"), labels)

@@ -70,7 +70,7 @@ class KeyedTable:
         self._commit(self._combine(commits), self._log.begin(replacing=commits))
 
     def _commit(self, rows: DataFrame, commit: Commit) -> None:
-        rows.to(self._schema).write.parquet(commit.folder)
+        rows.to(self._schema).sortWithinPartitions(self._key).write.parquet(commit.folder)
         self._log.finish(commit)
 
     def _scan(self, *commits: Commit) -> DataFrame:

@@ -6,10 +6,11 @@ listing in one process. Here the listing is a DataFrame, and a file is a row wha
 
 import re
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, FileType
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlsift import storage
@@ -23,6 +24,7 @@ _CONTENTS = schema_of(file_path=STRING, file_size=LONG, content=BYTES)
 TASK_BYTES = 128 << 20
 # Opening a file takes about as long as reading this many bytes.
 _OPENING_BYTES = 64 << 10
+_HIDDEN_PREFIXES = (".", "_")
 _URI = re.compile(r"([A-Za-z][\w+.-]*):(?://([^/]*))?/*(.*)", re.DOTALL)
 
 
@@ -44,48 +46,51 @@ def open_file(uri: str, opened: dict[str, tuple[FileSystem, str]]) -> pa.NativeF
     return file_system.open_input_file(path)
 
 
-def _descend(entries: DataFrame, *, recursive: bool) -> DataFrame:
-    """Replace each folder, which is an entry without a size, by what it holds."""
+def _entries_of(folders: DataFrame) -> DataFrame:
+    """What the folders hold. A sub-folder is an entry without a size."""
     opened: dict = {}
 
-    def list_folder(relative: str, uri: str, size: int | None) -> Iterator[tuple]:
-        if size is not None:
-            yield relative, uri, size
-            return
+    def list_folder(relative: str, uri: str) -> Iterator[tuple]:
         file_system, path = locate(uri, opened)
-        itself = file_system.get_file_info(path)
-        if itself.is_file:
+        if not relative and (itself := file_system.get_file_info(path)).is_file:
             yield itself.base_name, uri, itself.size
             return
-        for entry in file_system.get_file_info(FileSelector(path, recursive=recursive)):
-            name = entry.path[len(path) :].lstrip("/")
-            is_folder = entry.type == FileType.Directory
-            if not (is_folder and recursive) and not re.search(r"(?:\A|/)[._]", name):
-                yield f"{relative}/{name}".lstrip("/"), f"{uri}/{name}", None if is_folder else entry.size or 0
+        for entry in file_system.get_file_info(FileSelector(path)):
+            name, size = entry.base_name, None if entry.type == FileType.Directory else entry.size or 0
+            if not name.startswith(_HIDDEN_PREFIXES):
+                yield f"{relative}/{name}".lstrip("/"), f"{uri}/{name}", size
 
-    return flat_map(entries, list_folder, LISTING)
+    return flat_map(folders.select("file_path", "uri"), list_folder, LISTING)
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """A snapshot of the files below `folder`: `file_path` relative to it, `uri` and `file_size`.
 
-    Sub-folders are listed in parallel. Names that begin with '.' or '_' are hidden, as everywhere in Hadoop.
+    The tree is listed level by level, so that one large branch is shared among tasks too. Names that begin with '.'
+    or '_' are hidden, as everywhere in Hadoop.
     """
     if not storage.exists(spark, folder):
         raise FileNotFoundError(f"The input folder {folder} does not exist")
-    root = spark.range(1, numPartitions=1).select(
-        F.lit("").alias("file_path"),
-        F.lit(storage.qualified(spark, folder)).alias("uri"),
-        F.lit(None).cast(LONG).alias("file_size"),
-    )
-    top_level = _descend(root, recursive=False).repartition(spark.sparkContext.defaultParallelism, "uri")
-    return storage.materialize(_descend(top_level, recursive=True), "listing")
+    is_folder = F.col("file_size").isNull()
+    root = {"file_path": F.lit(""), "uri": F.lit(storage.qualified(spark, folder))}
+    folders, files = spark.range(1, numPartitions=1).withColumns(root), []
+    while True:
+        entries, count = storage.materialize_and_count(_entries_of(folders), "listing", is_folder)
+        files.append(entries.where(~is_folder))
+        if not count:
+            return reduce(DataFrame.union, files)
+        folders = entries.where(is_folder).repartition(min(count, spark.sparkContext.defaultParallelism))
+
+
+def reading_cost(size: Column | str) -> Column:
+    """An aggregate: the bytes of a listing's files, plus the cost of opening each."""
+    return total(size) + F.count("*") * _OPENING_BYTES
 
 
-def deal_out(listing: DataFrame, size: str = "file_size") -> DataFrame:
-    """Partition a listing by the bytes that its rows stand for, which Spark cannot tell from the rows themselves."""
-    work = listing.agg(total(F.col(size) + _OPENING_BYTES)).first()[0]
-    return listing.repartition(max(listing.sparkSession.sparkContext.defaultParallelism, work // TASK_BYTES))
+def deal_out(listing: DataFrame, cost: int) -> DataFrame:
+    """Partition a listing by its `reading_cost`, which Spark cannot tell from the size of its rows."""
+    cores = listing.sparkSession.sparkContext.defaultParallelism
+    return listing.repartition(cores * (cost // (cores * TASK_BYTES) + 1))
 
 
 def load_files(listing: DataFrame) -> DataFrame:
@@ -100,7 +105,8 @@ def load_files(listing: DataFrame) -> DataFrame:
             content = None
         yield file_path, size, content
 
-    return flat_map(deal_out(listing.select(LISTING.names)), load_file, _CONTENTS)
+    [cost] = listing.agg(reading_cost("file_size")).first()
+    return flat_map(deal_out(listing.select(LISTING.names), cost), load_file, _CONTENTS)
 
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,12 +14,17 @@ from pyspark.sql import functions as F
 
 from crawlsift import storage
 from crawlsift.schemas import LONG, STRING, schema_of
-from crawlsift.sources.folders import LISTING, deal_out, open_file
-from crawlsift.sources.framing import READ_BYTES, SIGNATURES, ArchiveReader
+from crawlsift.sources.folders import LISTING, deal_out, open_file, reading_cost
+from crawlsift.sources.framing import GZIP, PLAIN, READ_BYTES, ArchiveReader
 from crawlsift.workers import flat_map
 
 # Cutting costs a second reading. Crawlers close their archives at about 1 GB, and those are read in one piece.
 SPLIT_BYTES = 2 << 30
+# A smaller archive is cut if it is more than one core's share of the input, and at least this large.
+_SMALLEST_SHARE_BYTES = 32 << 20
+
+# How a gzip member and a record begin.
+_STARTS = {GZIP: b"\x1f\x8b\x08", PLAIN: b"WARC/"}
 
 _HOPS = schema_of(file_path=STRING, uri=STRING, file_size=LONG, start=LONG, stop=LONG)
 STRETCHES = schema_of(file_path=STRING, uri=STRING, start=LONG, stop=LONG)
@@ -33,7 +38,7 @@ def _leads_to(stream: BinaryIO, size: int, start: int, stop: int) -> int | None:
 
 
 def _signature_positions(stream: BinaryIO, start: int, stop: int) -> Iterator[int]:
-    signature = SIGNATURES.get(ArchiveReader(stream).packaging)
+    signature = _STARTS.get(ArchiveReader(stream).packaging)
     for position in range(start, stop, READ_BYTES) if signature else ():
         stream.seek(position)
         chunk, found = stream.read(min(READ_BYTES, stop - position) + len(signature) - 1), -1
@@ -41,7 +46,7 @@ def _signature_positions(stream: BinaryIO, start: int, stop: int) -> Iterator[in
             yield position + found
 
 
-def _cut(large: DataFrame, split_bytes: int) -> DataFrame:
+def _cut(large: DataFrame, split_bytes: int, cost: int) -> DataFrame:
     opened: dict = {}
 
     def guess_hop(file_path: str, uri: str, size: int, boundary: int) -> Iterator[tuple]:
@@ -62,8 +67,8 @@ def _cut(large: DataFrame, split_bytes: int) -> DataFrame:
                 start = stop
 
     boundaries = F.sequence(F.lit(0).cast(LONG), F.col("file_size") - 1, F.lit(split_bytes).cast(LONG))
-    ranges = large.select(*LISTING.names, F.explode(boundaries).alias("boundary"), F.lit(split_bytes).alias("bytes"))
-    hops = flat_map(deal_out(ranges, "bytes").drop("bytes"), guess_hop, _HOPS)
+    ranges = large.select(*LISTING.names, F.explode(boundaries).alias("boundary"))
+    hops = flat_map(deal_out(ranges, cost), guess_hop, _HOPS)
     # A file has one hop per `split_bytes`: at the default, 512 pairs of numbers for each terabyte.
     per_file = hops.groupBy(LISTING.names).agg(F.collect_list(F.struct("start", "stop")).alias("hops"))
     return storage.materialize(flat_map(per_file, follow_hops, STRETCHES), "stretches")
@@ -71,11 +76,13 @@ def _cut(large: DataFrame, split_bytes: int) -> DataFrame:
 
 def stretches_of(listing: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """The listed archives as `STRETCHES` of about `split_bytes` at most, partitioned for reading."""
+    cost, largest = listing.agg(reading_cost("file_size"), F.max("file_size")).first()
+    share = max(_SMALLEST_SHARE_BYTES, cost // listing.sparkSession.sparkContext.defaultParallelism)
+    split_bytes = min(split_bytes, share)
     is_large = F.col("file_size") > split_bytes
     stretches = listing.where(~is_large).select(
         "file_path", "uri", F.lit(0).cast(LONG).alias("start"), F.col("file_size").alias("stop")
     )
-    large = listing.where(is_large)
-    if large.count():
-        stretches = stretches.unionByName(_cut(large, split_bytes))
-    return deal_out(stretches.withColumn("bytes", F.col("stop") - F.col("start")), "bytes").drop("bytes")
+    if largest and largest > split_bytes:
+        stretches = stretches.unionByName(_cut(listing.where(is_large), split_bytes, cost))
+    return deal_out(stretches, cost)

@@ -5,7 +5,8 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from crawlsift import hadoop
 
@@ -85,3 +86,11 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     folder = scratch_folder(spark, label)
     frame.write.parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
+
+
+def materialize_and_count(frame: DataFrame, label: str, condition: Column | None = None) -> tuple[DataFrame, int]:
+    """`materialize`, and the number of rows that meet `condition`, counted while they are written."""
+    observation = Observation()
+    count = F.count("*") if condition is None else F.count_if(condition)
+    stored = materialize(frame.observe(observation, count.alias("rows")), label)
+    return stored, observation.get["rows"]

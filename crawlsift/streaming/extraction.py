@@ -44,9 +44,11 @@ class ArchiveExtraction(StreamingJob):
 class RecordExtraction(StreamingJob):
     """Extracts a feed of records that may deliver a record again at any time into a `sinks.routed_table`.
 
-    The state is the archive name and offset of every record seen. Keep it in RocksDB for a large crawl.
+    The state is the archive name and offset of every record seen.
     """
 
+    has_growing_state = True
+
     def result(self) -> DataFrame:
         """Each distinct record with status 'ok' or 'unsupported'."""
         return read_extracted(self.spark, self.table_folder)

@@ -45,10 +45,12 @@ class CellUpserts(StreamingJob):
     def _rejects(self) -> KeyedTable:
         return reject_table(self.spark, f"{self.folder}/rejects")
 
-    def _merge(self, puts: DataFrame, _batch_id: int) -> None:
-        valid, invalid = split_puts(puts)
-        self._rejects().upsert(invalid.dropDuplicates(["put_seq"]))
-        self._cells().upsert(keep_last(valid.select(self._SCHEMA.names), self._CELL, self._ORDER))
-
     def _writer(self, puts: DataFrame) -> DataStreamWriter:
-        return puts.writeStream.foreachBatch(self._merge)
+        cells, rejects = self._cells(), self._rejects()
+
+        def merge(batch: DataFrame, _batch_id: int) -> None:
+            valid, invalid = split_puts(batch)
+            rejects.upsert(invalid.dropDuplicates(["put_seq"]))
+            cells.upsert(keep_last(valid.select(self._SCHEMA.names), self._CELL, self._ORDER))
+
+        return puts.writeStream.foreachBatch(merge)

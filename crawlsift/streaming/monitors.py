@@ -48,6 +48,7 @@ class PageChanges(StreamingJob):
     the time neither grows a value nor crowds a task.
     """
 
+    has_growing_state = True
     _SCHEMA = schema_of(
         page=STRING,
         text_md5=STRING,

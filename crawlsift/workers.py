@@ -24,6 +24,8 @@ def value_udf(function: Callable, result_type: DataType) -> Callable[[Column], C
     arrow_type = to_arrow_type(result_type)
 
     def apply(values: pa.Array) -> pa.Array:
+        if values.null_count == len(values):
+            return pa.nulls(len(values), arrow_type)
         results = [None if value is None else function(value) for value in values.to_numpy(zero_copy_only=False)]
         return pa.array(results, arrow_type)
 

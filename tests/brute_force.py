@@ -247,6 +247,10 @@ class BruteForce:
         documents = (row for row in self.records if plain.sniff(row.payload) in (media.XML, media.RSS))
         return [(*place(row), *plain.document(row.payload)[:3]) for row in documents]
 
+    def archived_container_text(self):
+        sound = (row for row in self.extraction if row.status != "malformed")
+        return [(*place(row), row.id, *member) for row in sound for member in plain.members(row.payload)]
+
     def html_charset_decode(self):
         def label(text):
             found = re.search("charset=[\"']?([a-z0-9-]*)", plain.lower(text or ""))

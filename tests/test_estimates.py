@@ -10,10 +10,12 @@ from crawlsift import media
 from crawlsift.operators import estimates, learning
 from crawlsift.operators.reports import stratified_sample
 from crawlsift.plans import reports
+from crawlsift.schemas import LABELS, RECORDS
 from crawlsift.sources.tables import read_table
 from tests import plain
 from tests.brute_force import BruteForce, distinct, grouped, place
-from tests.support import assert_same_rows, rows_of
+from tests.builders import record
+from tests.support import assert_same_rows, frame, rows_of
 
 
 def addresses_by_host(tables: BruteForce) -> dict[str, list[str]]:
@@ -122,3 +124,33 @@ def test_held_out_labels_have_no_influence(spark, crawl):
     honest = rows_of(learning.learn_formats(records, labels).drop("label"))
     assert_same_rows(learning.learn_formats(records.repartition(3), falsified).drop("label"), honest)
     assert {row[4] for row in rows_of(learning.learn_formats(records, labels.where(is_held_out)))} == {None}
+
+
+def test_texts_in_legacy_charsets_come_back_whole(spark):
+    sentences = {
+        "windows-1251": "в чащах юга жил бы цитрус",
+        "koi8-r": "съешь же ещё этих мягких булок",
+        "windows-1252": "où est le café, garçon",
+        "windows-1257": "põdur šokolaad ja žürii",
+    }
+    pages = [(charset, f"<body><p>{text}".encode(charset)) for charset, text in sentences.items()]
+    taught = [record(1 + number, page) for number, (_, page) in enumerate(pages)]
+    unseen = [record(10 * number, page, http_content_type="x; charset=utf-8") for number, (_, page) in enumerate(pages)]
+    records = frame(spark, [*taught, *unseen * 2, record(7, "õige".encode()), record(8, None)], RECORDS)
+    labels = [{"label_id": 1, **row, "charset_label": charset} for row, charset in zip(taught, sentences)]
+
+    recoded = learning.recode_legacy_texts(records, frame(spark, labels, LABELS))
+    assert_same_rows(recoded.select("charset", "text", "lost_chars"), [(*pair, 0) for pair in sentences.items()] * 2)
+    untaught = learning.recode_legacy_texts(records, frame(spark, [], LABELS))
+    assert rows_of(untaught.selectExpr("charset", "lost_chars = garbled_chars")) == [("utf-8", True)] * 8
+
+
+def test_every_garbled_text_is_recoded(spark, tables):
+    found = {row[:2]: row for row in rows_of(reports.legacy_charset_text(spark, tables.folder))}
+    textual = (row for row in tables.sound if row.content_type in (media.HTML, media.PLAIN))
+    garbled = [row for row in textual if row.payload.decode(errors="ignore").encode() != row.payload]
+    assert sorted(found) == list(map(place, garbled))
+    for row in garbled:
+        *_, charset, _, _, text = found[place(row)]
+        decoded = plain.decode(row.payload) if charset == "utf-8" else row.payload.decode(charset, "replace")
+        assert text == (plain.html_text(decoded) if row.content_type == media.HTML else decoded)

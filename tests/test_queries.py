@@ -57,6 +57,7 @@ WORKED_OUT_IN_LOOPS = [
     records.routed_table_job,
     records.quarantine,
     records.xml_to_text,
+    records.archived_container_text,
     records.html_charset_decode,
     records.html_folder_text_job,
     reports.extraction_report,

@@ -2,7 +2,9 @@ import pytest
 from pyspark.errors import PySparkException
 
 from crawlsift.operators.records import DROP, FAIL, extract_records, typed_rows
+from crawlsift.operators.reports import failure_causes
 from crawlsift.plans.records import typed_records
+from crawlsift.plans.reports import failed_record_causes
 from crawlsift.schemas import RECORDS
 from tests.builders import record
 from tests.support import assert_same_rows, frame, rows_of
@@ -59,3 +61,23 @@ def test_typed_rows_of_whole_tables(spark, tables):
         [(key, content_type, None if content_type == "ERROR" else content) for key, content_type, content in found],
         [(row.id, row.content_type, row.content) for row in tables.extraction if row.status != "malformed"],
     )
+
+
+def test_like_failures_are_counted_together(spark):
+    broken = [b'<?xml version="1.0"?><a>' + b"x" * length for length in (1, 20)]
+    rows = [record(5, broken[0], {"warc-truncated": "length"}), *[record(6, broken[1])] * 2, MALFORMED, SOUND[0]]
+    cause = "cannot read the XML document:ExpatError: no element found: line _, column _"
+    assert_same_rows(
+        failure_causes(extract_records(frame(spark, rows, RECORDS))),
+        [
+            ("error", "application/xml", cause, 2, 1, "a.warc", 5),
+            ("malformed", "text/plain", "no_uri", 1, 0, "a.warc", 4),
+        ],
+    )
+
+
+def test_causes_account_for_every_failed_record(spark, tables):
+    failed = {(name, offset): (status, found or "(none)") for name, offset, _, status, found, *_ in tables.quarantine()}
+    causes = rows_of(failed_record_causes(spark, tables.folder))
+    assert_same_rows([row[:2] for row in causes for _ in range(row[3])], failed.values())
+    assert all(failed[row[5:]] == row[:2] for row in causes)

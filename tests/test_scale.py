@@ -120,10 +120,14 @@ def test_nearest_captures_of_a_hot_page(spark, shuffled):
     )
 
 
-def test_long_redirect_chains_and_loops(spark):
+@pytest.mark.parametrize("addresses_per_batch", [1, 10_000])
+def test_long_redirect_chains_and_loops(spark, settings, addresses_per_batch):
+    """With small batches no task sees a whole chain, so the joins have to do the work."""
+
     def redirect(offset: int, target: int) -> dict:
         return record(offset, http_status=302, http_location=f"/{target}")
 
+    settings("spark.sql.execution.arrow.maxRecordsPerBatch", addresses_per_batch)
     chain = [record(0), *(redirect(offset, offset - 1) for offset in range(1, 301))]
     loop = [redirect(offset, 1000 + (offset + 1) % 100) for offset in range(1000, 1150)]
     assert_same_rows(
@@ -139,6 +143,22 @@ def test_results_are_the_same_with_the_plans_for_large_inputs(spark, awkward, sh
     assert_same_rows(query(spark, awkward.folder), getattr(awkward, query.__name__)())
 
 
+@pytest.mark.parametrize(
+    "query", [pages.redirect_resolve, store.store_lookup, store.store_nearest_capture, store.store_upsert]
+)
+def test_salted_joins_give_what_plain_ones_do(spark, crawl, shuffled, monkeypatch, query):
+    expected = rows_of(query(spark, crawl.folder))
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 0)
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 2)
+    assert_same_rows(query(spark, crawl.folder), expected)
+
+
+def test_a_few_lookups_keep_the_table_out_of_the_shuffle(spark, skewed):
+    sieved = skew.sieve(skewed, spark.range(5).withColumnRenamed("id", "key"), ["key"])
+    assert "Exchange hashpartitioning" not in plan_of(sieved)
+    assert_same_rows(sieved.select("key"), [(1,), (2,), (4,)])
+
+
 def test_scratch_space_lies_in_the_shared_folder(spark):
     with storage.temporary_folder(spark, "test") as folder:
         assert folder.startswith(spark.conf.get("spark.checkpoint.dir"))
