@@ -1,15 +1,22 @@
 """The command line: `crawlsift <command> <input folder> <output folder>`."""
 
 import argparse
+import inspect
 from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from crawlsift.jobs.archives import run_archive_job, run_html_job, run_table_job
 from crawlsift.jobs.files import run_file_job
 from crawlsift.jobs.resumable import ResumableExtraction
+from crawlsift.jobs.text_store import TextStore
+from crawlsift.operators.audits import audit_archives
 from crawlsift.operators.files import TEXT_LIMIT
 from crawlsift.operators.records import DROP, FAIL, KEEP, MALFORMED_MODES
+from crawlsift.operators.store import routed_contents
+from crawlsift.plans import archives, documents, pages, records, reports, store, streams
+from crawlsift.schemas import PUTS, require_schema
+from crawlsift.sinks.sequence_files import write_routed_pairs
 from crawlsift.sources.archives import read_records, watch_folder
 from crawlsift.sources.folders import list_files
 from crawlsift.streaming.extraction import ArchiveExtraction
@@ -27,8 +34,8 @@ def _html(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _table(spark: SparkSession, options: argparse.Namespace) -> None:
     """Extract archives into a Parquet table with one folder per route, and a quarantine."""
-    records = read_records(spark, options.input)
-    print(run_table_job(records, options.output, run_id=options.run_id, malformed=options.malformed))
+    archived = read_records(spark, options.input)
+    print(run_table_job(archived, options.output, run_id=options.run_id, malformed=options.malformed))
 
 
 def _resume(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -41,10 +48,49 @@ def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
     ArchiveExtraction(spark, options.output).start(watch_folder(spark, options.input), options.every).awaitTermination()
 
 
+def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write a table that says of each archive how it is packaged, what it holds and whether it is cut off."""
+    audit_archives(list_files(spark, options.input)).write.parquet(options.output)
+
+
 def _files(spark: SparkSession, options: argparse.Namespace) -> None:
     """Extract a folder of documents into (path,text) entries."""
-    limit = None if options.limit < 0 else options.limit
-    run_file_job(spark, options.input, options.output, limit=limit, media_types=options.types and tuple(options.types))
+    limit, types = None if options.limit < 0 else options.limit, options.types and tuple(options.types)
+    run_file_job(spark, options.input, options.output, table_folder=options.table, limit=limit, media_types=types)
+
+
+def _load(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Extract archives into the keyed store in the output folder."""
+    TextStore(spark, options.output).load_records(read_records(spark, options.input))
+
+
+def _put(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Apply a Parquet table of cell writes to the keyed store in the output folder."""
+    puts = spark.read.parquet(options.input)
+    require_schema(puts, PUTS)
+    TextStore(spark, options.output).apply_puts(puts)
+
+
+def _export(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Export the keyed store in the input folder to html, plaintext and others SequenceFile folders."""
+    texts = TextStore(spark, options.input)
+    if not texts.exists():
+        raise FileNotFoundError(f"There is no store in {options.input}")
+    write_routed_pairs(routed_contents(texts.read()), options.output)
+
+
+def _query(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a ready-made query on the tables in the input folder, and write its result as Parquet."""
+    _ready_made_queries()[options.name](spark, options.input).write.parquet(options.output)
+
+
+def _ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    return {
+        name: function
+        for module in (archives, documents, pages, records, reports, store, streams)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "tables"]
+    }
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -66,9 +112,17 @@ def _parser() -> argparse.ArgumentParser:
     table.add_argument("--run-id", help="the name of this run's folder (default: from the start time)")
     command("resume", _resume)
     command("watch", _watch).add_argument("--every", help="an interval such as '1 minute' (default: catch up and end)")
+    command("audit", _audit)
     files = command("files", _files)
     files.add_argument("--limit", type=int, default=TEXT_LIMIT, help="most characters per file, -1 for any number")
     files.add_argument("--types", nargs="+", metavar="TYPE", help="the detected media types to take (default: all)")
+    files.add_argument("--table", metavar="FOLDER", help="also keep the texts as a Parquet table in this new folder")
+    command("load", _load)
+    command("put", _put)
+    command("export", _export)
+    command("query", _query).add_argument(
+        "--name", required=True, choices=sorted(_ready_made_queries()), metavar="NAME", help="one of: %(choices)s"
+    )
     return parser
 
 

@@ -10,7 +10,7 @@ from crawlsift.functions.base import total
 from crawlsift.functions.routing import KINDS
 from crawlsift.operators.records import extract_records
 from crawlsift.schemas import ERROR, LONG, MALFORMED, STRING, schema_of
-from crawlsift.sinks.commits import Commit, CommitLog
+from crawlsift.sinks.commits import CommitLog
 from crawlsift.sources.archives import scan_records
 
 # A stop loses at most one batch. A terabyte keeps some thousands of cores busy for minutes.
@@ -45,30 +45,32 @@ class ResumableExtraction:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._log = CommitLog(spark, path)
+        self._version = self._log.current()
 
     def run(self, archives: DataFrame, batch_bytes: int = BATCH_BYTES) -> None:
-        """Extract the archives that are not finished yet. If there are none, nothing is written."""
+        """Extract the listed archives that are not finished yet. If there are none, nothing is written."""
         pending = archives.join(self.finished_archives(), "file_path", "left_anti")
         count, size = pending.agg(F.count("*"), total("file_size")).first()
         for batch in in_batches(pending, min(count, max(1, math.ceil(size / batch_bytes)))):
             self.mark_finished(self.write_batch(batch))
 
-    def write_batch(self, archives: DataFrame) -> Commit:
-        """Write the rows of some archives. They stay invisible until `mark_finished`."""
-        commit = self._log.begin()
-        extract_records(scan_records(archives)).select(_ROWS.names).write.parquet(f"{commit.folder}/rows")
-        archives.select("file_path").write.parquet(f"{commit.folder}/archives")
-        return commit
+    def write_batch(self, archives: DataFrame) -> str:
+        """Write the rows of some archives to a new folder, which stays invisible until `mark_finished`."""
+        folder = self._log.new_folder()
+        extract_records(scan_records(archives)).select(_ROWS.names).write.parquet(f"{folder}/rows")
+        archives.select("file_path").write.parquet(f"{folder}/archives")
+        return folder
 
-    def mark_finished(self, commit: Commit) -> None:
-        self._log.finish(commit)
+    def mark_finished(self, folder: str) -> None:
+        """Fails if another run has finished a batch since this one began, as both may hold the same archives."""
+        self._version = self._log.commit(self._version, [*self._version.folders, folder])
 
     def rows(self) -> DataFrame:
         """The extracted rows of all finished archives, failures included."""
-        return self._spark.read.schema(_ROWS).parquet(*(f"{commit.folder}/rows" for commit in self._log.live()))
+        return self._spark.read.schema(_ROWS).parquet(*(f"{folder}/rows" for folder in self._version.folders))
 
     def finished_archives(self) -> DataFrame:
-        return self._spark.read.schema(_FINISHED).parquet(*(f"{commit.folder}/archives" for commit in self._log.live()))
+        return self._spark.read.schema(_FINISHED).parquet(*(f"{folder}/archives" for folder in self._version.folders))
 
     def progress(self) -> DataFrame:
         """For each finished archive, its rows of each kind and how many are errors or malformed."""

@@ -36,9 +36,12 @@ class TextStore:
         self._rows = KeyedTable(spark, f"{path}/rows", _ROWS, ["id"])
         self._rejects = reject_table(spark, f"{path}/rejects")
 
+    def exists(self) -> bool:
+        return self._rows.exists()
+
     def create_if_absent(self, rows: DataFrame) -> None:
         """Fill a store that does not exist yet with rows of `schemas.STORED_TEXTS`."""
-        if not self._rows.exists():
+        if not self.exists():
             self._rows.upsert(rows)
 
     def read(self) -> DataFrame:

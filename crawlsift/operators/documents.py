@@ -35,6 +35,8 @@ _READERS = {
     (media.ZIP,): read_package,
     (media.COMPOUND,): read_compound,
 }
+# The sniffed types that need a parser. No other payload can fail.
+PARSED_TYPES = tuple(name for names in _READERS for name in names)
 
 
 @column_function

@@ -94,7 +94,9 @@ def _predictor(
     def predict(rows: DataFrame) -> DataFrame:
         if model is None:
             return rows.withColumn("predicted", F.lit(None).cast(STRING))
-        return model.transform(rows.withColumn("tokens", tokens_of("payload"))).select(*rows.columns, "predicted")
+        # A later filter on the prediction may run before the one that removes null payloads.
+        tokens = F.coalesce(tokens_of("payload"), F.array())
+        return model.transform(rows.withColumn("tokens", tokens)).select(*rows.columns, "predicted")
 
     return predict
 

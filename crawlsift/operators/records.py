@@ -7,7 +7,7 @@ from crawlsift.functions.base import column_function
 from crawlsift.functions.headers import header_text, header_values
 from crawlsift.functions.routing import kind_of
 from crawlsift.functions.urls import is_valid_url, record_id
-from crawlsift.operators.documents import with_text
+from crawlsift.operators.documents import PARSED_TYPES, may_be, with_text
 from crawlsift.schemas import ERROR, MALFORMED, RECORD_KEY
 
 # Record content types of the crawler's own bookkeeping and of its DNS lookups.
@@ -143,6 +143,12 @@ def extract_records(records: DataFrame, *, malformed: str = KEEP, raw_html: bool
     return extract_validated(validate_records(records, malformed), raw_html=raw_html)
 
 
+def extract_failures(records: DataFrame) -> DataFrame:
+    """The rows of `extract_records` with status 'error' or 'malformed'. Records that cannot fail are skipped early."""
+    at_risk = validate_records(records).where(F.col("reason").isNotNull() | may_be("payload", *PARSED_TYPES))
+    return extract_validated(at_risk).where(has_failed("status"))
+
+
 def typed_rows(extracted: DataFrame) -> DataFrame:
     """An extraction as three nullable strings, with the error text in place of the content of an error row."""
     return extracted.where(F.col("status") != MALFORMED).select(

@@ -110,9 +110,9 @@ def routed_table_job(spark: SparkSession, tables: str) -> DataFrame:
 
 def quarantine(spark: SparkSession, tables: str) -> DataFrame:
     """Set each failed record aside once, whole, and describe what the quarantine then holds."""
-    extracted = operators.extract_records(read_for_parsing(spark, tables, "warc_records"))
+    failures = operators.extract_failures(read_for_parsing(spark, tables, "warc_records"))
     folder = storage.scratch_folder(spark, "quarantine")
-    write_routed_table(extracted.where(operators.has_failed("status")).dropDuplicates(list(RECORD_KEY)), folder)
+    write_routed_table(failures.dropDuplicates(list(RECORD_KEY)), folder)
     return read_quarantine(spark, folder).select(
         *RECORD_KEY,
         "id",

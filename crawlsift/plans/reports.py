@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from crawlsift.operators import audits, estimates, learning, reports
-from crawlsift.operators.records import DROP, extract_records
+from crawlsift.operators.records import DROP, extract_failures, extract_records
 from crawlsift.sources.tables import read_for_parsing, read_table
 
 
@@ -19,7 +19,7 @@ def host_extraction_profile(spark: SparkSession, tables: str) -> DataFrame:
 
 def failed_record_causes(spark: SparkSession, tables: str) -> DataFrame:
     """How many records fail for each reason, with an example: which fault is worth fixing first."""
-    return reports.failure_causes(extract_records(read_for_parsing(spark, tables, "warc_records")))
+    return reports.failure_causes(extract_failures(read_for_parsing(spark, tables, "warc_records")))
 
 
 def largest_payloads(spark: SparkSession, tables: str) -> DataFrame:

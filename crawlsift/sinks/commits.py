@@ -1,6 +1,7 @@
 """Folders that become part of a table all at once, or not at all."""
 
 import uuid
+from bisect import bisect_left
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -8,48 +9,47 @@ from pyspark.sql import SparkSession
 from crawlsift import storage
 
 
-class Commit(NamedTuple):
-    """A folder with the effect of the writes numbered `first` to `last`."""
+class Version(NamedTuple):
+    """The folders that make up a table, oldest first. Version 0 is a table that does not exist yet."""
 
-    first: int
-    last: int
-    folder: str
+    number: int
+    folders: list[str]
 
 
 class CommitLog:
-    """The committed folders below `path`, for one writer at a time and any number of readers.
+    """The versions of the table below `path`, for one writer at a time and any number of readers.
 
-    A writer fills a folder of its own and then creates an empty marker file with the folder's name. What a stopped
-    writer leaves has no marker and is never read. Nothing is renamed or overwritten, so this holds on object stores.
+    A writer fills a folder of its own and then publishes `_versions/<number>`, a short file that names the table's
+    folders. What a stopped writer leaves is in no version and is never read. No data is renamed or overwritten.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._path = path.rstrip("/")
-        self._markers = f"{self._path}/_commits"
-
-    def live(self) -> list[Commit]:
-        """The commits that no merged one has replaced, oldest first."""
-        commits = []
-        for name in storage.child_names(self._spark, self._markers):
-            first, last, _ = name.split("-")
-            commits.append(Commit(int(first), int(last), f"{self._path}/{name}"))
-        live: list[Commit] = []
-        for commit in sorted(commits, key=lambda commit: (commit.first, -commit.last)):
-            if not live or commit.last > live[-1].last:
-                live.append(commit)
-        return live
-
-    def begin(self, replacing: list[Commit] | None = None) -> Commit:
-        """A new folder for the next write, or for the merger of the consecutive commits in `replacing`."""
-        if replacing:
-            first, last = replacing[0].first, replacing[-1].last
-        else:
-            first = last = max((commit.last for commit in self.live()), default=0) + 1
-        return Commit(first, last, f"{self._path}/{first:08d}-{last:08d}-{uuid.uuid4().hex}")
-
-    def finish(self, commit: Commit) -> None:
-        """Make a filled folder visible. Fails if another writer has taken its place in the meantime."""
-        if any(other.first <= commit.first and commit.last <= other.last for other in self.live()):
-            raise RuntimeError(f"Another writer has changed {self._path}; nothing was committed")
-        storage.create_marker(self._spark, f"{self._markers}/{commit.folder.rpartition('/')[2]}")
+
+    def current(self) -> Version:
+        """The last version. Numbers have no gaps, so it takes a few probes and no listing, however many there are."""
+        beyond = 1
+        while not self._is_free(beyond):
+            beyond *= 2
+        number = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=self._is_free) - 1
+        names = storage.read_text(self._spark, self._version_file(number)).split() if number else []
+        return Version(number, [f"{self._path}/{name}" for name in names])
+
+    def new_folder(self) -> str:
+        return f"{self._path}/data-{uuid.uuid4().hex}"
+
+    def commit(self, base: Version, folders: list[str]) -> Version:
+        """Publish `folders` as the version after `base`. Fails if another writer has published one in the meantime."""
+        names = "".join(f"{folder.rpartition('/')[2]}\n" for folder in folders)
+        try:
+            storage.publish_text(self._spark, self._version_file(base.number + 1), names)
+        except FileExistsError as error:
+            raise RuntimeError(f"Another writer has changed {self._path}; nothing was committed") from error
+        return Version(base.number + 1, folders)
+
+    def _version_file(self, number: int) -> str:
+        return f"{self._path}/_versions/{number:010d}"
+
+    def _is_free(self, number: int) -> bool:
+        return not storage.exists(self._spark, self._version_file(number))

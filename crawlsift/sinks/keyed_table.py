@@ -9,9 +9,9 @@ from pyspark.sql.types import StructType
 
 from crawlsift import storage
 from crawlsift.operators.skew import keep_last
-from crawlsift.sinks.commits import Commit, CommitLog
+from crawlsift.sinks.commits import CommitLog, Version
 
-_MAX_LIVE_COMMITS = 8
+_MAX_FOLDERS = 8
 
 
 class KeyedTable:
@@ -29,15 +29,15 @@ class KeyedTable:
         self._schema, self._key, self._newest_by = schema, list(key), list(newest_by)
 
     def exists(self) -> bool:
-        return bool(self._log.live())
+        return self._log.current().number > 0
 
     def read(self) -> DataFrame:
         """The table as of now. Later upserts do not change the result."""
-        return self._combine(self._log.live())
+        return self._combine(self._log.current().folders)
 
     def keys(self) -> DataFrame:
         """The key and `newest_by` columns of every row. No other column is read."""
-        versions = self._scan(*self._log.live()).select(*self._key, *self._newest_by)
+        versions = self._scan(*self._log.current().folders).select(*self._key, *self._newest_by)
         return keep_last(versions, self._key, self._newest_by) if self._newest_by else versions.distinct()
 
     def upsert(self, rows: DataFrame) -> DataFrame:
@@ -45,47 +45,49 @@ class KeyedTable:
 
         Until all are written, readers see the table as it was.
         """
-        commit = self._log.begin()
-        self._commit(rows, commit)
-        live = self._log.live()
-        if len(live) > _MAX_LIVE_COMMITS:
-            self._merge(self._newest_of_like_size(live))
-        return self._scan(commit)
+        base = self._log.current()
+        folder = self._write(rows)
+        version = self._log.commit(base, [*base.folders, folder])
+        if len(version.folders) > _MAX_FOLDERS:
+            self._merge_from(self._first_of_like_size(version.folders), version)
+        return self._scan(folder)
 
     def compact(self) -> None:
         """Merge all folders into one, so that reading is a plain scan."""
-        live = self._log.live()
-        if len(live) > 1:
-            self._merge(live)
+        version = self._log.current()
+        if len(version.folders) > 1:
+            self._merge_from(0, version)
 
-    def _newest_of_like_size(self, commits: list[Commit]) -> list[Commit]:
+    def _first_of_like_size(self, folders: list[str]) -> int:
         """A folder is rewritten only together with half its size in newer rows, so large ones rarely are."""
-        sizes = [storage.total_bytes(self._spark, commit.folder) for commit in commits]
-        start = len(commits) - 2
+        sizes = [storage.total_bytes(self._spark, folder) for folder in folders]
+        start = len(folders) - 2
         while start and sizes[start - 1] <= 2 * sum(sizes[start:]):
             start -= 1
-        return commits[start:]
+        return start
 
-    def _merge(self, commits: list[Commit]) -> None:
-        self._commit(self._combine(commits), self._log.begin(replacing=commits))
+    def _merge_from(self, start: int, version: Version) -> None:
+        merged = self._write(self._combine(version.folders[start:]))
+        self._log.commit(version, [*version.folders[:start], merged])
 
-    def _commit(self, rows: DataFrame, commit: Commit) -> None:
-        rows.to(self._schema).sortWithinPartitions(self._key).write.parquet(commit.folder)
-        self._log.finish(commit)
+    def _write(self, rows: DataFrame) -> str:
+        folder = self._log.new_folder()
+        rows.to(self._schema).sortWithinPartitions(self._key).write.parquet(folder)
+        return folder
 
-    def _scan(self, *commits: Commit) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(*(commit.folder for commit in commits))
+    def _scan(self, *folders: str) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(*folders)
 
-    def _winners(self, commits: list[Commit]) -> DataFrame:
-        if len(commits) <= 1:
-            return self._scan(*commits)
-        numbered = (self._scan(commit).withColumn("_commit", F.lit(commit.last)) for commit in commits)
-        return keep_last(reduce(DataFrame.union, numbered), self._key, [*self._newest_by, "_commit"]).drop("_commit")
+    def _winners(self, folders: list[str]) -> DataFrame:
+        if len(folders) <= 1:
+            return self._scan(*folders)
+        numbered = (self._scan(folder).withColumn("_folder", F.lit(number)) for number, folder in enumerate(folders))
+        return keep_last(reduce(DataFrame.union, numbered), self._key, [*self._newest_by, "_folder"]).drop("_folder")
 
-    def _combine(self, commits: list[Commit]) -> DataFrame:
-        if len(commits) <= 1 or self._newest_by:
-            return self._winners(commits)
+    def _combine(self, folders: list[str]) -> DataFrame:
+        if len(folders) <= 1 or self._newest_by:
+            return self._winners(folders)
         # The oldest folder is by far the largest. Its rows only need to be checked against the newer keys.
-        oldest, *newer = commits
+        oldest, *newer = folders
         untouched = self._scan(oldest).join(self._scan(*newer).select(self._key), self._key, "left_anti")
         return self._winners(newer).unionByName(untouched)

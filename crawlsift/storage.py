@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -31,23 +31,25 @@ def require_absent(spark: SparkSession, *paths: str) -> None:
             raise FileExistsError(f"The output folder {path} already exists")
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """Sorted names of the entries of a folder; none if the folder is absent."""
-    file_system, location = hadoop.locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
-
-
 def total_bytes(spark: SparkSession, path: str) -> int:
     file_system, location = hadoop.locate(spark, path)
     return file_system.getContentSummary(location).getLength()
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file. It appears whole or not at all, also on object stores."""
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, location = hadoop.locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears whole or not at all. Raises FileExistsError if the path is taken."""
     file_system, location = hadoop.locate(spark, path)
-    file_system.create(location, False).close()
+    draft = location.suffix(f".draft-{uuid.uuid4().hex}")
+    with closing(file_system.create(draft, False)) as stream:
+        stream.write(text.encode())
+    if file_system.exists(location) or not file_system.rename(draft, location):
+        raise FileExistsError(f"{path} already exists")
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

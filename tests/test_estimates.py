@@ -117,6 +117,12 @@ def test_accuracy_on_held_out_records(spark, data_root):
     assert accuracy(charsets) >= 0.85 and accuracy([row for row in charsets if row[2] != "utf-8"]) >= 0.6
 
 
+def test_predictions_can_be_filtered(spark, awkward):
+    guesses = reports.learned_charset_guess(spark, awkward.folder)
+    disputed = [row for row in rows_of(guesses) if row[2] not in (None, row[4])]
+    assert_same_rows(guesses.where("label <> predicted"), disputed)
+
+
 def test_held_out_labels_have_no_influence(spark, crawl):
     records, labels = (read_table(spark, crawl.folder, name) for name in ("warc_records", "payload_labels"))
     is_held_out = F.col("file_offset") % 5 == 0

@@ -162,7 +162,7 @@ def test_a_few_lookups_keep_the_table_out_of_the_shuffle(spark, skewed):
 def test_scratch_space_lies_in_the_shared_folder(spark):
     with storage.temporary_folder(spark, "test") as folder:
         assert folder.startswith(spark.conf.get("spark.checkpoint.dir"))
-        storage.create_marker(spark, f"{folder}/marker")
+        storage.publish_text(spark, f"{folder}/note", "text")
     assert not storage.exists(spark, folder)
 
 

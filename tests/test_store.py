@@ -12,7 +12,7 @@ from crawlsift.sinks.commits import CommitLog
 from crawlsift.sinks.keyed_table import KeyedTable
 from crawlsift.sources.tables import read_table
 from tests.builders import record
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, frame, plan_of, rows_of
 
 SCHEMA = schema_of(key=LONG, version=LONG, value=STRING)
 VALUES = ("id", "content_type", "content")
@@ -32,29 +32,46 @@ def store(spark, tmp_path) -> TextStore:
 @pytest.mark.parametrize("newest_by", [(), ("version",)])
 def test_many_upserts_keep_the_winners_in_few_folders(spark, tmp_path, newest_by):
     rng, expected = random.Random(4), {}
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], newest_by)
+    table, log = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], newest_by), CommitLog(spark, str(tmp_path))
+    oldest_folders = set()
     assert not table.exists() and table.read().count() == 0
     for batch in range(12):
         keys = rng.sample(range(9000), 8000) if batch == 0 else rng.sample(range(30), 10)
         rows = [{"key": key, "version": rng.randrange(4), "value": f"{batch} {rng.random()}"} for key in keys]
         table.upsert(frame(spark, rows, SCHEMA).coalesce(1))
+        oldest_folders.add(log.current().folders[0])
         for row in rows:
             if not newest_by or row["version"] >= expected.get(row["key"], row)["version"]:
                 expected[row["key"]] = row
-    log = CommitLog(spark, str(tmp_path))
-    assert len(log.live()) <= 8 and log.live()[0][:2] == (1, 1)
+    assert len(log.current().folders) <= 8 and len(oldest_folders) == 1
     assert_same_rows(table.read(), [row.values() for row in expected.values()])
     table.compact()
-    assert len(log.live()) == 1
+    assert len(log.current().folders) == 1
     assert_same_rows(table.read(), [row.values() for row in expected.values()])
 
 
 def test_a_second_writer_is_noticed(spark, tmp_path):
     log = CommitLog(spark, str(tmp_path))
-    first, second = log.begin(), log.begin()
-    log.finish(first)
+    base = log.current()
+    first = log.commit(base, [log.new_folder()])
     with pytest.raises(RuntimeError, match="Another writer"):
-        log.finish(second)
+        log.commit(base, [log.new_folder()])
+    assert log.current() == first
+
+
+def test_the_last_of_many_versions_is_found(spark, tmp_path):
+    log = CommitLog(spark, str(tmp_path))
+    for number in range(1, 20):
+        version = log.commit(log.current(), [log.new_folder()] * (number % 3))
+        assert version.number == number and log.current() == version
+
+
+def test_single_rows_are_fetched_by_a_pushed_filter(spark, store, settings):
+    settings("spark.sql.maxMetadataStringLength", 1000)
+    store.apply_puts(frame(spark, [put(1, "b", "content", "new"), put(2, "c", "content", "other")], PUTS))
+    found = store.get("a", "b", "absent")
+    assert_same_rows(found.select("id", "content"), [("a", "old"), ("b", "new")])
+    assert plan_of(found).count("PushedFilters: [In(id") == plan_of(found).count("FileScan")
 
 
 def test_an_existing_store_is_not_created_again(spark, store):
