@@ -40,7 +40,7 @@ def parse_headers(head: Column) -> Column:
         value = F.btrim(F.substr(line, F.length(name) + 2), F.lit(_PADDING))
         return F.struct(name.alias("name"), value.alias("value"))
 
-    return F.transform(F.regexp_extract_all(head, F.lit(r"(?s)\r\n(.*?)(?=\r\n|\z)"), 1), parse_line)
+    return F.transform(F.regexp_extract_all(head, F.lit(r"\r\n((?:[^\r]++|\r(?!\n))*+)"), 1), parse_line)
 
 
 def http_header(head: Column, name: str) -> Column:
