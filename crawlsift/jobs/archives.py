@@ -10,6 +10,7 @@ from crawlsift.functions.routing import OTHERS_KIND
 from crawlsift.jobs.base import log_failures, require_folders, start_time_millis
 from crawlsift.operators.records import DROP, KEEP, extract_records
 from crawlsift.schemas import ERROR, MALFORMED, RECORDS, require_schema
+from crawlsift.settings import WIDE_ROWS, defaults
 from crawlsift.sinks.routed_table import write_routed_table
 from crawlsift.sinks.sequence_files import kind_folders, write_routed_pairs
 from crawlsift.sources.archives import read_records
@@ -29,7 +30,7 @@ def export_text(records: DataFrame, folder: str, *, malformed: str = DROP) -> No
         .where(F.col("status") != MALFORMED)
         .select("id", F.coalesce("content", "error_text").alias("value"), "status", "message", "kind")
     )
-    with storage.temporary_folder(spark, "pairs") as scratch:
+    with storage.temporary_folder(spark, "pairs") as scratch, defaults(spark, WIDE_ROWS):
         pairs.write.partitionBy("kind").parquet(scratch)
         stored = spark.read.schema(pairs.schema).parquet(scratch)
         errors = stored.where((F.col("kind") == OTHERS_KIND) & (F.col("status") == ERROR))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from crawlsift import storage
 from crawlsift.operators.skew import sieve
 from crawlsift.operators.store import COLUMN_OF_QUALIFIER, fresh_rows, last_per_id, retry_errors, split_puts
-from crawlsift.schemas import LONG, PUTS, STRING, TIME, schema_of
+from crawlsift.schemas import LONG, PUTS, STORED_TEXTS, STRING, TIME, schema_of
 from crawlsift.sinks.keyed_table import KeyedTable
 
 # `content_type_seq` and `content_seq` are the numbers of the puts that last set each cell, if puts did.
@@ -64,14 +64,11 @@ class TextStore:
 
         Returns the store afterwards, with the `action` taken on each id: 'inserted', 'updated' or 'kept'.
         """
-        ids_before = self._rows.keys().withColumn("was_stored", F.lit(True))
+        before, ids_before = self._rows.read(), self._rows.keys()
         loaded = self._write(last_per_id(fresh_rows(records)))
-        actions = (
-            loaded.select("id")
-            .join(ids_before, "id", "left")
-            .select("id", F.when(F.col("was_stored"), "updated").otherwise("inserted").alias("action"))
-        )
-        return self.read().join(actions, "id", "left").fillna("kept", ["action"])
+        written = loaded.join(ids_before.withColumn("action", F.lit("updated")), "id", "left")
+        kept = before.join(loaded, "id", "left_anti").withColumn("action", F.lit("kept"))
+        return written.fillna("inserted", ["action"]).unionByName(kept).select(*STORED_TEXTS.names, "action")
 
     def apply_puts(self, puts: DataFrame) -> None:
         """Merge cell writes and set the invalid ones aside.

@@ -32,9 +32,8 @@ _UTF8_SEQUENCE = r"[\xC2-\xDF][\x80-\xBF]|[\xE0-\xEF][\x80-\xBF]{2}|[\xF0-\xF4][
 
 @column_function
 def format_tokens(payload: Column) -> Column:
-    """Trigrams of the text's shape, in which each word or number is 'a'. Punctuation tells formats apart."""
-    shape = F.regexp_replace(F.decode(payload, LATIN1), r"[\w\x80-\xFF]+", "a")
-    return F.array_distinct(F.regexp_extract_all(F.concat(F.lit("^"), shape, F.lit("$")), F.lit("(?s)(?=(...))"), 1))
+    """The different stretches of punctuation and white space between words, which is what tells formats apart."""
+    return F.array_distinct(F.regexp_extract_all(payload.cast("string"), F.lit(r"[\x00-/:-@\[-`{-~]{1,3}"), 0))
 
 
 @column_function

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from crawlsift import storage
 from crawlsift.operators.records import has_failed
 from crawlsift.schemas import RECORD_KEY, RECORDS, STRING, schema_of
+from crawlsift.settings import WIDE_ROWS, defaults
 
 PARTITIONS = ("outcome", "kind")
 EXTRACTED, QUARANTINE = "extracted", "quarantine"
@@ -42,7 +43,8 @@ def routed_rows(extracted: DataFrame) -> DataFrame:
 def write_routed_table(extracted: DataFrame, folder: str) -> None:
     """Write the result of `extract_records` to a new folder."""
     storage.require_absent(extracted.sparkSession, folder)
-    routed_rows(extracted).write.partitionBy(*PARTITIONS).parquet(folder)
+    with defaults(extracted.sparkSession, WIDE_ROWS):
+        routed_rows(extracted).write.partitionBy(*PARTITIONS).parquet(folder)
 
 
 def _read_outcome(spark: SparkSession, folder: str, outcome: str) -> DataFrame:

@@ -1,32 +1,11 @@
 """What the streaming jobs share."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-# Spark keeps state on the executors' heaps by default, where that of a large crawl does not fit.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Fill in the settings that the session leaves open. A stream keeps those that it was started with."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+from crawlsift.settings import STATE_ON_DISK, WIDE_ROWS, defaults
 
 
 class StreamingJob(ABC):
@@ -47,7 +26,7 @@ class StreamingJob(ABC):
         """With an interval such as '1 minute' the job runs until stopped. Without, it ends when it has caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self._writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger)
-        with _defaults(stream.sparkSession, _STATE_ON_DISK if self.has_growing_state else {}):
+        with defaults(stream.sparkSession, WIDE_ROWS | (STATE_ON_DISK if self.has_growing_state else {})):
             return writer.start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:

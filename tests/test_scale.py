@@ -15,6 +15,7 @@ from crawlsift.operators.redirects import resolve_redirects
 from crawlsift.operators.store import nearest_captures
 from crawlsift.plans import documents, pages, records, reports, store
 from crawlsift.schemas import RECORDS
+from crawlsift.settings import WIDE_ROWS, defaults
 from crawlsift.sinks.routed_table import read_extracted
 from crawlsift.sources.tables import read_table, spread
 from tests.builders import record
@@ -170,3 +171,12 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         storage.scratch_folder(cluster, "test")
+
+
+def test_settings_for_a_step_yield_to_the_users_and_do_not_linger(spark):
+    chosen, left_open = WIDE_ROWS
+    session = spark.newSession()
+    session.conf.set(chosen, "3")
+    with defaults(session, WIDE_ROWS):
+        assert (session.conf.get(chosen), session.conf.get(left_open)) == ("3", WIDE_ROWS[left_open])
+    assert (session.conf.get(chosen), session.conf.get(left_open, None)) == ("3", None)

@@ -52,6 +52,7 @@ def test_archives(feed, awkward):
 
 def test_records(feed, awkward):
     job = feed(RecordExtraction, "warc_records")
+    assert any(Path(job.folder).glob("checkpoint/state/0/*/*.changelog"))
     columns = ["file_name", "file_offset", "id", "kind", "content_type", "status", "content"]
     assert_same_rows(job.result().select(columns), awkward.stream_record_extract())
     assert_same_rows(job.quarantine().select(*columns[:3], "status"), [row[:4] for row in awkward.quarantine()])
