@@ -57,10 +57,12 @@ def charset_tokens(payload: Column) -> Column:
 
 
 def fit_classifier(examples: DataFrame) -> PipelineModel | None:
-    """A model from `tokens` to `predicted`, fitted to the `label` column; None if there are no examples."""
-    labels = sorted(row.label for row in examples.select("label").distinct().limit(_MAX_LABELS + 1).collect())
-    if len(labels) > _MAX_LABELS:
-        raise ValueError(f"There are more than {_MAX_LABELS} different labels, too many to be formats or charsets")
+    """A model from `tokens` to `predicted`, fitted to the `label` column; None if there are no examples.
+
+    Formats and charsets are few. Should slips of the hand bring more than `_MAX_LABELS`, the rarest are not learned.
+    """
+    commonest = examples.groupBy("label").count().orderBy(F.desc("count"), "label").limit(_MAX_LABELS)
+    labels = sorted(row.label for row in commonest.collect())
     if not labels:
         return None
     numbered = examples.withColumn("label_no", F.array_position(F.lit(labels), F.col("label")) - 1)
@@ -69,7 +71,7 @@ def fit_classifier(examples: DataFrame) -> PipelineModel | None:
         NaiveBayes(labelCol="label_no", smoothing=0.01, probabilityCol="", rawPredictionCol=""),
         IndexToString(inputCol="prediction", outputCol="predicted", labels=labels),
     ]
-    return Pipeline(stages=stages).fit(numbered)
+    return Pipeline(stages=stages).fit(numbered.where(F.col("label_no") >= 0))
 
 
 def _is_held_out() -> Column:

@@ -123,8 +123,8 @@ def texts_in_reading_order(files: DataFrame) -> DataFrame:
         F.max(F.nvl2("text", F.col("column_no") + 1, F.lit(0))).alias("columns"),
     )
     text = _joined("page_no", F.col("text"), "\f")
-    text = F.regexp_replace(text, r"(?<=\p{L})-[\r\f](?=\p{Ll})", "")
-    text = F.translate(F.regexp_replace(text, r"(?<=[.!?])\f", "\n"), "\r\f", "  ")
+    text = F.regexp_replace(text, r"-(?<=\p{L}-)[\r\f](?=\p{Ll})", "")
+    text = F.regexp_replace(F.regexp_replace(text, r"\f(?<=[.!?]\f)", "\n"), r"[\r\f]", " ")
     is_read = F.col("page_count").isNotNull()
     return pages.groupBy("file_path", "page_count").agg(
         F.when(is_read, F.max("columns").cast("int")).alias("column_count"), F.when(is_read, text).alias("text")

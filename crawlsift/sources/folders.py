@@ -6,6 +6,7 @@ listing in one process. Here the listing is a DataFrame, and a file is a row wha
 
 import re
 from collections.abc import Iterator
+from fnmatch import fnmatchcase
 from functools import reduce
 
 import pyarrow as pa
@@ -46,8 +47,17 @@ def open_file(uri: str, opened: dict[str, tuple[FileSystem, str]]) -> pa.NativeF
     return file_system.open_input_file(path)
 
 
-def _entries_of(folders: DataFrame) -> DataFrame:
-    """What the folders hold. A sub-folder is an entry without a size."""
+def _split_pattern(spark: SparkSession, path: str) -> tuple[str, list[str]]:
+    """The part of a path before its first wildcard, and the pattern for each level below that."""
+    wildcard = None if storage.exists(spark, path) else re.search(r"[^/]*[*?\[].*", path)
+    folder, patterns = (path[: wildcard.start()] or ".", wildcard[0].rstrip("/").split("/")) if wildcard else (path, [])
+    if not storage.exists(spark, folder):
+        raise FileNotFoundError(f"The input folder {folder} does not exist")
+    return folder, patterns
+
+
+def _entries_of(folders: DataFrame, pattern: str) -> DataFrame:
+    """The entries of the folders whose names match `pattern`. A sub-folder is an entry without a size."""
     opened: dict = {}
 
     def list_folder(relative: str, uri: str) -> Iterator[tuple]:
@@ -57,7 +67,7 @@ def _entries_of(folders: DataFrame) -> DataFrame:
             return
         for entry in file_system.get_file_info(FileSelector(path)):
             name, size = entry.base_name, None if entry.type == FileType.Directory else entry.size or 0
-            if not name.startswith(_HIDDEN_PREFIXES):
+            if fnmatchcase(name, pattern) and not name.startswith(_HIDDEN_PREFIXES):
                 yield f"{relative}/{name}".lstrip("/"), f"{uri}/{name}", size
 
     return flat_map(folders.select("file_path", "uri"), list_folder, LISTING)
@@ -66,20 +76,24 @@ def _entries_of(folders: DataFrame) -> DataFrame:
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """A snapshot of the files below `folder`: `file_path` relative to it, `uri` and `file_size`.
 
-    The tree is listed level by level, so that one large branch is shared among tasks too. Names that begin with '.'
-    or '_' are hidden, as everywhere in Hadoop.
+    The path may hold the wildcards `*`, `?` and `[...]`, as in `crawl/2021-*/*.warc.gz`; `file_path` then starts at
+    the first of them. Names that begin with '.' or '_' are hidden, as everywhere in Hadoop. The tree is listed level
+    by level, so that one large branch is shared among tasks too.
     """
-    if not storage.exists(spark, folder):
-        raise FileNotFoundError(f"The input folder {folder} does not exist")
+    start, patterns = _split_pattern(spark, folder)
+    root = {"file_path": F.lit(""), "uri": F.lit(storage.qualified(spark, start))}
+    folders, count, files = spark.range(1, numPartitions=1).withColumns(root), 1, []
     is_folder = F.col("file_size").isNull()
-    root = {"file_path": F.lit(""), "uri": F.lit(storage.qualified(spark, folder))}
-    folders, files = spark.range(1, numPartitions=1).withColumns(root), []
-    while True:
-        entries, count = storage.materialize_and_count(_entries_of(folders), "listing", is_folder)
-        files.append(entries.where(~is_folder))
-        if not count:
-            return reduce(DataFrame.union, files)
-        folders = entries.where(is_folder).repartition(min(count, spark.sparkContext.defaultParallelism))
+    while count or patterns:
+        entries = _entries_of(folders, patterns[0] if patterns else "*")
+        entries, count = storage.materialize_and_count(entries, "listing", is_folder)
+        if patterns and entries.isEmpty():
+            raise FileNotFoundError(f"Nothing matches {folder}")
+        patterns = patterns[1:]
+        if not patterns:
+            files.append(entries.where(~is_folder))
+        folders = entries.where(is_folder).repartition(min(count or 1, spark.sparkContext.defaultParallelism))
+    return reduce(DataFrame.union, files)
 
 
 def reading_cost(size: Column | str) -> Column:

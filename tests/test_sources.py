@@ -107,3 +107,11 @@ def test_a_file_that_cannot_be_read_has_null_content(spark, tmp_path):
 def test_a_missing_folder_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         list_files(spark, str(tmp_path / "absent"))
+
+
+def test_wildcards_choose_files_and_folders(spark, tmp_path):
+    names = ["2020-12/a.gz", "2021-01/b.gz", "2021-01/c.log", "2021-02/d.gz/part", "2021-notes"]
+    folder = write_files(tmp_path, dict.fromkeys(names, b"x"))
+    assert_same_rows(read_files(spark, f"{folder}/2021-*/*.gz"), [(names[1], 1, b"x"), (names[3], 1, b"x")])
+    with pytest.raises(FileNotFoundError, match="Nothing matches"):
+        list_files(spark, f"{folder}/2021-n*/*.gz")
