@@ -71,12 +71,15 @@ def _put(spark: SparkSession, options: argparse.Namespace) -> None:
     TextStore(spark, options.output).apply_puts(puts)
 
 
+def _retry(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Repair the error rows of the keyed store in the output folder from the archives in the input folder."""
+    outcomes = _existing_store(spark, options.output).retry_errors(read_records(spark, options.input))
+    outcomes.groupBy("outcome").count().show()
+
+
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
     """Export the keyed store in the input folder to html, plaintext and others SequenceFile folders."""
-    texts = TextStore(spark, options.input)
-    if not texts.exists():
-        raise FileNotFoundError(f"There is no store in {options.input}")
-    write_routed_pairs(routed_contents(texts.read()), options.output)
+    write_routed_pairs(routed_contents(_existing_store(spark, options.input).read()), options.output)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -84,6 +87,13 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     _ready_made_queries()[options.name](spark, options.input).write.parquet(options.output)
 
 
+def _existing_store(spark: SparkSession, folder: str) -> TextStore:
+    texts = TextStore(spark, folder)
+    if not texts.exists():
+        raise FileNotFoundError(f"There is no store in {folder}")
+    return texts
+
+
 def _ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     return {
         name: function
@@ -119,6 +129,7 @@ def _parser() -> argparse.ArgumentParser:
     files.add_argument("--table", metavar="FOLDER", help="also keep the texts as a Parquet table in this new folder")
     command("load", _load)
     command("put", _put)
+    command("retry", _retry)
     command("export", _export)
     command("query", _query).add_argument(
         "--name", required=True, choices=sorted(_ready_made_queries()), metavar="NAME", help="one of: %(choices)s"

@@ -2,14 +2,19 @@
 
 from collections.abc import Callable, Iterable
 
+from pyspark.sql import Column
 from pyspark.sql.types import ArrayType
 
 from crawlsift.schemas import STRING, schema_of
+from crawlsift.workers import value_udf
 
 # `parts` holds the untidied text of each page, slide or sheet, or of the one body. After a failure it is null, and
 # `message` and `cause` say why. Only helpers that look into a container set `content_type`.
 PARSED = schema_of(content_type=STRING, parts=ArrayType(STRING), message=STRING, cause=STRING)
 
+# Turns a column of payloads into a column of `PARSED` values.
+Reader = Callable[[Column], Column]
+
 
 class DamagedDocument(ValueError):
     """The bytes do not hold what their format promises."""
@@ -33,3 +38,12 @@ def parsed(format_name: str, read_parts: Callable[..., Iterable[str]], source) -
     """A `PARSED` value with the parts of `source`, or with the reason why there are none."""
     parts, cause = attempt(lambda: list(read_parts(source)))
     return {"message": f"cannot read the {format_name}", "cause": cause} if cause else {"parts": parts}
+
+
+def reader_of(format_name: str, read_parts: Callable[[bytes], Iterable[str]]) -> Reader:
+    """A `Reader` from a function that yields the texts of a payload. Whatever it raises makes an error row."""
+
+    def parse(payload: bytes) -> dict:
+        return parsed(format_name, read_parts, payload)
+
+    return value_udf(parse, PARSED)

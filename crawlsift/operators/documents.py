@@ -5,10 +5,14 @@ Spark sniffs every payload and converts HTML and plain text itself. Formats that
 Arrow exchange, so an extraction is a single pass without a shuffle, and most bytes never reach Python.
 """
 
+from collections.abc import Callable, Mapping
+from functools import lru_cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlsift import media
+from crawlsift.formats.base import PARSED, Reader
 from crawlsift.formats.compound import compound_type, read_compound
 from crawlsift.formats.packages import package_type, read_package
 from crawlsift.formats.pdf import read_pdf
@@ -28,15 +32,15 @@ _CONTAINER_OF = {
     media.DOC: media.COMPOUND,
     media.XLS: media.COMPOUND,
 }
-_READERS = {
-    (media.XML, media.RSS): read_xml,
-    (media.PDF,): read_pdf,
-    (media.RTF,): read_rtf,
-    (media.ZIP,): read_package,
-    (media.COMPOUND,): read_compound,
+# The reader for each sniffed type that needs one. No other payload can fail.
+READERS: Mapping[str, Reader] = {
+    media.XML: read_xml,
+    media.RSS: read_xml,
+    media.PDF: read_pdf,
+    media.RTF: read_rtf,
+    media.ZIP: read_package,
+    media.COMPOUND: read_compound,
 }
-# The sniffed types that need a parser. No other payload can fail.
-PARSED_TYPES = tuple(name for names in _READERS for name in names)
 
 
 @column_function
@@ -46,9 +50,19 @@ def _inner_type(payload: Column, sniffed: Column) -> Column:
     )
 
 
-@column_function
-def _parse(payload: Column, sniffed: Column) -> Column:
-    return F.coalesce(*(read(F.when(sniffed.isin(*types), payload)) for types, read in _READERS.items()))
+@lru_cache
+def _parser(*readers: tuple[str, Reader]) -> Callable[..., Column]:
+    """A column function that sends each reader the payloads of its types."""
+    types_of: dict[Reader, list[str]] = {}
+    for media_type, read in readers:
+        types_of.setdefault(read, []).append(media_type)
+
+    @column_function
+    def parse(payload: Column, sniffed: Column) -> Column:
+        results = (read(F.when(sniffed.isin(types), payload)) for read, types in types_of.items())
+        return F.coalesce(*results, F.lit(None).cast(PARSED))
+
+    return parse
 
 
 @column_function
@@ -65,10 +79,10 @@ def _text(payload: Column, content_type: Column, status: Column, parsed: Column)
     joined = F.array_join(parsed["parts"], "\n")
     return (
         F.when(status == UNSUPPORTED, "")
-        .when(content_type == media.PLAIN, decode_utf8(payload))
-        .when(content_type.isin(media.HTML, media.XHTML), html_to_text(decode_utf8(payload)))
         .when(content_type == media.XLSX, joined)
-        .otherwise(tidy(joined))
+        .when(parsed.isNotNull(), tidy(joined))
+        .when(content_type == media.PLAIN, decode_utf8(payload))
+        .otherwise(html_to_text(decode_utf8(payload)))
     )
 
 
@@ -84,19 +98,22 @@ def with_type(frame: DataFrame, payload: str) -> DataFrame:
     ).drop("_sniffed", "_inner")
 
 
-def with_text(frame: DataFrame, payload: str, *, raw_html: bool = False) -> DataFrame:
+def with_text(
+    frame: DataFrame, payload: str, *, raw_html: bool = False, readers: Mapping[str, Reader] = READERS
+) -> DataFrame:
     """Add the type and the whole body text of the bytes in column `payload`.
 
     The new columns are `content_type`, `status`, `text`, `part_count` (pages, slides or sheets), `error_message`
     and `error_cause`. The status is 'ok' with a text, 'unsupported' with '' for types without text such as images,
     or 'error' with null for damaged documents and null payloads. With `raw_html`, `text/html` keeps its markup.
+    To replace or add a parser, pass `READERS` together with a `formats.base.reader_of` for its type.
     """
     text = _text(payload, "content_type", "status", "_parsed")
     if raw_html:
         text = F.when(F.col("content_type") == media.HTML, decode_utf8(payload)).otherwise(text)
     return (
         frame.withColumn("_sniffed", sniff_type(payload))
-        .withColumn("_parsed", _parse(payload, "_sniffed"))
+        .withColumn("_parsed", _parser(*readers.items())(payload, "_sniffed"))
         .withColumns(
             {"content_type": F.coalesce("_parsed.content_type", "_sniffed"), "status": _status("_sniffed", "_parsed")}
         )
@@ -112,12 +129,19 @@ def with_text(frame: DataFrame, payload: str, *, raw_html: bool = False) -> Data
     )
 
 
+def _as_sniffed(media_types: tuple[str, ...]) -> list[str]:
+    return sorted({_CONTAINER_OF.get(name, name) for name in media_types})
+
+
 def may_be(payload: str, *media_types: str) -> Column:
     """Whether the leading bytes allow one of the types. This needs no parser, so it makes a cheap first filter."""
-    return sniff_type(payload).isin(sorted({_CONTAINER_OF.get(name, name) for name in media_types}))
+    return sniff_type(payload).isin(_as_sniffed(media_types))
 
 
-def texts_of_types(frame: DataFrame, payload: str, *media_types: str) -> DataFrame:
+def texts_of_types(
+    frame: DataFrame, payload: str, *media_types: str, readers: Mapping[str, Reader] = READERS
+) -> DataFrame:
     """`with_text` for the rows of the given detected types only. Rows of other formats are not parsed."""
+    needed = {name: readers[name] for name in _as_sniffed(media_types) if name in readers}
     candidates = frame.where(may_be(payload, *media_types))
-    return with_text(candidates, payload).where(F.col("content_type").isin(*media_types))
+    return with_text(candidates, payload, readers=needed).where(F.col("content_type").isin(*media_types))

@@ -1,10 +1,13 @@
 """The text of loose files, with a length limit and a marker in place of every failure."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crawlsift.formats.base import Reader
 from crawlsift.functions.base import ascii_lower, column_function
-from crawlsift.operators.documents import texts_of_types, with_text, with_type
+from crawlsift.operators.documents import READERS, may_be, texts_of_types, with_text, with_type
 from crawlsift.schemas import ERROR
 
 # The content of a file that failed, and the most code points that a text may have by default.
@@ -15,7 +18,11 @@ UNREADABLE, PARSE_ERROR, TOO_LONG = "unreadable", "parse_error", "too_long"
 
 
 def extract_files(
-    files: DataFrame, *, limit: int | None = TEXT_LIMIT, media_types: tuple[str, ...] | None = None
+    files: DataFrame,
+    *,
+    limit: int | None = TEXT_LIMIT,
+    media_types: tuple[str, ...] | None = None,
+    readers: Mapping[str, Reader] = READERS,
 ) -> DataFrame:
     """Replace the bytes in `content` by their text, or by 'FAILED'. A text is never cut to fit the limit.
 
@@ -23,7 +30,10 @@ def extract_files(
     'parse_error' or 'too_long'. The columns of `with_text` are added too, so `text` holds even a text over the
     limit. `limit=None` lifts the limit, and `media_types` keeps the files of those detected types only.
     """
-    texts = with_text(files, "content") if media_types is None else texts_of_types(files, "content", *media_types)
+    if media_types is None:
+        texts = with_text(files, "content", readers=readers)
+    else:
+        texts = texts_of_types(files, "content", *media_types, readers=readers)
     cause = F.when(F.col("content_type").isNull(), UNREADABLE).when(F.col("status") == ERROR, PARSE_ERROR)
     if limit is not None:
         # Bytes are known without counting, and there are never fewer of them than code points.
@@ -31,9 +41,12 @@ def extract_files(
     return texts.withColumn("cause", cause).withColumn("content", F.nvl2("cause", F.lit(FAILED), "text"))
 
 
-def explain_failures(extracted_files: DataFrame) -> DataFrame:
-    """The failed files with their cause, and the whole text of those that were only too long."""
-    return extracted_files.where(F.col("cause").isNotNull()).select(
+def explain_failures(files: DataFrame, limit: int = TEXT_LIMIT) -> DataFrame:
+    """The files that `extract_files` fails, with their cause and the whole text of those that were only too long."""
+    # Without a parser, a file can neither be damaged nor give more characters than it has bytes.
+    at_risk = F.col("content").isNull() | (F.length("content") > limit) | may_be("content", *READERS)
+    failed = extract_files(files.where(at_risk), limit=limit).where(F.col("cause").isNotNull())
+    return failed.select(
         "file_path",
         "content_type",
         "cause",

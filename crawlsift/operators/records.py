@@ -1,13 +1,16 @@
 """From archive records to rows of id, type and content. Bad records become rows too, and never stop a job unasked."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crawlsift.formats.base import Reader
 from crawlsift.functions.base import column_function
 from crawlsift.functions.headers import header_text, header_values
 from crawlsift.functions.routing import kind_of
 from crawlsift.functions.urls import is_valid_url, record_id
-from crawlsift.operators.documents import PARSED_TYPES, may_be, with_text
+from crawlsift.operators.documents import READERS, may_be, with_text
 from crawlsift.schemas import ERROR, MALFORMED, RECORD_KEY
 
 # Record content types of the crawler's own bookkeeping and of its DNS lookups.
@@ -104,10 +107,12 @@ def validate_records(records: DataFrame, malformed: str = KEEP) -> DataFrame:
     return checked.where(F.assert_true(is_sound | is_system_record("record_content_type"), complaint).isNull())
 
 
-def extract_validated(validated: DataFrame, *, raw_html: bool = True) -> DataFrame:
+def extract_validated(
+    validated: DataFrame, *, raw_html: bool = True, readers: Mapping[str, Reader] = READERS
+) -> DataFrame:
     """The second half of `extract_records`, for jobs that choose among validated records before they parse."""
     return (
-        with_text(validated, "payload", raw_html=raw_html)
+        with_text(validated, "payload", raw_html=raw_html, readers=readers)
         .withColumns(
             {
                 "detected_type": F.col("content_type"),
@@ -127,7 +132,9 @@ def extract_validated(validated: DataFrame, *, raw_html: bool = True) -> DataFra
     )
 
 
-def extract_records(records: DataFrame, *, malformed: str = KEEP, raw_html: bool = True) -> DataFrame:
+def extract_records(
+    records: DataFrame, *, malformed: str = KEEP, raw_html: bool = True, readers: Mapping[str, Reader] = READERS
+) -> DataFrame:
     """Extract every record that is not a system record. Works on batches and streams, without a shuffle.
 
     The records keep their columns and gain these:
@@ -139,13 +146,15 @@ def extract_records(records: DataFrame, *, malformed: str = KEEP, raw_html: bool
     - `kind`: the output the row belongs to, 'html', 'plaintext' or 'others'; null for malformed records.
     - `content`: the whole text, null for failures. HTML stays raw, for a later stage, unless `raw_html` is off.
     - `message`: why the record failed. For errors, `error_text` gives the same together with the record's headers.
+
+    `readers` is as for `operators.documents.with_text`.
     """
-    return extract_validated(validate_records(records, malformed), raw_html=raw_html)
+    return extract_validated(validate_records(records, malformed), raw_html=raw_html, readers=readers)
 
 
 def extract_failures(records: DataFrame) -> DataFrame:
     """The rows of `extract_records` with status 'error' or 'malformed'. Records that cannot fail are skipped early."""
-    at_risk = validate_records(records).where(F.col("reason").isNotNull() | may_be("payload", *PARSED_TYPES))
+    at_risk = validate_records(records).where(F.col("reason").isNotNull() | may_be("payload", *READERS))
     return extract_validated(at_risk).where(has_failed("status"))
 
 

@@ -91,7 +91,7 @@ def file_type_filter(
 
 def failed_file_causes(spark: SparkSession, tables: str) -> DataFrame:
     """Why each file that the file job marks FAILED did fail, with the text of those that were only too long."""
-    return explain_failures(extract_files(read_for_parsing(spark, tables, "loose_files")))
+    return explain_failures(read_for_parsing(spark, tables, "loose_files"))
 
 
 def file_extension_audit(spark: SparkSession, tables: str) -> DataFrame:

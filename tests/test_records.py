@@ -1,11 +1,16 @@
 import pytest
 from pyspark.errors import PySparkException
 
+from crawlsift import media
+from crawlsift.formats.base import reader_of
+from crawlsift.jobs.archives import run_table_job
+from crawlsift.operators.documents import READERS
 from crawlsift.operators.records import DROP, FAIL, extract_records, typed_rows
 from crawlsift.operators.reports import failure_causes
 from crawlsift.plans.records import typed_records
 from crawlsift.plans.reports import failed_record_causes
 from crawlsift.schemas import RECORDS
+from crawlsift.sinks.routed_table import read_quarantine
 from tests.builders import record
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -81,3 +86,16 @@ def test_causes_account_for_every_failed_record(spark, tables):
     causes = rows_of(failed_record_causes(spark, tables.folder))
     assert_same_rows([row[:2] for row in causes for _ in range(row[3])], failed.values())
     assert all(failed[row[5:]] == row[:2] for row in causes)
+
+
+def test_a_quarantine_can_be_replayed_with_another_parser(spark, tmp_path):
+    def ascii_only(payload: bytes):
+        yield payload.decode("ascii")
+
+    folder = run_table_job(frame(spark, [*SOUND, record(5, b"%PDF-\xff")], RECORDS), str(tmp_path))
+    readers = {**READERS, media.PDF: reader_of("lenient PDF", ascii_only)}
+    replayed = extract_records(read_quarantine(spark, folder), readers=readers)
+    assert_same_rows(
+        replayed.selectExpr("file_offset", "status", "content", "substring_index(message, ':', 1)"),
+        [(2, "ok", "%PDF-1.4 made up, and cut off", None), (5, "error", None, "cannot read the lenient PDF")],
+    )
