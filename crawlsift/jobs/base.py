@@ -2,9 +2,10 @@
 
 import logging
 import time
-from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
+
+from crawlsift.workers import for_each
 
 FAILURE_LOGGER = "crawlsift.failures"
 
@@ -21,10 +22,4 @@ def start_time_millis() -> int:
 
 def log_failures(failures: DataFrame, template: str) -> None:
     """Log a line for each row. The lines go to the executors' logs, since there can be any number of them."""
-
-    def log_rows(rows: Iterator[Row]) -> None:
-        logger = logging.getLogger(FAILURE_LOGGER)
-        for row in rows:
-            logger.error(template, *row)
-
-    failures.foreachPartition(log_rows)
+    for_each(failures, lambda *values: logging.getLogger(FAILURE_LOGGER).error(template, *values))

@@ -12,6 +12,7 @@ from crawlsift import media
 from crawlsift.formats.pdf import read_pdf_lines
 from crawlsift.functions.text import tidy
 from crawlsift.operators.documents import may_be
+from crawlsift.operators.skew import shuffle_partitions
 from crawlsift.schemas import ERROR, OK
 
 # Widths are estimated from the number of characters, a little narrower than most fonts so that gutters stay open.
@@ -115,7 +116,9 @@ def texts_in_reading_order(files: DataFrame) -> DataFrame:
     Words hyphenated at a line's end are rejoined, and a sentence runs on across columns and pages. `column_count`
     is that of the page with most columns. Damaged and encrypted files have status 'error' and nulls.
     """
-    lines = _with_paragraphs(_with_columns(_drawn_lines(files)))
+    # Lines are small but sorted many times over, so their partitions must not be merged by size.
+    by_page = _drawn_lines(files).repartition(shuffle_partitions(files.sparkSession), *_PAGE)
+    lines = _with_paragraphs(_with_columns(by_page))
     # Tidy text holds neither CR nor FF, so they can mark where lines and pages meet until those are joined.
     marked = F.concat(F.when(F.col("line_no") == 1, "").when(F.col("starts_paragraph"), "\n").otherwise("\r"), "text")
     pages = lines.groupBy(*_PAGE, "page_count").agg(
@@ -126,6 +129,8 @@ def texts_in_reading_order(files: DataFrame) -> DataFrame:
     text = F.regexp_replace(text, r"-(?<=\p{L}-)[\r\f](?=\p{Ll})", "")
     text = F.regexp_replace(F.regexp_replace(text, r"\f(?<=[.!?]\f)", "\n"), r"[\r\f]", " ")
     is_read = F.col("page_count").isNotNull()
-    return pages.groupBy("file_path", "page_count").agg(
-        F.when(is_read, F.max("columns").cast("int")).alias("column_count"), F.when(is_read, text).alias("text")
-    ).select("file_path", F.when(is_read, OK).otherwise(ERROR).alias("status"), "page_count", "column_count", "text")
+    return (
+        pages.groupBy("file_path", "page_count")
+        .agg(F.when(is_read, F.max("columns").cast("int")).alias("column_count"), F.when(is_read, text).alias("text"))
+        .select("file_path", F.when(is_read, OK).otherwise(ERROR).alias("status"), "page_count", "column_count", "text")
+    )

@@ -132,8 +132,11 @@ def stratified_sample(records: DataFrame, size: int = 20, seed: int = 0) -> Data
     by_lot = Window.partitionBy(stratum).orderBy(F.xxhash64(F.lit(seed), *RECORD_KEY), *RECORD_KEY)
     sizes = frame.groupBy(stratum).agg(F.count("*").alias("stratum_records"))
     # Types and statuses are closed sets, so at most a few dozen times `size` rows are drawn.
-    drawn = frame.withColumn("sample_no", F.row_number().over(by_lot)).where(F.col("sample_no") <= size)
-    fetched = records.join(F.broadcast(drawn.join(sizes, stratum).drop(*stratum)), list(RECORD_KEY))
+    numbered = frame.withColumn("sample_no", F.row_number().over(by_lot)).where(F.col("sample_no") <= size)
+    drawn = numbered.join(sizes, stratum).drop(*stratum).toArrow()
+    # As literals the archives' names reach the scan, which then passes over the row groups of all others.
+    candidates = records.where(F.col("file_name").isin(drawn["file_name"].unique().to_pylist()))
+    fetched = candidates.join(F.broadcast(records.sparkSession.createDataFrame(drawn)), list(RECORD_KEY))
     return (
         extract_records(fetched)
         .select(*stratum, "sample_no", "stratum_records", *RECORD_KEY, "id", "content")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlsift import storage
+from crawlsift.functions.base import total
 from crawlsift.schemas import BOOLEAN
 
 # Every further this many rows of one key get a further salt.
@@ -18,12 +19,21 @@ ROWS_PER_SALT = 10_000
 _MAX_SALTED_KEYS = 10_000
 # Hashed keys take 8 bytes each, so this many make a broadcast of some tens of megabytes.
 MAX_BROADCAST_KEYS = 2_000_000
+# Rows that are broadcast as they are may take this much together, counting the hash table's share of each.
+MAX_BROADCAST_BYTES = 128 << 20
+_HASH_ENTRY_BYTES = 64
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows take at most `MAX_BROADCAST_BYTES`, measured rather than estimated."""
+    lengths = (F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0)) for name in rows.columns)
+    return rows.agg(total(sum(lengths, F.lit(_HASH_ENTRY_BYTES)))).first()[0] <= MAX_BROADCAST_BYTES
+
+
 def keep_last(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key, the row that is greatest by the `order` columns, where null is smallest.
 

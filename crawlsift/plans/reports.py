@@ -77,4 +77,4 @@ def learned_charset_guess(spark: SparkSession, tables: str) -> DataFrame:
 def legacy_charset_text(spark: SparkSession, tables: str) -> DataFrame:
     """The text of the payloads that are not UTF-8, decoded with their learned charset instead of being garbled."""
     labels = read_table(spark, tables, "payload_labels")
-    return learning.recode_legacy_texts(read_table(spark, tables, "warc_records"), labels)
+    return learning.recode_legacy_texts(read_for_parsing(spark, tables, "warc_records"), labels)

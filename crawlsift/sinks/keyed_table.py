@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crawlsift import storage
-from crawlsift.operators.skew import keep_last
+from crawlsift.operators.skew import fits_broadcast, keep_last
 from crawlsift.sinks.commits import CommitLog, Version
 
 _MAX_FOLDERS = 8
+# Shuffling a folder of this size costs less than finding out how to avoid it.
+SMALL_FOLDER_BYTES = 32 << 20
 
 
 class KeyedTable:
@@ -85,9 +87,17 @@ class KeyedTable:
         return keep_last(reduce(DataFrame.union, numbered), self._key, [*self._newest_by, "_folder"]).drop("_folder")
 
     def _combine(self, folders: list[str]) -> DataFrame:
-        if len(folders) <= 1 or self._newest_by:
+        """`_winners`, but without shuffling the oldest and largest folder if the others have few keys."""
+        if len(folders) <= 1 or storage.total_bytes(self._spark, folders[0]) <= SMALL_FOLDER_BYTES:
             return self._winners(folders)
-        # The oldest folder is by far the largest. Its rows only need to be checked against the newer keys.
-        oldest, *newer = folders
-        untouched = self._scan(oldest).join(self._scan(*newer).select(self._key), self._key, "left_anti")
-        return self._winners(newer).unionByName(untouched)
+        new_keys = self._scan(*folders[1:]).select(self._key)
+        if not fits_broadcast(new_keys):
+            return self._winners(folders)
+        oldest, updates = self._scan(folders[0]), self._winners(folders[1:])
+        if self._newest_by:
+            age = F.struct(*self._newest_by)
+            rivals = oldest.join(F.broadcast(new_keys), self._key, "left_semi").select(*self._key, age.alias("_rival"))
+            updates = updates.join(F.broadcast(rivals), self._key, "left").where(age == F.greatest(age, "_rival"))
+            new_keys = updates.select(self._key)
+        untouched = oldest.join(F.broadcast(new_keys), self._key, "left_anti")
+        return untouched.select(self._schema.names).union(updates.select(self._schema.names))

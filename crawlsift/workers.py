@@ -58,3 +58,13 @@ def flat_map(frame: DataFrame, function: Callable[..., Iterable[tuple]], schema:
 
     apply.__name__ = function.__name__
     return frame.mapInArrow(apply, schema)
+
+
+def for_each(frame: DataFrame, action: Callable[..., None]) -> None:
+    """Call `action` with the values of every row, on the executors. `foreach` would start a second set of workers."""
+
+    def act(*values) -> tuple:
+        action(*values)
+        return ()
+
+    flat_map(frame, act, frame.schema).write.format("noop").mode("append").save()

@@ -7,7 +7,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from crawlsift.jobs.text_store import TextStore
+from crawlsift.operators import skew
 from crawlsift.schemas import LONG, PUTS, RECORDS, STORED_TEXTS, STRING, schema_of
+from crawlsift.sinks import keyed_table
 from crawlsift.sinks.commits import CommitLog
 from crawlsift.sinks.keyed_table import KeyedTable
 from crawlsift.sources.tables import read_table
@@ -22,6 +24,11 @@ def put(seq: int, key: str | None, qualifier: str, value: str | None, family: st
     return {"put_seq": seq, "id": key, "column_family": family, "qualifier": qualifier, "cell_value": value}
 
 
+@pytest.fixture(autouse=True)
+def plans_for_large_tables(monkeypatch):
+    monkeypatch.setattr(keyed_table, "SMALL_FOLDER_BYTES", 0)
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> TextStore:
     created = TextStore(spark, str(tmp_path))
@@ -30,7 +37,9 @@ def store(spark, tmp_path) -> TextStore:
 
 
 @pytest.mark.parametrize("newest_by", [(), ("version",)])
-def test_many_upserts_keep_the_winners_in_few_folders(spark, tmp_path, newest_by):
+@pytest.mark.parametrize("broadcast_bytes", [skew.MAX_BROADCAST_BYTES, 0])
+def test_many_upserts_keep_the_winners_in_few_folders(spark, tmp_path, monkeypatch, newest_by, broadcast_bytes):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast_bytes)
     rng, expected = random.Random(4), {}
     table, log = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], newest_by), CommitLog(spark, str(tmp_path))
     oldest_folders = set()
@@ -50,6 +59,16 @@ def test_many_upserts_keep_the_winners_in_few_folders(spark, tmp_path, newest_by
     assert_same_rows(table.read(), [row.values() for row in expected.values()])
 
 
+@pytest.mark.parametrize("newest_by", [(), ("version",)])
+def test_a_small_upsert_does_not_make_readers_shuffle_the_table(spark, tmp_path, settings, newest_by):
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], newest_by)
+    for size in (1000, 3):
+        table.upsert(spark.range(size).selectExpr("id AS key", f"'{size}' AS value"))
+    assert "Exchange hashpartitioning" not in plan_of(table.read())
+    assert_same_rows(table.read().groupBy("value").count(), [("1000", 997), ("3", 3)])
+
+
 def test_a_second_writer_is_noticed(spark, tmp_path):
     log = CommitLog(spark, str(tmp_path))
     base = log.current()
