@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crawlsift import storage
 from crawlsift.jobs.archives import run_archive_job, run_html_job, run_table_job
 from crawlsift.jobs.files import run_file_job
 from crawlsift.jobs.resumable import ResumableExtraction
@@ -84,7 +85,9 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query on the tables in the input folder, and write its result as Parquet."""
-    _ready_made_queries()[options.name](spark, options.input).write.parquet(options.output)
+    lasting = {"folder": options.folder} if options.folder else {}
+    storage.require_absent(spark, options.output)
+    _ready_made_queries()[options.name](spark, options.input, **lasting).write.parquet(options.output)
 
 
 def _existing_store(spark: SparkSession, folder: str) -> TextStore:
@@ -131,9 +134,9 @@ def _parser() -> argparse.ArgumentParser:
     command("put", _put)
     command("retry", _retry)
     command("export", _export)
-    command("query", _query).add_argument(
-        "--name", required=True, choices=sorted(_ready_made_queries()), metavar="NAME", help="one of: %(choices)s"
-    )
+    query, names = command("query", _query), sorted(_ready_made_queries())
+    query.add_argument("--name", required=True, choices=names, metavar="NAME", help="one of: %(choices)s")
+    query.add_argument("--folder", help="where a query that writes keeps its table or state (default: scratch space)")
     return parser
 
 

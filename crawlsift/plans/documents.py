@@ -99,9 +99,12 @@ def file_extension_audit(spark: SparkSession, tables: str) -> DataFrame:
     return extension_inventory(read_table(spark, tables, "loose_files"))
 
 
-def file_text_refresh(spark: SparkSession, tables: str) -> DataFrame:
-    """Extract the folder into a table keyed by path, merge in its later changes, and return the table."""
-    table = FileTextTable(spark, storage.scratch_folder(spark, "file-table"))
+def file_text_refresh(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
+    """Extract the files into a table keyed by path, merge in their later changes, and return the table.
+
+    The table lives in `folder`, by default a new one in scratch space. If it exists, only changes are extracted.
+    """
+    table = FileTextTable(spark, folder or storage.scratch_folder(spark, "file-table"))
     table.create_if_absent(read_for_parsing(spark, tables, "loose_files"))
     table.apply_changes(read_table(spark, tables, "file_changes"))
     return table.read().select("file_path", "content", "change_id")

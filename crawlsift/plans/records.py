@@ -1,4 +1,7 @@
-"""Queries that take archive records through the steps of an extraction."""
+"""Queries that take archive records through the steps of an extraction.
+
+Those that write do so in `folder`, by default a new one in scratch space.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -102,16 +105,16 @@ def typed_records(spark: SparkSession, tables: str) -> DataFrame:
     return operators.typed_rows(operators.extract_records(records, malformed=operators.DROP))
 
 
-def routed_table_job(spark: SparkSession, tables: str) -> DataFrame:
+def routed_table_job(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """Write a table with one folder per route, and a quarantine for the failures. Returns the table as read back."""
     records = spread(spark.read.parquet(table_path(tables, "warc_records")))
-    return read_extracted(spark, run_table_job(records, storage.scratch_folder(spark, "routed")))
+    return read_extracted(spark, run_table_job(records, folder or storage.scratch_folder(spark, "routed")))
 
 
-def quarantine(spark: SparkSession, tables: str) -> DataFrame:
+def quarantine(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """Set each failed record aside once, whole, and describe what the quarantine then holds."""
     failures = operators.extract_failures(read_for_parsing(spark, tables, "warc_records"))
-    folder = storage.scratch_folder(spark, "quarantine")
+    folder = folder or storage.scratch_folder(spark, "quarantine")
     write_routed_table(failures.dropDuplicates(list(RECORD_KEY)), folder)
     return read_quarantine(spark, folder).select(
         *RECORD_KEY,
@@ -124,11 +127,11 @@ def quarantine(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def html_folder_text_job(spark: SparkSession, tables: str) -> DataFrame:
+def html_folder_text_job(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """Run both stages for web pages: write the html SequenceFile folder, then turn that folder into text."""
     markup = read_for_parsing(spark, tables, "warc_records").where(may_be("payload", *MARKUP_TYPES))
     extracted = operators.extract_records(markup)
     pairs = extracted.where(F.col("kind") == HTML_KIND).select("id", F.col("content").alias("value"))
-    folder = storage.scratch_folder(spark, "html-stages")
+    folder = folder or storage.scratch_folder(spark, "html-stages")
     write_pairs(pairs, f"{folder}/{HTML_KIND}")
     return run_html_job(spark, f"{folder}/{HTML_KIND}", f"{folder}/text")

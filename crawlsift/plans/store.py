@@ -1,4 +1,8 @@
-"""Queries on the keyed text store. Those that write work on a copy of it in scratch space."""
+"""Queries on the keyed text store.
+
+Those that write do so in `folder`, by default a new one in scratch space. If that holds no store yet, one is made
+from the table `text_store`, which itself is never changed.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,8 +14,8 @@ from crawlsift.sources.sequence_files import read_routed_pairs
 from crawlsift.sources.tables import read_for_parsing, read_table
 
 
-def _writable_store(spark: SparkSession, tables: str) -> TextStore:
-    store = TextStore(spark, storage.scratch_folder(spark, "text-store"))
+def _writable_store(spark: SparkSession, tables: str, folder: str | None) -> TextStore:
+    store = TextStore(spark, folder or storage.scratch_folder(spark, "text-store"))
     store.create_if_absent(read_table(spark, tables, "text_store"))
     return store
 
@@ -31,26 +35,26 @@ def store_reconcile(spark: SparkSession, tables: str) -> DataFrame:
     return reconcile(read_table(spark, tables, "text_store"), read_for_parsing(spark, tables, "warc_records"))
 
 
-def store_routed_export(spark: SparkSession, tables: str) -> DataFrame:
+def store_routed_export(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """Export the store by type to the html, plaintext and others folders, and return what they hold."""
-    folder = storage.scratch_folder(spark, "export")
+    folder = folder or storage.scratch_folder(spark, "export")
     write_routed_pairs(routed_contents(read_table(spark, tables, "text_store")), folder)
     return read_routed_pairs(spark, folder).withColumnRenamed("value", "content")
 
 
-def store_upsert(spark: SparkSession, tables: str) -> DataFrame:
+def store_upsert(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """Apply the cell writes to the store, and return it as read back."""
-    store = _writable_store(spark, tables)
+    store = _writable_store(spark, tables, folder)
     store.apply_puts(read_table(spark, tables, "store_puts"))
     return store.read().drop("stored_at")
 
 
-def archive_store_load(spark: SparkSession, tables: str) -> DataFrame:
+def archive_store_load(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """Extract the records into the store, and return it as read back with the action taken on each id."""
-    loaded = _writable_store(spark, tables).load_records(read_for_parsing(spark, tables, "warc_records"))
+    loaded = _writable_store(spark, tables, folder).load_records(read_for_parsing(spark, tables, "warc_records"))
     return loaded.select("id", "content_type", "content", "action")
 
 
-def store_error_retry(spark: SparkSession, tables: str) -> DataFrame:
+def store_error_retry(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """Repair the store's error rows from their records, and return the outcome for each."""
-    return _writable_store(spark, tables).retry_errors(read_table(spark, tables, "warc_records"))
+    return _writable_store(spark, tables, folder).retry_errors(read_table(spark, tables, "warc_records"))

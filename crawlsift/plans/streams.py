@@ -1,4 +1,8 @@
-"""Queries that run a streaming job over a table until it has caught up, and return the job's output."""
+"""Queries that run a streaming job over a table until it has caught up, and return the job's output.
+
+The job lives in `folder`, by default a new one in scratch space. Called again with the same folder, also after a
+stop, a query takes only the files that it has not finished yet.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,40 +14,40 @@ from crawlsift.streaming.merges import CellUpserts, FileTextUpdates
 from crawlsift.streaming.monitors import HourlyOutcomes, PageChanges
 
 
-def stream_archive_extract(spark: SparkSession, tables: str) -> DataFrame:
+def stream_archive_extract(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """Extract archives as they arrive, appending to one folder per route exactly once."""
-    job = ArchiveExtraction(spark, storage.scratch_folder(spark, "archive-stream"))
+    job = ArchiveExtraction(spark, folder or storage.scratch_folder(spark, "archive-stream"))
     rows = job.catch_up(stream_for_parsing(spark, tables, "archive_files"))
     return rows.select("file_path", "id", "kind", "content_type", "status", "content")
 
 
-def stream_record_extract(spark: SparkSession, tables: str) -> DataFrame:
+def stream_record_extract(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """Extract a feed of records, each once however often it is delivered, with failures set aside."""
-    job = RecordExtraction(spark, storage.scratch_folder(spark, "record-stream"))
+    job = RecordExtraction(spark, folder or storage.scratch_folder(spark, "record-stream"))
     rows = job.catch_up(stream_table(spark, tables, "warc_records"))
     return rows.select(*RECORD_KEY, "id", "kind", "content_type", "status", "content")
 
 
-def stream_hourly_outcomes(spark: SparkSession, tables: str) -> DataFrame:
+def stream_hourly_outcomes(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """Volumes and failures of a running extraction for each hour of capture time."""
-    job = HourlyOutcomes(spark, storage.scratch_folder(spark, "hourly-outcomes"))
+    job = HourlyOutcomes(spark, folder or storage.scratch_folder(spark, "hourly-outcomes"))
     return job.catch_up(stream_for_parsing(spark, tables, "warc_records"))
 
 
-def stream_page_changes(spark: SparkSession, tables: str) -> DataFrame:
+def stream_page_changes(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """The pages of a live crawl whose extracted text has changed."""
-    job = PageChanges(spark, storage.scratch_folder(spark, "page-changes"))
+    job = PageChanges(spark, folder or storage.scratch_folder(spark, "page-changes"))
     return job.catch_up(stream_for_parsing(spark, tables, "warc_records"))
 
 
-def stream_file_text(spark: SparkSession, tables: str) -> DataFrame:
+def stream_file_text(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """The current text of each file, from a stream of new, overwritten and deleted files."""
-    job = FileTextUpdates(spark, storage.scratch_folder(spark, "file-stream"))
+    job = FileTextUpdates(spark, folder or storage.scratch_folder(spark, "file-stream"))
     texts = job.catch_up(stream_table(spark, tables, "file_changes"))
     return texts.select("file_path", "change_id", "changed_at", "content")
 
 
-def stream_store_upsert(spark: SparkSession, tables: str) -> DataFrame:
+def stream_store_upsert(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """The last valid write to each cell, from a stream of writes that may be late or repeated."""
-    job = CellUpserts(spark, storage.scratch_folder(spark, "put-stream"))
+    job = CellUpserts(spark, folder or storage.scratch_folder(spark, "put-stream"))
     return job.catch_up(stream_table(spark, tables, "store_puts"))

@@ -1,6 +1,7 @@
 """Arrow plumbing for the few steps that run in Python workers."""
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -16,7 +17,7 @@ _BATCH_ROWS = 4096
 
 
 def value_udf(function: Callable, result_type: DataType) -> Callable[[Column], Column]:
-    """An Arrow UDF that applies `function` to every value that is not null.
+    """An Arrow UDF that applies `function` to every value that is not null, once for all its copies in a batch.
 
     It is declared non-deterministic, which makes the optimizer keep it in one place. Otherwise a filter on its
     result would get a copy of its own, and every document would be parsed twice.
@@ -26,7 +27,8 @@ def value_udf(function: Callable, result_type: DataType) -> Callable[[Column], C
     def apply(values: pa.Array) -> pa.Array:
         if values.null_count == len(values):
             return pa.nulls(len(values), arrow_type)
-        results = [None if value is None else function(value) for value in values.to_numpy(zero_copy_only=False)]
+        once = cache(function)
+        results = [None if value is None else once(value) for value in values.to_numpy(zero_copy_only=False)]
         return pa.array(results, arrow_type)
 
     apply.__name__ = function.__name__

@@ -1,5 +1,6 @@
 """Documents with known text. They are made up here, and some are corrupted on purpose."""
 
+import hashlib
 import random
 import struct
 import zipfile
@@ -178,6 +179,22 @@ def test_document(results, name):
         assert (found.status, found.part_count, found.error_cause) == ("ok", count[0] if count else 1, None)
 
 
+def test_long_documents_come_out_whole(spark):
+    lines = [f"line {number} ä" for number in range(300_000)]
+    contents = {
+        "text": "\n".join(lines).encode(),
+        "html": ("<body>" + "".join(f"<p>{line}<!-- x -->" for line in lines)).replace("ä", "&auml;").encode(),
+        "broken html": ("<body><<>" + "<br>".join(lines)).encode(),
+        "xml": XML_START + ("<a>" + "\n".join(lines) + "</a>").encode(),
+        "rtf": ("{\\rtf1 " + "\\par ".join(lines) + "}").replace("ä", "\\'e4").encode(),
+        "docx": build.docx("".join(map(build.paragraph, lines))),
+        "pdf": build.pdf("".join(f"({line}) '\n" for line in lines).encode("windows-1252")),
+    }
+    texts = with_text(files(spark, contents).repartition(len(contents)), "content")
+    whole = hashlib.md5(contents["text"]).hexdigest()
+    assert_same_rows(texts.selectExpr("file_path", "md5(text)"), [(name, whole) for name in contents])
+
+
 def test_no_corruption_stops_an_extraction(spark):
     rng, corrupted = random.Random(2), []
     for content in [case[0] for case in CASES.values()] + [payload for payload in PAYLOADS if payload]:

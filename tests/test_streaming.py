@@ -82,6 +82,17 @@ def test_cell_upserts(feed, awkward):
     assert_same_rows(job.rejected_puts().select("put_seq"), rejected)
 
 
+def test_a_query_goes_on_in_its_folder(spark, awkward, tmp_path):
+    rows, inbox = [vars(row) for row in awkward.records], tmp_path / "warc_records.parquet"
+    inbox.mkdir()
+    for part in range(2):
+        write_rows(inbox / f"part-{part}.parquet", "warc_records", rows[part::2])
+        options = ["--name", "stream_hourly_outcomes", "--folder", str(tmp_path / "job")]
+        cli.main(["query", str(tmp_path), str(tmp_path / f"result-{part}"), *options])
+    assert (tmp_path / "job/checkpoint/commits/1").exists()
+    assert_same_rows(spark.read.parquet(str(tmp_path / "result-1")), awkward.stream_hourly_outcomes())
+
+
 def test_a_watched_folder_takes_each_archive_once_however_old(spark, tmp_path):
     inbox, output = write_files(tmp_path / "in", {"a b/new.warc": warc_record(http_response(b"new"))}), tmp_path / "out"
     cli.main(["watch", inbox, str(output)])
