@@ -10,6 +10,7 @@ from crawlsift.jobs.base import log_failures, require_folders
 from crawlsift.operators.files import TEXT_LIMIT, extract_files
 from crawlsift.operators.skew import keep_last
 from crawlsift.schemas import BOOLEAN, LONG, STRING, TIME, schema_of
+from crawlsift.settings import WIDE_ROWS, defaults
 from crawlsift.sinks.keyed_table import KeyedTable
 from crawlsift.sources.folders import read_files
 
@@ -31,7 +32,8 @@ def export_entries(
     """
     spark = files.sparkSession
     storage.require_absent(spark, folder)
-    with nullcontext(table_folder) if table_folder else storage.temporary_folder(spark, "file-texts") as table:
+    kept_or_temporary = nullcontext(table_folder) if table_folder else storage.temporary_folder(spark, "file-texts")
+    with kept_or_temporary as table, defaults(spark, WIDE_ROWS):
         storage.require_absent(spark, table)
         extract_files(files, limit=limit, media_types=media_types).select(_FILE_TEXTS.names).write.parquet(table)
         texts = read_file_texts(spark, table)

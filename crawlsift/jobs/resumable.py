@@ -10,6 +10,7 @@ from crawlsift.functions.base import total
 from crawlsift.functions.routing import KINDS
 from crawlsift.operators.records import extract_records
 from crawlsift.schemas import ERROR, LONG, MALFORMED, STRING, schema_of
+from crawlsift.settings import WIDE_ROWS, defaults
 from crawlsift.sinks.commits import CommitLog
 from crawlsift.sources.archives import scan_records
 
@@ -57,7 +58,8 @@ class ResumableExtraction:
     def write_batch(self, archives: DataFrame) -> str:
         """Write the rows of some archives to a new folder, which stays invisible until `mark_finished`."""
         folder = self._log.new_folder()
-        extract_records(scan_records(archives)).select(_ROWS.names).write.parquet(f"{folder}/rows")
+        with defaults(self._spark, WIDE_ROWS):
+            extract_records(scan_records(archives)).select(_ROWS.names).write.parquet(f"{folder}/rows")
         archives.select("file_path").write.parquet(f"{folder}/archives")
         return folder
 

@@ -6,10 +6,11 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 # For rows that hold whole documents. A task keeps a file open for each route, where it would otherwise sort all its
-# rows by route first, and reads fewer rows at a time than the usual 4,096.
+# rows by route first. It reads and parses in small batches, as a document's text can be far larger than its bytes.
 WIDE_ROWS = {
     "spark.sql.maxConcurrentOutputFileWriters": "8",
     "spark.sql.parquet.columnarReaderBatchSize": "256",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 # Spark keeps a stream's state on the executors' heaps by default, where that of a large crawl does not fit.

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from crawlsift import storage
 from crawlsift.operators.skew import fits_broadcast, keep_last
+from crawlsift.settings import WIDE_ROWS, defaults
 from crawlsift.sinks.commits import CommitLog, Version
 
 _MAX_FOLDERS = 8
@@ -74,7 +75,8 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame) -> str:
         folder = self._log.new_folder()
-        rows.to(self._schema).sortWithinPartitions(self._key).write.parquet(folder)
+        with defaults(rows.sparkSession, WIDE_ROWS):
+            rows.to(self._schema).sortWithinPartitions(self._key).write.parquet(folder)
         return folder
 
     def _scan(self, *folders: str) -> DataFrame:

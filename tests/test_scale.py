@@ -160,6 +160,15 @@ def test_a_few_lookups_keep_the_table_out_of_the_shuffle(spark, skewed):
     assert_same_rows(sieved.select("key"), [(1,), (2,), (4,)])
 
 
+@pytest.mark.parametrize(("filter_bytes", "most_strays"), [(1 << 20, 200), (1 << 15, 15_000), (1 << 12, ROWS)])
+def test_a_long_list_of_keys_sieves_through_a_bounded_filter(spark, skewed, monkeypatch, filter_bytes, most_strays):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 1000)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", filter_bytes)
+    sieved = skew.sieve(skewed, spark.range(0, ROWS, 10).withColumnRenamed("id", "key"), ["key"])
+    assert sieved.where("key % 10 = 0").count() == skewed.where("key % 10 = 0").count()
+    assert sieved.where("key % 10 <> 0").count() < most_strays
+
+
 def test_scratch_space_lies_in_the_shared_folder(spark):
     with storage.temporary_folder(spark, "test") as folder:
         assert folder.startswith(spark.conf.get("spark.checkpoint.dir"))
@@ -174,7 +183,7 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 def test_settings_for_a_step_yield_to_the_users_and_do_not_linger(spark):
-    chosen, left_open = WIDE_ROWS
+    chosen, left_open, *_ = WIDE_ROWS
     session = spark.newSession()
     session.conf.set(chosen, "3")
     with defaults(session, WIDE_ROWS):
