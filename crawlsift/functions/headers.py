@@ -37,10 +37,11 @@ def parse_headers(head: Column) -> Column:
 
     def parse_line(line: Column) -> Column:
         name = F.substring_index(line, ":", 1)
-        value = F.btrim(F.substr(line, F.length(name) + 2), F.lit(_PADDING))
+        padded = F.substr(line.cast("binary"), F.octet_length(name) + 2).cast("string")
+        value = F.when(line.contains("\t"), F.btrim(padded, F.lit(_PADDING))).otherwise(F.trim(padded))
         return F.struct(name.alias("name"), value.alias("value"))
 
-    return F.transform(F.regexp_extract_all(head, F.lit(r"\r\n((?:[^\r]++|\r(?!\n))*+)"), 1), parse_line)
+    return F.transform(F.filter(F.split(head, "\r\n"), lambda _, position: position > 0), parse_line)
 
 
 def http_header(head: Column, name: str) -> Column:

@@ -8,13 +8,13 @@ from crawlsift.functions.html import html_to_text
 from crawlsift.functions.mime import sniff_type
 from crawlsift.functions.routing import OTHERS_KIND
 from crawlsift.jobs.base import log_failures, require_folders, start_time_millis
-from crawlsift.operators.records import DROP, KEEP, extract_records
+from crawlsift.operators.records import DROP, ERROR_PREFIX, KEEP, extract_records
 from crawlsift.schemas import ERROR, MALFORMED, RECORDS, require_schema
 from crawlsift.settings import WIDE_ROWS, defaults
 from crawlsift.sinks.routed_table import write_routed_table
 from crawlsift.sinks.sequence_files import kind_folders, write_routed_pairs
 from crawlsift.sources.archives import read_records
-from crawlsift.sources.sequence_files import read_pairs
+from crawlsift.sources.sequence_files import read_pairs, read_routed_pairs
 
 
 def export_text(records: DataFrame, folder: str, *, malformed: str = DROP) -> None:
@@ -38,6 +38,15 @@ def export_text(records: DataFrame, folder: str, *, malformed: str = DROP) -> No
         write_routed_pairs(stored, folder)
 
 
+def read_exported_text(spark: SparkSession, folder: str) -> DataFrame:
+    """What `export_text` has written, as `kind`, `id` and either `content` or `error_text`."""
+    value = F.col("value")
+    is_error = (F.col("kind") == OTHERS_KIND) & value.startswith(ERROR_PREFIX)
+    return read_routed_pairs(spark, folder).select(
+        "kind", "id", F.when(~is_error, value).alias("content"), F.when(is_error, value).alias("error_text")
+    )
+
+
 def run_archive_job(
     spark: SparkSession, input_folder: str | None = None, output_folder: str | None = None, *, malformed: str = DROP
 ) -> str:

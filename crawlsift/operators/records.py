@@ -16,8 +16,9 @@ from crawlsift.schemas import ERROR, MALFORMED, RECORD_KEY
 # Record content types of the crawler's own bookkeeping and of its DNS lookups.
 SYSTEM_CONTENT_TYPES = ("application/warc-fields", "text/dns")
 
-# The content type of a row whose payload could not be parsed.
+# The content type of a row whose payload could not be parsed, and the start of its error text.
 ERROR_TYPE = "ERROR"
+ERROR_PREFIX = "ERROR: "
 
 # What to do with a malformed record: keep it as a marked row, leave it out, or stop the job.
 KEEP, DROP, FAIL = "keep", "drop", "fail"
@@ -63,7 +64,7 @@ def _message(reason: Column, error_message: Column, error_cause: Column) -> Colu
 
 @column_function
 def _error_text(status: Column, message: Column, headers: Column) -> Column:
-    return F.when(status == ERROR, F.concat(F.lit("ERROR: "), message, F.lit(" | "), header_text(headers)))
+    return F.when(status == ERROR, F.concat(F.lit(ERROR_PREFIX), message, F.lit(" | "), header_text(headers)))
 
 
 @column_function

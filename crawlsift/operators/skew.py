@@ -11,10 +11,11 @@ from operator import and_
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from crawlsift import storage
 from crawlsift.functions.base import total
-from crawlsift.schemas import BOOLEAN
+from crawlsift.schemas import BOOLEAN, require_schema
 
 # Every further this many rows of one key get a further salt.
 ROWS_PER_SALT = 10_000
@@ -83,6 +84,8 @@ def sieve(rows: DataFrame, wanted: DataFrame, key: Sequence[str], wanted_count:
     `wanted` is counted, unless `wanted_count` bounds it already. A short list is broadcast as hashes, and a longer
     one as a Bloom filter of at most `MAX_BROADCAST_BYTES`. Beyond some hundreds of millions of keys all rows stay.
     """
+    # Equal values of different types have different hashes, which would lose rows silently.
+    require_schema(wanted, StructType([rows.schema[name] for name in key]))
     count = wanted.count() if wanted_count is None else wanted_count
     key_hash = F.xxhash64(*key)
     hashes = wanted.select(key_hash.alias("_wanted"))

@@ -84,7 +84,8 @@ def _http_columns(http_head: Column) -> Column:
 
 def _with_headers(frames: DataFrame) -> DataFrame:
     named = _header_columns("headers")
-    parsed = frames.withColumn("headers", _headers("head")).drop("head")
+    # A filter cannot be pushed below `explode`, where it would parse the head again for each header that it tests.
+    parsed = frames.withColumn("headers", F.explode(F.array(_headers("head")))).drop("head")
     return parsed.withColumns({column: named[column] for column in HEADER_COLUMNS})
 
 

@@ -91,6 +91,15 @@ def test_headers_keep_order_case_and_repeats(spark):
     )
 
 
+def test_random_record_heads(spark):
+    def split(head: str) -> list[dict]:
+        lines = (line.partition(":") for line in head.split("\r\n")[1:])
+        return [{"name": name, "value": value.strip(" \t")} for name, _, value in lines]
+
+    heads = random_joins(["\r\n", "\r\nKey", "\r\nkEY:", "\r", "\n", ":", " ", "\t", "ä"], 5000, 10)
+    check(spark, parse_headers, {head: split(head) for head in heads})
+
+
 def test_the_xml_root_decides_among_xml_types(spark):
     namespace = b"'http://www.w3.org/1999/xhtml'"
     roots = {

@@ -158,6 +158,8 @@ def test_a_few_lookups_keep_the_table_out_of_the_shuffle(spark, skewed):
     sieved = skew.sieve(skewed, spark.range(5).withColumnRenamed("id", "key"), ["key"])
     assert "Exchange hashpartitioning" not in plan_of(sieved)
     assert_same_rows(sieved.select("key"), [(1,), (2,), (4,)])
+    with pytest.raises(ValueError, match="key should be bigint but is int"):
+        skew.sieve(skewed, spark.range(5).selectExpr("int(id) AS key"), ["key"])
 
 
 @pytest.mark.parametrize(("filter_bytes", "most_strays"), [(1 << 20, 200), (1 << 15, 15_000), (1 << 12, ROWS)])
