@@ -49,18 +49,17 @@ def _strip_in_one_search(html: Column) -> Column:
     A replacement can only repeat what it has matched, so '<<' stands in for a space and '<>' for a line feed. At
     markup for which the order of the rules matters, the search gives up and ends the text with '<'.
     """
+    # An element may hold whole hidden parts of the kinds before it, but no stray opening of one.
     hidden, openings = "!--(?>.*?-->)", "!--"
     for element in HIDDEN_ELEMENTS:
         inside = rf"(?:[^<]++|<(?:{hidden}|(?!{openings}|/{element}[\s<>])))*+"
         hidden += rf"|{element}(?=[\s/>])[^<>]*+>{inside}</{element}\s*+>"
         openings += rf"|{element}[\s/<>]"
-    kinds = (
-        rf"(?={openings})(?<=(<))(?:{hidden})",
-        rf"(?={_BLOCK_NAME}(?:[\s/][^<>]*+)?>)(?<=(<))[^>]*+(>)",
-        rf"(?!{openings})[^<>]*+>",
-        "(?<=(<)).*",
-    )
-    marked = F.regexp_replace(html, f"(?si)<(?:{'|'.join(kinds)})", "$1$1$2$3$4")
+    hidden_part = rf"(?={openings})(?<=(<))(?:{hidden})"
+    block_tag = rf"(?={_BLOCK_NAME}(?:[\s/][^<>]*+)?>)(?<=(<))[^>]*+(>)"
+    other_tag = rf"(?!{openings})[^<>]*+>"
+    give_up = "(?<=(<)).*"
+    marked = F.regexp_replace(html, f"(?si)<(?:{hidden_part}|{block_tag}|{other_tag}|{give_up})", "$1$1$2$3$4")
     return F.replace(F.replace(marked, F.lit("<<"), F.lit(" ")), F.lit("<>"), F.lit("\n"))
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlsift import storage
-from crawlsift.operators.skew import sieve
+from crawlsift.operators.sieves import sieve
 from crawlsift.operators.store import COLUMN_OF_QUALIFIER, fresh_rows, last_per_id, retry_errors, split_puts
 from crawlsift.schemas import LONG, PUTS, STORED_TEXTS, STRING, TIME, schema_of
 from crawlsift.sinks.keyed_table import KeyedTable

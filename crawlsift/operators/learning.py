@@ -19,7 +19,8 @@ from crawlsift.functions.html import html_to_text
 from crawlsift.functions.mime import sniff_type
 from crawlsift.functions.text import CHARSETS, LATIN1, UTF8, declared_charset, decode_as, decode_utf8
 from crawlsift.operators.records import DROP, validate_records
-from crawlsift.operators.skew import keep_last, narrow_to
+from crawlsift.operators.sieves import narrow_to
+from crawlsift.operators.skew import keep_last
 from crawlsift.schemas import RECORD_KEY, STRING
 
 _FEATURES = 1 << 13

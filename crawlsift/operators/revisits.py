@@ -8,7 +8,8 @@ from crawlsift.functions.base import ascii_lower, column_function, let
 from crawlsift.functions.headers import header_value
 from crawlsift.functions.urls import record_id
 from crawlsift.operators.documents import with_text
-from crawlsift.operators.skew import look_up, narrow_to
+from crawlsift.operators.sieves import narrow_to
+from crawlsift.operators.skew import look_up
 from crawlsift.schemas import RECORD_KEY
 
 # The ways to find an original, best first.

@@ -3,46 +3,26 @@
 A front page that is polled all day, or a record that is delivered over and over, must not end up in one task.
 """
 
-import math
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from crawlsift import storage
-from crawlsift.functions.base import total
-from crawlsift.schemas import BOOLEAN, require_schema
+from crawlsift.operators.sieves import sieve
+from crawlsift.schemas import BOOLEAN
 
 # Every further this many rows of one key get a further salt.
 ROWS_PER_SALT = 10_000
 # The list of salted keys is broadcast. A key that misses it has less than one part in this many of all rows.
 _MAX_SALTED_KEYS = 10_000
-# Hashed keys take 8 bytes each, so this many make a broadcast of some tens of megabytes.
-MAX_BROADCAST_KEYS = 2_000_000
-# Rows that are broadcast as they are may take this much together, counting the hash table's share of each.
-MAX_BROADCAST_BYTES = 128 << 20
-_HASH_ENTRY_BYTES = 64
-
-# A Bloom filter is made of Spark's bitmaps, which have 2**15 bits each. A key sets three bits in one of them.
-_BLOCK_BITS = 1 << 15
-# The filter gets up to this many bits for each key. With fewer than two it would pass most rows.
-_BITS_PER_KEY = 64
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows take at most `MAX_BROADCAST_BYTES`, measured rather than estimated."""
-    lengths = (F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0)) for name in rows.columns)
-    return rows.agg(total(sum(lengths, F.lit(_HASH_ENTRY_BYTES)))).first()[0] <= MAX_BROADCAST_BYTES
-
-
 def keep_last(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key, the row that is greatest by the `order` columns, where null is smallest.
 
@@ -53,61 +33,6 @@ def keep_last(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Data
     return winners.select(*(name if name in key else f"_last.{name}" for name in rows.columns))
 
 
-def _through_bloom_filter(rows: DataFrame, key_hash: Column, hashes: DataFrame, blocks: int) -> DataFrame:
-    """The rows whose `key_hash` may be among `hashes`. Only `blocks` bitmaps are broadcast."""
-
-    def block_of(value: Column) -> Column:
-        return F.pmod(F.shiftright(value, 45), F.lit(blocks))
-
-    def bits_of(value: Column) -> list[Column]:
-        return [F.pmod(F.shiftright(value, shift), F.lit(_BLOCK_BITS)) for shift in (0, 15, 30)]
-
-    def is_set(bit: Column) -> Column:
-        byte = F.conv(F.hex(F.substr("_bitmap", F.shiftright(bit, 3) + 1, F.lit(1))), 16, 10).cast("int")
-        return F.getbit(byte, bit % 8) == 1
-
-    bitmaps = (
-        hashes.distinct()
-        .withColumn("_block", block_of(F.col("_wanted")))
-        .repartition("_block")
-        .select("_block", F.explode(F.array(bits_of(F.col("_wanted")))).alias("_bit"))
-        .groupBy("_block")
-        .agg(F.bitmap_construct_agg("_bit").alias("_bitmap"))
-    )
-    may_be_wanted = reduce(and_, map(is_set, bits_of(key_hash)), block_of(key_hash) == F.col("_block"))
-    return rows.join(F.broadcast(bitmaps), may_be_wanted, "left_semi")
-
-
-def sieve(rows: DataFrame, wanted: DataFrame, key: Sequence[str], wanted_count: int | None = None) -> DataFrame:
-    """Drop most rows whose key is not in `wanted` where they are, before an exact join shuffles them.
-
-    `wanted` is counted, unless `wanted_count` bounds it already. A short list is broadcast as hashes, and a longer
-    one as a Bloom filter of at most `MAX_BROADCAST_BYTES`. Beyond some hundreds of millions of keys all rows stay.
-    """
-    # Equal values of different types have different hashes, which would lose rows silently.
-    require_schema(wanted, StructType([rows.schema[name] for name in key]))
-    count = wanted.count() if wanted_count is None else wanted_count
-    key_hash = F.xxhash64(*key)
-    hashes = wanted.select(key_hash.alias("_wanted"))
-    if count <= MAX_BROADCAST_KEYS:
-        return rows.join(F.broadcast(hashes), key_hash == F.col("_wanted"), "left_semi")
-    bits = min(count * _BITS_PER_KEY, 8 * MAX_BROADCAST_BYTES)
-    return _through_bloom_filter(rows, key_hash, hashes, math.ceil(bits / _BLOCK_BITS)) if bits >= 2 * count else rows
-
-
-def narrow_to(rows: DataFrame, wanted: DataFrame, key: Sequence[str], wanted_count: int | None = None) -> DataFrame:
-    """`sieve` for rows that are yet to be parsed, so that those which a long list lets through are worth a shuffle.
-
-    Spark's adaptive execution splits the skewed partitions of that shuffle. An exact join still has to follow.
-    """
-    count = wanted.count() if wanted_count is None else wanted_count
-    if count <= MAX_BROADCAST_KEYS:
-        return sieve(rows, wanted, key, count)
-    keys, count = storage.materialize_and_count(wanted.select(*key).distinct(), "wanted-keys")
-    sieved = sieve(rows, keys, key, count)
-    return sieved if count <= MAX_BROADCAST_KEYS else sieved.join(keys, list(key), "left_semi")
-
-
 def look_up(
     rows: DataFrame, table: DataFrame, key: Sequence[str], spread_by: Sequence[str], row_count: int | None = None
 ) -> DataFrame:

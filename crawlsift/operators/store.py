@@ -8,7 +8,8 @@ from crawlsift.functions.base import column_function
 from crawlsift.functions.routing import kinds_of
 from crawlsift.functions.urls import id_page, id_time
 from crawlsift.operators.records import DROP, ERROR_TYPE, extract_validated, has_failed, validate_records
-from crawlsift.operators.skew import in_slices, keep_last, look_up, narrow_to, sieve
+from crawlsift.operators.sieves import narrow_to, sieve
+from crawlsift.operators.skew import in_slices, keep_last, look_up
 from crawlsift.schemas import ERROR, RECORD_KEY
 
 # Cell writes name this column family, and one of these qualifiers for a column of the store.

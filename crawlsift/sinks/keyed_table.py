@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crawlsift import storage
-from crawlsift.operators.skew import fits_broadcast, keep_last
+from crawlsift.operators.sieves import fits_broadcast
+from crawlsift.operators.skew import keep_last
 from crawlsift.settings import WIDE_ROWS, defaults
 from crawlsift.sinks.commits import CommitLog, Version
 

@@ -117,6 +117,14 @@ def test_accuracy_on_held_out_records(spark, data_root):
     assert accuracy(charsets) >= 0.85 and accuracy([row for row in charsets if row[2] != "utf-8"]) >= 0.6
 
 
+@pytest.mark.parametrize("different_labels", [1, 300])
+def test_any_number_of_labels_can_be_learned(spark, different_labels):
+    rows = [record(5 * number + 1, b"word" if number % 2 else b"a, b") for number in range(300)]
+    labels = [{"label_id": 1, **row, "format_label": str(number % different_labels)} for number, row in enumerate(rows)]
+    found = rows_of(learning.learn_formats(frame(spark, rows, RECORDS), frame(spark, labels, LABELS)))
+    assert len(found) == 300 and {row[4] for row in found} <= {row[2] for row in found}
+
+
 def test_predictions_can_be_filtered(spark, awkward):
     guesses = reports.learned_charset_guess(spark, awkward.folder)
     disputed = [row for row in rows_of(guesses) if row[2] not in (None, row[4])]

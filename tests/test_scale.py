@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from crawlsift import storage
 from crawlsift.jobs.archives import run_table_job
-from crawlsift.operators import skew
+from crawlsift.operators import sieves, skew
 from crawlsift.operators.history import text_versions
 from crawlsift.operators.records import extract_records
 from crawlsift.operators.redirects import resolve_redirects
@@ -139,7 +139,7 @@ def test_long_redirect_chains_and_loops(spark, settings, addresses_per_batch):
 
 @pytest.mark.parametrize("query", [pages.revisit_text_resolve, pages.page_text_versions, store.store_error_retry])
 def test_results_are_the_same_with_the_plans_for_large_inputs(spark, awkward, shuffled, monkeypatch, query):
-    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 0)
+    monkeypatch.setattr(sieves, "MAX_BROADCAST_KEYS", 0)
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 2)
     assert_same_rows(query(spark, awkward.folder), getattr(awkward, query.__name__)())
 
@@ -149,24 +149,24 @@ def test_results_are_the_same_with_the_plans_for_large_inputs(spark, awkward, sh
 )
 def test_salted_joins_give_what_plain_ones_do(spark, crawl, shuffled, monkeypatch, query):
     expected = rows_of(query(spark, crawl.folder))
-    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 0)
+    monkeypatch.setattr(sieves, "MAX_BROADCAST_KEYS", 0)
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 2)
     assert_same_rows(query(spark, crawl.folder), expected)
 
 
 def test_a_few_lookups_keep_the_table_out_of_the_shuffle(spark, skewed):
-    sieved = skew.sieve(skewed, spark.range(5).withColumnRenamed("id", "key"), ["key"])
+    sieved = sieves.sieve(skewed, spark.range(5).withColumnRenamed("id", "key"), ["key"])
     assert "Exchange hashpartitioning" not in plan_of(sieved)
     assert_same_rows(sieved.select("key"), [(1,), (2,), (4,)])
     with pytest.raises(ValueError, match="key should be bigint but is int"):
-        skew.sieve(skewed, spark.range(5).selectExpr("int(id) AS key"), ["key"])
+        sieves.sieve(skewed, spark.range(5).selectExpr("int(id) AS key"), ["key"])
 
 
 @pytest.mark.parametrize(("filter_bytes", "most_strays"), [(1 << 20, 200), (1 << 15, 15_000), (1 << 12, ROWS)])
 def test_a_long_list_of_keys_sieves_through_a_bounded_filter(spark, skewed, monkeypatch, filter_bytes, most_strays):
-    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 1000)
-    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", filter_bytes)
-    sieved = skew.sieve(skewed, spark.range(0, ROWS, 10).withColumnRenamed("id", "key"), ["key"])
+    monkeypatch.setattr(sieves, "MAX_BROADCAST_KEYS", 1000)
+    monkeypatch.setattr(sieves, "MAX_BROADCAST_BYTES", filter_bytes)
+    sieved = sieves.sieve(skewed, spark.range(0, ROWS, 10).withColumnRenamed("id", "key"), ["key"])
     assert sieved.where("key % 10 = 0").count() == skewed.where("key % 10 = 0").count()
     assert sieved.where("key % 10 <> 0").count() < most_strays
 

@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from crawlsift.jobs.text_store import TextStore
-from crawlsift.operators import skew
+from crawlsift.operators import sieves
 from crawlsift.schemas import LONG, PUTS, RECORDS, STORED_TEXTS, STRING, schema_of
 from crawlsift.sinks import keyed_table
 from crawlsift.sinks.commits import CommitLog
@@ -37,9 +37,9 @@ def store(spark, tmp_path) -> TextStore:
 
 
 @pytest.mark.parametrize("newest_by", [(), ("version",)])
-@pytest.mark.parametrize("broadcast_bytes", [skew.MAX_BROADCAST_BYTES, 0])
+@pytest.mark.parametrize("broadcast_bytes", [sieves.MAX_BROADCAST_BYTES, 0])
 def test_many_upserts_keep_the_winners_in_few_folders(spark, tmp_path, monkeypatch, newest_by, broadcast_bytes):
-    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(sieves, "MAX_BROADCAST_BYTES", broadcast_bytes)
     rng, expected = random.Random(4), {}
     table, log = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], newest_by), CommitLog(spark, str(tmp_path))
     oldest_folders = set()
