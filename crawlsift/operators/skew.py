@@ -13,8 +13,9 @@ from crawlsift import storage
 from crawlsift.operators.sieves import sieve
 from crawlsift.schemas import BOOLEAN
 
-# Every further this many rows of one key get a further salt.
-ROWS_PER_SALT = 10_000
+# A key with more rows than this is salted, several times for each such share: salts often meet in one partition.
+HOT_KEY_ROWS = 10_000
+_SALTS_PER_SHARE = 16
 # The list of salted keys is broadcast. A key that misses it has less than one part in this many of all rows.
 _MAX_SALTED_KEYS = 10_000
 
@@ -44,17 +45,17 @@ def look_up(
     """
     row_count = rows.count() if row_count is None else row_count
     table = sieve(table, rows, key, row_count)
-    if row_count <= ROWS_PER_SALT:
+    if row_count <= HOT_KEY_ROWS:
         return rows.join(table, list(key), "left")
 
     key_hash = F.xxhash64(*key)
     salted_keys = (
         rows.groupBy(key_hash.alias("_hash"))
         .count()
-        .where(F.col("count") > ROWS_PER_SALT)
+        .where(F.col("count") > HOT_KEY_ROWS)
         .orderBy(F.desc("count"), "_hash")
         .limit(_MAX_SALTED_KEYS)
-        .select("_hash", F.ceil(F.col("count") / ROWS_PER_SALT).alias("_salts"))
+        .select("_hash", F.ceil(F.col("count") / HOT_KEY_ROWS * _SALTS_PER_SHARE).alias("_salts"))
     )
     salts = F.least(F.coalesce("_salts", F.lit(1)), F.lit(4 * shuffle_partitions(rows.sparkSession)))
 

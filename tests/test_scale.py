@@ -140,7 +140,7 @@ def test_long_redirect_chains_and_loops(spark, settings, addresses_per_batch):
 @pytest.mark.parametrize("query", [pages.revisit_text_resolve, pages.page_text_versions, store.store_error_retry])
 def test_results_are_the_same_with_the_plans_for_large_inputs(spark, awkward, shuffled, monkeypatch, query):
     monkeypatch.setattr(sieves, "MAX_BROADCAST_KEYS", 0)
-    monkeypatch.setattr(skew, "ROWS_PER_SALT", 2)
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 2)
     assert_same_rows(query(spark, awkward.folder), getattr(awkward, query.__name__)())
 
 
@@ -150,7 +150,7 @@ def test_results_are_the_same_with_the_plans_for_large_inputs(spark, awkward, sh
 def test_salted_joins_give_what_plain_ones_do(spark, crawl, shuffled, monkeypatch, query):
     expected = rows_of(query(spark, crawl.folder))
     monkeypatch.setattr(sieves, "MAX_BROADCAST_KEYS", 0)
-    monkeypatch.setattr(skew, "ROWS_PER_SALT", 2)
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 2)
     assert_same_rows(query(spark, crawl.folder), expected)
 
 
