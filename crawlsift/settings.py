@@ -21,6 +21,9 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Once a step's result is written, nothing reads its shuffle files. Spark would keep them until a garbage collection.
+SHORT_LIVED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 @contextmanager
 def defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:

@@ -1,14 +1,19 @@
 """Folders on the cluster's shared storage: checks on outputs, and scratch space for intermediate tables."""
 
+import atexit
+import re
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from functools import cache
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from crawlsift import hadoop
+from crawlsift import hadoop, settings
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
 
@@ -52,6 +57,16 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"{path} already exists")
 
 
+@cache
+def _local_scratch_root(context: SparkContext) -> str:
+    """A temporary folder for a local session that names none, removed when the process ends."""
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError(f"Set {SCRATCH_SETTING} to a folder that every executor can reach")
+    root = tempfile.mkdtemp(prefix="crawlsift-")
+    atexit.register(shutil.rmtree, root, ignore_errors=True)
+    return f"file:{root}"
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new path below the shared folder that the cluster names in `spark.checkpoint.dir`.
 
@@ -59,13 +74,12 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     cannot see each other's disks.
     """
     context = spark.sparkContext
-    root = spark.conf.get(SCRATCH_SETTING, None) or context.getCheckpointDir()
-    if not root:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"Set {SCRATCH_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="crawlsift-"))
-        root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    root = spark.conf.get(SCRATCH_SETTING, None) or context.getCheckpointDir() or _local_scratch_root(context)
+    return _new_path(root, label)
+
+
+def _new_path(parent: str, label: str) -> str:
+    return f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -79,20 +93,27 @@ def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
         file_system.delete(location, True)
 
 
-def materialize(frame: DataFrame, label: str) -> DataFrame:
+def materialize(frame: DataFrame, label: str, within: str | None = None) -> DataFrame:
     """Write `frame` to shared scratch space and read it back.
 
-    The result has no lineage, is computed once however often it is used, and outlives any executor.
+    The result has no lineage, is computed once however often it is used, and outlives any executor. It lasts as long
+    as the `temporary_folder` given as `within`, or else until the application ends.
     """
     spark = frame.sparkSession
-    folder = scratch_folder(spark, label)
-    frame.write.parquet(folder)
+    folder = _new_path(within, label) if within else scratch_folder(spark, label)
+    with settings.defaults(spark, settings.SHORT_LIVED_SHUFFLES):
+        frame.write.parquet(folder)
+    if not within:
+        file_system, location = hadoop.locate(spark, folder)
+        file_system.deleteOnExit(location)
     return spark.read.schema(frame.schema).parquet(folder)
 
 
-def materialize_and_count(frame: DataFrame, label: str, condition: Column | None = None) -> tuple[DataFrame, int]:
+def materialize_and_count(
+    frame: DataFrame, label: str, condition: Column | None = None, within: str | None = None
+) -> tuple[DataFrame, int]:
     """`materialize`, and the number of rows that meet `condition`, counted while they are written."""
     observation = Observation()
     count = F.count("*") if condition is None else F.count_if(condition)
-    stored = materialize(frame.observe(observation, count.alias("rows")), label)
+    stored = materialize(frame.observe(observation, count.alias("rows")), label, within)
     return stored, observation.get["rows"]
