@@ -1,6 +1,6 @@
 """Toxicity scores from a linear model over character n-grams scaled by naive Bayes log-count ratios.
 
-This is the NB-weighted classifier of Wang and Manning (2012). N-grams are taken within words, punctuation and digits
+This is the NB-weighted classifier of Wang and Manning (2012). N-grams are taken within words, symbols and digits
 included, so that inflected and disguised spellings share features. A text's value for an n-gram is the root of its
 frequency there, which makes long and short texts comparable.
 """
@@ -26,14 +26,17 @@ from crawlsift.llm.characters import words_in
 from crawlsift.llm.documents import text_or_empty
 
 _NGRAM_SIZES = (3, 4, 5, 6, 7, 8)
+_SENTENCE_MARKS = '.,;:!?"()[]“”«»'
 _BUCKET_BITS = 22
 _BUCKETS = 1 << _BUCKET_BITS
 # Frequencies are per this many words, and a text counts as a few words longer, so that one word alone is not extreme.
 _UNIT_WORDS, _EXTRA_WORDS = 100, 10
+# With more features than this for each toxic example, most would tell only the examples' language or topic.
+_FEATURES_PER_EXAMPLE = 12
 
 
 def _is_in_word(character: str) -> bool:
-    return not character.isspace()
+    return not (character.isspace() or character in _SENTENCE_MARKS)
 
 
 def _ngram_values(texts: pa.Array, is_used: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -85,19 +88,20 @@ class ToxicityModel:
         return (1 + np.tanh(margins / 2)) / 2
 
 
-def _count_texts_per_ngram(batches: Batches) -> Iterator[list]:
-    counts, every_bucket = np.zeros((2, _BUCKETS), np.int32), np.ones(_BUCKETS, bool)
+def _sum_values_by_class(batches: Batches) -> Iterator[list]:
+    """Values are summed as whole hundredths, so the sums do not depend on the order of the rows."""
+    sums, every_bucket = np.zeros((2, _BUCKETS), np.int64), np.ones(_BUCKETS, bool)
     for batch in in_portions(batches, "text"):
-        rows, buckets, _ = _ngram_values(batch["text"], every_bucket)
-        np.add.at(counts.ravel(), batch["toxic"].to_numpy()[rows] * _BUCKETS + buckets, np.int32(1))
-    seen = np.flatnonzero(counts.any(axis=0))
-    yield [seen, counts[0, seen], counts[1, seen]]
+        rows, buckets, values = _ngram_values(batch["text"], every_bucket)
+        np.add.at(sums.ravel(), batch["toxic"].to_numpy()[rows] * _BUCKETS + buckets, np.ceil(100 * values).astype(int))
+    seen = np.flatnonzero(sums.any(axis=0))
+    yield [seen, sums[0, seen], sums[1, seen]]
 
 
 def _fit_ratios(sample: DataFrame, max_features: int, work: str) -> ScaledNgrams:
     """The smoothed log-count ratios of those n-grams whose ratio lies the most standard errors above zero."""
-    counted = map_batches(sample, _count_texts_per_ngram, "bucket int, clean int, toxic int")
-    smoothed = counted.groupBy("bucket").agg(*((F.sum(name) + 1).alias(name) for name in ("clean", "toxic")))
+    counted = map_batches(sample, _sum_values_by_class, "bucket int, clean long, toxic long")
+    smoothed = counted.groupBy("bucket").agg(*((F.sum(name) / 100 + 1).alias(name) for name in ("clean", "toxic")))
     smoothed = storage.materialize(smoothed, "counts", work)
     clean_total, toxic_total = smoothed.agg(F.sum("clean"), F.sum("toxic")).first()
     ratio = F.log((F.col("toxic") / toxic_total) / (F.col("clean") / clean_total))
@@ -126,7 +130,7 @@ def train_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     max_labels: int = 30_000,
-    max_features: int = 4096,
+    max_features: int = 8192,
     regularization: float = 1e-3,
 ) -> ToxicityModel:
     """Learn from the documents that `labels` (`doc_id`, `toxic` 0 or 1) covers, or from `max_labels` of them by hash.
@@ -147,13 +151,15 @@ def train_toxicity_model(
     with storage.temporary_folder(docs.sparkSession, "toxicity-model") as work:
         sample = storage.materialize(sample.hint("rebalance", "doc_id").select("text", "toxic"), "sample", work)
         count, toxic = sample.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
-        features = _fit_ratios(sample, max_features, work)
+        features = _fit_ratios(sample, min(max_features, _FEATURES_PER_EXAMPLE * toxic), work)
         if toxic in (0, count) or not len(features.buckets):
             odds = (toxic + 0.01) / (count - toxic + 1)
             return ToxicityModel(features, np.zeros(len(features.buckets)), math.log(odds))
-        # Standardising the features would undo their scaling.
-        learner = LogisticRegression(regParam=regularization, standardization=False, maxIter=50)
-        fitted = learner.fit(storage.materialize(_vectors(sample, features).hint("rebalance"), "vectors", work))
+        vectors = storage.materialize(_vectors(sample, features).hint("rebalance"), "vectors", work)
+        # Weights bring the classes halfway to balance. Standardising the features would undo their scaling.
+        weighted = vectors.withColumn("weight", F.pow((count - toxic) / toxic, F.col("label") / 2))
+        learner = LogisticRegression(weightCol="weight", regParam=regularization, standardization=False, maxIter=50)
+        fitted = learner.fit(weighted)
         return ToxicityModel(features, fitted.coefficients.toArray(), fitted.intercept)
 
 
