@@ -28,11 +28,21 @@ def page_captures(records: DataFrame) -> DataFrame:
 
 
 def latest_texts(captures: DataFrame) -> DataFrame:
-    """For each page, the number of its captures and the id, time, type and text of the last."""
-    last = F.max_by(F.struct("id", "captured_at", "content_type", "text"), F.struct(*CAPTURE_ORDER))
+    """For each page, the number of its captures and the id, time, type and text of the last.
+
+    Each capture becomes two rows: its key, to be counted, and its text, which competes with the page's other texts
+    within the task. So captures are parsed once, and a task shuffles one text for each page.
+    """
+    value, order = F.struct("id", "captured_at", "content_type", "text"), F.struct(*CAPTURE_ORDER)
+    is_key = F.col("is_key")
     return (
-        captures.groupBy("page")
-        .agg(F.count_distinct(*RECORD_KEY).alias("captures"), last.alias("last"))
+        captures.select("page", order.alias("order"), value.alias("value"))
+        .withColumn("is_key", F.explode(F.lit([True, False])))
+        .withColumns({"key": F.when(is_key, F.col("order")), "value": F.when(~is_key, F.col("value"))})
+        .groupBy("page", "key")
+        .agg(F.max_by("value", "order").alias("last"))
+        .groupBy("page")
+        .agg(F.count("key").alias("captures"), F.first("last", ignorenulls=True).alias("last"))
         .select("page", "captures", "last.*")
     )
 
