@@ -24,7 +24,6 @@ from crawlsift.operators.skew import keep_last
 from crawlsift.schemas import RECORD_KEY, STRING
 
 _FEATURES = 1 << 13
-_MAX_LABELS = 256
 # Records whose offset is a multiple of this are never learned from, so that they can measure accuracy.
 _HOLD_OUT_EVERY = 5
 
@@ -58,12 +57,8 @@ def charset_tokens(payload: Column) -> Column:
 
 
 def fit_classifier(examples: DataFrame) -> PipelineModel | None:
-    """A model from `tokens` to `predicted`, fitted to the `label` column; None if there are no examples.
-
-    Formats and charsets are few. Should slips of the hand bring more than `_MAX_LABELS`, the rarest are not learned.
-    """
-    commonest = examples.groupBy("label").count().orderBy(F.desc("count"), "label").limit(_MAX_LABELS)
-    labels = sorted(row.label for row in commonest.collect())
+    """A model from `tokens` to `predicted`, fitted to every example and `label`; None if there are none."""
+    labels = sorted(row.label for row in examples.select("label").distinct().collect())
     if not labels:
         return None
     numbered = examples.withColumn("label_no", F.array_position(F.lit(labels), F.col("label")) - 1)
@@ -72,7 +67,7 @@ def fit_classifier(examples: DataFrame) -> PipelineModel | None:
         NaiveBayes(labelCol="label_no", smoothing=0.01, probabilityCol="", rawPredictionCol=""),
         IndexToString(inputCol="prediction", outputCol="predicted", labels=labels),
     ]
-    return Pipeline(stages=stages).fit(numbered.where(F.col("label_no") >= 0))
+    return Pipeline(stages=stages).fit(numbered)
 
 
 def _is_held_out() -> Column:

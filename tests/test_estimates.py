@@ -1,5 +1,6 @@
 """Estimates, samples and classifiers, against exact counts and held-out labels."""
 
+import itertools
 import math
 from collections import Counter
 
@@ -119,10 +120,11 @@ def test_accuracy_on_held_out_records(spark, data_root):
 
 @pytest.mark.parametrize("different_labels", [1, 300])
 def test_any_number_of_labels_can_be_learned(spark, different_labels):
-    rows = [record(5 * number + 1, b"word" if number % 2 else b"a, b") for number in range(300)]
+    marks = [bytes(mark) for mark in itertools.product(b"!#$%&()", repeat=3)]
+    rows = [record(5 * number + 1, b"a%sb%s" % (marks[number], marks[number - 1])) for number in range(300)]
     labels = [{"label_id": 1, **row, "format_label": str(number % different_labels)} for number, row in enumerate(rows)]
     found = rows_of(learning.learn_formats(frame(spark, rows, RECORDS), frame(spark, labels, LABELS)))
-    assert len(found) == 300 and {row[4] for row in found} <= {row[2] for row in found}
+    assert len(found) == 300 and all(predicted == label for _, _, label, _, predicted in found)
 
 
 def test_predictions_can_be_filtered(spark, awkward):
