@@ -1,5 +1,6 @@
 """Rich Text Format documents."""
 
+import codecs
 import re
 from collections.abc import Iterator
 from itertools import groupby
@@ -26,6 +27,32 @@ _SHOWN = {
 }
 _HIDDEN = {b"*", b"fonttbl", b"colortbl", b"stylesheet", b"info", b"pict"}
 
+# Windows code pages whose codecs are not named after their numbers.
+_CODECS = {
+    10000: "mac-roman",
+    10006: "mac-greek",
+    10007: "mac-cyrillic",
+    10029: "mac-latin2",
+    10079: "mac-iceland",
+    10081: "mac-turkish",
+    20866: "koi8-r",
+    21866: "koi8-u",
+    **{28590 + part: f"iso-8859-{part}" for part in (*range(1, 10), 13, 15)},
+    51932: "euc-jp",
+    51949: "euc-kr",
+    54936: "gb18030",
+}
+
+
+def _codec(payload: bytes) -> str:
+    """The codec of the document's code page; Windows-1252 if it names none that is known."""
+    declared = _CODE_PAGE.search(payload)
+    number = int(declared[1]) if declared else 1252
+    try:
+        return codecs.lookup(_CODECS.get(number, f"cp{number}")).name
+    except LookupError:
+        return "cp1252"
+
 
 def _visible_pieces(payload: bytes) -> Iterator[bytes | str]:
     """Bytes in the document's code page, and characters that controls give directly."""
@@ -63,8 +90,7 @@ def _visible_pieces(payload: bytes) -> Iterator[bytes | str]:
 
 
 def _body(payload: bytes) -> Iterator[str]:
-    declared = _CODE_PAGE.search(payload)
-    code_page = f"cp{int(declared[1]) if declared else 1252}"
+    code_page = _codec(payload)
     units = "".join(
         b"".join(run).decode(code_page, "replace") if kind is bytes else "".join(run)
         for kind, run in groupby(_visible_pieces(payload), type)
