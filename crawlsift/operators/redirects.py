@@ -69,14 +69,14 @@ def _follow_nearby(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield walks.assign(outcome=np.where(ahead >= 0, LOOP, None), final_uri=reached, hops=hops)
 
 
-def _extend(unfinished: DataFrame, count: int, walks: DataFrame) -> DataFrame:
+def _extend(unfinished: DataFrame, count: int, walks: DataFrame, work: str) -> DataFrame:
     """Append to each unfinished walk the whole walk that starts where it stands, which at least doubles its length.
 
     Most redirects stay on their site, so a site's walks are brought together and followed without a join first.
     Spark divides a site that is too large for one task.
     """
     by_site = unfinished.withColumn("site", site_host("target_uri")).hint("rebalance", "site").drop("site")
-    advanced = storage.materialize(by_site.mapInPandas(_follow_nearby, walks.schema), "walks")
+    advanced = storage.materialize(by_site.mapInPandas(_follow_nearby, walks.schema), "walks", work)
     ahead = walks.select(F.col("target_uri").alias("final_uri"), F.struct(*walks.columns[1:]).alias("ahead"))
     return look_up(advanced, ahead, ["final_uri"], ["target_uri"], count).select(
         "target_uri",
@@ -101,10 +101,11 @@ def resolve_redirects(records: DataFrame) -> DataFrame:
     finished: list[DataFrame] = []
     unfinished_before = None
     while unfinished not in (0, unfinished_before):
-        extended = _extend(latest.where(is_unfinished), unfinished, reduce(DataFrame.union, finished, latest))
-        finished.append(latest.where(~is_unfinished))
-        unfinished_before = unfinished
-        latest, unfinished = storage.materialize_and_count(extended, "walks", is_unfinished)
+        with storage.temporary_folder(records.sparkSession, "redirects") as work:
+            extended = _extend(latest.where(is_unfinished), unfinished, reduce(DataFrame.union, finished, latest), work)
+            finished.append(latest.where(~is_unfinished))
+            unfinished_before = unfinished
+            latest, unfinished = storage.materialize_and_count(extended, "walks", is_unfinished)
     has_end = F.col("outcome") != LOOP
     return (
         reduce(DataFrame.union, finished, latest)

@@ -84,5 +84,3 @@ def narrow_to(rows: DataFrame, wanted: DataFrame, key: Sequence[str], wanted_cou
     keys, count = storage.materialize_and_count(wanted.select(*key).distinct(), "wanted-keys")
     sieved = sieve(rows, keys, key, count)
     return sieved if count <= MAX_BROADCAST_KEYS else sieved.join(keys, list(key), "left_semi")
-
-
