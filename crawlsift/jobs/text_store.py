@@ -36,6 +36,14 @@ class TextStore:
         self._rows = KeyedTable(spark, f"{path}/rows", _ROWS, ["id"])
         self._rejects = reject_table(spark, f"{path}/rejects")
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "TextStore":
+        """The store that an earlier job has written to `path`. Raises FileNotFoundError if there is none."""
+        store = cls(spark, path)
+        if not store.exists():
+            raise FileNotFoundError(f"There is no store in {path}")
+        return store
+
     def exists(self) -> bool:
         return self._rows.exists()
 

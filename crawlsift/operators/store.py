@@ -33,10 +33,11 @@ def split_puts(puts: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def answer_lookups(requests: DataFrame, store: DataFrame) -> DataFrame:
-    """Each request with whether its exact id is stored, and the stored values."""
-    rows = store.select("id", F.lit(True).alias("found"), "content_type", "content")
+    """Each request with whether its exact id is stored, and the store's other columns."""
+    values = [name for name in store.columns if name != "id"]
+    rows = store.withColumn("found", F.lit(True))
     return look_up(requests.select("request_id", "id"), rows, ["id"], spread_by=["request_id"]).select(
-        "request_id", "id", F.col("found").isNotNull().alias("found"), "content_type", "content"
+        "request_id", "id", F.col("found").isNotNull().alias("found"), *values
     )
 
 

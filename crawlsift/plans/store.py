@@ -20,9 +20,18 @@ def _writable_store(spark: SparkSession, tables: str, folder: str | None) -> Tex
     return store
 
 
-def store_lookup(spark: SparkSession, tables: str) -> DataFrame:
-    """The answer to each lookup by exact id."""
-    return answer_lookups(read_table(spark, tables, "store_gets"), read_table(spark, tables, "text_store"))
+def store_lookup(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
+    """The answer to each lookup by exact id, from the store in `folder` or else from the table `text_store`."""
+    rows = TextStore.open(spark, folder).read() if folder else read_table(spark, tables, "text_store")
+    return answer_lookups(read_table(spark, tables, "store_gets"), rows.select("id", "content_type", "content"))
+
+
+def store_put_get(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
+    """Apply the cell writes to the store, open it anew, and answer the lookups from what it then holds."""
+    folder = folder or storage.scratch_folder(spark, "text-store")
+    _writable_store(spark, tables, folder).apply_puts(read_table(spark, tables, "store_puts"))
+    rows = TextStore.open(spark, folder).read().drop("stored_at")
+    return answer_lookups(read_table(spark, tables, "store_gets"), rows)
 
 
 def store_nearest_capture(spark: SparkSession, tables: str) -> DataFrame:

@@ -48,3 +48,8 @@ FROM text_store
 FULL JOIN (SELECT * FROM cells WHERE qualifier = 'contentType') AS type_put USING (id)
 FULL JOIN (SELECT * FROM cells WHERE qualifier = 'content') AS content_put USING (id)
 """
+
+ANSWERS_AFTER_PUTS = f"""
+SELECT request_id, asked.id, stored.id IS NOT NULL AS found, content_type, content, last_put_seq
+FROM store_gets AS asked LEFT JOIN ({STORE_AFTER_PUTS}) AS stored ON asked.id = stored.id
+"""
