@@ -12,7 +12,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlsift import storage
@@ -136,6 +136,10 @@ def train_language_model(
     return LanguageModel(tuple(rows), features, speakers, gains.astype(np.float32))
 
 
+def has_letter(text: Column) -> Column:
+    return text.rlike(r"\p{L}")
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `lang_pred`, from the whole text alone, and a confidence from 0 to 1 as `score`. One pass, no shuffle.
 
@@ -150,5 +154,5 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         columns = [pa.array(np.concatenate(languages), pa.string()), pa.array(np.concatenate(scores))]
         return pa.StructArray.from_arrays(columns, ["lang_pred", "score"])
 
-    text = F.when(F.col("text").rlike(r"\p{L}"), F.col("text")).otherwise("")
+    text = F.when(has_letter(F.col("text")), F.col("text")).otherwise("")
     return with_fields(docs, F.arrow_udf(predict_languages, "lang_pred string, score double")(text))

@@ -13,17 +13,18 @@ SCHEMA = "vec_id long, vector array<long>"
 def best_matches(queries: list[tuple], vectors: list[tuple], k: int) -> list[tuple]:
     matches = []
     for query_id, query in queries:
-        scores = [(-sum(x * y for x, y in zip(query, vector)), vec_id) for vec_id, vector in vectors if vec_id != query_id]
+        scores = [(-sum(x * y for x, y in zip(query, vector)), own) for own, vector in vectors if own != query_id]
         matches += [(query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(sorted(scores)[:k], 1)]
     return matches
 
 
 def random_vectors(kind: str) -> np.ndarray:
     rng = np.random.default_rng(0)
+    signs = rng.choice([-1, 1], (900, 1), p=[0.003, 0.997])
     return {
         "uneven": rng.normal(size=(900, 12)) * np.geomspace(300, 3, 12) * rng.lognormal(size=(900, 1)),
         "ties": rng.integers(-1, 2, (900, 4)),
-        "beyond float precision": rng.integers(10**9, 10**9 + 3, (900, 4)) * rng.choice([-1, 1], (900, 1), p=[0.003, 0.997]),
+        "beyond float precision": rng.integers(10**9, 10**9 + 3, (900, 4)) * signs,
     }[kind].astype(np.int64)
 
 

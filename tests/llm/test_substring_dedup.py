@@ -24,7 +24,8 @@ def kept_words(rows: list[tuple], length: int) -> list[list[str]]:
     first_id = dict(sorted(((window, row[0]) for row, own in zip(rows, windows) for window in own), reverse=True))
     results = []
     for row, words, own in zip(rows, texts, windows):
-        removed = {i for start, window in enumerate(own) if first_id[window] < row[0] for i in range(start, start + length)}
+        repeats = [start for start, window in enumerate(own) if first_id[window] < row[0]]
+        removed = {start + step for start in repeats for step in range(length)}
         results.append([word for place, word in enumerate(words) if place not in removed])
     return results
 
@@ -36,7 +37,7 @@ def assert_matches_brute_force(spark, rows: list[tuple], length: int) -> None:
 
 
 @settings(deadline=None, max_examples=300, database=None)
-@given(st.lists(st.sampled_from([[0], [1], [2], [0] * 7, [0, 1] * 6, [3, 4, 5, 6, 7, 8]]), min_size=1), st.integers(1, 50))
+@given(st.lists(st.sampled_from([[0], [1], [2], [0] * 7, [0, 1] * 6, range(3, 9)]), min_size=1), st.integers(1, 50))
 def test_windows_get_equal_names_just_if_their_words_are_equal(parts, length):
     words = [word for part in parts for word in part]
     starts = np.arange(len(words) - length + 1)
@@ -51,10 +52,10 @@ def test_neighbouring_windows_mostly_share_their_anchor():
 
 
 def test_passages_in_the_sample(spark, sample_folder, sample):
-    expected = [
-        (row[0], len(words_of(row[1])), len(words_of(row[1])) - len(kept), hashlib.sha256(" ".join(kept).encode()).hexdigest())
-        for row, kept in zip(sample, kept_words(sample, 50))
-    ]
+    def summary(doc_id: int, words: list[str], kept: list[str]) -> tuple:
+        return doc_id, len(words), len(words) - len(kept), hashlib.sha256(" ".join(kept).encode()).hexdigest()
+
+    expected = [summary(row[0], words_of(row[1]), kept) for row, kept in zip(sample, kept_words(sample, 50))]
     assert_same_rows(queries.repeated_passages(spark, sample_folder), expected)
 
 
