@@ -2,13 +2,18 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the input tables. All but
 the last return the columns of `DOCUMENT_COLUMNS`; any others are ignored. An empty table passes through every stage.
+
+    spark-submit corpus_pipeline.py <folder that holds documents.parquet> <new output folder>
 """
 
+import argparse
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlsift import storage
-from crawlsift.llm.language import identify_languages, train_language_model
+from crawlsift.llm.language import has_letter, identify_languages, train_language_model
+from crawlsift.llm.packing import assemble_sequences
 from crawlsift.llm.queries import read_documents, standard_mix, standard_packing
 from crawlsift.llm.simhash import drop_near_duplicates
 from crawlsift.llm.substring_dedup import remove_repeated_passages
@@ -24,11 +29,12 @@ def _text_length() -> Column:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages of the labelled documents, and drop those that are not clearly in one of them.
 
-    Texts that are null or have no letter go, and so does everything if no row has a label. A null `lang` is filled
-    with the prediction. Repeated rows stay or go together.
+    Texts that are null or have no letter go; if no row has a label, only those. A null `lang` is filled with the
+    prediction. Repeated rows stay or go together.
     """
-    identified = identify_languages(docs.select(*DOCUMENT_COLUMNS), train_language_model(docs))
-    kept = identified.where(F.col("score") >= MIN_LANGUAGE_SCORE)
+    model = train_language_model(docs)
+    is_accepted = F.col("score") >= MIN_LANGUAGE_SCORE if model.languages else has_letter(F.col("text"))
+    kept = identify_languages(docs.select(*DOCUMENT_COLUMNS), model).where(is_accepted)
     return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*DOCUMENT_COLUMNS)
 
 
@@ -78,3 +84,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = storage.materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Run the pipeline, and write a Parquet table with a row of token ids for each training sequence."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.builder.appName("corpus-pipeline").getOrCreate()
+    assemble_sequences(run(spark, options.tables)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
