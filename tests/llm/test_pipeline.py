@@ -56,6 +56,13 @@ def test_later_stages_on_odd_rows(spark, name, left_out):
     assert {row.doc_id for row in result.collect()} == {row[0] for row in odd_rows()} - left_out
 
 
-def test_empty_table(spark, tmp_path):
+def test_without_labels_only_texts_without_a_letter_go(spark):
+    kept = STAGES["language_id"](spark, documents(spark, [(1, "word"), (2, "42"), (3, None)]), "")
+    assert rows_of(kept.select("doc_id", "lang")) == [(1, "und")]
+
+
+def test_empty_table_through_the_command_line(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
-    assert rows_of(corpus_pipeline.run(spark, str(tmp_path))) == []
+    corpus_pipeline.main([str(tmp_path), str(tmp_path / "sequences")])
+    sequences = spark.read.parquet(str(tmp_path / "sequences"))
+    assert sequences.columns == ["sequence_id", "ids", "doc_ids", "offsets"] and sequences.isEmpty()
