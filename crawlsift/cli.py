@@ -2,11 +2,14 @@
 
 import argparse
 import inspect
+import json
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from crawlsift import storage
+from crawlsift.functions.text import CODE_PAGES, LATIN1, UTF8
 from crawlsift.jobs.archives import run_archive_job, run_html_job, run_table_job
 from crawlsift.jobs.files import run_file_job
 from crawlsift.jobs.resumable import ResumableExtraction
@@ -18,14 +21,23 @@ from crawlsift.operators.store import routed_contents
 from crawlsift.plans import archives, documents, pages, records, reports, store, streams
 from crawlsift.schemas import PUTS, require_schema
 from crawlsift.sinks.sequence_files import write_routed_pairs
-from crawlsift.sources.archives import read_records, watch_folder
+from crawlsift.sources.archives import scan_records, watch_folder
 from crawlsift.sources.folders import list_files
 from crawlsift.streaming.extraction import ArchiveExtraction
 
 
+def _chosen(options: argparse.Namespace, *names: str) -> dict:
+    return {name: getattr(options, name) for name in names}
+
+
+def _listing(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return list_files(spark, options.input, skip_hidden=options.skip_hidden)
+
+
 def _archives(spark: SparkSession, options: argparse.Namespace) -> None:
     """Extract archives into html, plaintext and others SequenceFile folders."""
-    print(run_archive_job(spark, options.input, options.output, malformed=options.malformed))
+    chosen = _chosen(options, "malformed", "skip_hidden", "fallback_charset")
+    print(run_archive_job(spark, options.input, options.output, **chosen))
 
 
 def _html(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -35,13 +47,13 @@ def _html(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _table(spark: SparkSession, options: argparse.Namespace) -> None:
     """Extract archives into a Parquet table with one folder per route, and a quarantine."""
-    archived = read_records(spark, options.input)
-    print(run_table_job(archived, options.output, run_id=options.run_id, malformed=options.malformed))
+    archived = scan_records(_listing(spark, options), keep_losses=True)
+    print(run_table_job(archived, options.output, **_chosen(options, "run_id", "malformed", "fallback_charset")))
 
 
 def _resume(spark: SparkSession, options: argparse.Namespace) -> None:
     """Extract the archives that earlier runs into the same output have not finished."""
-    ResumableExtraction(spark, options.output).run(list_files(spark, options.input))
+    ResumableExtraction(spark, options.output).run(_listing(spark, options))
 
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -51,18 +63,19 @@ def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write a table that says of each archive how it is packaged, what it holds and whether it is cut off."""
-    audit_archives(list_files(spark, options.input)).write.parquet(options.output)
+    audit_archives(_listing(spark, options)).write.parquet(options.output)
 
 
 def _files(spark: SparkSession, options: argparse.Namespace) -> None:
     """Extract a folder of documents into (path,text) entries."""
     limit, types = None if options.limit < 0 else options.limit, options.types and tuple(options.types)
-    run_file_job(spark, options.input, options.output, table_folder=options.table, limit=limit, media_types=types)
+    chosen = _chosen(options, "table_folder", "skip_hidden", "fallback_charset")
+    run_file_job(spark, options.input, options.output, limit=limit, media_types=types, **chosen)
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Extract archives into the keyed store in the output folder."""
-    TextStore(spark, options.output).load_records(read_records(spark, options.input))
+    TextStore(spark, options.output).load_records(scan_records(_listing(spark, options)))
 
 
 def _put(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -72,15 +85,21 @@ def _put(spark: SparkSession, options: argparse.Namespace) -> None:
     TextStore(spark, options.output).apply_puts(puts)
 
 
+def _get(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Print the rows of some ids in a keyed store, as a line of JSON each."""
+    for row in TextStore.open(spark, options.store).get(*options.ids).collect():
+        print(json.dumps(row.asDict(), default=str))
+
+
 def _retry(spark: SparkSession, options: argparse.Namespace) -> None:
     """Repair the error rows of the keyed store in the output folder from the archives in the input folder."""
-    outcomes = _existing_store(spark, options.output).retry_errors(read_records(spark, options.input))
+    outcomes = TextStore.open(spark, options.output).retry_errors(scan_records(_listing(spark, options)))
     outcomes.groupBy("outcome").count().show()
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
     """Export the keyed store in the input folder to html, plaintext and others SequenceFile folders."""
-    write_routed_pairs(routed_contents(_existing_store(spark, options.input).read()), options.output)
+    write_routed_pairs(routed_contents(TextStore.open(spark, options.input).read()), options.output)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -90,13 +109,6 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     _ready_made_queries()[options.name](spark, options.input, **lasting).write.parquet(options.output)
 
 
-def _existing_store(spark: SparkSession, folder: str) -> TextStore:
-    texts = TextStore(spark, folder)
-    if not texts.exists():
-        raise FileNotFoundError(f"There is no store in {folder}")
-    return texts
-
-
 def _ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     return {
         name: function
@@ -110,31 +122,45 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("crawlsift", description="Extract text from web archives and document folders.")
     commands = parser.add_subparsers(metavar="command", required=True)
 
-    def command(name: str, run: Callable[[SparkSession, argparse.Namespace], None]) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        added.add_argument("input", help="the input folder")
-        added.add_argument("output", help="the output folder")
+    def command(name: str, run: Callable[[SparkSession, argparse.Namespace], None], *shared) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=shared)
         added.set_defaults(run=run)
         return added
 
-    on_malformed = "what to do with a malformed record (default: %(default)s)"
-    command("archives", _archives).add_argument("--malformed", choices=(DROP, FAIL), default=DROP, help=on_malformed)
-    command("html", _html)
-    table = command("table", _table)
+    folders, listed, decoded = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    folders.add_argument("input", help="the input folder")
+    folders.add_argument("output", help="the output folder")
+    listed.add_argument("--skip-hidden", action="store_true", help="leave out names that begin with '.' or '_'")
+    decoded.add_argument(
+        "--fallback-charset",
+        choices=(UTF8, LATIN1, *CODE_PAGES),
+        metavar="CHARSET",
+        help="read text that is not UTF-8 in its declared charset, or else in this one (default: read all as UTF-8)",
+    )
+
+    on_malformed = "what to do with a malformed record or a damaged archive (default: %(default)s)"
+    routed = command("archives", _archives, folders, listed, decoded)
+    routed.add_argument("--malformed", choices=(DROP, FAIL), default=DROP, help=on_malformed)
+    command("html", _html, folders)
+    table = command("table", _table, folders, listed, decoded)
     table.add_argument("--malformed", choices=MALFORMED_MODES, default=KEEP, help=on_malformed)
     table.add_argument("--run-id", help="the name of this run's folder (default: from the start time)")
-    command("resume", _resume)
-    command("watch", _watch).add_argument("--every", help="an interval such as '1 minute' (default: catch up and end)")
-    command("audit", _audit)
-    files = command("files", _files)
+    command("resume", _resume, folders, listed)
+    watch = command("watch", _watch, folders)
+    watch.add_argument("--every", help="an interval such as '1 minute' (default: catch up and end)")
+    command("audit", _audit, folders, listed)
+    files = command("files", _files, folders, listed, decoded)
     files.add_argument("--limit", type=int, default=TEXT_LIMIT, help="most characters per file, -1 for any number")
     files.add_argument("--types", nargs="+", metavar="TYPE", help="the detected media types to take (default: all)")
-    files.add_argument("--table", metavar="FOLDER", help="also keep the texts as a Parquet table in this new folder")
-    command("load", _load)
-    command("put", _put)
-    command("retry", _retry)
-    command("export", _export)
-    query, names = command("query", _query), sorted(_ready_made_queries())
+    files.add_argument("--table", dest="table_folder", help="also keep the texts as a Parquet table in this new folder")
+    command("load", _load, folders, listed)
+    command("put", _put, folders)
+    get = command("get", _get)
+    get.add_argument("store", help="the store's folder")
+    get.add_argument("ids", nargs="+", metavar="id")
+    command("retry", _retry, folders, listed)
+    command("export", _export, folders)
+    query, names = command("query", _query, folders), sorted(_ready_made_queries())
     query.add_argument("--name", required=True, choices=names, metavar="NAME", help="one of: %(choices)s")
     query.add_argument("--folder", help="where a query that writes keeps its table or state (default: scratch space)")
     return parser
@@ -143,4 +169,6 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: list[str] | None = None) -> None:
     """Run one command. The master and all other settings come from `spark-submit` or Spark's defaults."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig()
+    logging.getLogger("crawlsift").setLevel(logging.INFO)
     options.run(SparkSession.builder.appName("crawlsift").getOrCreate(), options)

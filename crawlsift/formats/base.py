@@ -1,8 +1,10 @@
 """The result that all format helpers share."""
 
 from collections.abc import Callable, Iterable
+from typing import NamedTuple
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from crawlsift.schemas import STRING, schema_of
@@ -12,8 +14,15 @@ from crawlsift.workers import value_udf
 # `message` and `cause` say why. Only helpers that look into a container set `content_type`.
 PARSED = schema_of(content_type=STRING, parts=ArrayType(STRING), message=STRING, cause=STRING)
 
-# Turns a column of payloads into a column of `PARSED` values.
-Reader = Callable[[Column], Column]
+
+class Reader(NamedTuple):
+    """How a format is read. `open` takes a column of payloads to Python.
+
+    Its result is a `PARSED` value already, or becomes one through `finish`, an expression on payload and result.
+    """
+
+    open: Callable[[Column], Column]
+    finish: Callable[[Column, Column], Column] | None = None
 
 
 class DamagedDocument(ValueError):
@@ -40,10 +49,16 @@ def parsed(format_name: str, read_parts: Callable[..., Iterable[str]], source) -
     return {"message": f"cannot read the {format_name}", "cause": cause} if cause else {"parts": parts}
 
 
+def parsed_column(format_name: str, parts: Column, cause: Column) -> Column:
+    """`parsed` as an expression. The parts are computed only if there is no cause of failure."""
+    message = F.when(cause.isNotNull(), f"cannot read the {format_name}")
+    return F.struct(F.lit(None), F.when(cause.isNull(), parts), message, cause).cast(PARSED)
+
+
 def reader_of(format_name: str, read_parts: Callable[[bytes], Iterable[str]]) -> Reader:
     """A `Reader` from a function that yields the texts of a payload. Whatever it raises makes an error row."""
 
     def parse(payload: bytes) -> dict:
         return parsed(format_name, read_parts, payload)
 
-    return value_udf(parse, PARSED)
+    return Reader(value_udf(parse, PARSED))

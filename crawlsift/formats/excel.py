@@ -1,24 +1,24 @@
-"""The cells of binary Excel 97-2003 workbooks (see [MS-XLS])."""
+"""The records and strings of binary Excel 97-2003 workbooks (see [MS-XLS]). `functions.cells` reads their values."""
 
 from collections import deque
 from collections.abc import Iterator
-from struct import iter_unpack, pack, unpack_from
+from struct import pack, unpack_from
 
 from pyspark.sql import Column
 from pyspark.sql.types import ArrayType
 
 from crawlsift.formats.base import DamagedDocument, attempt
 from crawlsift.formats.compound import CompoundFile
-from crawlsift.schemas import INT, STRING, schema_of
+from crawlsift.functions.cells import CELL_RECORDS, LABEL
+from crawlsift.schemas import BYTES, INT, STRING, schema_of
 from crawlsift.workers import value_udf
 
-SHEETS = ArrayType(schema_of(name=STRING, cells=ArrayType(schema_of(row=INT, column=INT, value=STRING))))
+_RECORDS = ArrayType(schema_of(kind=INT, data=BYTES, text=STRING))
+_WORKBOOK = schema_of(shared=ArrayType(STRING), sheets=ArrayType(schema_of(name=STRING, records=_RECORDS)))
 
 # Record types.
 _BEGIN, _END, _CONTINUE, _PASSWORD, _SHEET, _SHARED_STRINGS = 0x0809, 0x000A, 0x003C, 0x002F, 0x0085, 0x00FC
-_SHARED_LABEL, _LABEL, _NUMBER, _PACKED, _PACKED_RUN = 0x00FD, 0x0204, 0x0203, 0x027E, 0x00BD
-_BOOLEAN, _FORMULA, _FORMULA_TEXT = 0x0205, 0x0006, 0x0207
-_TRUTH = ("FALSE", "TRUE")
+_FORMULA_TEXT = 0x0207
 
 
 def _records(stream: bytes, position: int) -> Iterator[tuple[int, deque[bytes]]]:
@@ -64,31 +64,18 @@ def _string(chunks: deque[bytes], length_bytes: int = 2) -> str:
     return units.decode("utf-16-le", "replace")
 
 
-def _packed_number(packed: int) -> str:
-    [number] = [packed >> 2] if packed & 2 else unpack_from("<d", pack("<4xi", packed & ~3))
-    return f"{number / 100 if packed & 1 else number:.15g}"
+def _cell_records(stream: bytes, position: int) -> list[tuple]:
+    """The text that follows a formula is passed on as a label in that formula's place."""
+    records = []
+    for kind, chunks in _records(stream, position):
+        if kind in (LABEL, _FORMULA_TEXT):
+            records.append((LABEL, _take(chunks, 6) if kind == LABEL else records.pop()[1], _string(chunks)))
+        elif kind in CELL_RECORDS:
+            records.append((kind, chunks[0], None))
+    return records
 
 
-def _cells(stream: bytes, position: int, shared: list[str]) -> Iterator[tuple[int, int, str]]:
-    row = column = 0
-    for kind, chunks in _records(stream, position):
-        if kind in (_SHARED_LABEL, _LABEL, _NUMBER, _PACKED, _PACKED_RUN, _BOOLEAN, _FORMULA):
-            row, column = unpack_from("<HH", _take(chunks, 6))
-        data = chunks[0]
-        if kind == _SHARED_LABEL:
-            yield row, column, shared[unpack_from("<I", data)[0]]
-        elif kind in (_LABEL, _FORMULA_TEXT):
-            yield row, column, _string(chunks)
-        elif kind == _NUMBER or kind == _FORMULA and data[6:8] != b"\xff\xff":
-            yield row, column, f"{unpack_from('<d', data)[0]:.15g}"
-        elif kind in (_PACKED, _PACKED_RUN):
-            for step, [packed] in enumerate(iter_unpack("<i" if kind == _PACKED else "<i2x", data)):
-                yield row, column + step, _packed_number(packed)
-        elif kind == _BOOLEAN and not data[1] or kind == _FORMULA and data[0] == 1:
-            yield row, column, _TRUTH[data[0 if kind == _BOOLEAN else 2]]
-
-
-def _sheets(payload: bytes) -> list[tuple]:
+def _workbook(payload: bytes) -> tuple:
     stream = CompoundFile(payload).stream("Workbook")
     listed, shared = [], []
     for kind, chunks in _records(stream, 0):
@@ -98,13 +85,13 @@ def _sheets(payload: bytes) -> list[tuple]:
             listed.append((unpack_from("<I", _take(chunks, 6))[0], _string(chunks, length_bytes=1)))
         elif kind == _SHARED_STRINGS:
             shared = [_string(chunks) for _ in range(unpack_from("<4xI", _take(chunks, 8))[0])]
-    return [(name, list(_cells(stream, position, shared))) for position, name in listed]
+    return shared, [(name, _cell_records(stream, position)) for position, name in listed]
 
 
-def parse_workbook(payload: bytes) -> list[tuple] | None:
-    return attempt(_sheets, payload)[0]
+def parse_workbook(payload: bytes) -> tuple | None:
+    return attempt(_workbook, payload)[0]
 
 
 def read_workbook(payload: Column) -> Column:
-    """The `SHEETS` of a workbook, with the stored results of formulas; null if it is encrypted or damaged."""
-    return value_udf(parse_workbook, SHEETS)(payload)
+    """The `shared` strings of a workbook and the cell records of its `sheets`; null if it is encrypted or damaged."""
+    return value_udf(parse_workbook, _WORKBOOK)(payload)

@@ -12,7 +12,8 @@ from pyspark.sql import Column
 from crawlsift.formats.base import PARSED, DamagedDocument, attempt, parsed
 from crawlsift.media import DOCX, ODT, PPTX, XLSX, ZIP
 from crawlsift.schemas import STRING
-from crawlsift.workers import MAX_VALUE_BYTES, value_udf
+from crawlsift.values import MAX_VALUE_BYTES
+from crawlsift.workers import value_udf
 
 
 class Vocabulary(NamedTuple):
@@ -21,12 +22,14 @@ class Vocabulary(NamedTuple):
     holding_text: set[str]
     hidden: set[str]
     separators: dict[str, str]
+    characters: dict[str, str] = {}
 
 
 _WORD = Vocabulary(
     holding_text={"t"},
     hidden={"pPr", "del", "moveFrom", "Fallback"},
     separators={"p": "\n", "br": "\n", "cr": "\n", "tab": " ", "ptab": " "},
+    characters={"noBreakHyphen": "-"},
 )
 _OPEN_TEXT = Vocabulary(
     holding_text={"p", "h"},
@@ -37,26 +40,31 @@ _SLIDE = Vocabulary(holding_text={"t"}, hidden={"Fallback"}, separators={"p": "\
 _CELL_STRING = Vocabulary(holding_text={"t"}, hidden={"rPh"}, separators={})
 
 
-def read_member(package: ZipFile, member: ZipInfo) -> bytes:
+def _read_member(package: ZipFile, member: ZipInfo) -> bytes:
     if member.file_size > MAX_VALUE_BYTES:
-        raise DamagedDocument(f"{member.filename} inflates to {member.file_size} bytes")
+        raise DamagedDocument(f"{member.filename} inflates to more than a Spark value can hold")
     return package.read(member)
 
 
 def _root(package: ZipFile, name: str) -> Element:
-    return fromstring(read_member(package, package.getinfo(name)))
-
-
-def _text(element: Element, vocabulary: Vocabulary, within_text: bool = False) -> str:
-    name = element.tag.rpartition("}")[2]
-    if name in vocabulary.hidden:
-        return ""
-    if within_text or name in vocabulary.holding_text:
-        text = (element.text or "") + "".join(_text(child, vocabulary, True) + (child.tail or "") for child in element)
-    else:
-        text = "".join(_text(child, vocabulary) for child in element)
-    separator = vocabulary.separators.get(name, "")
-    return separator + text + separator
+    return fromstring(_read_member(package, package.getinfo(name)))
+
+
+def _text(root: Element, vocabulary: Vocabulary) -> str:
+    """The stack holds what is still to come, elements and finished text alike, so any depth of nesting will do."""
+    pieces, stack = [], [(root, False)]
+    while stack:
+        item, within_text = stack.pop()
+        if isinstance(item, str):
+            pieces.append(item)
+        elif (name := item.tag.rpartition("}")[2]) not in vocabulary.hidden:
+            within_text |= name in vocabulary.holding_text
+            separator = vocabulary.separators.get(name, "")
+            pieces += separator, vocabulary.characters.get(name, ""), within_text and item.text or ""
+            stack.append((separator, False))
+            for child in reversed(item):
+                stack += (within_text and child.tail or "", False), (child, within_text)
+    return "".join(pieces)
 
 
 def _listed_members(package: ZipFile, main: str, entries: str) -> Iterator[tuple[Element, Element]]:
@@ -121,7 +129,7 @@ def open_package(payload: bytes) -> tuple[ZipFile, str]:
     for name, media_type in _TYPE_BY_MEMBER.items():
         if name in names:
             return package, media_type
-    declared, _ = attempt(lambda: read_member(package, package.getinfo("mimetype")).strip().decode())
+    declared, _ = attempt(lambda: _read_member(package, package.getinfo("mimetype")).strip().decode())
     return package, ODT if declared == ODT else ZIP
 
 

@@ -1,137 +1,105 @@
-"""The lines of text that PDF pages draw, and where they draw them (ISO 32000, chapter 9)."""
+"""The strings that PDF pages show, with the operators around them (ISO 32000, chapter 9).
+
+What these mean for lines, word gaps and positions is left to the expressions in `functions.pdf`.
+"""
 
-from codecs import charmap_decode
 from collections import defaultdict
-from collections.abc import Callable, Iterator
-from math import hypot
+from collections.abc import Callable
 from struct import unpack_from
 
 from pyspark.sql import Column
-from pyspark.sql.types import ArrayType, DoubleType
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from crawlsift.formats.base import PARSED, attempt, parsed
+from crawlsift.formats.base import DamagedDocument, attempt, parsed_column
 from crawlsift.formats.pdf_syntax import PdfFile, statements
+from crawlsift.functions.pdf import OPERATORS, STEP, page_text
 from crawlsift.schemas import STRING, schema_of
+from crawlsift.values import MAX_VALUE_BYTES
 from crawlsift.workers import value_udf
 
-LINE = schema_of(x=DoubleType(), y=DoubleType(), size=DoubleType(), text=STRING)
-
-_IDENTITY = (1.0, 0.0, 0.0, 1.0, 0.0, 0.0)
-_STARTS_LINE = {b"BT", b"Td", b"TD", b"Tm", b"T*", b"'", b'"'}
-_SHOWS_STRING = {b"Tj", b"'", b'"'}
-# A move within a line, in thousandths of the font size, from which on it is read as a space.
-_WORD_GAP = -200
-_WINDOWS_1252 = bytes(range(256)).decode("windows-1252", "replace")
+_DRAWING = schema_of(pages=ArrayType(ArrayType(STEP)), cause=STRING)
+_NAMES = {name.encode(): name for name in OPERATORS}
+# What a step takes in a Spark value, apart from its strings.
+_STEP_BYTES = 128
+_WINDOWS_1252 = dict(enumerate(bytes(range(256)).decode("windows-1252", "replace")))
 _UNKNOWN = "\N{REPLACEMENT CHARACTER}"
 
 
-def _windows_1252(codes: bytes) -> str:
-    return charmap_decode(codes, "strict", _WINDOWS_1252)[0]
-
-
-def _unicode_decoder(table: bytes) -> Callable[[bytes], str]:
-    """The decoder that a font's ToUnicode table describes."""
+def _decoder(to_unicode: bytes) -> Callable[[bytes], str]:
+    """The decoder that a font's ToUnicode table describes. Single bytes that it leaves out are Windows-1252."""
     targets: dict[bytes, bytes] = {}
-    for operator, entries, _ in statements(table):
+    for operator, entries, _ in statements(to_unicode):
         if operator == b"endbfchar":
             targets.update(zip(entries[::2], entries[1::2]))
         elif operator == b"endbfrange":
             for low, high, target in zip(entries[::3], entries[1::3], entries[2::3]):
-                codes = range(int.from_bytes(low), int.from_bytes(high) + 1)[: 1 << 16]
+                if len(high) > 2:
+                    raise DamagedDocument("a font has codes of more than two bytes")
+                codes = range(int.from_bytes(low), int.from_bytes(high) + 1)
                 if isinstance(target, bytes):
                     target = [(int.from_bytes(target) + step).to_bytes(len(target)) for step in range(len(codes))]
                 targets.update(zip((code.to_bytes(len(low)) for code in codes), target))
     characters = {int.from_bytes(code): target.decode("utf-16-be", "replace") for code, target in targets.items()}
     if all(len(code) == 1 for code in targets):
-        narrow = dict(enumerate(_WINDOWS_1252)) | characters
-        return lambda shown: charmap_decode(shown, "strict", narrow)[0]
+        narrow = _WINDOWS_1252 | characters
+        return lambda shown: shown.decode("latin-1").translate(narrow)
     wide = defaultdict(lambda: _UNKNOWN, characters).__getitem__
     return lambda shown: "".join(map(wide, unpack_from(f">{len(shown) // 2}H", shown))) + _UNKNOWN * (len(shown) % 2)
 
 
-def _drawing(pdf: PdfFile, content: bytes, resources: dict, decoders: dict) -> Iterator[tuple[bytes, list, str]]:
-    """Each operator of a page and of the forms that it draws, with its operands and the text that it shows."""
-    decode, saved = _windows_1252, []
+def _steps(pdf: PdfFile, content: bytes, resources: dict, known: dict, size: int = 0) -> tuple[list[tuple], int]:
+    """The steps of a page or form, and `size` plus their bytes. `known` keeps fonts and forms, each parsed once."""
+    steps, fonts = [], [known[id(None)]]
     for operator, operands, _ in statements(content):
-        text = ""
-        if operator in _SHOWS_STRING:
-            text = decode(operands[-1])
-        elif operator == b"TJ":
-            text = "".join([decode(it) if isinstance(it, bytes) else " " * (it <= _WORD_GAP) for it in operands[-1]])
-        elif operator == b"Tf":
+        if operator == b"Tf":
             table = pdf.resolve(resources, "Font", operands[0], "ToUnicode")
-            if isinstance(table, dict) and id(table) not in decoders:
-                decoders[id(table)] = _unicode_decoder(pdf.stream(table))
-            decode = decoders.get(id(table), _windows_1252)
+            if id(table) not in known:
+                known[id(table)] = _decoder(pdf.stream(table) if isinstance(table, dict) else b"")
+            fonts[-1] = known[id(table)]
         elif operator == b"q":
-            saved.append(decode)
-        elif operator == b"Q" and saved:
-            decode = saved.pop()
-        elif operator == b"Do" and pdf.resolve(resources, "XObject", operands[0], "Subtype") == "Form":
-            form = pdf.resolve(resources, "XObject", operands[0])
-            yield from [(b"q", [], ""), (b"cm", pdf.listed(form, "Matrix") or _IDENTITY, "")]
-            yield from _drawing(pdf, pdf.stream(form), pdf.resolve(form, "Resources") or resources, decoders)
-            operator = b"Q"
-        yield operator, operands, text
-
-
-def _drawings(payload: bytes) -> Iterator[Iterator[tuple[bytes, list, str]]]:
-    pdf, decoders = PdfFile(payload), {}
-    return (_drawing(pdf, content, resources, decoders) for content, resources in pdf.pages())
-
-
-def _page_texts(payload: bytes) -> Iterator[str]:
-    for drawing in _drawings(payload):
-        yield "".join(["\n" + text if operator in _STARTS_LINE else text for operator, _, text in drawing])
-
-
-def _product(first, second) -> tuple[float, ...]:
-    (a, b, c, d, e, f), (g, h, i, j, k, m) = first, second
-    return a * g + b * i, a * h + b * j, c * g + d * i, c * h + d * j, e * g + f * i + k, e * h + f * j + m
-
-
-def _placed_lines(drawing: Iterator[tuple[bytes, list, str]]) -> list[dict]:
-    lines: list[dict] = []
-    saved: list[tuple] = []
-    line, line_matrix, page_matrix, size, leading = None, _IDENTITY, _IDENTITY, 1.0, 0.0
-    for operator, operands, text in drawing:
-        if operator in (b"BT", b"Tm"):
-            line, line_matrix = None, operands if operator == b"Tm" else _IDENTITY
-        elif operator in _STARTS_LINE:
-            right, up = operands if operator in (b"Td", b"TD") else (0.0, -leading)
-            leading = -up if operator == b"TD" else leading
-            line, line_matrix = None, _product((1, 0, 0, 1, right, up), line_matrix)
-        elif operator == b"Tf":
-            _, size = operands
-        elif operator == b"TL":
-            [leading] = operands
-        elif operator == b"cm":
-            page_matrix = _product(operands, page_matrix)
-        elif operator == b"q":
-            saved.append((page_matrix, size, leading))
-        elif operator == b"Q" and saved:
-            page_matrix, size, leading = saved.pop()
-        if text and line is None:
-            *_, c, d, x, y = _product(line_matrix, page_matrix)
-            lines.append(line := {"x": x, "y": y, "size": abs(size) * hypot(c, d), "text": text})
-        elif text:
-            line["text"] += text
-    return lines
-
-
-def parse_pdf(payload: bytes) -> dict:
-    return parsed("PDF file", _page_texts, payload)
-
-
-def place_pdf_lines(payload: bytes) -> list[list[dict]] | None:
-    return attempt(lambda: list(map(_placed_lines, _drawings(payload))))[0]
-
-
-def read_pdf(payload: Column) -> Column:
-    """The text of each page in drawing order. Encrypted, cut-off and damaged files fail as a whole."""
-    return value_udf(parse_pdf, PARSED)(payload)
-
-
-def read_pdf_lines(payload: Column) -> Column:
-    """For each page, its lines in drawing order with their origin and font size in points; null on failure."""
-    return value_udf(place_pdf_lines, ArrayType(ArrayType(LINE)))(payload)
+            fonts.append(fonts[-1])
+        elif operator == b"Q" and len(fonts) > 1:
+            fonts.pop()
+        elif operator == b"Do" and (form := pdf.form(resources, operands[0])):
+            own = pdf.resolve(form, "Resources") or resources
+            if (id(form), id(own)) not in known:
+                inner, inner_size = _steps(pdf, pdf.stream(form), own, known)
+                placed = [("q", [], []), ("cm", _numbers(pdf.listed(form, "Matrix")), []), *inner, ("Q", [], [])]
+                known[id(form), id(own)] = (placed, inner_size) if any(any(step[2]) for step in inner) else ([], 0)
+            drawn, drawn_size = known[id(form), id(own)]
+            steps += drawn
+            size += drawn_size
+        if operator in _NAMES:
+            items = operands[-1] if operator == b"TJ" else operands
+            strings = [fonts[-1](item) if isinstance(item, bytes) else None for item in items]
+            steps.append((_NAMES[operator], _numbers(items), strings))
+            size += _STEP_BYTES + sum(map(len, filter(None, strings)))
+        if size > MAX_VALUE_BYTES:
+            raise DamagedDocument("the pages draw more than a Spark value can hold")
+    return steps, size
+
+
+def _numbers(items: list) -> list[float | None]:
+    return [item if isinstance(item, float) else None for item in items]
+
+
+def page_steps(payload: bytes) -> list[list[tuple]]:
+    pdf, known, pages, size = PdfFile(payload), {id(None): _decoder(b"")}, [], 0
+    for content, resources in pdf.pages():
+        steps, size = _steps(pdf, content, resources, known, size)
+        pages.append(steps)
+    return pages
+
+
+def parse_pdf(payload: bytes) -> tuple:
+    return attempt(page_steps, payload)
+
+
+def read_drawing(payload: Column) -> Column:
+    """The steps of each of the `pages`, or the `cause` for which an encrypted, cut-off or damaged file fails whole."""
+    return value_udf(parse_pdf, _DRAWING)(payload)
+
+
+def pdf_parts(payload: Column, drawing: Column) -> Column:
+    return parsed_column("PDF file", F.transform(drawing["pages"], lambda steps: page_text(steps)), drawing["cause"])

@@ -7,7 +7,7 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 from crawlsift.formats.base import DamagedDocument, attempt
-from crawlsift.workers import MAX_VALUE_BYTES
+from crawlsift.values import MAX_VALUE_BYTES
 
 _TOKEN = re.compile(
     rb"""[\s\0]*+
@@ -28,7 +28,7 @@ _ESCAPE = re.compile(rb"\\([0-7]{1,3}|\r\n|.)", re.DOTALL)
 _ESCAPED = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f", b"\r\n": b"", b"\r": b"", b"\n": b""}
 _ESCAPED |= {b"%0*o" % (digits, code): bytes([code & 0xFF]) for digits in (1, 2, 3) for code in range(8**digits)}
 _INLINE_IMAGE_END = re.compile(rb"\sEI(?!\S)|\Z")
-_SECTION = re.compile(rb"(?<!\d)(\d++)\s++\d++\s++obj|trailer")
+_SECTION = re.compile(rb"(?<!\d)(\d++)\s++\d++\s++obj|trailer(?=\s*+<<)")
 _STREAM_START, _STREAM_END = re.compile(rb"\r?\n?"), re.compile(rb"\s*endstream")
 
 
@@ -53,11 +53,11 @@ def _closing_parenthesis(data: bytes, position: int) -> int:
     raise DamagedDocument("a string never closes")
 
 
-def statements(data: bytes, position: int = 0) -> Iterator[tuple[bytes, list, int]]:
+def statements(data: bytes) -> Iterator[tuple[bytes, list, int]]:
     """Each operator with its operands and the position after it. Names come as str and strings as bytes."""
     operands: list = []
     enclosing: list[list] = []
-    tokens = _TOKEN.finditer(data, position)
+    tokens = _TOKEN.finditer(data)
     while token := next(tokens, None):
         kind = token.lastgroup
         text = token[kind]
@@ -99,15 +99,19 @@ class PdfFile:
             raise DamagedDocument("the file has no end marker")
         self._objects: dict[int, object] = {}
         self._trailer: dict = {}
-        position = 0
+        position, streams_end = 0, data.rfind(b"endstream") + len(b"endstream")
         while section := _SECTION.search(data, position):
-            end, _ = attempt(self._read_section, data, section)
+            end, _ = attempt(self._read_section, data, section, streams_end)
             position = end or section.end()
         if self._trailer.get("Encrypt") is not None:
             raise DamagedDocument("the file is encrypted")
 
-    def _read_section(self, data: bytes, section: re.Match) -> int:
-        operator, operands, position = next(statements(data, section.end()))
+    def _read_section(self, data: bytes, section: re.Match, streams_end: int) -> int:
+        """An object that never closes ends at the next header, so that no part of the file is scanned over and over."""
+        following = _SECTION.search(data, section.end())
+        own = data[section.end() : following.start() if following else None]
+        operator, operands, length = next(statements(own + b"\nendobj"))
+        position = section.end() + min(length, len(own))
         value = operands[0] if operands else None
         if not section[1]:
             self._trailer.update(value)
@@ -115,17 +119,20 @@ class PdfFile:
         if operator == b"stream":
             start, length = _STREAM_START.match(data, position).end(), value.get("Length")
             trusted = isinstance(length, float) and length >= 0 and _STREAM_END.match(data, start + int(length))
-            position = start + int(length) if trusted else data.index(b"endstream", start)
+            position = start + int(length) if trusted else data.index(b"endstream", start, streams_end)
             value[b"stream"] = data[start:position]
             if value.get("Type") == "XRef":
                 self._trailer.update(value)
             elif value.get("Type") == "ObjStm":
-                _, packed, _ = next(statements(b"[" + self.stream(value) + b"\n] end"))
-                count = 2 * int(value["N"])
-                self._objects.update(zip(map(int, packed[0][:count:2]), packed[0][count:]))
+                attempt(self._unpack, value)
         self._objects[int(section[1])] = value
         return position
 
+    def _unpack(self, owner: dict) -> None:
+        _, [packed], _ = next(statements(b"[" + self.stream(owner) + b"\n] end"))
+        count = 2 * int(owner["N"])
+        self._objects.update(zip(map(int, packed[:count:2]), packed[count:]))
+
     def resolve(self, value, *keys: str):
         """`value`, or what lies under `keys` in it, with links followed; None where a key is absent."""
         if isinstance(value, Link):
@@ -139,6 +146,11 @@ class PdfFile:
         found = self.resolve(value, *keys)
         return [self.resolve(item) for item in found] if isinstance(found, list) else [found] if found else []
 
+    def form(self, resources: dict, name: str) -> dict | None:
+        """The form of this name. An image is none, and what is missing is taken for an image."""
+        found, _ = attempt(self.resolve, resources, "XObject", name)
+        return found if isinstance(found, dict) and found.get("Subtype") == "Form" else None
+
     def stream(self, owner: dict) -> bytes:
         content = owner[b"stream"]
         for name in self.listed(owner, "Filter"):

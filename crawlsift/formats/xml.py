@@ -1,34 +1,41 @@
-"""XML documents and feeds."""
+"""Whether an XML document is well-formed. Its text comes from the expressions in `functions.xml`."""
 
+import codecs
 import re
-from collections.abc import Iterator
 from xml.parsers.expat import ParserCreate
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-from crawlsift.formats.base import PARSED, parsed
-from crawlsift.functions.text import UTF8_BOM
+from crawlsift.formats.base import attempt, parsed_column
+from crawlsift.functions.text import UTF8, UTF8_BOM, decode_utf8
+from crawlsift.functions.xml import character_data
+from crawlsift.schemas import STRING, schema_of
 from crawlsift.workers import value_udf
 
 _DECLARED_ENCODING = re.compile(rb"""<\?xml\s[^>]*?\bencoding\s*=\s*["']([\w.-]+)""")
 
 
-def _character_data(payload: bytes) -> Iterator[str]:
+def _plain_markup(payload: bytes) -> str | None:
+    """None if Spark can read the payload as it is, and else the markup decoded and with its own entities expanded."""
     payload = payload.removeprefix(UTF8_BOM)
     declared = _DECLARED_ENCODING.match(payload)
-    pieces: list[str] = []
-    parser = ParserCreate()
-    parser.buffer_text = True
-    parser.CharacterDataHandler = pieces.append
-    parser.StartElementHandler = parser.EndElementHandler = lambda *_: pieces.append(" ")
-    parser.Parse(payload.decode(declared[1].decode() if declared else "utf-8"), True)
-    yield "".join(pieces)
+    encoding = codecs.lookup(declared[1].decode() if declared else UTF8).name
+    markup, after_doctype, parser = payload.decode(encoding), [], ParserCreate()
+    parser.EndDoctypeDeclHandler = lambda: setattr(parser, "DefaultHandlerExpand", after_doctype.append)
+    parser.Parse(markup, True)
+    return "".join(after_doctype) or (None if encoding == UTF8 else markup)
 
 
-def parse_xml(payload: bytes) -> dict:
-    return parsed("XML document", _character_data, payload)
+def check_xml(payload: bytes) -> tuple:
+    return attempt(_plain_markup, payload)
 
 
-def read_xml(payload: Column) -> Column:
-    """All character data of a well-formed document, with a space for each tag. External entities are not fetched."""
-    return value_udf(parse_xml, PARSED)(payload)
+def read_well_formedness(payload: Column) -> Column:
+    """The `cause` for which a document is not well-formed, if any. External entities are not fetched."""
+    return value_udf(check_xml, schema_of(markup=STRING, cause=STRING))(payload)
+
+
+def xml_parts(payload: Column, checked: Column) -> Column:
+    text = character_data(F.coalesce(checked["markup"], decode_utf8(payload)))
+    return parsed_column("XML document", F.array(text), checked["cause"])

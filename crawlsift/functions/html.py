@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from crawlsift.functions.base import column_function, let
-from crawlsift.functions.text import tidy
+from crawlsift.functions.text import character_of, tidy
 
 HIDDEN_ELEMENTS = ("script", "style", "head")
 BLOCK_ELEMENTS = tuple(
@@ -83,7 +83,7 @@ def _numbered_character(name: Column) -> Column:
         is_assignable = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
         return (
             F.when(code.between(128, 159), F.translate(F.char(code), _CONTROL_CODES, _CONTROL_MEANINGS))
-            .when(is_assignable, F.decode(F.unhex(F.concat(F.lit("0000FEFF"), F.lpad(F.hex(code), 8, "0"))), "UTF-32"))
+            .when(is_assignable, character_of(code))
             .otherwise("\N{REPLACEMENT CHARACTER}")
         )
 

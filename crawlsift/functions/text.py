@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from crawlsift.functions.base import column_function
+from crawlsift.functions.base import column_function, let
 
 UTF8 = "utf-8"
 LATIN1 = "iso-8859-1"
@@ -11,13 +11,23 @@ UTF8_BOM = b"\xef\xbb\xbf"
 UTF16_BOMS = (b"\xff\xfe", b"\xfe\xff")
 
 # Single-byte charsets that Spark's `decode` lacks. They agree with ASCII and differ in the upper half.
-CODE_PAGES = ("windows-1251", "windows-1252", "windows-1257", "koi8-r")
-CHARSETS = (UTF8, LATIN1, *CODE_PAGES)
+CODE_PAGES = (
+    *(f"windows-{number}" for number in range(1250, 1258)),
+    *(f"iso-8859-{number}" for number in (2, 5, 7, 9, 13, 15)),
+    "koi8-r",
+    "koi8-u",
+)
+# The charsets whose labels are followed in pages and HTTP headers.
+CHARSETS = (UTF8, LATIN1, "windows-1251", "windows-1252", "windows-1257", "koi8-r")
 
 # Signatures and charset declarations count only within this many bytes of a file's start.
 SNIFF_BYTES = 1024
 
 _UPPER_HALF = bytes(range(128, 256))
+_UNFINISHED_CHARACTER = (
+    r"(?:[\xC2-\xF4]|\xE0[\xA0-\xBF]|[\xE1-\xEC\xEE\xEF][\x80-\xBF]|\xED[\x80-\x9F]"
+    r"|(?:\xF0[\x90-\xBF]|[\xF1-\xF3][\x80-\xBF]|\xF4[\x80-\x8F])[\x80-\xBF]?)\z"
+)
 _BLANKS = "\t\r\f\N{NO-BREAK SPACE}"
 
 
@@ -36,7 +46,7 @@ def decode_utf8(payload: Column) -> Column:
 
 @column_function
 def decode_as(payload: Column, charset: Column) -> Column:
-    """The bytes as text in one of `CHARSETS`, or else in UTF-8. Unassigned bytes become U+FFFD."""
+    """The bytes as text in Latin-1 or one of `CODE_PAGES`, or else in UTF-8. Unassigned bytes become U+FFFD."""
     latin1 = F.decode(payload, LATIN1)
     decoded = F.when(charset == LATIN1, latin1)
     for name in CODE_PAGES:
@@ -45,6 +55,49 @@ def decode_as(payload: Column, charset: Column) -> Column:
     return decoded.otherwise(decode_utf8(payload))
 
 
+@column_function
+def decode_utf16(payload: Column) -> Column:
+    """Bytes that begin with a UTF-16 byte order mark as text. Lone surrogates and an odd last byte become U+FFFD."""
+    digits = F.hex(payload)
+    big_endian = F.when(F.startswith(payload, F.lit(UTF16_BOMS[0])), F.regexp_replace(digits, "(..)(..)", "$2$1"))
+    # Spark's `decode` fails the task at an invalid code unit, so those are replaced first.
+    up_to_invalid_unit = r"\G((?:D[89AB]..D[C-F]..|(?!D[89A-F])....)*+).{1,4}"
+    return F.decode(F.unhex(F.regexp_replace(big_endian.otherwise(digits), up_to_invalid_unit, "$1FFFD")), "UTF-16")
+
+
+def character_of(code_point: Column) -> Column:
+    """The character with this number, which has to be one that Unicode can assign."""
+    return F.decode(F.unhex(F.concat(F.lit("0000FEFF"), F.lpad(F.hex(code_point), 8, "0"))), "UTF-32")
+
+
+def _supported_label(text: Column, pattern: str = r"""(?i)charset=["']?([a-z0-9-]*)""") -> Column:
+    label = F.lower(F.regexp_extract(text, pattern, 1))
+    return F.when(label.isin(*CHARSETS), label)
+
+
+def recode_to_utf8(
+    payload: Column, is_html: Column, is_xml: Column, http_content_type: Column, fallback: str
+) -> Column:
+    """The bytes of a text in UTF-8. Those that are valid UTF-8, but for an unfinished last character, stay as they are.
+
+    For others the charset is the first of `CHARSETS` that the XML declaration, the start of the page or the server
+    names, or else `fallback`.
+    """
+    if fallback not in (UTF8, LATIN1, *CODE_PAGES):
+        raise ValueError(f"The charset {fallback} is not supported")
+    unfinished = F.length(F.regexp_extract(F.decode(F.substring(payload, -3, 3), LATIN1), _UNFINISHED_CHARACTER, 0))
+    finished = F.substr(payload, F.lit(1), F.length(payload) - unfinished)
+    is_utf8 = F.startswith(payload, F.lit(UTF8_BOM)) | F.is_valid_utf8(finished.cast("string"))
+    start = leading_text(payload)
+    charset = F.coalesce(
+        F.when(is_xml, _supported_label(start, r"""\A<\?xml\s[^>]*?\bencoding\s*=\s*["']([\w.-]*)""")),
+        F.when(is_html, _supported_label(start)),
+        _supported_label(http_content_type),
+        F.lit(fallback),
+    )
+    return F.when(is_utf8, payload).otherwise(let(charset, lambda name: decode_as(payload, name)).cast("binary"))
+
+
 @column_function
 def declared_charset(payload: Column, http_content_type: Column) -> Column:
     """A struct of a page's `charset` and the `source` that names it.
@@ -58,8 +111,8 @@ def declared_charset(payload: Column, http_content_type: Column) -> Column:
 
     declared = F.when(F.startswith(payload, F.lit(UTF8_BOM)), choice(F.lit(UTF8), "bom"))
     for source, text in (("header", http_content_type), ("page", leading_text(payload))):
-        label = F.lower(F.regexp_extract(text, r"""(?i)charset=["']?([a-z0-9-]*)""", 1))
-        declared = declared.when(label.isin(*CHARSETS), choice(label, source))
+        label = _supported_label(text)
+        declared = declared.when(label.isNotNull(), choice(label, source))
     return declared.otherwise(choice(F.lit(UTF8), "default"))
 
 

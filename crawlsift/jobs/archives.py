@@ -1,41 +1,83 @@
 """Jobs that turn archives into routed text."""
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from crawlsift import media, storage
+from crawlsift import failure_log, media, storage
 from crawlsift.functions.html import html_to_text
 from crawlsift.functions.mime import sniff_type
 from crawlsift.functions.routing import OTHERS_KIND
-from crawlsift.jobs.base import log_failures, require_folders, start_time_millis
-from crawlsift.operators.records import DROP, ERROR_PREFIX, KEEP, extract_records
-from crawlsift.schemas import ERROR, MALFORMED, RECORDS, require_schema
+from crawlsift.jobs.base import require_folders, start_time_millis
+from crawlsift.operators.records import DROP, ERROR_PREFIX, KEEP, extract_records, is_system_record
+from crawlsift.schemas import ERROR, LONG, MALFORMED, RECORDS, STRING, optional_column, require_schema, schema_of
 from crawlsift.settings import WIDE_ROWS, defaults
 from crawlsift.sinks.routed_table import write_routed_table
 from crawlsift.sinks.sequence_files import kind_folders, write_routed_pairs
 from crawlsift.sources.archives import read_records
 from crawlsift.sources.sequence_files import read_pairs, read_routed_pairs
 
+LOSSES = "losses"
+_LOSS_SCHEMA = schema_of(file_path=STRING, file_offset=LONG, record_id=STRING, reason=STRING)
+
+
+class Tally(NamedTuple):
+    """What became of the records that a job has read, and how many files or stretches gave it none."""
+
+    read: int
+    written: int
+    system: int
+    left_out: int
+    lost_stretches: int
+
+    def log(self) -> None:
+        level = logging.WARNING if self.left_out or self.lost_stretches else logging.INFO
+        summary = "%d records read: %d written, %d dropped as system records, %d left out. %d stretches held none."
+        logging.getLogger(__name__).log(level, summary, *self)
 
-def export_text(records: DataFrame, folder: str, *, malformed: str = DROP) -> None:
-    """Extract records into the SequenceFile folders html, plaintext and others below `folder`.
 
-    A pair is a record's id and its content or, after a parse error, its error text. Malformed records have no pair.
-    The pairs pass through a scratch table, so that each payload is parsed once and not once for each folder.
+def export_text(records: DataFrame, folder: str, *, malformed: str = DROP, **options) -> Tally:
+    """Extract records into the SequenceFile folders html, plaintext and others below `folder`, and log the tally.
+
+    A pair is a record's id and its content or, after an error, its error text. Malformed records have no pair. They
+    go to the table `LOSSES` beside the folders, as do the rows that stand for a `loss` in an archive. Everything
+    passes through a scratch table, so that each payload is parsed once. The options are those of `extract_records`.
     """
-    spark = records.sparkSession
-    storage.require_absent(spark, *kind_folders(folder))
-    pairs = (
-        extract_records(records, malformed=malformed)
-        .where(F.col("status") != MALFORMED)
-        .select("id", F.coalesce("content", "error_text").alias("value"), "status", "message", "kind")
+    spark, taken_in, given_out = records.sparkSession, Observation(), Observation()
+    storage.require_absent(spark, *kind_folders(folder), f"{folder}/{LOSSES}")
+    is_record, is_lost = optional_column(records, "loss", STRING).isNull(), F.col("status") == MALFORMED
+    counted = records.observe(
+        taken_in,
+        F.count_if(is_record).alias("read"),
+        F.count_if(is_system_record("record_content_type")).alias("system"),
+        F.count_if(~is_record).alias("lost_stretches"),
+    )
+    outcomes = extract_records(counted, malformed=KEEP if malformed == DROP else malformed, **options).select(
+        "id",
+        F.coalesce("content", "error_text").alias("value"),
+        "status",
+        "message",
+        F.when(is_lost, F.struct("file_name", "file_offset", "record_id", "message").cast(_LOSS_SCHEMA)).alias("loss"),
+        F.when(is_lost, LOSSES).otherwise(F.col("kind")).alias("kind"),
     )
     with storage.temporary_folder(spark, "pairs") as scratch, defaults(spark, WIDE_ROWS):
-        pairs.write.partitionBy("kind").parquet(scratch)
-        stored = spark.read.schema(pairs.schema).parquet(scratch)
+        outcomes.observe(given_out, F.count_if(~is_lost).alias("written")).write.partitionBy("kind").parquet(scratch)
+        stored = spark.read.schema(outcomes.schema).parquet(scratch)
         errors = stored.where((F.col("kind") == OTHERS_KIND) & (F.col("status") == ERROR))
-        log_failures(errors.select("id", "message"), "Cannot parse %s: %s")
+        failure_log.log_rows(errors, F.format_string("Cannot parse %s: %s", "id", "message"))
+        stored.where(F.col("kind") == LOSSES).select("loss.*").write.parquet(f"{folder}/{LOSSES}")
         write_routed_pairs(stored, folder)
+    counts = taken_in.get | given_out.get
+    tally = Tally(left_out=counts["read"] - counts["written"] - counts["system"], **counts)
+    tally.log()
+    return tally
+
+
+def read_losses(spark: SparkSession, folder: str) -> DataFrame:
+    """All that `export_text` has left out: `file_path`, `file_offset`, the `record_id` if any, and the `reason`."""
+    return spark.read.schema(_LOSS_SCHEMA).parquet(f"{folder}/{LOSSES}")
 
 
 def read_exported_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,23 +90,28 @@ def read_exported_text(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_archive_job(
-    spark: SparkSession, input_folder: str | None = None, output_folder: str | None = None, *, malformed: str = DROP
+    spark: SparkSession,
+    input_folder: str | None = None,
+    output_folder: str | None = None,
+    *,
+    skip_hidden: bool = False,
+    **options,
 ) -> str:
-    """`export_text` for a folder of archives. Returns the output path, to which the start time is appended."""
+    """`export_text`, with its options, for a folder of archives. Returns the output path with the start time added."""
     require_folders("archives", input_folder, output_folder)
     run_folder = f"{output_folder}{start_time_millis()}"
-    export_text(read_records(spark, input_folder), run_folder, malformed=malformed)
+    export_text(read_records(spark, input_folder, skip_hidden=skip_hidden, keep_losses=True), run_folder, **options)
     return run_folder
 
 
-def run_table_job(records: DataFrame, output_folder: str, *, run_id: str | None = None, malformed: str = KEEP) -> str:
-    """Extract records into a new `sinks.routed_table` below `output_folder`, and return its path.
+def run_table_job(records: DataFrame, output_folder: str, *, run_id: str | None = None, **options) -> str:
+    """`extract_records`, with its options, into a new `sinks.routed_table` below `output_folder`. Returns its path.
 
     The run's folder is named `run_id`, by default after the start time. An earlier run is never overwritten.
     """
     require_schema(records, RECORDS)
     run_folder = f"{output_folder.rstrip('/')}/{run_id or f'run-{start_time_millis()}'}"
-    write_routed_table(extract_records(records, malformed=malformed), run_folder)
+    write_routed_table(extract_records(records, **options), run_folder)
     return run_folder
 
 

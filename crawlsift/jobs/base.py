@@ -1,14 +1,7 @@
-"""What the jobs share: argument checks, run folders and the log of failures."""
+"""What the jobs share: argument checks and run folders."""
 
-import logging
 import time
 
-from pyspark.sql import DataFrame
-
-from crawlsift.workers import for_each
-
-FAILURE_LOGGER = "crawlsift.failures"
-
 
 def require_folders(command: str, input_folder: str | None, output_folder: str | None) -> None:
     """Raise ValueError with the usage text unless both folders are given."""
@@ -18,8 +11,3 @@ def require_folders(command: str, input_folder: str | None, output_folder: str |
 
 def start_time_millis() -> int:
     return time.time_ns() // 1_000_000
-
-
-def log_failures(failures: DataFrame, template: str) -> None:
-    """Log a line for each row. The lines go to the executors' logs, since there can be any number of them."""
-    for_each(failures, lambda *values: logging.getLogger(FAILURE_LOGGER).error(template, *values))

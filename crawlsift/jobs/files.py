@@ -1,13 +1,11 @@
 """Jobs that extract a folder of documents and keep its text up to date."""
 
-from contextlib import nullcontext
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlsift import storage
-from crawlsift.jobs.base import log_failures, require_folders
-from crawlsift.operators.files import TEXT_LIMIT, extract_files
+from crawlsift import failure_log, storage
+from crawlsift.jobs.base import require_folders
+from crawlsift.operators.files import FAILED, extract_files
 from crawlsift.operators.skew import keep_last
 from crawlsift.schemas import BOOLEAN, LONG, STRING, TIME, schema_of
 from crawlsift.settings import WIDE_ROWS, defaults
@@ -17,28 +15,22 @@ from crawlsift.sources.folders import read_files
 _FILE_TEXTS = schema_of(file_path=STRING, content=STRING, cause=STRING)
 
 
-def export_entries(
-    files: DataFrame,
-    folder: str,
-    *,
-    table_folder: str | None = None,
-    limit: int | None = TEXT_LIMIT,
-    media_types: tuple[str, ...] | None = None,
-) -> None:
+def export_entries(files: DataFrame, folder: str, *, table_folder: str | None = None, **options) -> None:
     """Write `(path,text)` and a line feed for each file to a new folder of text files, and log each failure.
 
-    Nothing in an entry is escaped, so the output cannot be split into files again. With `table_folder` the same rows
-    are also kept there for `read_file_texts`. The other options are those of `extract_files`.
+    That is one pass. Nothing in an entry is escaped, so the output cannot be split into files again. With
+    `table_folder` the rows are first kept there, for `read_file_texts`. The options are those of `extract_files`.
     """
     spark = files.sparkSession
-    storage.require_absent(spark, folder)
-    kept_or_temporary = nullcontext(table_folder) if table_folder else storage.temporary_folder(spark, "file-texts")
-    with kept_or_temporary as table, defaults(spark, WIDE_ROWS):
-        storage.require_absent(spark, table)
-        extract_files(files, limit=limit, media_types=media_types).select(_FILE_TEXTS.names).write.parquet(table)
-        texts = read_file_texts(spark, table)
-        log_failures(texts.where(F.col("cause").isNotNull()).select("file_path", "cause"), "FAILED %s (%s)")
-        texts.select(F.concat(F.lit("("), "file_path", F.lit(","), "content", F.lit(")"))).write.text(folder)
+    storage.require_absent(spark, *filter(None, [folder, table_folder]))
+    with defaults(spark, WIDE_ROWS):
+        texts = extract_files(files, **options).select(_FILE_TEXTS.names)
+        if table_folder:
+            texts.write.parquet(table_folder)
+            texts = read_file_texts(spark, table_folder)
+        log_line = F.concat(F.lit(f"{FAILED} "), "file_path", F.lit(" ("), "cause", F.lit(")"))
+        content = F.when(failure_log.log_in_passing(log_line), FAILED).otherwise(F.col("content"))
+        texts.select(F.concat(F.lit("("), "file_path", F.lit(","), content, F.lit(")"))).write.text(folder)
 
 
 def read_file_texts(spark: SparkSession, table_folder: str) -> DataFrame:
@@ -47,12 +39,17 @@ def read_file_texts(spark: SparkSession, table_folder: str) -> DataFrame:
 
 
 def run_file_job(
-    spark: SparkSession, input_folder: str | None = None, output_folder: str | None = None, **options
+    spark: SparkSession,
+    input_folder: str | None = None,
+    output_folder: str | None = None,
+    *,
+    skip_hidden: bool = False,
+    **options,
 ) -> None:
     """`export_entries`, with its options, for every file below a folder."""
     require_folders("files", input_folder, output_folder)
     storage.require_absent(spark, output_folder)
-    export_entries(read_files(spark, input_folder), output_folder, **options)
+    export_entries(read_files(spark, input_folder, skip_hidden=skip_hidden), output_folder, **options)
 
 
 class FileTextTable:

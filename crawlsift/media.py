@@ -13,6 +13,7 @@ MAIL = "message/rfc822"
 GIF = "image/gif"
 PNG = "image/png"
 JPEG = "image/jpeg"
+IMAGES = (GIF, PNG, JPEG)
 
 GZIP = "application/gzip"
 ZIP = "application/zip"

@@ -1,26 +1,29 @@
 """The documents inside zip and gzip files, however deeply those are nested."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
+from zipfile import ZipFile, ZipInfo
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crawlsift.formats.base import attempt
-from crawlsift.formats.packages import identify_package, open_package, read_member
+from crawlsift.formats.packages import identify_package, open_package
 from crawlsift.functions.mime import SIGNATURES
+from crawlsift.functions.text import SNIFF_BYTES
 from crawlsift.media import GZIP, ZIP
-from crawlsift.operators.documents import may_be, with_text
-from crawlsift.operators.skew import shuffle_partitions
-from crawlsift.schemas import BYTES, INT, STRING, schema_of
-from crawlsift.sources.http import gunzip
+from crawlsift.operators.documents import READERS, TEXTUAL, may_be, with_text
+from crawlsift.schemas import BYTES, INT, STRING, optional_column, schema_of
+from crawlsift.values import OVERSIZE_START, Pieces, Value, bytes_or_start, gunzip, hold, pieces_of, value_limit
 from crawlsift.workers import flat_map
 
 # A container at this depth is reported instead of opened. That ends files which contain themselves.
 MAX_DEPTH = 20
+# A container is checked whole before its members count. So much of it stays in memory, and the rest is read again.
+_KEPT_BYTES = 256 << 20
 
-_MEMBER = schema_of(member_path=STRING, depth=INT, closed_type=STRING, member=BYTES)
+_MEMBER = schema_of(member_path=STRING, depth=INT, closed_type=STRING, member=BYTES, **{OVERSIZE_START: BYTES})
 
 
 def _container_type(content: bytes) -> str | None:
@@ -30,31 +33,34 @@ def _container_type(content: bytes) -> str | None:
     return ZIP if content.startswith(SIGNATURES[ZIP]) and identify_package(content) in (ZIP, None) else None
 
 
-def _open(content: bytes, container_type: str) -> list[tuple[str, Callable[[], bytes]]]:
-    """The name and a reader of each member. Zip members are tried first and not kept, which bounds memory."""
+def _unzip(package: ZipFile, entry: ZipInfo) -> Iterable[bytes]:
+    return pieces_of(package.open(entry))
+
+
+def _inflate(content: bytes, container_type: str, limit: int) -> list[tuple[str, Value | None, Pieces]]:
+    """The name of each member, the member itself if there was room to keep it, and a way to read it again."""
     if container_type == GZIP:
-        inflated = gunzip(content)
-        return [("-", lambda: inflated)]
-    package, _ = open_package(content)
-    entries = [entry for entry in package.infolist() if not entry.is_dir()]
-    for entry in entries:
-        read_member(package, entry)
-    return [(entry.filename, partial(read_member, package, entry)) for entry in entries]
-
-
-def _leaves(content: bytes, names: tuple[str, ...] = ()) -> Iterator[tuple]:
-    container_type = _container_type(content)
-    members = attempt(_open, content, container_type)[0] if container_type and len(names) < MAX_DEPTH else None
+        listed = [("-", partial(gunzip, content))]
+    else:
+        package, _ = open_package(content)
+        entries = (entry for entry in package.infolist() if not entry.is_dir())
+        listed = [(entry.filename, partial(_unzip, package, entry)) for entry in entries]
+    members, room = [], _KEPT_BYTES
+    for name, pieces in listed:
+        member = hold(pieces, limit)
+        members.append((name, member if room > 0 else None, pieces))
+        room -= len(member) if isinstance(member, bytes) else 0
+    return members
+
+
+def _leaves(value: Value, limit: int, names: tuple[str, ...] = ()) -> Iterator[tuple]:
+    container_type = _container_type(value) if isinstance(value, bytes) else None
+    members = attempt(_inflate, value, container_type, limit)[0] if container_type and len(names) < MAX_DEPTH else None
     if members is not None:
-        for name, read in members:
-            yield from _leaves(read(), (*names, name))
+        for name, member, pieces in members:
+            yield from _leaves(hold(pieces, limit) if member is None else member, limit, (*names, name))
     elif container_type or names:
-        yield "!".join(names), len(names), container_type, None if container_type else content
-
-
-def unpack_file(content: bytes, *key) -> Iterator[tuple]:
-    for leaf in _leaves(content):
-        yield *key, *leaf
+        yield "!".join(names), len(names), container_type, *bytes_or_start(None if container_type else value)
 
 
 def unpack_containers(files: DataFrame, content: str = "content", key: Sequence[str] = ("file_path",)) -> DataFrame:
@@ -62,12 +68,22 @@ def unpack_containers(files: DataFrame, content: str = "content", key: Sequence[
 
     `member_path` joins the names from the outermost container inwards with '!', and `depth` counts them; the one
     member of a gzip file is named '-'. A container that cannot be inflated whole, or that lies at `MAX_DEPTH`,
-    gives one row for itself with status 'error'.
+    gives one row for itself with status 'error'. So does a member that is too large for a Spark value, unless it is
+    an image; its siblings stay.
     """
-    containers = files.where(may_be(content, ZIP, GZIP)).select(content, *key)
-    members = flat_map(containers, unpack_file, StructType([*containers.schema[1:], *_MEMBER]))
-    # Parsing costs far more than inflating, so the members of a large container are dealt out first.
-    return with_text(members.repartition(shuffle_partitions(files.sparkSession)), "member").select(
+    limit = value_limit(files.sparkSession)
+
+    def unpack_file(container: bytes | None, oversize_start: bytes | None, *own_key) -> Iterator[tuple]:
+        for leaf in [("", 0, None, None, oversize_start)] if container is None else _leaves(container, limit):
+            yield *own_key, *leaf
+
+    sources = files.select(content, optional_column(files, OVERSIZE_START, BYTES).alias(OVERSIZE_START), *key)
+    containers = sources.where(may_be(content, ZIP, GZIP) | may_be(OVERSIZE_START, ZIP, GZIP))
+    members = flat_map(containers, unpack_file, StructType([*containers.schema[2:], *_MEMBER]))
+    # Parsing costs far more than inflating, so members are dealt out first. Without text, their start is enough.
+    has_text = may_be("member", *TEXTUAL, *READERS)
+    needed = F.when(has_text, F.col("member")).otherwise(F.substring("member", 1, SNIFF_BYTES))
+    return with_text(members.withColumn("member", needed).hint("rebalance"), "member").select(
         *key,
         "member_path",
         "depth",

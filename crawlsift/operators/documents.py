@@ -12,17 +12,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlsift import media
-from crawlsift.formats.base import PARSED, Reader
+from crawlsift.formats.base import PARSED, Reader, parsed_column
 from crawlsift.formats.compound import compound_type, read_compound
 from crawlsift.formats.packages import package_type, read_package
-from crawlsift.formats.pdf import read_pdf
+from crawlsift.formats.pdf import pdf_parts, read_drawing
 from crawlsift.formats.rtf import read_rtf
-from crawlsift.formats.xml import read_xml
+from crawlsift.formats.xml import read_well_formedness, xml_parts
 from crawlsift.functions.base import column_function
 from crawlsift.functions.html import html_to_text
 from crawlsift.functions.mime import sniff_type
-from crawlsift.functions.text import decode_utf8, tidy
-from crawlsift.schemas import ERROR, OK, UNSUPPORTED
+from crawlsift.functions.text import decode_utf8, recode_to_utf8, tidy
+from crawlsift.schemas import ERROR, OK, STRING, UNSUPPORTED, optional_column
+from crawlsift.values import OVERSIZE_START, TOO_LARGE
 
 _CONTAINER_OF = {
     media.DOCX: media.ZIP,
@@ -32,14 +33,16 @@ _CONTAINER_OF = {
     media.DOC: media.COMPOUND,
     media.XLS: media.COMPOUND,
 }
-# The reader for each sniffed type that needs one. No other payload can fail.
+# The types whose bytes are text as they stand.
+TEXTUAL = (media.PLAIN, media.HTML, media.XHTML)
+# The reader for each sniffed type that needs one. Other payloads fail only by being absent or too large.
 READERS: Mapping[str, Reader] = {
-    media.XML: read_xml,
-    media.RSS: read_xml,
-    media.PDF: read_pdf,
-    media.RTF: read_rtf,
-    media.ZIP: read_package,
-    media.COMPOUND: read_compound,
+    media.XML: Reader(read_well_formedness, xml_parts),
+    media.RSS: Reader(read_well_formedness, xml_parts),
+    media.PDF: Reader(read_drawing, pdf_parts),
+    media.RTF: Reader(read_rtf),
+    media.ZIP: Reader(read_package),
+    media.COMPOUND: Reader(read_compound),
 }
 
 
@@ -51,25 +54,33 @@ def _inner_type(payload: Column, sniffed: Column) -> Column:
 
 
 @lru_cache
-def _parser(*readers: tuple[str, Reader]) -> Callable[..., Column]:
-    """A column function that sends each reader the payloads of its types."""
+def _parsing_steps(*readers: tuple[str, Reader]) -> tuple[Callable[..., Column], Callable[..., Column]]:
+    """Column functions that send each reader the payloads of its types, and that finish what comes back."""
     types_of: dict[Reader, list[str]] = {}
-    for media_type, read in readers:
-        types_of.setdefault(read, []).append(media_type)
+    for media_type, reader in readers:
+        types_of.setdefault(reader, []).append(media_type)
 
     @column_function
-    def parse(payload: Column, sniffed: Column) -> Column:
-        results = (read(F.when(sniffed.isin(types), payload)) for read, types in types_of.items())
+    def open_all(payload: Column, sniffed: Column) -> Column:
+        opened = {types[0]: reader.open(F.when(sniffed.isin(types), payload)) for reader, types in types_of.items()}
+        return F.struct(*(result.alias(name) for name, result in opened.items()))
+
+    @column_function
+    def finish(payload: Column, opened: Column) -> Column:
+        def finished(reader: Reader, own: Column) -> Column:
+            return F.when(own.isNotNull(), reader.finish(payload, own)) if reader.finish else own
+
+        results = (finished(reader, opened[types[0]]) for reader, types in types_of.items())
         return F.coalesce(*results, F.lit(None).cast(PARSED))
 
-    return parse
+    return open_all, finish
 
 
 @column_function
 def _status(sniffed: Column, parsed: Column) -> Column:
     return (
         F.when(sniffed.isNull() | parsed["cause"].isNotNull(), ERROR)
-        .when(sniffed.isin(media.PLAIN, media.HTML, media.XHTML) | parsed["parts"].isNotNull(), OK)
+        .when(sniffed.isin(*TEXTUAL) | parsed["parts"].isNotNull(), OK)
         .otherwise(UNSUPPORTED)
     )
 
@@ -98,22 +109,52 @@ def with_type(frame: DataFrame, payload: str) -> DataFrame:
     ).drop("_sniffed", "_inner")
 
 
+def _sniffed_and_parsed(frame: DataFrame, payload: str, readers: Mapping[str, Reader]) -> DataFrame:
+    """Add `_sniffed` and `_parsed`. A payload too large to hold fails, unless its start shows it to be an image."""
+    open_all, finish = _parsing_steps(*readers.items())
+    sniffed, parsed = sniff_type(payload), finish(payload, "_opened")
+    if OVERSIZE_START in frame.columns:
+        is_lost = F.col(OVERSIZE_START).isNotNull() & ~F.col("_sniffed").isin(*media.IMAGES)
+        sniffed = F.coalesce(sniffed, sniff_type(OVERSIZE_START))
+        parsed = F.when(is_lost, parsed_column("payload", F.lit(None), F.lit(TOO_LARGE))).otherwise(parsed)
+    opened = frame.withColumn("_sniffed", sniffed).withColumn("_opened", open_all(payload, "_sniffed"))
+    # A filter on the outcome cannot be pushed below `explode`, where it would put each text together again.
+    return opened.withColumn("_parsed", F.explode(F.array(parsed))).drop("_opened")
+
+
+def _in_utf8(frame: DataFrame, payload: str, fallback_charset: str | None) -> Column:
+    if fallback_charset is None:
+        return F.col(payload)
+    sniffed, declared = F.col("_sniffed"), optional_column(frame, "http_content_type", STRING)
+    recoded = recode_to_utf8(F.col(payload), sniffed != media.PLAIN, sniffed == media.XHTML, declared, fallback_charset)
+    return F.when(sniffed.isin(*TEXTUAL), recoded)
+
+
 def with_text(
-    frame: DataFrame, payload: str, *, raw_html: bool = False, readers: Mapping[str, Reader] = READERS
+    frame: DataFrame,
+    payload: str,
+    *,
+    raw_html: bool = False,
+    fallback_charset: str | None = None,
+    readers: Mapping[str, Reader] = READERS,
 ) -> DataFrame:
     """Add the type and the whole body text of the bytes in column `payload`.
 
     The new columns are `content_type`, `status`, `text`, `part_count` (pages, slides or sheets), `error_message`
     and `error_cause`. The status is 'ok' with a text, 'unsupported' with '' for types without text such as images,
     or 'error' with null for damaged documents and null payloads. With `raw_html`, `text/html` keeps its markup.
+
+    Pages and plain text are read as UTF-8. With `fallback_charset`, those that are not valid UTF-8 are read in the
+    charset that they or an `http_content_type` column declare, or else in that one.
+
     To replace or add a parser, pass `READERS` together with a `formats.base.reader_of` for its type.
     """
-    text = _text(payload, "content_type", "status", "_parsed")
+    text = _text("_utf8", "content_type", "status", "_parsed")
     if raw_html:
-        text = F.when(F.col("content_type") == media.HTML, decode_utf8(payload)).otherwise(text)
+        text = F.when(F.col("content_type") == media.HTML, decode_utf8("_utf8")).otherwise(text)
     return (
-        frame.withColumn("_sniffed", sniff_type(payload))
-        .withColumn("_parsed", _parser(*readers.items())(payload, "_sniffed"))
+        _sniffed_and_parsed(frame, payload, readers)
+        .withColumn("_utf8", _in_utf8(frame, payload, fallback_charset))
         .withColumns(
             {"content_type": F.coalesce("_parsed.content_type", "_sniffed"), "status": _status("_sniffed", "_parsed")}
         )
@@ -125,7 +166,7 @@ def with_text(
                 "error_cause": F.col("_parsed.cause"),
             }
         )
-        .drop("_sniffed", "_parsed")
+        .drop("_sniffed", "_parsed", "_utf8")
     )
 
 
@@ -139,9 +180,13 @@ def may_be(payload: str, *media_types: str) -> Column:
 
 
 def texts_of_types(
-    frame: DataFrame, payload: str, *media_types: str, readers: Mapping[str, Reader] = READERS
+    frame: DataFrame, payload: str, *media_types: str, readers: Mapping[str, Reader] = READERS, **options
 ) -> DataFrame:
-    """`with_text` for the rows of the given detected types only. Rows of other formats are not parsed."""
+    """`with_text`, with its options, for the rows of the given detected types only. Other formats are not parsed."""
     needed = {name: readers[name] for name in _as_sniffed(media_types) if name in readers}
-    candidates = frame.where(may_be(payload, *media_types))
-    return with_text(candidates, payload, readers=needed).where(F.col("content_type").isin(*media_types))
+    is_candidate = may_be(payload, *media_types)
+    if OVERSIZE_START in frame.columns:
+        is_candidate |= may_be(OVERSIZE_START, *media_types)
+    texts = with_text(frame.where(is_candidate), payload, readers=needed, **options)
+    # A container that is too large to open may be of a wanted type.
+    return texts.where(F.col("content_type").isin(*media_types) | (F.col("error_cause") == TOO_LARGE))

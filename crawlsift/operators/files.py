@@ -1,14 +1,12 @@
 """The text of loose files, with a length limit and a marker in place of every failure."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crawlsift.formats.base import Reader
 from crawlsift.functions.base import ascii_lower, column_function
 from crawlsift.operators.documents import READERS, may_be, texts_of_types, with_text, with_type
 from crawlsift.schemas import ERROR
+from crawlsift.values import TOO_LARGE
 
 # The content of a file that failed, and the most code points that a text may have by default.
 FAILED = "FAILED"
@@ -18,23 +16,24 @@ UNREADABLE, PARSE_ERROR, TOO_LONG = "unreadable", "parse_error", "too_long"
 
 
 def extract_files(
-    files: DataFrame,
-    *,
-    limit: int | None = TEXT_LIMIT,
-    media_types: tuple[str, ...] | None = None,
-    readers: Mapping[str, Reader] = READERS,
+    files: DataFrame, *, limit: int | None = TEXT_LIMIT, media_types: tuple[str, ...] | None = None, **options
 ) -> DataFrame:
     """Replace the bytes in `content` by their text, or by 'FAILED'. A text is never cut to fit the limit.
 
     `cause` is null unless the file failed, which tells it from a file that reads 'FAILED'. It is 'unreadable',
-    'parse_error' or 'too_long'. The columns of `with_text` are added too, so `text` holds even a text over the
-    limit. `limit=None` lifts the limit, and `media_types` keeps the files of those detected types only.
+    'too_large' (for a Spark value), 'parse_error' or 'too_long'. The columns of `with_text` are added too, so `text`
+    holds even a text over the limit. `limit=None` lifts the limit, `media_types` keeps the files of those detected
+    types only, and the other options are those of `with_text`.
     """
     if media_types is None:
-        texts = with_text(files, "content", readers=readers)
+        texts = with_text(files, "content", **options)
     else:
-        texts = texts_of_types(files, "content", *media_types, readers=readers)
-    cause = F.when(F.col("content_type").isNull(), UNREADABLE).when(F.col("status") == ERROR, PARSE_ERROR)
+        texts = texts_of_types(files, "content", *media_types, **options)
+    cause = (
+        F.when(F.col("content_type").isNull(), UNREADABLE)
+        .when(F.col("error_cause") == TOO_LARGE, TOO_LARGE)
+        .when(F.col("status") == ERROR, PARSE_ERROR)
+    )
     if limit is not None:
         # Bytes are known without counting, and there are never fewer of them than code points.
         cause = cause.when((F.octet_length("text") > limit) & (F.length("text") > limit), TOO_LONG)

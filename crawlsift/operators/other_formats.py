@@ -6,82 +6,45 @@ from pyspark.sql import functions as F
 from crawlsift import media
 from crawlsift.formats.compound import compound_type
 from crawlsift.formats.excel import read_workbook
-from crawlsift.formats.mail import read_mail
 from crawlsift.functions.base import column_function
-from crawlsift.functions.html import html_to_text
+from crawlsift.functions.cells import workbook_text
+from crawlsift.functions.mail import is_mail
 from crawlsift.functions.mime import sniff_type
-from crawlsift.functions.text import UTF16_BOMS, leading_text, tidy
-from crawlsift.schemas import ERROR, OK, STRING
-from crawlsift.workers import value_udf
+from crawlsift.functions.text import UTF16_BOMS, decode_utf16
+from crawlsift.operators.mail import message_text
+from crawlsift.schemas import ERROR, OK
 
 UTF16_TEXT = f"{media.PLAIN}; charset=utf-16"
 
-# A file is mail if it opens with a header that only mail has, followed by another header.
-_MAIL_START = (
-    r"(?i)\A(?:From|Received|Return-Path|Delivered-To|Message-ID|MIME-Version):"
-    r"[^\n]*+\n(?:[ \t][^\n]*+\n)*+[\w-]++:"
-)
-
 
 @column_function
 def _format(payload: Column) -> Column:
     little_endian, big_endian = (F.startswith(payload, F.lit(mark)) for mark in UTF16_BOMS)
     return (
         F.when(little_endian | big_endian, UTF16_TEXT)
-        .when(leading_text(payload).rlike(_MAIL_START), media.MAIL)
+        .when(is_mail(payload), media.MAIL)
         .when(sniff_type(payload) == media.COMPOUND, media.COMPOUND)
     )
 
 
-def decode_utf16(payload: bytes) -> str:
-    """Spark's own `decode` fails the task at an invalid code unit."""
-    return payload.decode("utf-16", "replace")
-
-
-@column_function
-def _workbook_text(sheets: Column) -> Column:
-    """Laid out like XLSX: each sheet's name, then a line of tab-separated values for each row that has any."""
-
-    def cell_text(cell: Column, previous: Column) -> Column:
-        return F.concat(F.when(cell["row"] == previous["row"], "\t").otherwise("\n"), cell["value"])
-
-    def sheet_text(sheet: Column) -> Column:
-        cells = F.sort_array(F.filter(sheet["cells"], lambda cell: cell["value"] != ""))
-        texts = F.zip_with(cells, F.array_prepend(cells, F.get(cells, -1)), cell_text)
-        return F.concat(sheet["name"], F.array_join(texts, ""))
-
-    return F.array_join(F.transform(sheets, sheet_text), "\n")
-
-
-@column_function
-def _mail_text(message: Column) -> Column:
-    body = F.when(message["is_html"], html_to_text(message["body"])).otherwise(message["body"])
-    return tidy(F.concat(message["subject"], F.lit("\n"), body))
-
-
 def other_format_texts(files: DataFrame) -> DataFrame:
     """`file_path`, `content_type`, `status` and `text` of the workbooks, mails and UTF-16 texts among `files`.
 
     A mail's text is its subject and its decoded body. The status is 'error', with null text, for encrypted or
     damaged files.
     """
-
-    def only(name: str) -> Column:
-        return F.when(F.col("format") == name, F.col("content"))
-
-    opened = (
-        files.select("file_path", "content", _format("content").alias("format"))
-        .where(F.col("format").isNotNull())
-        .select(
-            "file_path",
-            F.coalesce(compound_type(only(media.COMPOUND)), "format").alias("content_type"),
-            read_workbook(only(media.COMPOUND)).alias("sheets"),
-            read_mail(only(media.MAIL)).alias("message"),
-            value_udf(decode_utf16, STRING)(only(UTF16_TEXT)).alias("decoded"),
-        )
+    compound, content_type = F.when(F.col("format") == media.COMPOUND, F.col("content")), F.col("content_type")
+    text = (
+        F.when(content_type == UTF16_TEXT, decode_utf16("content"))
+        .when(content_type == media.MAIL, message_text("content"))
+        .otherwise(workbook_text("workbook"))
     )
+    opened = {"content_type": F.coalesce(compound_type(compound), "format"), "workbook": read_workbook(compound)}
     return (
-        opened.where(F.col("content_type").isin(media.XLS, media.MAIL, UTF16_TEXT))
-        .withColumn("text", F.coalesce("decoded", _workbook_text("sheets"), _mail_text("message")))
+        files.select("file_path", "content", _format("content").alias("format"))
+        .where(F.col("format").isNotNull())
+        .withColumns(opened)
+        .where(content_type.isin(media.XLS, media.MAIL, UTF16_TEXT))
+        .withColumn("text", text)
         .select("file_path", "content_type", F.nvl2("text", F.lit(OK), F.lit(ERROR)).alias("status"), "text")
     )

@@ -1,7 +1,7 @@
 """PDF text in the order in which people read it.
 
-A PDF draws lines in any order, often across its columns. Here every drawn line is a row with its position, and
-windows over each page find the columns, order the lines and join them into paragraphs. Text is taken to run left to
+A PDF draws lines or single words in any order, often across its columns. Here every drawn piece is a row with its
+position, and windows over each page find the lines, the columns and the paragraphs. Text is taken to run left to
 right. Lengths are in ems, multiples of the font size.
 """
 
@@ -9,128 +9,180 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crawlsift import media
-from crawlsift.formats.pdf import read_pdf_lines
+from crawlsift.formats.pdf import read_drawing
+from crawlsift.functions.pdf import placed_lines
 from crawlsift.functions.text import tidy
 from crawlsift.operators.documents import may_be
 from crawlsift.operators.skew import shuffle_partitions
 from crawlsift.schemas import ERROR, OK
 
-# Widths are estimated from the number of characters, a little narrower than most fonts so that gutters stay open.
-_CHARACTER_WIDTH = 0.42
+# Widths are estimated from the number of characters: on the narrow side for lines, so that gutters stay open, and on
+# the wide side for single words, so that the gaps between them do not look like gutters.
+_CHARACTER_IN_LINE, _CHARACTER_IN_WORD = 0.45, 0.55
+_SAME_BASELINE = 0.4
 _MIN_GUTTER = 1.5
-# Text left of a gutter is at least this wide. Anything narrower is a bullet, a label or a table cell.
-_MIN_COLUMN_WIDTH = 8.0
-_MIN_INDENT, _MAX_INDENT = 0.8, 4.0
-# A step down of this many times the page's usual step is a gap between paragraphs.
-_PARAGRAPH_GAP = 1.4
+# Left of a gutter, within `_NEARBY` above or below, is text of this width. Narrower text is a label or a table cell.
+_MIN_COLUMN_WIDTH, _NEARBY = 8.0, 3
+_MIN_INDENT, _MAX_INDENT = 0.8, 3.0
+# A blank strip of this height across the whole page ends the columns above it.
+_SECTION_GAP = 3.0
+# A step down of this many times the page's usual step is a gap between paragraphs, as is a wide one after a sentence.
+_PARAGRAPH_GAP, _WIDE_STEP = 1.4, 2.0
 # A line that ends a sentence and fills less than this share of its column ends a paragraph.
 _FULL_LINE = 0.8
 
-_PAGE = ("file_path", "page_no")
+_FILE = ("file_path", "page_count")
+_PAGE = (*_FILE, "page_no")
 _SENTENCE_END = r"""[.!?:\x{2026}]["')\]\x{BB}\x{201D}]*\z"""
 
 
-def _drawn_lines(files: DataFrame) -> DataFrame:
-    """One row per drawn line. A file or page without any keeps one row with null text."""
-    pdfs = files.where(may_be("content", media.PDF))
-    pages = pdfs.select("file_path", read_pdf_lines(F.col("content")).alias("pages")).select(
-        "file_path", F.array_size("pages").alias("page_count"), F.posexplode_outer("pages").alias("page_no", "lines")
+def _drawn_pieces(files: DataFrame) -> DataFrame:
+    """One row per drawn piece of text. A file or page without any keeps one row with null text.
+
+    The partitioning by file serves all later steps. Rows are small but sorted often, so it is not merged by size.
+    """
+    drawings = files.where(may_be("content", media.PDF)).select("file_path", read_drawing(F.col("content")).alias("it"))
+    pages = (
+        drawings.select("file_path", F.transform("it.pages", lambda steps: placed_lines(steps)).alias("pages"))
+        .repartition(shuffle_partitions(files.sparkSession), "file_path")
+        .withColumn("page_count", F.array_size("pages"))
+        .select(*_FILE, F.posexplode_outer("pages").alias("page_no", "all"))
     )
-    visible = F.filter("lines", lambda line: line["text"].rlike(r"[^\s\xA0]"))
-    return pages.select(*_PAGE, "page_count", F.posexplode_outer(visible).alias("drawn_no", "line")).select(
-        *_PAGE, "page_count", "drawn_no", "line.x", "line.y", "line.size", tidy("line.text").alias("text")
+    visible = F.filter("all", lambda piece: piece["text"].rlike(r"[^\s\xA0]"))
+    return pages.select(*_PAGE, F.posexplode_outer(visible).alias("drawn_no", "piece")).select(
+        *_PAGE, "drawn_no", "piece.x", "piece.y", "piece.size", tidy("piece.text").alias("text")
     )
 
 
-def _with_columns(lines: DataFrame) -> DataFrame:
-    """Add `row_no` for lines that share a baseline, `column_no`, and the `band` between lines that span columns."""
+def _joined(order: list[str], text: Column, separator: str) -> Column:
+    """The non-null texts of a group in order. A group is part of one file, which fitted into one row before."""
+    return F.array_join(F.sort_array(F.collect_list(F.struct(*order, text.alias("text"))))["text"], separator)
+
+
+def _lines(pieces: DataFrame) -> DataFrame:
+    """Join the pieces on one baseline that no gutter parts. A line has a `row_no`, and runs from `x` to `end`."""
     page = Window.partitionBy(*_PAGE)
     downwards, across = page.orderBy(F.desc("y"), "x", "drawn_no"), page.orderBy("row_no", "x", "drawn_no")
-    x, size, width = F.col("x"), F.col("size"), F.col("width")
+    x, size, text = F.col("x"), F.col("size"), F.col("text")
+    end = x + F.length(text) * size * F.when(text.contains(" "), _CHARACTER_IN_LINE).otherwise(_CHARACTER_IN_WORD)
+    starts_line = (F.lag("row_no").over(across) != F.col("row_no")) | (x - F.lag(end).over(across) > _MIN_GUTTER * size)
+    return (
+        pieces.withColumn("starts_row", F.lag("y").over(downwards) - F.col("y") > _SAME_BASELINE * size)
+        .withColumn("row_no", F.count_if("starts_row").over(downwards))
+        .withColumn("starts_line", starts_line)
+        .withColumn("line_no", F.count_if("starts_line").over(across))
+        .groupBy(*_PAGE, "row_no", "line_no")
+        .agg(
+            F.min(x).alias("x"),
+            F.max(end).alias("end"),
+            F.min("y").alias("y"),
+            F.max(size).alias("size"),
+            F.nullif(_joined(["x", "drawn_no"], text, " "), F.lit("")).alias("text"),
+        )
+    )
 
-    rows = lines.withColumns(
-        {
-            "width": F.length("text") * size * _CHARACTER_WIDTH,
-            "starts_row": F.lag("y").over(downwards) - F.col("y") > size / 2,
-        }
-    ).withColumn("row_no", F.count_if("starts_row").over(downwards))
 
-    follows_gutter = (
-        (F.lag("row_no").over(across) == F.col("row_no"))
-        & (x - F.lag(x + width).over(across) > _MIN_GUTTER * size)
-        & (F.lag(width).over(across) > _MIN_COLUMN_WIDTH * size)
+def _with_edges(lines: DataFrame) -> DataFrame:
+    """Add the `edge` of the column in which a line starts, null for the first, and the edges that it `crosses`.
+
+    The edges of a page are where lines start with a wide line wholly to their left, on their baseline or near it.
+    """
+    page = Window.partitionBy(*_PAGE)
+    x, end, size = F.col("x"), F.col("end"), F.col("size")
+    nearby = page.orderBy("level").rangeBetween(-_NEARBY, _NEARBY)
+    first_wide_end = F.min(F.when(end - x > _MIN_COLUMN_WIDTH * size, end)).over(nearby)
+    # Of the starts right of a gutter, those that are merely indented from another are no edge.
+    start_before = F.max("start").over(page.orderBy("x", "line_no").rowsBetween(Window.unboundedPreceding, -1))
+    level = F.try_divide("y", F.percentile_approx(size, 0.5).over(page)).try_cast("int").cast("long")
+    return (
+        lines.withColumn("level", level)
+        .withColumn("start", F.when(x - first_wide_end > _MIN_GUTTER * size, x))
+        .withColumn("opened", F.when(F.coalesce(x - start_before > _MAX_INDENT * size, F.lit(True)), F.col("start")))
+        .withColumn("edges", F.collect_list("opened").over(page))
+        .select(
+            *lines.columns,
+            F.array_max(F.filter("edges", lambda edge: edge <= x + _MAX_INDENT * size)).alias("edge"),
+            F.filter("edges", lambda edge: (edge > x + _MAX_INDENT * size) & (edge < end)).alias("crosses"),
+        )
     )
-    # Of the starts found right of a gutter, those that are merely indented from another open no column.
-    further_left = page.orderBy("x", "drawn_no").rowsBetween(Window.unboundedPreceding, -1)
-    previous_start = F.max(F.when(F.col("follows_gutter"), x)).over(further_left)
-    opens_column = F.col("follows_gutter") & F.coalesce(x - previous_start > _MAX_INDENT * size, F.lit(True))
-    leftwards = page.orderBy(F.desc("column_no")).rangeBetween(Window.unboundedPreceding, -1)
-    next_column = F.min(F.when(F.col("opens_column"), x)).over(leftwards)
-    columns = (
-        rows.withColumn("follows_gutter", F.coalesce(follows_gutter, F.lit(False)))
-        .withColumn("opens_column", opens_column)
-        .withColumn("column_no", F.count_if("opens_column").over(page.orderBy(F.round(x))))
-        .withColumn("spans", F.coalesce(x + width > next_column, F.lit(False)))
+
+
+def _band_starts(lines: Column) -> Column:
+    """Going down a page, the numbers of the lines that follow a gap or do not fit the columns of the band so far."""
+
+    def take_line(band: Column, line: Column) -> Column:
+        used = F.array_compact(F.array(line["edge"]))
+        conflicts = F.arrays_overlap(band["used"], line["crosses"]) | F.arrays_overlap(band["crossed"], used)
+        begun = F.struct(F.array_append(band["starts"], line["line_no"]), used, line["crosses"])
+        crossed = F.array_union(band["crossed"], line["crosses"])
+        grown = F.struct(band["starts"], F.array_union(band["used"], used), crossed)
+        return F.when(line["follows_gap"] | conflicts, begun.cast(state)).otherwise(grown.cast(state))
+
+    state = "struct<starts: array<long>, used: array<double>, crossed: array<double>>"
+    return F.aggregate(F.sort_array(lines), F.struct(*[F.array()] * 3).cast(state), take_line)["starts"]
+
+
+def _with_bands(lines: DataFrame) -> DataFrame:
+    """Add the `band`: a strip of the page, such as a heading or a section, in which the columns stay the same."""
+    downwards = Window.partitionBy(*_PAGE).orderBy("line_no")
+    step, size = F.lag("y").over(downwards) - F.col("y"), F.least("size", F.lag("size").over(downwards))
+    own = [name for name in lines.columns if name not in (*_PAGE, "line_no")]
+    pages = (
+        lines.withColumn("follows_gap", step > _SECTION_GAP * size)
+        .groupBy(*_PAGE)
+        .agg(F.collect_list(F.struct("line_no", *own, "follows_gap")).alias("lines"))
+        .withColumn("starts", _band_starts(F.col("lines")))
     )
-    spanning_rows = F.count_if("spans").over(page.orderBy("row_no"))
-    spanning_rows_above = F.count_if("spans").over(page.orderBy("row_no").rangeBetween(Window.unboundedPreceding, -1))
-    return columns.withColumn("band", spanning_rows + spanning_rows_above)
+    band = F.size(F.filter("starts", lambda start: start <= F.col("line_no")))
+    return pages.select(*_PAGE, "starts", F.inline("lines")).select(*lines.columns, band.alias("band"))
 
 
 def _with_paragraphs(lines: DataFrame) -> DataFrame:
-    """Add `line_no` in reading order, and whether each line `starts_paragraph`."""
-    reading = Window.partitionBy(*_PAGE).orderBy("band", "column_no", "row_no", "x", "drawn_no")
-    column = Window.partitionBy(*_PAGE, "band", "column_no")
-    size = F.col("size")
+    """Add each line's `place` in the reading order, its `column_no` in its band, and whether it `starts_paragraph`."""
+    reading = Window.partitionBy(*_FILE).orderBy("page_no", "band", "edge", "line_no")
+    column = Window.partitionBy(*_PAGE, "band", "edge", F.round("size"))
+    x, end, size = F.col("x"), F.col("end"), F.col("size")
 
-    def previous(value: Column | str) -> Column:
-        return F.lag(value).over(reading)
+    def previous(name: str) -> Column:
+        return F.lag(name).over(reading)
 
+    turns_page, margin = F.col("page_no") != previous("page_no"), F.min(x).over(column)
+    goes_down = ~turns_page & (F.col("row_no") > previous("row_no"))
     measured = lines.withColumns(
         {
-            "step": F.when(F.col("row_no") > previous("row_no"), previous("y") - F.col("y")),
-            "is_short": F.col("width") < _FULL_LINE * F.max("width").over(column),
-            "is_indented": (F.col("x") - F.min("x").over(column)).between(_MIN_INDENT * size, _MAX_INDENT * size),
+            "step": F.when(goes_down, F.try_divide(previous("y") - F.col("y"), size)),
+            "is_short": end - margin < _FULL_LINE * (F.max(end).over(column) - margin),
+            "is_indented": (x - margin).between(_MIN_INDENT * size, _MAX_INDENT * size),
+            "column_no": F.dense_rank().over(Window.partitionBy(*_PAGE, "band").orderBy("edge")),
         }
     )
-    usual_step = F.percentile_approx("step", 0.5).over(Window.partitionBy(*_PAGE))
-    starts_paragraph = (F.col("row_no") != previous("row_no")) & (
-        (F.col("step") > _PARAGRAPH_GAP * usual_step)
-        | (F.abs(size - previous(size)) > size / 10)
-        | (previous("text").rlike(_SENTENCE_END) & (previous("is_short") | F.col("is_indented")))
-    )
-    return measured.withColumns(
-        {"line_no": F.row_number().over(reading), "starts_paragraph": F.coalesce(starts_paragraph, F.lit(False))}
+    step, usual_step = F.col("step"), F.percentile_approx("step", 0.25).over(Window.partitionBy(*_PAGE))
+    looks_new = previous("is_short") | F.col("is_indented") | (step > _WIDE_STEP) | turns_page
+    starts_paragraph = (
+        (step > _PARAGRAPH_GAP * usual_step)
+        | (F.abs(size - previous("size")) > size / 10)
+        | (previous("text").rlike(_SENTENCE_END) & looks_new)
+        | (previous("text").rlike(r"\A\d+\z") & turns_page)
     )
-
-
-def _joined(order: str, text: Column, separator: str) -> Column:
-    """The non-null texts of a group in order. A group is part of one file, which fitted into one row before."""
-    pieces = F.collect_list(F.when(text.isNotNull(), F.struct(order, text.alias("text"))))
-    return F.array_join(F.sort_array(pieces)["text"], separator)
+    return measured.withColumns({"place": F.row_number().over(reading), "starts_paragraph": starts_paragraph})
 
 
 def texts_in_reading_order(files: DataFrame) -> DataFrame:
     """`file_path`, `status`, `page_count`, `column_count` and `text` of each PDF, with one paragraph per line.
 
     Words hyphenated at a line's end are rejoined, and a sentence runs on across columns and pages. `column_count`
-    is that of the page with most columns. Damaged and encrypted files have status 'error' and nulls.
+    is the most columns that stand side by side. Damaged and encrypted files have status 'error' and nulls.
     """
-    # Lines are small but sorted many times over, so their partitions must not be merged by size.
-    by_page = _drawn_lines(files).repartition(shuffle_partitions(files.sparkSession), *_PAGE)
-    lines = _with_paragraphs(_with_columns(by_page))
-    # Tidy text holds neither CR nor FF, so they can mark where lines and pages meet until those are joined.
-    marked = F.concat(F.when(F.col("line_no") == 1, "").when(F.col("starts_paragraph"), "\n").otherwise("\r"), "text")
-    pages = lines.groupBy(*_PAGE, "page_count").agg(
-        F.nullif(_joined("line_no", marked, ""), F.lit("")).alias("text"),
-        F.max(F.nvl2("text", F.col("column_no") + 1, F.lit(0))).alias("columns"),
-    )
-    text = _joined("page_no", F.col("text"), "\f")
-    text = F.regexp_replace(text, r"-(?<=\p{L}-)[\r\f](?=\p{Ll})", "")
-    text = F.regexp_replace(F.regexp_replace(text, r"\f(?<=[.!?]\f)", "\n"), r"[\r\f]", " ")
+    # A blank page sorts before all text, so that it parts no lines.
+    pieces = _drawn_pieces(files).withColumn("page_no", F.when(F.col("text").isNotNull(), F.col("page_no")))
+    lines = _with_paragraphs(_with_bands(_with_edges(_lines(pieces))))
+    # Tidy text holds no CR, so that can mark where the lines of a paragraph meet until they are joined.
+    text = _joined(["place"], F.concat(F.when(F.col("starts_paragraph"), "\n").otherwise("\r"), "text"), "")
+    text = F.regexp_replace(text, r"\A[\r\n]|-(?<=\p{L}-)\r(?=\p{Ll})|\r(?<=[\p{L}\p{N}]-\r)", "")
+    text, columns = F.replace(text, F.lit("\r"), F.lit(" ")), F.max(F.nvl2("text", "column_no", F.lit(0)))
     is_read = F.col("page_count").isNotNull()
     return (
-        pages.groupBy("file_path", "page_count")
-        .agg(F.when(is_read, F.max("columns").cast("int")).alias("column_count"), F.when(is_read, text).alias("text"))
+        lines.groupBy(*_FILE)
+        .agg(F.when(is_read, columns).alias("column_count"), F.when(is_read, text).alias("text"))
         .select("file_path", F.when(is_read, OK).otherwise(ERROR).alias("status"), "page_count", "column_count", "text")
     )

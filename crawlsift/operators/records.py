@@ -1,17 +1,15 @@
 """From archive records to rows of id, type and content. Bad records become rows too, and never stop a job unasked."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crawlsift.formats.base import Reader
 from crawlsift.functions.base import column_function
 from crawlsift.functions.headers import header_text, header_values
 from crawlsift.functions.routing import kind_of
 from crawlsift.functions.urls import is_valid_url, record_id
 from crawlsift.operators.documents import READERS, may_be, with_text
-from crawlsift.schemas import ERROR, MALFORMED, RECORD_KEY
+from crawlsift.schemas import BYTES, ERROR, MALFORMED, RECORD_KEY, STRING, optional_column
+from crawlsift.values import OVERSIZE_START
 
 # Record content types of the crawler's own bookkeeping and of its DNS lookups.
 SYSTEM_CONTENT_TYPES = ("application/warc-fields", "text/dns")
@@ -32,13 +30,12 @@ def is_system_record(record_content_type: Column) -> Column:
 
 
 @column_function
-def _reason(record_content_type: Column, warc_date: Column, address: Column, payload: Column) -> Column:
+def _header_fault(record_content_type: Column, warc_date: Column, address: Column) -> Column:
     return (
         F.when(record_content_type.isNull(), "no_content_type")
         .when(warc_date.isNull(), "no_date")
         .when(address.isNull(), "no_uri")
         .when(~is_valid_url(address), "bad_uri")
-        .when(payload.isNull(), "no_payload")
     )
 
 
@@ -87,17 +84,18 @@ def drop_system_records(records: DataFrame) -> DataFrame:
 def validate_records(records: DataFrame, malformed: str = KEEP) -> DataFrame:
     """Drop system records, and add `id` and the `reason` why a record cannot be processed, null if it can.
 
-    The reason is the first that applies of 'no_content_type', 'no_date', 'no_uri', 'bad_uri' and 'no_payload'.
-    `malformed` is one of `MALFORMED_MODES`.
+    The reason is the first that applies of 'no_content_type', 'no_date', 'no_uri', 'bad_uri' and 'no_payload'. A row
+    that stands for a `loss` in an archive has that as its reason. `malformed` is one of `MALFORMED_MODES`.
     """
     if malformed not in MALFORMED_MODES:
         raise ValueError(f"malformed must be one of {MALFORMED_MODES}, not {malformed!r}")
-    checked = drop_system_records(records).withColumns(
-        {
-            "id": record_id("target_uri", "warc_date"),
-            "reason": _reason("record_content_type", "warc_date", "target_uri", "payload"),
-        }
+    has_no_payload = F.col("payload").isNull() & optional_column(records, OVERSIZE_START, BYTES).isNull()
+    reason = F.coalesce(
+        optional_column(records, "loss", STRING),
+        _header_fault("record_content_type", "warc_date", "target_uri"),
+        F.when(has_no_payload, "no_payload"),
     )
+    checked = drop_system_records(records).withColumns({"id": record_id("target_uri", "warc_date"), "reason": reason})
     if malformed == KEEP:
         return checked
     is_sound = F.col("reason").isNull()
@@ -108,12 +106,10 @@ def validate_records(records: DataFrame, malformed: str = KEEP) -> DataFrame:
     return checked.where(F.assert_true(is_sound | is_system_record("record_content_type"), complaint).isNull())
 
 
-def extract_validated(
-    validated: DataFrame, *, raw_html: bool = True, readers: Mapping[str, Reader] = READERS
-) -> DataFrame:
+def extract_validated(validated: DataFrame, *, raw_html: bool = True, **options) -> DataFrame:
     """The second half of `extract_records`, for jobs that choose among validated records before they parse."""
     return (
-        with_text(validated, "payload", raw_html=raw_html, readers=readers)
+        with_text(validated, "payload", raw_html=raw_html, **options)
         .withColumns(
             {
                 "detected_type": F.col("content_type"),
@@ -133,30 +129,28 @@ def extract_validated(
     )
 
 
-def extract_records(
-    records: DataFrame, *, malformed: str = KEEP, raw_html: bool = True, readers: Mapping[str, Reader] = READERS
-) -> DataFrame:
+def extract_records(records: DataFrame, *, malformed: str = KEEP, raw_html: bool = True, **options) -> DataFrame:
     """Extract every record that is not a system record. Works on batches and streams, without a shuffle.
 
     The records keep their columns and gain these:
 
     - `id`: `protocol::host::path::query::date`.
-    - `status`: 'ok', 'unsupported', 'error' (the payload cannot be parsed) or 'malformed' (see `validate_records`).
+    - `status`: 'ok', 'unsupported', 'error' (the payload is damaged or too large) or 'malformed'.
     - `detected_type`: the type of the payload's bytes. `content_type` is the same, but 'ERROR' for errors and null
       for malformed records.
     - `kind`: the output the row belongs to, 'html', 'plaintext' or 'others'; null for malformed records.
     - `content`: the whole text, null for failures. HTML stays raw, for a later stage, unless `raw_html` is off.
     - `message`: why the record failed. For errors, `error_text` gives the same together with the record's headers.
 
-    `readers` is as for `operators.documents.with_text`.
+    `malformed` is as for `validate_records`; `fallback_charset` and `readers` as for `operators.documents.with_text`.
     """
-    return extract_validated(validate_records(records, malformed), raw_html=raw_html, readers=readers)
+    return extract_validated(validate_records(records, malformed), raw_html=raw_html, **options)
 
 
 def extract_failures(records: DataFrame) -> DataFrame:
     """The rows of `extract_records` with status 'error' or 'malformed'. Records that cannot fail are skipped early."""
-    at_risk = validate_records(records).where(F.col("reason").isNotNull() | may_be("payload", *READERS))
-    return extract_validated(at_risk).where(has_failed("status"))
+    at_risk = F.col("reason").isNotNull() | F.col("payload").isNull() | may_be("payload", *READERS)
+    return extract_validated(validate_records(records).where(at_risk)).where(has_failed("status"))
 
 
 def typed_rows(extracted: DataFrame) -> DataFrame:

@@ -5,13 +5,11 @@ A front page that is polled all day, or a record that is delivered over and over
 
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlsift import storage
 from crawlsift.operators.sieves import sieve
-from crawlsift.schemas import BOOLEAN
 
 # A key with more rows than this is salted, several times for each such share: salts often meet in one partition.
 HOT_KEY_ROWS = 10_000
@@ -76,16 +74,3 @@ def in_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """
     ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *order)
     return storage.materialize(ranges.withColumn("slice", F.spark_partition_id()), "slices")
-
-
-def thin_out_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Drop repeats of a key within each batch of rows that a task holds, without a shuffle or state.
-
-    A stream's `dropDuplicates` shuffles every copy to one task. This goes before it. Only the keys reach Python.
-    """
-
-    @F.pandas_udf(BOOLEAN)
-    def is_first_in_batch(keys: pd.DataFrame) -> pd.Series:
-        return ~keys.duplicated()
-
-    return rows.where(is_first_in_batch.asNondeterministic()(F.struct(*key)))

@@ -4,15 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlsift.operators.audits import audit_archives
-from crawlsift.sources.archives import HEADER_COLUMNS, scan_blocks, scan_records
+from crawlsift.sources.archives import scan_blocks, scan_records
 from crawlsift.sources.tables import read_for_parsing
 
 
 def record_index(archives: DataFrame) -> DataFrame:
     """Every complete record with its position, its headers, and the length and MD5 of its block."""
-    return scan_blocks(archives).select(
-        "file_path", "file_offset", "headers", *HEADER_COLUMNS, "block_length", F.md5("block").alias("block_md5")
-    )
+    return scan_blocks(archives).drop("block")
 
 
 def http_payload_split(spark: SparkSession, tables: str) -> DataFrame:
@@ -23,8 +21,8 @@ def http_payload_split(spark: SparkSession, tables: str) -> DataFrame:
         "http_status",
         "http_content_type",
         "http_location",
-        F.length("payload").cast("bigint").alias("payload_length"),
-        F.md5("payload").alias("payload_md5"),
+        "payload_length",
+        "payload_md5",
     )
 
 

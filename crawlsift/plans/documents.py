@@ -9,6 +9,7 @@ from crawlsift.jobs.files import FileTextTable
 from crawlsift.operators.containers import unpack_containers
 from crawlsift.operators.documents import texts_of_types, with_text, with_type
 from crawlsift.operators.files import explain_failures, extension_inventory, extract_files
+from crawlsift.operators.mail import mail_part_texts
 from crawlsift.operators.other_formats import other_format_texts
 from crawlsift.operators.reading_order import texts_in_reading_order
 from crawlsift.sources.tables import read_for_parsing, read_table
@@ -46,6 +47,11 @@ def pdf_reading_order(spark: SparkSession, tables: str) -> DataFrame:
     return texts_in_reading_order(read_for_parsing(spark, tables, "loose_files"))
 
 
+def typeset_reading_order(spark: SparkSession, tables: str) -> DataFrame:
+    """The same for the typeset PDFs, whose columns change within a page and whose words are drawn in any order."""
+    return texts_in_reading_order(read_for_parsing(spark, tables, "typeset_files"))
+
+
 def word_to_text(spark: SparkSession, tables: str) -> DataFrame:
     """The body text of each DOCX and OpenDocument text file."""
     return _texts(spark, tables, media.DOCX, media.ODT)
@@ -76,6 +82,17 @@ def other_format_text(spark: SparkSession, tables: str) -> DataFrame:
     return other_format_texts(read_table(spark, tables, "loose_files"))
 
 
+def inbox_text(spark: SparkSession, tables: str) -> DataFrame:
+    """The same for the inbox, which holds little else."""
+    return other_format_texts(read_for_parsing(spark, tables, "inbox_files"))
+
+
+def mail_part_text(spark: SparkSession, tables: str) -> DataFrame:
+    """The text of every body and attachment of the mail in both folders, forwarded messages included."""
+    loose, inbox = (read_for_parsing(spark, tables, name) for name in ("loose_files", "inbox_files"))
+    return mail_part_texts(loose.unionByName(inbox))
+
+
 def container_unpack(spark: SparkSession, tables: str) -> DataFrame:
     """The text of every document inside nested zip and gzip files."""
     return unpack_containers(read_table(spark, tables, "loose_files"))

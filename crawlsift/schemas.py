@@ -1,6 +1,7 @@
 """Schemas of the input tables, and the words that describe an extraction's outcome."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     BinaryType,
@@ -56,6 +57,11 @@ LABELS = schema_of(label_id=LONG, file_name=STRING, file_offset=LONG, format_lab
 PAGES = schema_of(page_id=LONG, url=STRING, html=STRING)
 
 
+def optional_column(frame: DataFrame, name: str, data_type: DataType) -> Column:
+    """A column that only some sources deliver, and else null."""
+    return F.col(name) if name in frame.columns else F.lit(None).cast(data_type)
+
+
 def require_schema(frame: DataFrame, expected: StructType) -> None:
     """Raise ValueError unless `frame` has every expected column with its type. Further columns are welcome."""
     found = dict(frame.dtypes)

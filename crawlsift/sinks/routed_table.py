@@ -10,6 +10,7 @@ neither. Each folder can be read alone.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 from crawlsift import storage
 from crawlsift.operators.records import has_failed
@@ -47,15 +48,24 @@ def write_routed_table(extracted: DataFrame, folder: str) -> None:
         routed_rows(extracted).write.partitionBy(*PARTITIONS).parquet(folder)
 
 
-def _read_outcome(spark: SparkSession, folder: str, outcome: str) -> DataFrame:
-    return spark.read.schema(_SCHEMA).parquet(folder).where(F.col("outcome") == outcome)
+def read_routed_table(spark: SparkSession, folder: str, **partitions: DataType) -> DataFrame:
+    """All rows of a table, or of several that lie in further `partitions` below `folder`."""
+    return spark.read.schema(StructType([*_SCHEMA, *schema_of(**partitions)])).parquet(folder)
 
 
-def read_extracted(spark: SparkSession, folder: str) -> DataFrame:
+def extracted_of(table: DataFrame) -> DataFrame:
     """The rows with status 'ok' or 'unsupported'. A filter on `kind` reads that kind's folder only."""
-    return _read_outcome(spark, folder, EXTRACTED).select("kind", *RECORD_KEY, *_RESULT_COLUMNS)
+    return table.where(F.col("outcome") == EXTRACTED).select("kind", *RECORD_KEY, *_RESULT_COLUMNS)
 
 
-def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+def quarantine_of(table: DataFrame) -> DataFrame:
     """The failed records, unchanged and fit to be extracted again, with `id`, `status`, type and `message`."""
-    return _read_outcome(spark, folder, QUARANTINE).select(*RECORDS.names, "id", "status", *_FAILURE_COLUMNS)
+    return table.where(F.col("outcome") == QUARANTINE).select(*RECORDS.names, "id", "status", *_FAILURE_COLUMNS)
+
+
+def read_extracted(spark: SparkSession, folder: str) -> DataFrame:
+    return extracted_of(read_routed_table(spark, folder))
+
+
+def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    return quarantine_of(read_routed_table(spark, folder))

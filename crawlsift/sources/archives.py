@@ -2,26 +2,30 @@
 
 `archives` is a DataFrame with one row per file. It either holds the bytes (`file_path`, `content`) or points to them
 (`file_path`, `uri`, `file_size`, as from `list_files`). Files on storage are streamed, so their size does not matter.
-Plain and gzip archives are told apart by content. A damaged file gives its complete records, and a foreign one none.
+Plain and gzip archives are told apart by content. Reading goes on after damage, and whatever gives no records is
+logged: a stretch that is damaged or cut off, and a file that cannot be opened or is no archive.
 """
 
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Callable, Iterable, Iterator
 from io import BytesIO
+from typing import BinaryIO
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from crawlsift import storage
+from crawlsift import failure_log, storage
 from crawlsift.functions.base import column_function
 from crawlsift.functions.headers import header_value, http_header, http_status, parse_headers
 from crawlsift.functions.text import decode_utf8
 from crawlsift.schemas import BOOLEAN, BYTES, LONG, RECORDS, STRING, schema_of
 from crawlsift.sources.folders import list_files, open_file
-from crawlsift.sources.framing import ArchiveReader
+from crawlsift.sources.framing import CUT_OFF, EMPTY, UNREADABLE, ArchiveReader, Frame, Loss
 from crawlsift.sources.http import split_message
 from crawlsift.sources.splits import SPLIT_BYTES, stretches_of
 from crawlsift.sources.tables import stream_options
+from crawlsift.values import OVERSIZE_START, bytes_or_start, oversize_measures, value_limit
 from crawlsift.workers import flat_map
 
 # The record headers that get a column of their own.
@@ -33,25 +37,45 @@ HEADER_COLUMNS = {
     "record_content_type": "Content-Type",
 }
 
-_BLOCKS = schema_of(file_path=STRING, file_offset=LONG, head=BYTES, block_length=LONG, block=BYTES)
-_MESSAGES = schema_of(file_name=STRING, file_offset=LONG, head=BYTES, http_head=BYTES, payload=BYTES)
+# `bytes` is a record's block or payload. A row with a `loss` stands for no record.
+_FRAMES = schema_of(
+    file_path=STRING,
+    file_offset=LONG,
+    loss=STRING,
+    head=BYTES,
+    http_head=BYTES,
+    bytes=BYTES,
+    **{OVERSIZE_START: BYTES},
+    oversize_length=LONG,
+    oversize_md5=STRING,
+)
 _OUTLINE = schema_of(file_path=STRING, head=BYTES, shares_offset=BOOLEAN, packaging=STRING, cut_off=BOOLEAN)
 
+_RowMaker = Callable[[str, Iterable[Frame | Loss]], Iterator[tuple]]
 
-def _read_each(
-    archives: DataFrame, rows_of: Callable[[ArchiveReader], Iterator[tuple]], schema: StructType, split_bytes: int
-) -> DataFrame:
-    """The rows that `rows_of` makes of each archive, or stretch of one, with the file's path in front."""
+
+def _read_each(archives: DataFrame, rows_of: _RowMaker, schema: StructType, split_bytes: int) -> DataFrame:
+    """The rows that `rows_of` makes of the packaging and contents of each archive or stretch, after the file's path."""
     opened: dict = {}
+    limit, log = value_limit(archives.sparkSession), failure_log.write
 
-    def read_held_archive(file_path: str, content: bytes | None) -> Iterator[tuple]:
-        for row in rows_of(ArchiveReader(BytesIO(content or b""))):
+    def read_archive(file_path: str, stream: BinaryIO | None, start: int, stop: float) -> Iterator[tuple]:
+        def logged(item: Frame | Loss) -> Frame | Loss:
+            if isinstance(item, Loss):
+                log(f"No record in {file_path} at byte {item.offset}: {item.reason}")
+            return item
+
+        reader = stream and ArchiveReader(stream, start, stop, limit)
+        packaging, contents = (reader.packaging, reader) if reader else (EMPTY, [Loss(start, UNREADABLE)])
+        for row in rows_of(packaging, map(logged, contents)):
             yield file_path, *row
 
+    def read_held_archive(file_path: str, content: bytes | None) -> Iterator[tuple]:
+        return read_archive(file_path, None if content is None else BytesIO(content), 0, math.inf)
+
     def read_stored_archive(file_path: str, uri: str, start: int, stop: int) -> Iterator[tuple]:
         with open_file(uri, opened) as stream:
-            for row in rows_of(ArchiveReader(stream, start, stop)):
-                yield file_path, *row
+            yield from read_archive(file_path, stream, start, stop)
 
     if "content" in archives.columns:
         return flat_map(archives.select("file_path", "content"), read_held_archive, schema)
@@ -89,27 +113,48 @@ def _with_headers(frames: DataFrame) -> DataFrame:
     return parsed.withColumns({column: named[column] for column in HEADER_COLUMNS})
 
 
+def _scan(archives: DataFrame, split: Callable[[Frame], tuple], split_bytes: int) -> DataFrame:
+    """`_FRAMES` with parsed headers, and the `length` and `md5` of the bytes that `split` finds after an HTTP head."""
+
+    def rows_of(packaging: str, contents: Iterable[Frame | Loss]) -> Iterator[tuple]:
+        for item in contents:
+            if isinstance(item, Loss):
+                yield item.offset, item.reason, None, None, *bytes_or_start(None), *oversize_measures(None)
+            else:
+                http_head, value = split(item)
+                yield item.offset, None, item.head, http_head, *bytes_or_start(value), *oversize_measures(value)
+
+    length, md5 = F.coalesce("oversize_length", F.length("bytes")), F.coalesce("oversize_md5", F.md5("bytes"))
+    frames = _with_headers(_read_each(archives, rows_of, _FRAMES, split_bytes))
+    return frames.withColumns({"length": length, "md5": md5})
+
+
 def scan_blocks(archives: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
-    """Each record as stored: `file_path`, `file_offset`, `block_length`, `block`, `headers` and `HEADER_COLUMNS`.
+    """Each record as stored: its position, `headers`, `HEADER_COLUMNS`, `block_length`, `block_md5` and `block`.
 
-    In a gzip file the offset is that of the member in which the record starts.
+    In a gzip file the offset is that of the member in which the record starts. A block over the limit for values is
+    null, but has its length and MD5.
     """
-    return _with_headers(_read_each(archives, iter, _BLOCKS, split_bytes))
+    block = {"length": "block_length", "md5": "block_md5", "bytes": "block"}
+    records = _scan(archives, lambda frame: (None, frame.block), split_bytes).where(F.col("loss").isNull())
+    return records.select("file_path", "file_offset", "headers", *HEADER_COLUMNS, *block).withColumnsRenamed(block)
 
 
-def scan_records(archives: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
-    """Each record in `schemas.RECORDS`, the form that extraction takes: HTTP messages are split and decoded."""
+def scan_records(archives: DataFrame, split_bytes: int = SPLIT_BYTES, *, keep_losses: bool = False) -> DataFrame:
+    """Each record in `schemas.RECORDS`, the form that extraction takes: HTTP messages are split and decoded.
 
-    def messages(reader: ArchiveReader) -> Iterator[tuple]:
-        for frame in reader:
-            yield frame.offset, frame.head, *split_message(frame.head, frame.block)
-
-    http = _http_columns("http_head")
-    return (
-        _with_headers(_read_each(archives, messages, _MESSAGES, split_bytes))
+    `payload_length` and `payload_md5` follow, and `OVERSIZE_START` for a payload over the limit for values. With
+    `keep_losses`, whatever gives no records is a row too, with only its position and the reason as `loss`.
+    """
+    limit, http = value_limit(archives.sparkSession), _http_columns("http_head")
+    renamed = {"file_path": "file_name", "length": "payload_length", "md5": "payload_md5", "bytes": "payload"}
+    rows = (
+        _scan(archives, lambda frame: split_message(frame.head, frame.block, limit), split_bytes)
         .withColumns({column: http[column] for column in ("http_status", "http_content_type", "http_location")})
-        .select(RECORDS.names)
+        .withColumnsRenamed(renamed)
+        .select(*RECORDS.names, "payload_length", "payload_md5", OVERSIZE_START, "loss")
     )
+    return rows if keep_losses else rows.where(F.col("loss").isNull()).drop("loss")
 
 
 def scan_outline(archives: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
@@ -119,23 +164,31 @@ def scan_outline(archives: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFra
     record before it. Each file, even one without records, gives closing rows with `packaging` and `cut_off`.
     """
 
-    def outline(reader: ArchiveReader) -> Iterator[tuple]:
-        previous_offset = None
-        for frame in reader:
-            yield frame.head, frame.offset == previous_offset, None, None
-            previous_offset = frame.offset
-        yield None, None, reader.packaging, reader.cut_off
+    def outline(packaging: str, contents: Iterable[Frame | Loss]) -> Iterator[tuple]:
+        previous_offset, cut_off = None, False
+        for item in contents:
+            if isinstance(item, Loss):
+                cut_off = item.reason == CUT_OFF
+            else:
+                yield item.head, item.offset == previous_offset, None, None
+                previous_offset = item.offset
+        yield None, None, packaging, cut_off
 
     return _with_headers(_read_each(archives, outline, _OUTLINE, split_bytes))
 
 
-def read_records(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
-    """The records of all archives below `folder`."""
-    return scan_records(list_files(spark, folder), split_bytes)
+def read_records(
+    spark: SparkSession, folder: str, *, skip_hidden: bool = False, keep_losses: bool = False
+) -> DataFrame:
+    """The records of all archives below `folder`. The options are those of `list_files` and `scan_records`."""
+    return scan_records(list_files(spark, folder, skip_hidden=skip_hidden), keep_losses=keep_losses)
 
 
 def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files below `folder`, present and future, as a streaming listing. Files must appear whole, by a rename."""
+    """The files below `folder`, present and future, as a streaming listing.
+
+    Files must appear whole, by a rename. Until then their names may begin with '.' or '_', which Spark passes over.
+    """
     root = storage.qualified(spark, folder)
     files = (
         spark.readStream.format("binaryFile")

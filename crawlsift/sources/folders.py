@@ -6,6 +6,7 @@ listing in one process. Here the listing is a DataFrame, and a file is a row wha
 
 import re
 from collections.abc import Iterator
+from contextlib import AbstractContextManager, nullcontext
 from fnmatch import fnmatchcase
 from functools import reduce
 
@@ -17,10 +18,11 @@ from pyspark.sql import functions as F
 from crawlsift import storage
 from crawlsift.functions.base import total
 from crawlsift.schemas import BYTES, LONG, STRING, schema_of
-from crawlsift.workers import MAX_VALUE_BYTES, flat_map
+from crawlsift.values import OVERSIZE_START, hold, pieces_of, value_limit
+from crawlsift.workers import flat_map
 
 LISTING = schema_of(file_path=STRING, uri=STRING, file_size=LONG)
-_CONTENTS = schema_of(file_path=STRING, file_size=LONG, content=BYTES)
+_CONTENTS = schema_of(file_path=STRING, file_size=LONG, content=BYTES, **{OVERSIZE_START: BYTES}, content_md5=STRING)
 
 TASK_BYTES = 128 << 20
 # Opening a file takes about as long as reading this many bytes.
@@ -42,9 +44,13 @@ def locate(uri: str, opened: dict[str, tuple[FileSystem, str]]) -> tuple[FileSys
     return file_system, f"{root.rstrip('/')}/{path}"
 
 
-def open_file(uri: str, opened: dict[str, tuple[FileSystem, str]]) -> pa.NativeFile:
+def open_file(uri: str, opened: dict[str, tuple[FileSystem, str]]) -> AbstractContextManager[pa.NativeFile | None]:
+    """The open file, or None if it is missing or forbidden. Any other fault may pass, so it is left to a retry."""
     file_system, path = locate(uri, opened)
-    return file_system.open_input_file(path)
+    try:
+        return file_system.open_input_file(path)
+    except (FileNotFoundError, PermissionError):
+        return nullcontext()
 
 
 def _split_pattern(spark: SparkSession, path: str) -> tuple[str, list[str]]:
@@ -56,7 +62,7 @@ def _split_pattern(spark: SparkSession, path: str) -> tuple[str, list[str]]:
     return folder, patterns
 
 
-def _entries_of(folders: DataFrame, pattern: str) -> DataFrame:
+def _entries_of(folders: DataFrame, pattern: str, skip_hidden: bool) -> DataFrame:
     """The entries of the folders whose names match `pattern`. A sub-folder is an entry without a size."""
     opened: dict = {}
 
@@ -67,25 +73,25 @@ def _entries_of(folders: DataFrame, pattern: str) -> DataFrame:
             return
         for entry in file_system.get_file_info(FileSelector(path)):
             name, size = entry.base_name, None if entry.type == FileType.Directory else entry.size or 0
-            if fnmatchcase(name, pattern) and not name.startswith(_HIDDEN_PREFIXES):
+            if fnmatchcase(name, pattern) and not (skip_hidden and name.startswith(_HIDDEN_PREFIXES)):
                 yield f"{relative}/{name}".lstrip("/"), f"{uri}/{name}", size
 
     return flat_map(folders.select("file_path", "uri"), list_folder, LISTING)
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
+def list_files(spark: SparkSession, folder: str, *, skip_hidden: bool = False) -> DataFrame:
     """A snapshot of the files below `folder`: `file_path` relative to it, `uri` and `file_size`.
 
     The path may hold the wildcards `*`, `?` and `[...]`, as in `crawl/2021-*/*.warc.gz`; `file_path` then starts at
-    the first of them. Names that begin with '.' or '_' are hidden, as everywhere in Hadoop. The tree is listed level
-    by level, so that one large branch is shared among tasks too.
+    the first of them. `skip_hidden` leaves out names that begin with '.' or '_', as Hadoop does. The tree is listed
+    level by level, so that one large branch is shared among tasks too.
     """
     start, patterns = _split_pattern(spark, folder)
     root = {"file_path": F.lit(""), "uri": F.lit(storage.qualified(spark, start))}
     folders, count, files = spark.range(1, numPartitions=1).withColumns(root), 1, []
     is_folder = F.col("file_size").isNull()
     while count or patterns:
-        entries = _entries_of(folders, patterns[0] if patterns else "*")
+        entries = _entries_of(folders, patterns[0] if patterns else "*", skip_hidden)
         entries, count = storage.materialize_and_count(entries, "listing", is_folder)
         if patterns and entries.isEmpty():
             raise FileNotFoundError(f"Nothing matches {folder}")
@@ -108,21 +114,26 @@ def deal_out(listing: DataFrame, cost: int) -> DataFrame:
 
 
 def load_files(listing: DataFrame) -> DataFrame:
-    """`file_path`, `file_size` and `content` of the listed files. The content is null if it cannot be read."""
+    """`file_path`, `file_size`, `content` and `content_md5` of the listed files.
+
+    The content is null if the file cannot be opened, or if it is over the limit and has an `OVERSIZE_START` instead.
+    """
     opened: dict = {}
+    limit = value_limit(listing.sparkSession)
 
     def load_file(file_path: str, uri: str, size: int) -> Iterator[tuple]:
-        try:
-            with open_file(uri, opened) as stream:
-                content = stream.read() if stream.size() <= MAX_VALUE_BYTES else None
-        except OSError:
-            content = None
-        yield file_path, size, content
+        with open_file(uri, opened) as stream:
+            if stream and stream.size() > limit:
+                oversize = hold(lambda: pieces_of(stream), limit=0)
+                yield file_path, size, None, oversize.start, oversize.md5
+            else:
+                yield file_path, size, stream and stream.read(), None, None
 
     [cost] = listing.agg(reading_cost("file_size")).first()
-    return flat_map(deal_out(listing.select(LISTING.names), cost), load_file, _CONTENTS)
+    files = flat_map(deal_out(listing.select(LISTING.names), cost), load_file, _CONTENTS)
+    return files.withColumn("content_md5", F.coalesce("content_md5", F.md5("content")))
 
 
-def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file below `folder` as a row of `file_path`, `file_size` and `content`."""
-    return load_files(list_files(spark, folder))
+def read_files(spark: SparkSession, folder: str, *, skip_hidden: bool = False) -> DataFrame:
+    """Every file below `folder` as a row of `load_files`."""
+    return load_files(list_files(spark, folder, skip_hidden=skip_hidden))

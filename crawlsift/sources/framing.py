@@ -2,157 +2,175 @@
 
 import math
 import re
-import zlib
 from collections import deque
 from collections.abc import Iterator
 from typing import BinaryIO, NamedTuple
 
-from crawlsift.workers import MAX_VALUE_BYTES
+from crawlsift.sources.members import Member, StoredFile
+from crawlsift.values import MAX_VALUE_BYTES, PIECE_BYTES, TOO_LARGE, Value, hold
 
 # How an archive is packaged, judged by its first bytes.
 EMPTY, GZIP, PLAIN, OTHER = "empty", "gzip", "plain", "other"
 SIGNATURES = {GZIP: b"\x1f\x8b", PLAIN: b"WARC/"}
 
-READ_BYTES = 4 << 20
-_INFLATE_BYTES = 16 << 10
-_MAX_HEAD_BYTES = 16 << 20
+# Why a file, or a stretch of one, gives no records. A record is `TOO_LARGE` only if its head alone is.
+UNREADABLE, NOT_WARC, CUT_OFF, DAMAGED = "unreadable", "not_warc", "cut_off", "damaged"
+
+_RECORD_LINE = b"\nWARC/"
 _CONTENT_LENGTH = re.compile(rb"\r\ncontent-length:[ \t]*(\d{1,18})[ \t]*\r\n", re.IGNORECASE)
 _LINE_ENDS = re.compile(rb"[\r\n]*")
 
 
 class Frame(NamedTuple):
-    """One complete record. A block too large to be a Spark value is None."""
+    """One complete record."""
 
     offset: int
     head: bytes
-    block_length: int
-    block: bytes | None
+    block: Value
+
+
+class Loss(NamedTuple):
+    """What lies between `offset` and the next record."""
+
+    offset: int
+    reason: str
+
+
+class _Unusable(Exception):
+    """Raised with the offset and the reason of a `Loss`."""
 
 
 class ArchiveReader:
-    """Iterates over the complete records of an archive, holding one at a time.
+    """Iterates over an archive's records, one at a time, and over a `Loss` for each stretch that holds none.
 
+    After damage it goes on at the next sound gzip member, or in a plain file the next line, that starts a record.
     Reading begins at `start`. It ends before the first record at or after `stop` at which another reader could
     begin, and `resume_at` is then that record's offset. If the file ends instead, `cut_off` says whether it did so
     inside a record or a gzip member.
     """
 
-    def __init__(self, stream: BinaryIO, start: int = 0, stop: float = math.inf):
+    def __init__(self, stream: BinaryIO, start: int = 0, stop: float = math.inf, limit: int = MAX_VALUE_BYTES):
         stream.seek(0)
         signature = stream.read(5)
         known = (name for name, prefix in SIGNATURES.items() if signature.startswith(prefix))
         self.packaging = next(known, OTHER if signature else EMPTY)
         self.cut_off = False
         self.resume_at: int | None = None
-        self._stream, self._start, self._stop = stream, start, stop
-        self._pieces = self._inflated() if self.packaging == GZIP else self._stored(READ_BYTES)
-        self._buffer = bytearray()
-        self._read_to = self._member_offset = start
-        self._member_is_fresh = True
-
-    def __iter__(self) -> Iterator[Frame]:
-        is_first = True
-        while self.packaging in SIGNATURES and self._skip_line_ends():
-            offset = self._member_offset if self.packaging == GZIP else self._read_to - len(self._buffer)
-            can_resume = self.packaging == PLAIN or self._member_is_fresh
-            head_end = self._find_head_end()
-            length = _CONTENT_LENGTH.search(self._buffer, 0, head_end + 2) if head_end > 0 else None
-            if length and can_resume and offset >= self._stop:
-                self.resume_at = offset
-                return
-            if length:
-                head, block_length = bytes(self._buffer[:head_end]), int(length[1])
-                self._drop(head_end + 4)
-                block, is_complete = self._take(block_length)
-                self.cut_off |= not is_complete
-                if is_complete:
-                    yield Frame(offset, head, block_length, block)
-            elif is_first and (self._start or not self._buffer.startswith(SIGNATURES[PLAIN])):
-                break
-            elif not self._skip_damage():
-                return
-            is_first = False
-        if self.packaging == GZIP and not self._start:
-            # A gzip file that holds no archive is still read to its end, to learn whether it is cut off.
-            deque(self._pieces, maxlen=0)
-
-    def _stored(self, piece_bytes: int) -> Iterator[memoryview]:
-        self._stream.seek(self._start)
-        while chunk := memoryview(self._stream.read(READ_BYTES)):
-            for position in range(0, len(chunk), piece_bytes):
-                piece = chunk[position : position + piece_bytes]
-                self._read_to += len(piece)
-                yield piece
-
-    def _inflated(self) -> Iterator[bytes]:
-        """The content of one gzip member after another, as far as it inflates."""
-        inflater = None
-        for compressed in self._stored(_INFLATE_BYTES):
-            while compressed:
-                if inflater is None:
-                    inflater = zlib.decompressobj(wbits=31)
-                    self._member_offset, self._member_is_fresh = self._read_to - len(compressed), True
-                before = inflater.copy()
-                try:
-                    yield inflater.decompress(compressed)
-                except zlib.error:
-                    yield _inflate_up_to_damage(before, compressed)
+        self._stream, self._file, self._stop, self._limit = stream, StoredFile(stream), stop, limit
+        # The buffer begins `_used` bytes into the content of the gzip member, or the plain bytes, at `_origin`.
+        self._buffer, self._origin, self._used, self._next_member = bytearray(), start, 0, start
+        self._pieces = self._file.pieces(start, PIECE_BYTES) if self.packaging == PLAIN else iter(())
+
+    def __iter__(self) -> Iterator[Frame | Loss]:
+        if self.packaging == OTHER:
+            yield Loss(0, NOT_WARC)
+        is_skipping = False
+        while True:
+            offset = None
+            try:
+                self._skip_line_ends()
+                offset, into_member = self._place()
+                head, block_length = self._take_head(offset)
+                if offset >= self._stop and not into_member:
+                    self.resume_at = offset
                     return
-                compressed, inflater = (inflater.unused_data, None) if inflater.eof else (b"", inflater)
-        self.cut_off |= inflater is not None
+                yield Frame(offset, head, self._take_block(block_length))
+                is_skipping = False
+            except _Unusable as unusable:
+                loss = Loss(*unusable.args)
+                if not is_skipping:
+                    yield loss
+                is_skipping = True
+                self._skip_from(loss.offset)
+            except EOFError:
+                self.cut_off |= offset is not None
+                if self.cut_off:
+                    yield Loss(self._origin if offset is None else offset, CUT_OFF)
+                return
 
-    def _fill(self) -> bool:
-        piece = next(self._pieces, None)
-        self._buffer += piece or b""
-        return piece is not None
+    def _place(self) -> tuple[int, int]:
+        """Where a reader has to start, and how much content it has to pass over, to arrive at the buffer."""
+        return (self._origin, self._used) if self.packaging == GZIP else (self._origin + self._used, 0)
+
+    def _fill(self) -> None:
+        """Append the next piece of content. Raises EOFError if there is none."""
+        while (piece := next(self._pieces, None)) is None:
+            first_byte = self.packaging == GZIP and self._file.read(self._next_member, 1)
+            if not first_byte:
+                raise EOFError
+            if first_byte in b"\r\n":
+                self._next_member += 1
+                continue
+            member = Member(self._file, self._next_member)
+            self._pieces, self._next_member, self.cut_off = member.content, member.end, member.is_cut_off
+            self._origin, self._used = member.offset, -len(self._buffer)
+            if member.is_broken:
+                raise _Unusable(member.offset, DAMAGED)
+        self._buffer += piece
 
     def _drop(self, count: int) -> None:
         del self._buffer[:count]
-        self._member_is_fresh = False
-
-    def _skip_line_ends(self) -> bool:
-        while True:
-            del self._buffer[: _LINE_ENDS.match(self._buffer).end()]
-            if self._buffer or not self._fill():
-                return bool(self._buffer)
-
-    def _find_head_end(self) -> int:
-        """Where the head at the start of the buffer ends; -1 if there is no whole head."""
-        while SIGNATURES[PLAIN].startswith(self._buffer[:5]):
-            end = self._buffer.find(b"\r\n\r\n", 0, _MAX_HEAD_BYTES)
-            if end >= 0 or len(self._buffer) > _MAX_HEAD_BYTES:
-                return end
-            if not self._fill():
-                self.cut_off = True
-                break
-        return -1
-
-    def _take(self, length: int) -> tuple[bytes | None, bool]:
-        parts, missing = [], length
-        while missing and (self._buffer or self._fill()):
-            count = min(missing, len(self._buffer))
-            if length <= MAX_VALUE_BYTES:
-                parts.append(self._buffer[:count])
-            self._drop(count)
-            missing -= count
-        return b"".join(parts) if length <= MAX_VALUE_BYTES else None, not missing
-
-    def _skip_damage(self) -> bool:
-        """Move on to the next line that looks like the start of a record."""
-        while (found := self._buffer.find(b"\nWARC/")) < 0:
-            self._drop(max(0, len(self._buffer) - 5))
-            if not self._fill():
-                return False
-        self._drop(found + 1)
-        return True
-
-
-def _inflate_up_to_damage(inflater, compressed: bytes) -> bytes:
-    """A call that fails returns nothing, so the bytes are fed singly to keep all that precedes the damage."""
-    content = bytearray()
-    try:
-        for position in range(len(compressed)):
-            content += inflater.decompress(compressed[position : position + 1])
-    except zlib.error:
-        pass
-    return bytes(content)
+        self._used += count
+
+    def _skip_line_ends(self) -> None:
+        self._drop(_LINE_ENDS.match(self._buffer).end())
+        while not self._buffer:
+            self._fill()
+            self._drop(_LINE_ENDS.match(self._buffer).end())
+
+    def _take_head(self, offset: int) -> tuple[bytes, int]:
+        """The head at the start of the buffer, and the length of its block."""
+        searched = 0
+        while (end := self._buffer.find(b"\r\n\r\n", searched)) < 0:
+            self._check_head(offset, searched, len(self._buffer))
+            searched = max(len(self._buffer) - len(_RECORD_LINE), 0)
+            self._fill()
+        self._check_head(offset, searched, end)
+        length = _CONTENT_LENGTH.search(self._buffer, 0, end + 2)
+        if not length:
+            raise _Unusable(offset, DAMAGED)
+        head, block_length = bytes(self._buffer[:end]), int(length[1])
+        self._drop(end + 4)
+        return head, block_length
+
+    def _check_head(self, offset: int, start: int, end: int) -> None:
+        if not SIGNATURES[PLAIN].startswith(self._buffer[:5]) or self._buffer.find(_RECORD_LINE, start, end) >= 0:
+            raise _Unusable(offset, DAMAGED)
+        if end > self._limit:
+            raise _Unusable(offset, TOO_LARGE)
+
+    def _take(self, length: int) -> Iterator[bytes]:
+        while length:
+            if not self._buffer:
+                self._fill()
+            piece = self._buffer[:length]
+            self._drop(len(piece))
+            length -= len(piece)
+            yield piece
+
+    def _take_block(self, length: int) -> Value:
+        if length <= self._limit:
+            return b"".join(self._take(length))
+        start, passed_over = self._place()
+
+        def read_again() -> Iterator[bytes]:
+            reader = ArchiveReader(self._stream, start)
+            deque(reader._take(passed_over), maxlen=0)
+            return reader._take(length)
+
+        return hold(lambda: self._take(length), limit=0)._replace(pieces=read_again)
+
+    def _skip_from(self, offset: int) -> None:
+        """Move on to the first gzip member after `offset`, or to the next line that looks like a record's first."""
+        if self.packaging == GZIP:
+            self._buffer, self._pieces = bytearray(), iter(())
+            if self._origin > offset:
+                self._next_member = self._origin
+            return
+        try:
+            while (found := self._buffer.find(_RECORD_LINE)) < 0:
+                self._drop(max(len(self._buffer) - len(_RECORD_LINE), 0))
+                self._fill()
+            self._drop(found + 1)
+        except EOFError:
+            self._drop(len(self._buffer))

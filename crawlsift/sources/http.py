@@ -1,57 +1,59 @@
 """The payload inside an archived HTTP message (RFC 9112)."""
 
 import re
-from gzip import GzipFile
-from io import BytesIO
+from collections.abc import Iterator
+from functools import partial
+from itertools import takewhile
+from typing import BinaryIO
 
 from crawlsift.formats.base import DamagedDocument, attempt
-from crawlsift.workers import MAX_VALUE_BYTES
+from crawlsift.values import PIECE_BYTES, Oversize, Value, gunzip, hold, open_value, pieces_of
 
 _RECORD_TYPE = re.compile(rb"\r\ncontent-type:[ \t]*(application/http)?", re.IGNORECASE)
-_EMPTY_LINE = re.compile(rb"\n\r?\n")
 _CHUNKED = re.compile(rb"\ntransfer-encoding:[^\n]*\bchunked\b", re.IGNORECASE)
 _GZIPPED = re.compile(rb"\ncontent-encoding:[^\n]*\bgzip\b", re.IGNORECASE)
 _CHUNK_SIZE = re.compile(rb"([0-9a-fA-F]+)[ \t]*(?:;[^\n]*|\r?)\n")
-_LINE_END = re.compile(rb"\r?\n")
-
-
-def gunzip(compressed: bytes) -> bytes:
-    parts, size = [], 0
-    with GzipFile(fileobj=BytesIO(compressed)) as stream:
-        while part := stream.read(1 << 18):
-            parts.append(part)
-            size += len(part)
-            if size > MAX_VALUE_BYTES:
-                raise DamagedDocument(f"the content inflates to more than {MAX_VALUE_BYTES} bytes")
-    return b"".join(parts)
-
-
-def _unchunk(body: bytes) -> bytes:
-    chunks, position = [], 0
-    while announced := _CHUNK_SIZE.match(body, position):
-        start, end = announced.end(), announced.end() + int(announced[1], 16)
-        if start == end:
-            return b"".join(chunks)
-        if not (line_end := _LINE_END.match(body, min(end, len(body)))):
+_LINE_ENDS = (b"\r\n", b"\n")
+
+
+def _unchunk(body: Value) -> Iterator[bytes]:
+    stream = open_value(body)
+    while announced := _CHUNK_SIZE.fullmatch(stream.readline(PIECE_BYTES)):
+        missing = int(announced[1], 16)
+        if not missing:
+            return
+        while piece := stream.read(min(missing, PIECE_BYTES)):
+            missing -= len(piece)
+            yield piece
+        if stream.readline(2) not in _LINE_ENDS:
             break
-        chunks.append(body[start:end])
-        position = line_end.end()
     raise DamagedDocument("the chunks are incomplete")
 
 
-def split_message(record_head: bytes, block: bytes | None) -> tuple[bytes | None, bytes | None]:
+def _open_message(block: Value, limit: int) -> tuple[Value, BinaryIO]:
+    """The lines before the first empty one, and a stream of what follows it."""
+    stream = open_value(block)
+    return hold(lambda: takewhile(lambda line: line not in _LINE_ENDS, stream), limit), stream
+
+
+def split_message(record_head: bytes, block: Value, limit: int) -> tuple[bytes | None, Value | None]:
     """A record's HTTP head, if it holds an HTTP message, and its payload, if it has a block.
 
-    Chunking and gzip are undone where the head declares them. Crawlers often keep the declaration of an encoding
-    that they have already undone, so a step that fails leaves the bytes as they are.
+    Chunking and gzip are undone where the head declares them, also if the result is over `limit`. Crawlers often keep
+    the declaration of an encoding that they have already undone, so a step that fails leaves the bytes as they are.
     """
     declared = _RECORD_TYPE.search(record_head)
     if not (block and declared and declared[1]):
         return None, block or None
-    gap = _LINE_END.match(block) or _EMPTY_LINE.search(block)
-    head, payload = (block[: gap.start()], block[gap.end() :]) if gap else (block, b"")
+    head, body = _open_message(block, limit)
+    if isinstance(head, Oversize):
+        return None, block
+    if isinstance(block, Oversize):
+        payload = hold(lambda: pieces_of(_open_message(block, limit)[1]), limit)
+    else:
+        payload = body.read()
     for declaration, undo in ((_CHUNKED, _unchunk), (_GZIPPED, gunzip)):
         if declaration.search(head):
-            undone, failure = attempt(undo, payload)
+            undone, failure = attempt(hold, partial(undo, payload), limit)
             payload = payload if failure else undone
     return head, payload

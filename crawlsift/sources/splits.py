@@ -6,6 +6,7 @@ chain from the start of the file arrives at it, and a stretch without a good gue
 hold exactly the records that a single reader would find.
 """
 
+from collections import deque
 from collections.abc import Iterator
 from typing import BinaryIO
 
@@ -15,7 +16,9 @@ from pyspark.sql import functions as F
 from crawlsift import storage
 from crawlsift.schemas import LONG, STRING, schema_of
 from crawlsift.sources.folders import LISTING, deal_out, open_file, reading_cost
-from crawlsift.sources.framing import GZIP, PLAIN, READ_BYTES, ArchiveReader
+from crawlsift.sources.framing import GZIP, PLAIN, SIGNATURES, ArchiveReader, Frame
+from crawlsift.sources.members import MEMBER_START, StoredFile, is_compressed_whole
+from crawlsift.values import value_limit
 from crawlsift.workers import flat_map
 
 # Cutting costs a second reading. Crawlers close their archives at about 1 GB, and those are read in one piece.
@@ -24,47 +27,52 @@ SPLIT_BYTES = 2 << 30
 _SMALLEST_SHARE_BYTES = 32 << 20
 
 # How a gzip member and a record begin.
-_STARTS = {GZIP: b"\x1f\x8b\x08", PLAIN: b"WARC/"}
+_STARTS = {GZIP: MEMBER_START, PLAIN: SIGNATURES[PLAIN]}
 
 _HOPS = schema_of(file_path=STRING, uri=STRING, file_size=LONG, start=LONG, stop=LONG)
 STRETCHES = schema_of(file_path=STRING, uri=STRING, start=LONG, stop=LONG)
 
 
-def _leads_to(stream: BinaryIO, size: int, start: int, stop: int) -> int | None:
-    """Where the next stretch begins if one begins at `start` and reaches `stop`; None if no record is there."""
-    reader = ArchiveReader(stream, start, stop)
-    records = sum(1 for _ in reader)
-    return reader.resume_at or (size if records or not start else None)
+def _guesses(stream: BinaryIO, start: int, stop: int) -> Iterator[int]:
+    """The positions in a range at which a gzip member or a plain record seems to begin."""
+    file, signature = StoredFile(stream), _STARTS.get(ArchiveReader(stream).packaging)
+    while signature and (start := file.find(signature, start)) < stop:
+        yield start
+        start += 1
 
 
-def _signature_positions(stream: BinaryIO, start: int, stop: int) -> Iterator[int]:
-    signature = _STARTS.get(ArchiveReader(stream).packaging)
-    for position in range(start, stop, READ_BYTES) if signature else ():
-        stream.seek(position)
-        chunk, found = stream.read(min(READ_BYTES, stop - position) + len(signature) - 1), -1
-        while (found := chunk.find(signature, found + 1)) >= 0:
-            yield position + found
+def _can_be_cut(stream: BinaryIO | None) -> bool:
+    return stream is not None and not is_compressed_whole(StoredFile(stream))
 
 
 def _cut(large: DataFrame, split_bytes: int, cost: int) -> DataFrame:
     opened: dict = {}
+    limit = value_limit(large.sparkSession)
 
     def guess_hop(file_path: str, uri: str, size: int, boundary: int) -> Iterator[tuple]:
         with open_file(uri, opened) as stream:
-            guesses = _signature_positions(stream, boundary, min(size, boundary + split_bytes)) if boundary else [0]
-            for start in guesses:
-                if stop := _leads_to(stream, size, start, boundary + split_bytes):
-                    yield file_path, uri, size, start, stop
+            if not _can_be_cut(stream):
+                yield file_path, uri, size, 0, size
+                return
+            for start in _guesses(stream, boundary, min(size, boundary + split_bytes)) if boundary else [0]:
+                reader = ArchiveReader(stream, start, boundary + split_bytes, limit)
+                found = iter(reader)
+                if not start or isinstance(next(found, None), Frame):
+                    deque(found, maxlen=0)
+                    yield file_path, uri, size, start, reader.resume_at or size
                     return
 
     def follow_hops(file_path: str, uri: str, size: int, hops: list[dict]) -> Iterator[tuple]:
         guessed, start = {hop["start"]: hop["stop"] for hop in hops}, 0
         with open_file(uri, opened) as stream:
             while start < size:
-                boundary = (start // split_bytes + 1) * split_bytes
-                stop = guessed.get(start) or _leads_to(stream, size, start, boundary) or size
-                yield file_path, uri, start, stop
-                start = stop
+                stop = guessed.get(start)
+                if stream and not stop:
+                    reader = ArchiveReader(stream, start, (start // split_bytes + 1) * split_bytes, limit)
+                    deque(reader, maxlen=0)
+                    stop = reader.resume_at
+                yield file_path, uri, start, stop or size
+                start = stop or size
 
     boundaries = F.sequence(F.lit(0).cast(LONG), F.col("file_size") - 1, F.lit(split_bytes).cast(LONG))
     ranges = large.select(*LISTING.names, F.explode(boundaries).alias("boundary"))

@@ -1,19 +1,16 @@
 """The input tables, kept as Parquet under one folder, as batches or as streams."""
 
-from urllib.parse import unquote
-
-import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlsift import schemas
-from crawlsift.sources.folders import open_file
 
 TABLES = {
     "warc_records": schemas.RECORDS,
     "archive_files": schemas.FILES,
     "loose_files": schemas.FILES,
+    "typeset_files": schemas.FILES,
+    "inbox_files": schemas.FILES,
     "file_changes": schemas.FILE_CHANGES,
     "text_store": schemas.STORED_TEXTS,
     "store_puts": schemas.PUTS,
@@ -22,10 +19,11 @@ TABLES = {
     "pages": schemas.PAGES,
 }
 
+# Set to "true" for tables with fewer row groups than there are cores. Rows are then shuffled before they are parsed.
+SPREAD_SETTING = "spark.crawlsift.spreadInput"
+
 # A micro-batch takes this much new input for each core, which bounds the work that a restart repeats.
 _TRIGGER_BYTES_PER_CORE = 1 << 30
-# By default Spark cuts no file into smaller pieces than this.
-_SMALLEST_SPLIT_BYTES = 4 << 20
 
 
 def table_path(folder: str, name: str) -> str:
@@ -42,37 +40,16 @@ def read_for_parsing(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spread(read_table(spark, folder, name))
 
 
-def _pieces(uri: str) -> int:
-    """How many tasks can share a Parquet file: a row group is never divided."""
-    try:
-        with open_file(unquote(uri), {}) as stream:
-            return min(pq.read_metadata(stream).num_row_groups, stream.size() // _SMALLEST_SPLIT_BYTES + 1)
-    except (OSError, pa.ArrowException):
-        return 1
-
-
-def _leaves_cores_idle(scan: DataFrame) -> bool:
-    """Whether a scan occupies half of the cores at most. Footers are read only until that is settled."""
-    files = scan.inputFiles()
-    spare = scan.sparkSession.sparkContext.defaultParallelism // 2 - len(files)
-    for uri in files:
-        if spare < 0:
-            break
-        spare -= _pieces(uri) - 1
-    return spare >= 0
-
-
-def _deal_rows(scan: DataFrame) -> DataFrame:
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal out the rows of a Parquet scan over all cores if `SPREAD_SETTING` asks for that."""
+    spark = scan.sparkSession
+    if spark.conf.get(SPREAD_SETTING, "false").lower() != "true":
+        return scan
     # A plain `repartition` would first sort the rows, so that a repeated task deals them out alike.
-    cores = scan.sparkSession.sparkContext.defaultParallelism
+    cores = spark.sparkContext.defaultParallelism
     return scan.repartitionById(cores, (F.col("_metadata.row_index") % cores).cast("int"))
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal out the rows of a Parquet scan over all cores. An input that can occupy them is never shuffled."""
-    return _deal_rows(scan) if _leaves_cores_idle(scan) else scan
-
-
 def stream_options(spark: SparkSession) -> dict[str, object]:
     """Options of a streaming file source. Left to itself, it skips files a week older than the newest it has seen."""
     return {
@@ -89,6 +66,5 @@ def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def stream_for_parsing(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """`stream_table` for work that is bound by the processor, judged by the files present at the start."""
-    stream = stream_table(spark, folder, name)
-    return _deal_rows(stream) if _leaves_cores_idle(read_table(spark, folder, name)) else stream
+    """`stream_table` for work that is bound by the processor."""
+    return spread(stream_table(spark, folder, name))

@@ -9,7 +9,6 @@ from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from functools import cache
 
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +35,11 @@ def require_absent(spark: SparkSession, *paths: str) -> None:
             raise FileExistsError(f"The output folder {path} already exists")
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, location = hadoop.locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def total_bytes(spark: SparkSession, path: str) -> int:
     file_system, location = hadoop.locate(spark, path)
     return file_system.getContentSummary(location).getLength()
@@ -58,10 +62,8 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 @cache
-def _local_scratch_root(context: SparkContext) -> str:
-    """A temporary folder for a local session that names none, removed when the process ends."""
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
-        raise RuntimeError(f"Set {SCRATCH_SETTING} to a folder that every executor can reach")
+def _local_scratch_root() -> str:
+    """A temporary folder that is removed when the process ends."""
     root = tempfile.mkdtemp(prefix="crawlsift-")
     atexit.register(shutil.rmtree, root, ignore_errors=True)
     return f"file:{root}"
@@ -74,8 +76,10 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     cannot see each other's disks.
     """
     context = spark.sparkContext
-    root = spark.conf.get(SCRATCH_SETTING, None) or context.getCheckpointDir() or _local_scratch_root(context)
-    return _new_path(root, label)
+    root = spark.conf.get(SCRATCH_SETTING, None) or context.getCheckpointDir()
+    if not root and not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError(f"Set {SCRATCH_SETTING} to a folder that every executor can reach")
+    return _new_path(root or _local_scratch_root(), label)
 
 
 def _new_path(parent: str, label: str) -> str:

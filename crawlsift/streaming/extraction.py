@@ -1,24 +1,28 @@
-"""Continuous extraction into Parquet tables.
+"""Continuous extraction into Parquet tables, in which every row appears exactly once, across restarts too."""
 
-Spark's file sink lists the files of each finished micro-batch in a log, so readers of a table's root see every row
-exactly once, across restarts too.
-"""
+import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from crawlsift.operators.records import DROP, drop_system_records, extract_records
-from crawlsift.operators.skew import thin_out_copies
+from crawlsift import failure_log, storage
+from crawlsift.operators.records import drop_system_records, extract_records, extract_validated, validate_records
+from crawlsift.operators.sieves import fits_broadcast, sieve
 from crawlsift.schemas import LONG, RECORD_KEY, STRING, schema_of
-from crawlsift.sinks.routed_table import PARTITIONS, read_extracted, read_quarantine, routed_rows
+from crawlsift.sinks.keyed_table import KeyedTable
+from crawlsift.sinks.routed_table import PARTITIONS, extracted_of, quarantine_of, read_routed_table, routed_rows
 from crawlsift.sources.archives import scan_records
 from crawlsift.streaming.base import StreamingJob
 
+_KEY = list(RECORD_KEY)
+
 
 class ArchiveExtraction(StreamingJob):
     """Extracts archives as they land, such as from `watch_folder`, into a table with one folder per kind.
 
-    Parse errors go to others with their `error_text`. Malformed records are left out. The job holds no state.
+    Errors go to others with their `error_text`. Malformed records are logged and left out. The job holds no state;
+    Spark's file sink lists the files of each finished micro-batch.
     """
 
     _SCHEMA = schema_of(
@@ -36,28 +40,60 @@ class ArchiveExtraction(StreamingJob):
         return self.spark.read.schema(self._SCHEMA).parquet(self.table_folder)
 
     def _writer(self, archives: DataFrame) -> DataStreamWriter:
-        extracted = extract_records(scan_records(archives), malformed=DROP)
+        line = F.format_string("Malformed record in %s at byte %d: %s", *RECORD_KEY, "reason")
+        is_malformed = failure_log.log_in_passing(F.when(F.col("reason").isNotNull(), line))
+        extracted = extract_validated(validate_records(scan_records(archives)).where(~is_malformed))
         rows = extracted.withColumnRenamed("file_name", "file_path").select(self._SCHEMA.names)
         return rows.writeStream.format("parquet").partitionBy("kind").option("path", self.table_folder)
 
 
+def _each_once(records: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The records that are new, each once. While the list of repeats fits a broadcast, only those are shuffled."""
+    is_new, is_repeated = F.col("is_new"), F.col("count") > 1
+    repeats = deliveries.where(is_repeated | ~is_new)
+    if not fits_broadcast(repeats):
+        return records.dropDuplicates(_KEY).join(deliveries.where(is_new), _KEY, "left_semi")
+    single = records.join(F.broadcast(repeats), _KEY, "left_anti")
+    return single.union(records.join(F.broadcast(repeats.where(is_new)), _KEY, "left_semi").dropDuplicates(_KEY))
+
+
 class RecordExtraction(StreamingJob):
-    """Extracts a feed of records that may deliver a record again at any time into a `sinks.routed_table`.
+    """Extracts a feed that may deliver a record again at any time, into a `sinks.routed_table` per micro-batch.
 
-    The state is the archive name and offset of every record seen.
+    Repeats are found by archive name and offset, in a table of those seen so far. A folder counts once its keys are
+    committed there. A micro-batch that is replayed before that writes another; replayed later, it finds nothing new.
     """
 
-    has_growing_state = True
+    _SEEN = schema_of(file_name=STRING, file_offset=LONG, batch=STRING)
 
     def result(self) -> DataFrame:
         """Each distinct record with status 'ok' or 'unsupported'."""
-        return read_extracted(self.spark, self.table_folder)
+        return extracted_of(self._finished_batches())
 
     def quarantine(self) -> DataFrame:
         """Each distinct record that failed."""
-        return read_quarantine(self.spark, self.table_folder)
+        return quarantine_of(self._finished_batches())
+
+    def _seen(self, spark: SparkSession) -> KeyedTable:
+        return KeyedTable(spark, f"{self.folder}/seen", self._SEEN, _KEY)
+
+    def _finished_batches(self) -> DataFrame:
+        storage.make_folder(self.spark, self.table_folder)
+        # The broadcast holds one name for each micro-batch.
+        finished = F.broadcast(self._seen(self.spark).read().select("batch").distinct())
+        return read_routed_table(self.spark, self.table_folder, batch=STRING).join(finished, "batch", "left_semi")
 
     def _writer(self, records: DataFrame) -> DataStreamWriter:
-        unseen = thin_out_copies(drop_system_records(records), RECORD_KEY).dropDuplicates(list(RECORD_KEY))
-        rows = routed_rows(extract_records(unseen))
-        return rows.writeStream.format("parquet").partitionBy(*PARTITIONS).option("path", self.table_folder)
+        return drop_system_records(records).writeStream.foreachBatch(self._write_batch)
+
+    def _write_batch(self, records: DataFrame, number: int) -> None:
+        seen, batch = self._seen(records.sparkSession), f"{number}-{uuid.uuid4().hex}"
+        with storage.temporary_folder(self.spark, "deliveries") as work:
+            counts, distinct = storage.materialize_and_count(records.groupBy(_KEY).count(), "counts", within=work)
+            dated = counts.join(sieve(seen.read(), counts, _KEY, distinct), _KEY, "left")
+            dated = dated.select(*counts.columns, F.col("batch").isNull().alias("is_new"))
+            deliveries, new = storage.materialize_and_count(dated, "deliveries", F.col("is_new"), work)
+            if new:
+                rows = routed_rows(extract_records(_each_once(records, deliveries)))
+                rows.write.partitionBy(*PARTITIONS).parquet(f"{self.table_folder}/batch={batch}")
+                seen.upsert(deliveries.where("is_new").withColumn("batch", F.lit(batch)))

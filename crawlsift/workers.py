@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
-# Spark and Arrow address a value with 32 bits. Anything that inflates beyond this is reported, not read.
-MAX_VALUE_BYTES = 1 << 30
-
 _BATCH_BYTES = 16 << 20
 _BATCH_ROWS = 4096
 

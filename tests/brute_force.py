@@ -15,7 +15,6 @@ from tests import plain
 
 SYSTEM_TYPES = ("application/warc-fields", "text/dns")
 KIND_OF = dict.fromkeys([media.HTML, media.XHTML, media.XML, media.RSS], "html") | {media.PLAIN: "plaintext"}
-CHARSETS = ("utf-8", "iso-8859-1", "windows-1251", "windows-1252", "windows-1257", "koi8-r")
 PROMOTED = {
     "warc_type": "WARC-Type",
     "record_id": "WARC-Record-ID",
@@ -159,6 +158,23 @@ class BruteForce:
     def file_text_job(self):
         return [(row.file_path, plain.file_text(row.content)) for row, _ in self.files]
 
+    def mail_part_text(self):
+        files = self.table("loose_files") + self.table("inbox_files")
+        return [(row.file_path, n, *part) for row in files for n, part in enumerate(plain.mail_parts(row.content), 1)]
+
+    def charset_text_job(self):
+        def text(payload, declared=None, raw_types=(media.PLAIN,)):
+            recoded = plain.in_utf8(payload, declared)
+            if recoded != payload:
+                return recoded.decode() if plain.sniff(payload) in raw_types else plain.html_text(recoded.decode())
+
+        for row in extracted(self.archived):
+            if row.status != "malformed":
+                yield row.kind, row.id, text(row.payload, row.http[1], (media.PLAIN, media.HTML)) or row.content
+        for row in self.table("loose_files"):
+            content = text(row.content) or plain.file_text(row.content)
+            yield "files", row.file_path, content if len(content) <= 100_000 else "FAILED"
+
     def file_type_filter(self):
         return [
             (row.file_path, found.content_type, plain.file_text(row.content))
@@ -264,7 +280,7 @@ class BruteForce:
                     (label(row.payload[:1024].decode("latin-1")), "page"),
                     ("utf-8", "default"),
                 ]
-                charset, source = next(option for option in options if option[0] in CHARSETS)
+                charset, source = next(option for option in options if option[0] in plain.CHARSETS)
                 yield *place(row), charset, source, row.payload.removeprefix(plain.BOM).decode(charset, "replace")
 
     def html_folder_text_job(self):

@@ -1,4 +1,5 @@
 import os
+from collections.abc import Callable
 from pathlib import Path
 
 import pytest
@@ -58,9 +59,26 @@ def settings(spark):
     before = {}
 
     def set_option(name: str, value: object) -> None:
-        before.setdefault(name, spark.conf.get(name))
+        before.setdefault(name, spark.conf.get(name, None))
         spark.conf.set(name, str(value))
 
     yield set_option
     for name, value in before.items():
-        spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+@pytest.fixture
+def logged_failures(monkeypatch, tmp_path_factory) -> Callable[[], list[str]]:
+    """Sends the executors' log of failures to a file, and gives its sorted lines."""
+    path = tmp_path_factory.mktemp("log") / "failures"
+    path.touch()
+
+    def write(line: str) -> None:
+        with path.open("a", encoding="utf-8") as log:
+            log.write(f"{line}\n")
+
+    monkeypatch.setattr("crawlsift.failure_log.write", write)
+    return lambda: sorted(path.read_text(encoding="utf-8").splitlines())

@@ -4,6 +4,8 @@ Binary document formats go through the library's own helpers here. `test_formats
 with known text.
 """
 
+import codecs
+import email.policy
 import gzip
 import re
 import zipfile
@@ -13,11 +15,13 @@ from datetime import datetime
 from html.entities import html5
 from io import BytesIO
 from typing import NamedTuple
+from xml.parsers import expat
 
 from crawlsift import media
-from crawlsift.formats import compound, packages, pdf, rtf, xml
+from crawlsift.formats import compound, packages, pdf, rtf
 
 BOM = b"\xef\xbb\xbf"
+CHARSETS = ("utf-8", "iso-8859-1", "windows-1251", "windows-1252", "windows-1257", "koi8-r")
 BLOCKS = "p|div|br|li|ul|ol|h[1-6]|article|nav|footer|header|section|table|tr|td|th|body|html"
 MAGIC = [
     (b"%PDF-", media.PDF),
@@ -29,10 +33,33 @@ MAGIC = [
     (bytes.fromhex("D0CF11E0"), media.COMPOUND),
     (bytes.fromhex("1F8B08"), media.GZIP),
 ]
+
+
+def _xml(payload: bytes) -> dict:
+    declared, pieces, parser = re.match(rb"[^>]*encoding=.([\w.-]+)", payload), [], expat.ParserCreate()
+    parser.CharacterDataHandler = pieces.append
+    parser.StartElementHandler = parser.EndElementHandler = lambda *_: pieces.append(" ")
+    try:
+        parser.Parse(payload.removeprefix(BOM).decode(declared[1].decode() if declared else "utf-8"), True)
+    except (expat.ExpatError, LookupError, ValueError):
+        return {"cause": "not well-formed"}
+    return {"parts": ["".join(pieces)]}
+
+
+def _pdf(payload: bytes) -> dict:
+    def text(operator: str, numbers: list, strings: list) -> str:
+        gaps = [" " * (operator == "TJ" and number is not None and number <= -200) for number in numbers]
+        shown = "".join(string or gap for string, gap in zip(strings, gaps))
+        return "\n" * (operator in ("BT", "Td", "TD", "Tm", "T*", "'", '"')) + shown
+
+    pages, cause = pdf.parse_pdf(payload)
+    return {"cause": cause} if cause else {"parts": ["".join(text(*step) for step in steps) for steps in pages]}
+
+
 HELPERS = {
-    media.XML: xml.parse_xml,
-    media.RSS: xml.parse_xml,
-    media.PDF: pdf.parse_pdf,
+    media.XML: _xml,
+    media.RSS: _xml,
+    media.PDF: _pdf,
     media.RTF: rtf.parse_rtf,
     media.ZIP: packages.parse_package,
     media.COMPOUND: compound.parse_compound,
@@ -153,6 +180,48 @@ def file_text(payload: bytes | None) -> str:
     return "FAILED" if text is None or len(text) > 100_000 else text
 
 
+def in_utf8(payload: bytes | None, http_content_type: str | None = None) -> bytes | None:
+    """A page or plain text recoded from its declared charset or Windows-1252, unless it is UTF-8 already."""
+    media_type, start = sniff(payload), (payload or b"")[:1024].decode("latin-1")
+    if media_type not in (media.PLAIN, media.HTML, media.XHTML) or payload.startswith(BOM):
+        return payload
+    try:
+        codecs.getincrementaldecoder("utf-8")().decode(payload)
+        return payload
+    except UnicodeDecodeError:
+        label = "charset=[\"']?([a-z0-9-]*)"
+    found = [
+        media_type == media.XHTML and re.match(r"[^>]*encoding=.([\w-]*)", start.lower()),
+        media_type != media.PLAIN and re.search(label, start.lower()),
+        re.search(label, (http_content_type or "").lower()),
+    ]
+    return payload.decode(next((it[1] for it in found if it and it[1] in CHARSETS), "windows-1252"), "replace").encode()
+
+
+def mail_parts(content: bytes | None) -> Iterator[tuple]:
+    """Name, type, status and text of each leaf of a mail, as the standard library takes it apart."""
+    head = re.match(rb"(?:[!-9;-~]+:.*\n(?:[ \t].*\n)*)+\r?\n", content or b"")
+    message = email.message_from_bytes(content if head else b"", policy=email.policy.default)
+    if "From" not in message or not any(name in message for name in ("Date", "Subject", "MIME-Version")):
+        return
+    walked = list(message.walk())
+    boundaries = "|".join(re.escape(part.get_boundary()) for part in walked if part.get_boundary()).encode()
+    closers = re.findall(rb"(?m)^--(?:%s)(--)?[ \t\r]*$" % boundaries, content) if boundaries else []
+    for part in walked:
+        declared, payload = part.get_content_type(), part.get_payload(decode=True)
+        name = part["Content-Disposition"].params.get("filename") if "Content-Disposition" in part else None
+        if part.is_multipart() or declared.startswith("multipart/"):
+            continue
+        if part is walked[-1] and closers[-1:] == [b""]:
+            yield name, None, "error", None
+        elif declared in (media.PLAIN, media.HTML):
+            charset = part.get_content_charset()
+            text = payload.decode(charset, "replace") if charset in CHARSETS[1:] else decode(payload)
+            yield name, declared, "ok", tidy(text) if declared == media.PLAIN else html_text(text)
+        else:
+            yield name, *document(payload)[:3]
+
+
 def members(content: bytes | None, names: tuple[str, ...] = ()) -> Iterator[tuple]:
     found = document(content)
     place = "!".join(names), len(names), found.content_type

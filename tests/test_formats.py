@@ -3,15 +3,20 @@
 import hashlib
 import random
 import struct
+import time
 import zipfile
 
 import pytest
 
 from crawlsift import media
+from crawlsift.formats.pdf import parse_pdf
+from crawlsift.operators import containers
 from crawlsift.operators.containers import MAX_DEPTH, unpack_containers
 from crawlsift.operators.documents import with_text
+from crawlsift.operators.mail import mail_part_texts
 from crawlsift.operators.other_formats import UTF16_TEXT, other_format_texts
 from crawlsift.schemas import FILES
+from crawlsift.values import LIMIT_SETTING
 from tests import builders as build
 from tests.awkward import PAYLOADS
 from tests.support import assert_same_rows, frame, rows_of
@@ -24,6 +29,48 @@ SHARED = "<si><t> kept </t></si><si><r><t>ru</t></r><r><t>ns</t></r><rPh><t>phon
 PACKED_OBJECTS = b"1 0 2 18 3 36 << /Pages 2 0 R >> << /Kids [3 0 R] >> << /Contents [4 0 R 5 0 R] /A true >>"
 WORD = build.word97("whole", size=4096)
 
+# This mail and its addresses are made up for the tests.
+MAIL = b"""date: today
+FROM: a@a.example
+Content-Type: Multipart/Mixed; note="; boundary=no";
+\tboundary="b (1)"
+
+preamble
+--b (1)
+
+no head
+-- \n--no
+--b (1) \r
+Content-Type: message/rfc822\r
+\r
+Subject: forwarded\r
+Content-Type: multipart/alternative; boundary=b\r
+\r
+--b\r
+Content-Type: text/html; charset="ISO-8859-2"\r
+Content-Transfer-Encoding: Quoted-Printable\r
+\r
+<p>=B1 = jo=\r
+ined\r
+--b--\r
+--b\r
+--b (1)
+Content-Type: text/csv
+Content-Disposition: attachment; filename*0*=utf-8''%C3%A4; filename*1="+.csv"
+Content-Transfer-Encoding: base64
+
+YSwg
+IGIK
+--b (1)
+Content-Type: application/pdf
+Content-Disposition: inline; filename="=?koi8-r?B?xME=?= =?utf-8?q?_a?=; \\"b\\""
+
+%PDF-
+--b (1)
+Content-Disposition: attachment; filename=cut.txt
+
+cut o"""
+
 # Each case is a document with its type, its text (None for an error) and, if not 1, its pages, slides or sheets.
 CASES = {
     "xml": (XML_START + b'<a x="no">b<!-- no -->c<d/>&#228;&amp;lt;<![CDATA[<e>]]></a>', media.XML, "bc ä&lt;<e>"),
@@ -34,6 +81,12 @@ CASES = {
         media.XML,
         "[]",
     ),
+    "xml with its own entities": (
+        XML_START + b'<!DOCTYPE a [<!-- ]> --><!ENTITY e "b<c/>&#x64;">]><a>&e;&#150;&amp;<![CDATA[&e;]]></a>',
+        media.XML,
+        "b d\x96&&e;",
+    ),
+    "xml with odd markup": (XML_START + b"<a b='>'>c\rd<?e > f?>&#x0001F9ED;</a >", media.XML, "c\nd\U0001f9ed"),
     "empty feed": (XML_START + b"<rss/>", media.RSS, ""),
     "xml cut off": (XML_START + b"<a>b", media.XML, None),
     "xml with invalid bytes": (XML_START + b"<a>\xff</a>", media.XML, None),
@@ -50,6 +103,10 @@ CASES = {
         "аššššx\U0001f9edyz",
     ),
     "rtf in a two-byte code page": (rb"{\rtf1\ansicpg932 \'82\'a0}", media.RTF, "あ"),
+    **{
+        f"rtf in code page {page}": (rb"{\rtf1\ansi\ansicpg%d Hello \'c4}" % page, media.RTF, f"Hello {letter}")
+        for page, letter in {10000: "ƒ", 0: "Ä", 20866: "д", 28591: "Ä", 28595: "Ф"}.items()
+    },
     "rtf never closed": (rb"{\rtf1 a\}", media.RTF, None),
     "docx": (
         build.docx(
@@ -61,6 +118,12 @@ CASES = {
         media.DOCX,
         "abc &lt;\nd\ncell",
     ),
+    "docx with a fixed hyphen": (build.docx("<w:t>e</w:t><w:noBreakHyphen/><w:t>mail</w:t>"), media.DOCX, "e-mail"),
+    "docx with deeply nested tables": (
+        build.docx("<w:tbl><w:tr><w:tc>" * 2000 + build.paragraph("core") + "</w:tc></w:tr></w:tbl>" * 2000),
+        media.DOCX,
+        "core",
+    ),
     "docx not well-formed": (build.docx("<w:p>"), media.DOCX, None),
     "odt": (
         build.odt(
@@ -115,6 +178,12 @@ CASES = {
         "endstream 9 0 obj",
     ),
     "pdf of an image": (build.pdf(b"/X1 Do", extra={6: build.pdf_stream(b"(", b"/Subtype /Image")}), media.PDF, ""),
+    "pdf whose image is missing": (build.pdf(b"/X1 Do (a) Tj"), media.PDF, "a"),
+    "pdf with codes of three bytes": (
+        build.pdf(b"/F2 9 Tf <000001> Tj", to_unicode=b"1 beginbfrange <000000> <ffffff> <0041> endbfrange"),
+        media.PDF,
+        None,
+    ),
     "pdf with packed objects": (
         build.pdf_objects(
             {
@@ -195,9 +264,34 @@ def test_long_documents_come_out_whole(spark):
     assert_same_rows(texts.selectExpr("file_path", "md5(text)"), [(name, whole) for name in contents])
 
 
+def forms_within_forms(innermost: bytes) -> bytes:
+    """Thirty levels of forms, each of which draws the next ten times."""
+    entries = b"/Subtype /Form /Resources << /XObject << /X1 %d 0 R >> >>"
+    numbers = [6, *range(100, 130)]
+    forms = {own: build.pdf_stream(b"/X1 Do " * 10, entries % inner) for own, inner in zip(numbers, numbers[1:])}
+    return build.pdf(b"/X1 Do (a) Tj", extra=forms | {129: build.pdf_stream(innermost, b"/Subtype /Form")})
+
+
+@pytest.mark.parametrize(
+    "content, is_readable",
+    [
+        pytest.param(b"%PDF-" + b"99 0 obj [ " * 20_000 + build.pdf(b"(a) Tj"), True, id="unclosed arrays"),
+        pytest.param(b"%PDF-" + b"99 0 obj (( " * 20_000 + build.pdf(b"(a) Tj"), True, id="unclosed strings"),
+        pytest.param(build.pdf(b"(a) Tj") + b"99 0 obj <<>> stream " * 20_000 + b"%%EOF", True, id="unclosed streams"),
+        pytest.param(forms_within_forms(b"q Q"), True, id="blank forms"),
+        pytest.param(forms_within_forms(b"(b) Tj"), False, id="endless text"),
+    ],
+)
+def test_a_hostile_pdf_takes_little_time(content, is_readable):
+    started = time.process_time()
+    pages, _ = parse_pdf(content)
+    assert time.process_time() - started < 3
+    assert pages == ([[("Tj", [None], ["a"])]] if is_readable else None)
+
+
 def test_no_corruption_stops_an_extraction(spark):
     rng, corrupted = random.Random(2), []
-    for content in [case[0] for case in CASES.values()] + [payload for payload in PAYLOADS if payload]:
+    for content in [case[0] for case in CASES.values()] + [payload for payload in PAYLOADS if payload] + [MAIL]:
         for _ in range(40):
             changed = bytearray(content)
             for _ in range(rng.randint(1, 6)):
@@ -208,6 +302,7 @@ def test_no_corruption_stops_an_extraction(spark):
     assert len(outcomes) == len(corrupted)
     assert all((status == "error") == (text is None) for status, text in outcomes)
     assert rows_of(unpack_containers(inputs)) and rows_of(other_format_texts(inputs))
+    assert rows_of(mail_part_texts(inputs))
 
 
 @pytest.mark.filterwarnings("ignore:Duplicate name")
@@ -240,6 +335,28 @@ def test_containers(spark):
     )
 
 
+def test_a_member_too_large_to_hold_fails_alone(spark, settings):
+    settings(LIMIT_SETTING, 2000)
+    container = build.zipped(("large", "a" * 3000), ("image", "GIF8" * 1000), ("small", "a"))
+    assert_same_rows(
+        unpack_containers(files(spark, {"zip": container})).select("member_path", "content_type", "status", "content"),
+        [
+            ("large", media.PLAIN, "error", None),
+            ("image", media.GIF, "unsupported", ""),
+            ("small", media.PLAIN, "ok", "a"),
+        ],
+    )
+
+
+@pytest.mark.parametrize("kept_bytes, inflated", [(100, ["a", "b"]), (1, ["a", "b", "b"])])
+def test_members_are_inflated_once_while_they_fit_in_memory(monkeypatch, kept_bytes, inflated):
+    names, unzip = [], containers._unzip
+    monkeypatch.setattr(containers, "_KEPT_BYTES", kept_bytes)
+    monkeypatch.setattr(containers, "_unzip", lambda *member: names.append(member[1].filename) or unzip(*member))
+    leaves = containers._leaves(build.zipped(("a", "one"), ("b", "two")), limit=100)
+    assert [leaf[3] for leaf in leaves] == [b"one", b"two"] and names == inflated
+
+
 def test_binary_excel(spark):
     # The second shared string has a formatting run and goes on in a continuation, there with two-byte characters.
     shared = build.biff(0x00FC, struct.pack("<II", 2, 2) + b"\x01\x00\x00a" + b"\x03\x00\x08\x01\x00b\xe4")
@@ -277,6 +394,10 @@ def test_mail_and_utf16(spark):
         "base64": head + b"text/plain; charset=koi8-r\nContent-Transfer-Encoding: base64\n\nxME=\n",
         "html": head + b"multipart/mixed; boundary=b\n\n" + parts,
         "unknown charset": head + b"text/plain; charset=none\n\nx",
+        "date first": b"Date: today\r\nTo: b@b.example\r\nfrom: a@a.example\r\n\r\nbody",
+        "cut off": head + b"multipart/mixed; boundary=b\n\n" + parts[:40],
+        "no sender": b"Subject: notes\nDate: today\n\nbody",
+        "broken units": b"\xfe\xff\xd8\x3e\xdd\xed\xdd\xed\x00a\xd8\x3e\x00b\x00",
         "wide": "ä  b\n".encode("utf-16"),
         "prose": b"From: here to there\nis not far.",
     }
@@ -285,7 +406,32 @@ def test_mail_and_utf16(spark):
         [
             ("base64", media.MAIL, "ok", "Täna\nда"),
             ("html", media.MAIL, "ok", "Täna\none\ntwo"),
-            ("unknown charset", media.MAIL, "error", None),
+            ("unknown charset", media.MAIL, "ok", "Täna\nx"),
+            ("date first", media.MAIL, "ok", "body"),
+            ("cut off", media.MAIL, "error", None),
+            ("broken units", UTF16_TEXT, "ok", "\U0001f9ed\ufffda\ufffdb\ufffd"),
             ("wide", UTF16_TEXT, "ok", "ä  b\n"),
         ],
     )
+
+
+def test_mail_parts(spark):
+    assert_same_rows(
+        mail_part_texts(files(spark, {"mail": MAIL})).drop("file_path"),
+        [
+            (1, None, media.PLAIN, "ok", "no head\n--\n--no"),
+            (2, None, media.HTML, "ok", "ą = joined"),
+            (3, "ä+.csv", media.PLAIN, "ok", "a,  b\n"),
+            (4, 'да a; "b"', media.PDF, "error", None),
+            (5, "cut.txt", None, "error", None),
+        ],
+    )
+
+
+def test_a_long_and_deeply_nested_mail_comes_out_whole(spark):
+    levels = range(300)
+    head = b"From: a@a.example\n" + b"Received: by a.example\n" * 50_000 + b"Subject: made up\n"
+    opening = b"".join(b"Content-Type: multipart/mixed; boundary=%d\n\n--%d\n" % (level, level) for level in levels)
+    body = "\n".join(["-- line"] * 50_000)
+    mail = head + opening + b"\n" + body.encode() + b"".join(b"\n--%d--" % level for level in reversed(levels))
+    assert rows_of(mail_part_texts(files(spark, {"mail": mail})).select("content")) == [(body,)]

@@ -34,6 +34,7 @@ STATED_IN_SQL = {
     store.store_nearest_capture: store_sql.NEAREST_CAPTURES,
     store.store_routed_export: store_sql.ROUTED_CONTENTS,
     store.store_upsert: store_sql.STORE_AFTER_PUTS,
+    store.store_put_get: store_sql.ANSWERS_AFTER_PUTS,
     streams.stream_store_upsert: store_sql.LAST_CELL_WRITES,
 }
 WORKED_OUT_IN_LOOPS = [
@@ -49,6 +50,7 @@ WORKED_OUT_IN_LOOPS = [
     documents.rtf_to_text,
     documents.legacy_word_to_text,
     documents.container_unpack,
+    documents.mail_part_text,
     documents.file_type_filter,
     documents.failed_file_causes,
     documents.file_extension_audit,

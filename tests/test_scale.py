@@ -1,5 +1,6 @@
 """The shape of plans, and the balance of work when one key holds a third of all rows."""
 
+import random
 import re
 from types import SimpleNamespace
 
@@ -9,17 +10,19 @@ from pyspark.sql import functions as F
 from crawlsift import storage
 from crawlsift.jobs.archives import run_table_job
 from crawlsift.operators import sieves, skew
-from crawlsift.operators.history import text_versions
+from crawlsift.operators.containers import unpack_containers
+from crawlsift.operators.history import latest_texts, page_captures, text_versions
 from crawlsift.operators.records import extract_records
 from crawlsift.operators.redirects import resolve_redirects
 from crawlsift.operators.store import nearest_captures
-from crawlsift.plans import documents, pages, records, reports, store
-from crawlsift.schemas import RECORDS
+from crawlsift.plans import documents, pages, records, reports, store, streams
+from crawlsift.schemas import FILES, RECORDS
 from crawlsift.settings import WIDE_ROWS, defaults
 from crawlsift.sinks.routed_table import read_extracted
-from crawlsift.sources.tables import read_table, spread
-from tests.builders import record
-from tests.support import assert_same_rows, frame, plan_of, rows_of
+from crawlsift.sources.tables import SPREAD_SETTING, read_table
+from tests.awkward import write_rows
+from tests.builders import record, zipped
+from tests.support import assert_same_rows, frame, plan_of, rows_of, shuffled_bytes
 
 ROWS = 300_000
 
@@ -70,9 +73,43 @@ def test_reading_one_kind_prunes_the_others(spark, crawl, tmp_path):
     assert all("/outcome=extracted/kind=html/" in name for (name,) in rows_of(files))
 
 
-def test_an_input_that_occupies_all_cores_is_not_spread(spark, tmp_path):
-    spark.range(1000, numPartitions=spark.sparkContext.defaultParallelism).write.parquet(str(tmp_path / "many"))
-    assert "Exchange" not in plan_of(spread(spark.read.parquet(str(tmp_path / "many"))))
+@pytest.mark.parametrize("query", [records.warc_extract, documents.extract_text, documents.html_to_text])
+def test_an_input_is_shuffled_only_on_request(spark, crawl, settings, query):
+    assert "Exchange" not in plan_of(query(spark, crawl.folder))
+    expected = rows_of(query(spark, crawl.folder))
+    settings(SPREAD_SETTING, True)
+    assert "Exchange" in plan_of(query(spark, crawl.folder))
+    assert_same_rows(query(spark, crawl.folder), expected)
+
+
+def test_reading_order_takes_one_exchange(spark, crawl):
+    assert plan_of(documents.pdf_reading_order(spark, crawl.folder)).count("Exchange") == 1
+
+
+@pytest.fixture
+def hot_page(tmp_path) -> str:
+    """Tables with 10 MB of payloads that do not compress, all captures of one page. Five records come twice."""
+    rng = random.Random(0)
+    rows = [record(number, rng.randbytes(5000).hex().encode(), target_uri="http://a.test/") for number in range(1000)]
+    write_rows(tmp_path / "warc_records.parquet", "warc_records", rows + rows[:5])
+    return str(tmp_path)
+
+
+def test_only_the_latest_text_of_a_page_is_shuffled(spark, hot_page):
+    latest = latest_texts(page_captures(read_table(spark, hot_page, "warc_records")))
+    assert plan_of(latest).count("ArrowEvalPython") == 1
+    assert 0 < shuffled_bytes(spark, latest.collect) < 100_000
+    assert latest.first().captures == 1000
+
+
+def test_only_repeated_records_of_a_stream_are_shuffled(spark, hot_page):
+    assert 0 < shuffled_bytes(spark, lambda: streams.stream_record_extract(spark, hot_page)) < 200_000
+
+
+def test_members_without_text_are_not_shuffled(spark):
+    container = zipped(("image", b"GIF8" + random.Random(0).randbytes(1_000_000)), ("text", "a"))
+    unpacked = unpack_containers(frame(spark, [{"file_path": "a", "content": container}], FILES))
+    assert 0 < shuffled_bytes(spark, unpacked.collect) < 10_000
 
 
 @pytest.mark.parametrize("hot_key", [-1, None])
@@ -87,11 +124,6 @@ def test_slices_divide_a_hot_key(shuffled, skewed):
     assert largest_share(skew.in_slices(skewed, ["key", "id"]), "slice") < 0.1
 
 
-def test_copies_are_thinned_out_before_a_shuffle(skewed):
-    thinned = skew.thin_out_copies(skewed, ["key"])
-    assert 0 < thinned.where("key = -1").count() < 100 and thinned.where("key > 0").count() == ROWS * 2 // 3
-
-
 def test_versions_of_a_hot_page(spark, shuffled):
     """All captures fall in one second. The text changes after each square number, and then stays for many slices."""
     captures = spark.range(90_000).selectExpr(

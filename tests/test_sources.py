@@ -1,5 +1,6 @@
 """Reading real folders. The archives are made up here, and some are corrupted on purpose."""
 
+import hashlib
 import random
 from io import BytesIO
 
@@ -7,19 +8,36 @@ import pytest
 
 from crawlsift.operators.audits import audit_archives
 from crawlsift.plans.archives import record_index
-from crawlsift.sources import framing
-from crawlsift.sources.archives import scan_blocks
+from crawlsift.sources import members
+from crawlsift.sources.archives import scan_blocks, scan_records
 from crawlsift.sources.folders import list_files, load_files, read_files
-from crawlsift.sources.framing import ArchiveReader
+from crawlsift.sources.framing import ArchiveReader, Frame, Loss
 from crawlsift.sources.splits import stretches_of
 from crawlsift.sources.tables import read_table
+from crawlsift.values import LIMIT_SETTING
 from tests import plain
-from tests.builders import gzipped, warc_record
+from tests.builders import chunked, gzipped, http_response, warc_record
 from tests.support import assert_same_rows, rows_of, write_files
 
 
-def blocks_of(content: bytes) -> list[bytes | None]:
-    return [frame.block for frame in ArchiveReader(BytesIO(content))]
+def frames_of(reader: ArchiveReader) -> list[Frame]:
+    return [item for item in reader if isinstance(item, Frame)]
+
+
+def contents_of(archive: bytes, **options) -> list[bytes | Loss]:
+    return [item if isinstance(item, Loss) else item.block for item in ArchiveReader(BytesIO(archive), **options)]
+
+
+def flipped(content: bytes, position: int) -> bytes:
+    return content[:position] + bytes([content[position] ^ 0xFF]) + content[position:][1:]
+
+
+def md5(content: bytes) -> str:
+    return hashlib.md5(content).hexdigest()
+
+
+def files_in(spark, folder: str, **options):
+    return read_files(spark, folder, **options).select("file_path", "file_size", "content")
 
 
 @pytest.fixture(scope="module")
@@ -29,18 +47,18 @@ def deceptive_archives() -> dict[str, bytes]:
     inner = [warc_record(rng.randbytes(60), f"http://inner.example/{number}") for number in range(12)]
     payloads = [b"".join(inner), b"".join(map(gzipped, inner)), b"WARC/1.0\r\nContent-Length: 999999\r\n\r\n", b""]
     records = [warc_record(rng.choice([*payloads, rng.randbytes(200)])) for _ in range(40)]
-    members = b"".join(gzipped(record, level=0) for record in records)
+    stored = b"".join(gzipped(record, level=0) for record in records)
     return {
         "plain.warc": b"".join(records),
-        "members.warc.gz": members,
+        "members.warc.gz": stored,
         "pairs.warc.gz": b"".join(gzipped(b"".join(records[at : at + 2])) for at in range(0, 40, 2)),
         "straddling.warc.gz": b"".join(gzipped(b"".join(records)[at : at + 900]) for at in range(0, 60_000, 900)),
         "whole.warc.gz": gzipped(b"".join(records), level=0),
-        "cut.warc.gz": members[:-700],
-        "broken.warc.gz": members[:20_000] + b"\xff" * 3000 + members[23_000:],
+        "cut.warc.gz": stored[:-700],
+        "broken.warc.gz": stored[:20_000] + b"\xff" * 3000 + stored[23_000:],
         "littered.warc": b"junk\r\n".join(records),
         "foreign.html": b"<html>\n" + b"".join(records),
-        "foreign.gz": gzipped(b"<html>\n") + members,
+        "foreign.gz": gzipped(b"<html>\n") + stored,
         "empty.warc": b"",
     }
 
@@ -57,10 +75,16 @@ def test_split_archives_give_the_records_of_whole_ones(spark, tmp_path, deceptiv
         [
             (name, frame.offset, frame.block)
             for name, content in deceptive_archives.items()
-            for frame in ArchiveReader(BytesIO(content))
+            for frame in frames_of(ArchiveReader(BytesIO(content)))
         ],
     )
     assert_same_rows(audit_archives(listing, split_bytes), rows_of(audit_archives(listing)))
+    losses = scan_records(listing, split_bytes, keep_losses=True).where("loss IS NOT NULL")
+    items = [(name, item) for name, content in deceptive_archives.items() for item in contents_of(content)]
+    assert_same_rows(
+        losses.select("file_name", "file_offset", "loss"),
+        [(name, *item) for name, item in items if isinstance(item, Loss)],
+    )
 
 
 def test_a_large_archive_is_shared_among_tasks(spark, tmp_path, deceptive_archives):
@@ -71,37 +95,91 @@ def test_a_large_archive_is_shared_among_tasks(spark, tmp_path, deceptive_archiv
 
 @pytest.mark.parametrize("pack", [b"".join, lambda records: b"".join(map(gzipped, records))])
 def test_an_archive_cut_at_any_byte(pack, monkeypatch):
-    monkeypatch.setattr(framing, "READ_BYTES", 7)
+    monkeypatch.setattr(members, "READ_BYTES", 7)
     archive = pack([warc_record(b"one"), warc_record(b""), warc_record(warc_record(b"quoted"))])
     for length in range(len(archive) + 1):
         records, cut_off = plain.archive_records(archive[:length])
         reader = ArchiveReader(BytesIO(archive[:length]))
-        assert [(frame.offset, frame.block) for frame in reader] == [(offset, block) for offset, _, block in records]
+        assert [(frame.offset, frame.block) for frame in frames_of(reader)] == [record[::2] for record in records]
         assert reader.cut_off == cut_off
 
 
 def test_reading_goes_on_after_a_damaged_record():
     without_length = warc_record(b"lost").replace(b"Content-Length", b"Size")
     too_short = warc_record(b"shortened").replace(b"Length: 9", b"Length: 5")
-    assert blocks_of(without_length + too_short + warc_record(b"last")) == [b"short", b"last"]
+    archive = without_length + too_short + warc_record(b"last")
+    assert contents_of(archive) == [(0, "damaged"), b"short", (archive.index(b"ened"), "damaged"), b"last"]
+
+
+@pytest.mark.parametrize("held_bytes", [10, members.HELD_BYTES])
+def test_a_bad_gzip_member_costs_only_its_own_record(monkeypatch, held_bytes):
+    monkeypatch.setattr(members, "HELD_BYTES", held_bytes)
+    blocks = [b"%d" % number for number in range(1000)]
+    packed = [gzipped(warc_record(block)) for block in blocks]
+    archive, start = b"".join(packed), len(b"".join(packed[:10]))
+    for damaged_byte in (0, 1, 10, 40, len(packed[10]) - 6, len(packed[10]) - 1):
+        assert contents_of(flipped(archive, start + damaged_byte)) == [*blocks[:10], (start, "damaged"), *blocks[11:]]
+
+
+def test_a_stretch_of_damage_is_one_loss():
+    record = warc_record(b"x")
+    sound, bad = gzipped(record), flipped(gzipped(record), -6)
+    assert contents_of(sound + bad + b"junk" + gzipped(b"junk") + bad + sound) == [b"x", (len(sound), "damaged"), b"x"]
+    assert contents_of(gzipped(record[:30] + b"\r\n") + sound + b"\r\n") == [(0, "damaged"), b"x"]
+    assert contents_of(sound + sound[:-3]) == [b"x", b"x", (len(sound), "cut_off")]
+    assert contents_of(record + record[:-5]) == [b"x", (len(record), "cut_off")]
+    assert contents_of(record + b"junk\nmore junk") == [b"x", (len(record), "damaged")]
+    assert contents_of(b"<html>") == [(0, "not_warc")] and contents_of(b"") == []
+
+
+def test_a_head_may_be_of_any_size_that_a_value_can_hold():
+    archive = warc_record(b"first", extra=("X: " + "x" * (20 << 20),)) + warc_record(b"second")
+    assert contents_of(archive) == [b"first", b"second"]
+    assert contents_of(archive, limit=1 << 20) == [(0, "too_large"), b"second"]
+
+
+@pytest.mark.parametrize("pack", [bytes, gzipped])
+def test_blocks_and_payloads_too_large_to_hold_are_measured(spark, settings, tmp_path, pack):
+    settings(LIMIT_SETTING, 2000)
+    noise, text = random.Random(0).randbytes(700_000), b"a" * 700_000
+    blocks = {
+        http_response(chunked(gzipped(noise), 999), "Transfer-Encoding: chunked", "Content-Encoding: gzip"): noise,
+        http_response(noise, "Content-Encoding: gzip"): noise,
+        http_response(gzipped(text), "Content-Encoding: gzip"): text,
+        http_response(b"small"): b"small",
+    }
+    listing = list_files(spark, write_files(tmp_path, {"a": pack(b"".join(map(warc_record, blocks)))}))
+    assert_same_rows(record_index(listing).select("block_length", "block_md5"), [(len(it), md5(it)) for it in blocks])
+    records = scan_records(listing)
+    assert_same_rows(
+        records.selectExpr("http_status", "payload_length", "payload_md5", "coalesce(payload, oversize_start)"),
+        [(200, len(payload), md5(payload), payload[:1024]) for payload in blocks.values()],
+    )
 
 
-def test_a_block_too_large_to_hold_is_reported_without_its_bytes(monkeypatch):
-    monkeypatch.setattr(framing, "MAX_VALUE_BYTES", 5)
-    assert blocks_of(warc_record(b"too large") + warc_record(b"small")) == [None, b"small"]
+def test_every_file_of_a_folder_is_a_row(spark, tmp_path):
+    visible = {"top": b"1", "a b/c, (2) [*] %20:ä.txt": b"22", "a b/deep/er/x.gz": gzipped(b"3"), "d/empty": b""}
+    every = visible | {"_SUCCESS": b"", "d/.hidden": b"x", "_logs/x": b"x"}
+    folder = write_files(tmp_path / "in %41 [put]", every)
+    for skip_hidden, expected in ((False, every), (True, visible)):
+        found = files_in(spark, folder, skip_hidden=skip_hidden)
+        assert_same_rows(found, [(path, len(content), content) for path, content in expected.items()])
+    assert rows_of(files_in(spark, f"{folder}/top")) == [("top", 1, b"1")]
 
 
-def test_every_visible_file_of_a_folder_is_a_row(spark, tmp_path):
-    visible = {"top": b"1", "a b/c, (2) [*] %20:ä.txt": b"22", "a b/deep/er/x.gz": gzipped(b"3"), "d/empty": b""}
-    folder = write_files(tmp_path / "in %41 [put]", visible | {"_SUCCESS": b"", "d/.hidden": b"x", "_logs/x": b"x"})
-    assert_same_rows(read_files(spark, folder), [(path, len(content), content) for path, content in visible.items()])
-    assert rows_of(read_files(spark, f"{folder}/top")) == [("top", 1, b"1")]
+def test_a_file_that_cannot_be_read_differs_from_one_that_is_too_large(spark, settings, tmp_path):
+    settings(LIMIT_SETTING, 4)
+    listing = list_files(spark, write_files(tmp_path, {"gone": b"x", "large": b"12345"}))
+    (tmp_path / "gone").unlink()
+    assert_same_rows(load_files(listing), [("gone", 1, None, None, None), ("large", 5, None, b"12345", md5(b"12345"))])
 
 
-def test_a_file_that_cannot_be_read_has_null_content(spark, tmp_path):
-    listing = list_files(spark, write_files(tmp_path, {"gone": b"x"}))
+@pytest.mark.parametrize("split_bytes", [50, 10_000])
+def test_an_archive_that_cannot_be_opened_is_logged_and_passed_over(spark, tmp_path, logged_failures, split_bytes):
+    listing = list_files(spark, write_files(tmp_path, {"gone": warc_record(b"lost"), "there": warc_record(b"found")}))
     (tmp_path / "gone").unlink()
-    assert rows_of(load_files(listing)) == [("gone", 1, None)]
+    assert rows_of(scan_blocks(listing, split_bytes).select("block")) == [(b"found",)]
+    assert logged_failures() == ["No record in gone at byte 0: unreadable"]
 
 
 def test_a_missing_folder_is_an_error(spark, tmp_path):
@@ -112,6 +190,6 @@ def test_a_missing_folder_is_an_error(spark, tmp_path):
 def test_wildcards_choose_files_and_folders(spark, tmp_path):
     names = ["2020-12/a.gz", "2021-01/b.gz", "2021-01/c.log", "2021-02/d.gz/part", "2021-notes"]
     folder = write_files(tmp_path, dict.fromkeys(names, b"x"))
-    assert_same_rows(read_files(spark, f"{folder}/2021-*/*.gz"), [(names[1], 1, b"x"), (names[3], 1, b"x")])
+    assert_same_rows(files_in(spark, f"{folder}/2021-*/*.gz"), [(names[1], 1, b"x"), (names[3], 1, b"x")])
     with pytest.raises(FileNotFoundError, match="Nothing matches"):
         list_files(spark, f"{folder}/2021-n*/*.gz")

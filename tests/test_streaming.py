@@ -6,8 +6,11 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from crawlsift import cli
+from crawlsift.operators import sieves
+from crawlsift.sinks.keyed_table import KeyedTable
 from crawlsift.sources.tables import stream_table
 from crawlsift.streaming.extraction import ArchiveExtraction, RecordExtraction
 from crawlsift.streaming.merges import CellUpserts, FileTextUpdates
@@ -52,18 +55,31 @@ def test_archives(feed, awkward):
 
 def test_records(feed, awkward):
     job = feed(RecordExtraction, "warc_records")
-    assert any(Path(job.folder).glob("checkpoint/state/0/*/*.changelog"))
     columns = ["file_name", "file_offset", "id", "kind", "content_type", "status", "content"]
     assert_same_rows(job.result().select(columns), awkward.stream_record_extract())
     assert_same_rows(job.quarantine().select(*columns[:3], "status"), [row[:4] for row in awkward.quarantine()])
 
 
+def test_records_that_were_written_but_not_committed_appear_once(spark, awkward, tmp_path, monkeypatch):
+    job, records = RecordExtraction(spark, str(tmp_path)), stream_table(spark, awkward.folder, "warc_records")
+    with monkeypatch.context() as stopped, pytest.raises(StreamingQueryException):
+        stopped.delattr(KeyedTable, "upsert")
+        job.catch_up(records)
+    assert any(tmp_path.glob("table/*/_SUCCESS")) and job.result().isEmpty()
+
+    monkeypatch.setattr(sieves, "MAX_BROADCAST_BYTES", 0)
+    found = job.catch_up(records).select("file_name", "file_offset", "id", "kind", "content_type", "status", "content")
+    assert_same_rows(found, awkward.stream_record_extract())
+
+
 def test_hourly_outcomes(feed, awkward):
     assert_same_rows(feed(HourlyOutcomes, "warc_records").result(), awkward.stream_hourly_outcomes())
 
 
 def test_page_changes(feed, awkward):
-    assert_same_rows(feed(PageChanges, "warc_records").result(), awkward.stream_page_changes())
+    job = feed(PageChanges, "warc_records")
+    assert any(Path(job.folder).glob("checkpoint/state/0/*/*.changelog"))
+    assert_same_rows(job.result(), awkward.stream_page_changes())
 
 
 def test_file_texts(feed, awkward):
