@@ -37,9 +37,13 @@ def keyed_rows(docs: DataFrame, *more: str) -> DataFrame:
 
 
 def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
-    """Add the columns of `findings`, which has at most one row per `ROW_KEY`. Other documents get nulls."""
+    """Add the columns of `findings`, which has at most one row per `ROW_KEY`. Other documents get nulls.
+
+    Findings grow with the corpus, so they are never broadcast. Each task hashes its share, and no text is sorted.
+    """
     added = [name for name in findings.columns if name not in ROW_KEY]
-    return keyed_rows(docs.drop(*added)).join(findings, ROW_KEY, "left").select("row.*", *added)
+    joined = keyed_rows(docs.drop(*added)).join(findings.hint("shuffle_hash"), ROW_KEY, "left")
+    return joined.select("row.*", *added)
 
 
 def with_fields(docs: DataFrame, result: Column) -> DataFrame:
