@@ -19,7 +19,7 @@ from crawlsift.llm import bins
 from crawlsift.llm.arrays import offsets_of, owners_of, ranges, scramble
 from crawlsift.llm.batches import Batches, binary_array, in_portions, map_batches
 from crawlsift.llm.documents import row_key, text_or_empty
-from crawlsift.llm.tokens import ID_TYPE, Encoder, splits_into_words
+from crawlsift.llm.tokens import ID_TYPE, Encoder
 
 _PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
 _TOKENIZED_BYTES = 1 << 21
@@ -27,12 +27,11 @@ _TOKENIZED_BYTES = 1 << 21
 _ROW_BYTES = 256
 
 
-def _pieces(docs: DataFrame, definition: str, capacity: int, end_id: int) -> DataFrame:
+def _pieces(docs: DataFrame, encoder: Encoder, capacity: int, end_id: int) -> DataFrame:
     """The pieces of all documents, each with a random `lot` that also differs between a task's copies of a row."""
-    by_words = splits_into_words(definition)
 
     def tokenize(batches: Batches) -> Iterator[list]:
-        encoder, copies = Encoder(definition, by_words), Counter()
+        copies = Counter()
 
         def copy_number(row_hash: int) -> int:
             copies[row_hash] += 1
@@ -52,7 +51,7 @@ def _pieces(docs: DataFrame, definition: str, capacity: int, end_id: int) -> Dat
             lots = scramble(row_lots[rows] + piece.view(np.uint64))
             yield [batch["doc_id"].take(rows), piece, ends - lengths, lengths, content, lots]
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), *row_key(), text_or_empty().alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), *row_key(), F.make_valid_utf8(text_or_empty()).alias("text"))
     return map_batches(texts, tokenize, f"{_PIECE_SCHEMA}, lot long")
 
 
@@ -83,7 +82,7 @@ def pack_documents(
     corpus_bytes = docs.agg(total(F.octet_length(text_or_empty()) + _ROW_BYTES)).first()[0]
     instances = max(math.ceil(corpus_bytes / instance_bytes), 1)
     return (
-        _pieces(docs, Path(tokenizer_file).read_text(encoding="utf-8"), capacity, end_id)
+        _pieces(docs, Encoder(Path(tokenizer_file).read_text(encoding="utf-8")), capacity, end_id)
         .withColumn("instance", F.pmod("lot", F.lit(instances)))
         .groupBy("instance")
         .applyInArrow(pack_instance, f"{_PIECE_SCHEMA}, sequence_id long, offset long")

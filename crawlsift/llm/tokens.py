@@ -3,19 +3,23 @@
 import json
 import os
 import string
-from array import array
+from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
+from crawlsift.llm.arrays import offsets_of
 from crawlsift.llm.batches import binary_array, flat_bytes
 
 ID_TYPE = np.dtype("<u4")
 
-# Remembered words take about 200 bytes each.
-_MAX_CACHED_WORDS = 500_000
-_MAX_CACHED_WORD_BYTES = 64
+# The known words are forgotten when their ids take more than this.
+_MAX_KNOWN_BYTES = 32 << 20
+_WORDS_PER_CALL = 64
 
 
 def _byte_set(values) -> np.ndarray:
@@ -32,13 +36,13 @@ def _safe_cuts(data: np.ndarray) -> np.ndarray:
     """Places where the byte-level pre-tokenizer always splits, and neither side depends on the other."""
     before, after = data[:-1], data[1:]
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[:-2] = (before == ord(" ")) & _OPENS_WORD[after]
-    is_cut[1:-1] |= _ASCII_LETTER[before] & _CLOSES_WORD[after]
+    is_cut[:-2] = (before == ord(" ")) & _OPENS_WORD.take(after)
+    is_cut[1:-1] |= _ASCII_LETTER.take(before) & _CLOSES_WORD.take(after)
     return is_cut
 
 
 def splits_into_words(definition: str) -> bool:
-    """Whether a tokenizer gives the same ids for a text as for its parts between `_safe_cuts`."""
+    """Whether a tokenizer spells texts byte for byte, and gives them the ids of their parts between `_safe_cuts`."""
     parts = json.loads(definition)
     splitter = parts["pre_tokenizer"] or {}
 
@@ -51,41 +55,72 @@ def splits_into_words(definition: str) -> bool:
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
+        and all(byte in parts["model"]["vocab"] for byte in ByteLevel.alphabet())
+        and not (parts["model"].get("continuing_subword_prefix") or parts["model"].get("end_of_word_suffix"))
         and all(map(survives_cuts, parts["added_tokens"]))
     )
 
 
 class Encoder:
-    """Gives the ids that the tokenizer gives for whole texts, without special tokens, padding or truncation."""
-
-    def __init__(self, definition: str, by_words: bool):
+    """Gives the ids that the tokenizer gives for whole texts, without special tokens, padding or truncation.
+
+    It is made on the driver. Each task gets a copy, which loads the tokenizer and remembers words for itself.
+    """
+
+    def __init__(self, definition: str):
+        self._definition, self._by_words = definition, splits_into_words(definition)
+        self._known_words = self._known_ids = pa.array([], pa.binary())
+        if self._by_words:
+            parts = json.loads(definition)
+            sizes = {number: len(token) for token, number in parts["model"]["vocab"].items()}
+            sizes |= {token["id"]: len(token["content"].encode()) for token in parts["added_tokens"]}
+            self._token_bytes = np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
         # Spark gives a task one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_padding()
-        self._tokenizer.no_truncation()
-        self._by_words = by_words
-        self._cache: dict[bytes, bytes] = {}
-
-    def _ids_of(self, words: list[bytes]) -> list[bytes]:
-        if len(self._cache) > _MAX_CACHED_WORDS:
-            self._cache.clear()
-        ids = list(map(self._cache.get, words))
-        missing = [place for place, known in enumerate(ids) if known is None]
-        texts = [words[place].decode(errors="replace") for place in missing]
-        for place, encoding in zip(missing, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-            ids[place] = array("I", encoding.ids).tobytes()
-            if len(words[place]) <= _MAX_CACHED_WORD_BYTES:
-                self._cache[words[place]] = ids[place]
-        return ids
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_padding()
+        tokenizer.no_truncation()
+        return tokenizer
+
+    def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        encodings = self._tokenizer.encode_batch_fast(texts.cast(pa.string()).to_pylist(), add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), ID_TYPE)
+        return ids, offsets_of([len(encoding) for encoding in encodings])
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Words that meet at a safe cut are encoded in one call, and parted again by the bytes of their tokens."""
+        data, offsets = flat_bytes(words)
+        is_call_start = ~_safe_cuts(data)[offsets]
+        is_call_start[::_WORDS_PER_CALL] = True
+        ids, _ = self._encode_whole(binary_array(data, offsets[is_call_start]))
+        first_ids = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
+        return binary_array(ids.view(np.uint8), first_ids * ID_TYPE.itemsize)
+
+    def _places_of(self, words: pa.Array) -> np.ndarray:
+        """Where distinct words are among the known ones, after the new ones have been added."""
+        if self._known_ids.nbytes > _MAX_KNOWN_BYTES:
+            self._known_words = self._known_ids = pa.array([], pa.binary())
+        wanted_as = pc.index_in(self._known_words, words)
+        places = np.full(len(words), -1)
+        places[wanted_as.drop_null()] = np.flatnonzero(wanted_as.is_valid())
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._known_words) + np.arange(len(new))
+        self._known_words = pa.concat_arrays([self._known_words, words.take(new)])
+        self._known_ids = pa.concat_arrays([self._known_ids, self._encode_words(words.take(new))])
+        return places
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and the offsets of each text's."""
+        """The ids of all texts, which are valid UTF-8, end to end, and the offsets of each text's."""
+        if not self._by_words:
+            return self._encode_whole(texts)
         data, offsets = flat_bytes(texts)
-        is_cut = _safe_cuts(data) if self._by_words else np.zeros(len(data) + 1, bool)
+        is_cut = _safe_cuts(data)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_array(data, cuts).dictionary_encode()
-        distinct_ids = pa.array(self._ids_of(words.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.binary())
-        id_bytes, word_offsets = flat_bytes(distinct_ids.cast(pa.large_binary()).take(words.indices))
-        return id_bytes.view(np.uint32).astype(ID_TYPE), word_offsets[np.searchsorted(cuts, offsets)] // 4
+        places = self._places_of(words.dictionary)[words.indices.to_numpy()]
+        id_bytes, word_offsets = flat_bytes(self._known_ids.take(places))
+        return id_bytes.view(ID_TYPE), word_offsets[np.searchsorted(cuts, offsets)] // ID_TYPE.itemsize

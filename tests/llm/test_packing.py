@@ -19,6 +19,8 @@ from crawlsift.llm.tokens import Encoder, splits_into_words
 from tests.llm.corpus import documents, odd_rows, with_clashing_columns
 from tests.support import assert_same_rows, rows_of
 
+FRAGMENTS = [*"   \n\t\x1c\x85\xa0\u2003.,!'asé×ж語😀1", "'ll", "the", "<|endoftext|>"]
+
 
 @pytest.fixture(scope="module")
 def tokenizer_file() -> str:
@@ -32,7 +34,7 @@ def tokenizer(tokenizer_file) -> Tokenizer:
 
 @pytest.fixture(scope="module")
 def encoder(tokenizer_file) -> Encoder:
-    return Encoder(Path(tokenizer_file).read_text(), by_words=True)
+    return Encoder(Path(tokenizer_file).read_text())
 
 
 def pieces_of(tokenizer: Tokenizer, rows: list[tuple], capacity: int) -> list[tuple]:
@@ -58,7 +60,8 @@ def sequence_lengths(pieces: list) -> list[int]:
 def fewest_bins(sizes: tuple[int, ...], capacity: int, room: int = 0) -> int:
     if not sizes:
         return 0
-    fitting = [fewest_bins(sizes[:i] + sizes[i + 1 :], capacity, room - size) for i, size in enumerate(sizes) if size <= room]
+    choices = [(size, sizes[:i] + sizes[i + 1 :]) for i, size in enumerate(sizes) if size <= room]
+    fitting = [fewest_bins(others, capacity, room - size) for size, others in choices]
     return min(fitting) if fitting else 1 + fewest_bins(sizes[:-1], capacity, capacity - sizes[-1])
 
 
@@ -81,7 +84,7 @@ def test_the_reduction_saves_a_bin_that_best_fit_wastes():
 
 
 @settings(deadline=None, max_examples=1000, database=None)
-@given(st.lists(st.lists(st.sampled_from([*"  \n\t\x1c\x85\xa0 .,!'asé×ж語😀1", "'ll", "the", "<|endoftext|>"])), min_size=1))
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS)), min_size=1))
 def test_encoding_by_words_equals_encoding_whole_texts(tokenizer, encoder, parts):
     texts = ["".join(own) for own in parts]
     ids, offsets = encoder.encode(pa.array(texts))
