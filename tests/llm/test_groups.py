@@ -16,14 +16,16 @@ def skewed(spark, settings):
     settings("spark.sql.adaptive.coalescePartitions.enabled", False)
     settings("spark.sql.adaptive.advisoryPartitionSizeInBytes", "32k")
     settings("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "32k")
-    rows = spark.range(ROWS, numPartitions=12).selectExpr("id", "IF(id % 3 = 0, NULL, id DIV 3) AS key")
+    columns = ["xxhash64(id) AS row_hash", "IF(id % 3 = 0, NULL, id DIV 3) AS key"]
+    rows = spark.range(ROWS, numPartitions=12).selectExpr(*columns)
     return storage.materialize(rows, "skewed")
 
 
 @pytest.mark.parametrize("operator", [with_group_values, in_groups_having])
 def test_a_hot_group_is_shared_among_tasks(skewed, operator):
     result = operator(skewed, ["key"], (F.count("*") > 1).alias("is_repeated"))
-    shares = [row["count"] for row in result.groupBy(F.spark_partition_id()).count().collect()]
+    # Spark judges skew by bytes, so the rows have to keep the hash that they carry in the operators too.
+    shares = [row[1] for row in result.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("row_hash")).collect()]
     assert sum(shares) == ROWS and max(shares) < 0.1 * ROWS
 
 
