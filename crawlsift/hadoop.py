@@ -3,10 +3,11 @@
 import re
 
 from py4j.java_gateway import JavaObject
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 
-def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def locate(spark: SparkSession | SparkContext, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system of `path` and the path within it, so that the session's credentials apply."""
     location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

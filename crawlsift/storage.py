@@ -1,14 +1,13 @@
 """Folders on the cluster's shared storage: checks on outputs, and scratch space for intermediate tables."""
 
-import atexit
 import re
-import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from functools import cache
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,24 +61,26 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 @cache
-def _local_scratch_root() -> str:
-    """A temporary folder that is removed when the process ends."""
-    root = tempfile.mkdtemp(prefix="crawlsift-")
-    atexit.register(shutil.rmtree, root, ignore_errors=True)
-    return f"file:{root}"
+def _own_folder(context: SparkContext, shared: str | None) -> str:
+    """A new folder for all scratch space of an application. It is removed when the application's JVM ends."""
+    folder = _new_path(shared, "crawlsift") if shared else f"file:{tempfile.mkdtemp(prefix='crawlsift-')}"
+    file_system, location = hadoop.locate(context, folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return folder
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new path below the shared folder that the cluster names in `spark.checkpoint.dir`.
+    """A new path, good until the application ends, below the shared folder named in `spark.checkpoint.dir`.
 
     Only a local session without that setting falls back to a temporary folder, since the machines of a cluster
     cannot see each other's disks.
     """
     context = spark.sparkContext
-    root = spark.conf.get(SCRATCH_SETTING, None) or context.getCheckpointDir()
-    if not root and not re.fullmatch(r"local(\[.*\])?", context.master):
+    shared = spark.conf.get(SCRATCH_SETTING, None) or context.getCheckpointDir()
+    if not shared and not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"Set {SCRATCH_SETTING} to a folder that every executor can reach")
-    return _new_path(root or _local_scratch_root(), label)
+    return _new_path(_own_folder(context, shared), label)
 
 
 def _new_path(parent: str, label: str) -> str:
@@ -107,9 +108,6 @@ def materialize(frame: DataFrame, label: str, within: str | None = None) -> Data
     folder = _new_path(within, label) if within else scratch_folder(spark, label)
     with settings.defaults(spark, settings.SHORT_LIVED_SHUFFLES):
         frame.write.parquet(folder)
-    if not within:
-        file_system, location = hadoop.locate(spark, folder)
-        file_system.deleteOnExit(location)
     return spark.read.schema(frame.schema).parquet(folder)
 
 
