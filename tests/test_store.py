@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from crawlsift.jobs.text_store import TextStore
 from crawlsift.operators import sieves
+from crawlsift.plans.store import store_lookup, store_put_get
 from crawlsift.schemas import LONG, PUTS, RECORDS, STORED_TEXTS, STRING, schema_of
 from crawlsift.sinks import keyed_table
 from crawlsift.sinks.commits import CommitLog
@@ -143,3 +144,8 @@ def test_a_retry_changes_repaired_rows_only(spark, awkward, tmp_path):
     after = rows_of(store.read())
     assert repaired and len(after) == len(before)
     assert_same_rows([row[:3] for row in after if row != before[row[0]]], repaired)
+
+
+def test_lookups_can_be_answered_from_a_store_that_was_written(spark, awkward, tmp_path):
+    answers = store_put_get(spark, awkward.folder, str(tmp_path)).drop("last_put_seq")
+    assert_same_rows(store_lookup(spark, awkward.folder, str(tmp_path)), rows_of(answers))
