@@ -3,6 +3,7 @@
 What these mean for lines, word gaps and positions is left to the expressions in `functions.pdf`.
 """
 
+from codecs import charmap_decode
 from collections import defaultdict
 from collections.abc import Callable
 from struct import unpack_from
@@ -13,13 +14,12 @@ from pyspark.sql.types import ArrayType
 
 from crawlsift.formats.base import DamagedDocument, attempt, parsed_column
 from crawlsift.formats.pdf_syntax import PdfFile, statements
-from crawlsift.functions.pdf import OPERATORS, STEP, page_text
+from crawlsift.functions.pdf import OPERATORS, SHOWS_TEXT, STEP, page_text
 from crawlsift.schemas import STRING, schema_of
 from crawlsift.values import MAX_VALUE_BYTES
 from crawlsift.workers import value_udf
 
 _DRAWING = schema_of(pages=ArrayType(ArrayType(STEP)), cause=STRING)
-_NAMES = {name.encode(): name for name in OPERATORS}
 # What a step takes in a Spark value, apart from its strings.
 _STEP_BYTES = 128
 _WINDOWS_1252 = dict(enumerate(bytes(range(256)).decode("windows-1252", "replace")))
@@ -43,7 +43,7 @@ def _decoder(to_unicode: bytes) -> Callable[[bytes], str]:
     characters = {int.from_bytes(code): target.decode("utf-16-be", "replace") for code, target in targets.items()}
     if all(len(code) == 1 for code in targets):
         narrow = _WINDOWS_1252 | characters
-        return lambda shown: shown.decode("latin-1").translate(narrow)
+        return lambda shown: charmap_decode(shown, "strict", narrow)[0]
     wide = defaultdict(lambda: _UNKNOWN, characters).__getitem__
     return lambda shown: "".join(map(wide, unpack_from(f">{len(shown) // 2}H", shown))) + _UNKNOWN * (len(shown) % 2)
 
@@ -51,30 +51,32 @@ def _decoder(to_unicode: bytes) -> Callable[[bytes], str]:
 def _steps(pdf: PdfFile, content: bytes, resources: dict, known: dict, size: int = 0) -> tuple[list[tuple], int]:
     """The steps of a page or form, and `size` plus their bytes. `known` keeps fonts and forms, each parsed once."""
     steps, fonts = [], [known[id(None)]]
-    for operator, operands, _ in statements(content):
-        if operator == b"Tf":
+    for name, operands, _ in statements(content):
+        operator, strings = name.decode("latin-1"), ()
+        if operator in SHOWS_TEXT:
+            operands = operands[-1] if operator == "TJ" else operands[-1:]
+            strings = [fonts[-1](item) if isinstance(item, bytes) else None for item in operands]
+            size += sum(map(len, filter(None, strings)))
+        elif operator == "Tf":
             table = pdf.resolve(resources, "Font", operands[0], "ToUnicode")
             if id(table) not in known:
                 known[id(table)] = _decoder(pdf.stream(table) if isinstance(table, dict) else b"")
             fonts[-1] = known[id(table)]
-        elif operator == b"q":
+        elif operator == "q":
             fonts.append(fonts[-1])
-        elif operator == b"Q" and len(fonts) > 1:
+        elif operator == "Q" and len(fonts) > 1:
             fonts.pop()
-        elif operator == b"Do" and (form := pdf.form(resources, operands[0])):
+        elif operator == "Do" and (form := pdf.form(resources, operands[0])):
             own = pdf.resolve(form, "Resources") or resources
-            if (id(form), id(own)) not in known:
-                inner, inner_size = _steps(pdf, pdf.stream(form), own, known)
-                placed = [("q", [], []), ("cm", _numbers(pdf.listed(form, "Matrix")), []), *inner, ("Q", [], [])]
-                known[id(form), id(own)] = (placed, inner_size) if any(any(step[2]) for step in inner) else ([], 0)
-            drawn, drawn_size = known[id(form), id(own)]
-            steps += drawn
-            size += drawn_size
-        if operator in _NAMES:
-            items = operands[-1] if operator == b"TJ" else operands
-            strings = [fonts[-1](item) if isinstance(item, bytes) else None for item in items]
-            steps.append((_NAMES[operator], _numbers(items), strings))
-            size += _STEP_BYTES + sum(map(len, filter(None, strings)))
+            if (key := (id(form), id(own))) not in known:
+                inner, inner_size = _steps(pdf, pdf.stream(form), own, known, 3 * _STEP_BYTES)
+                placed = [("q", (), ()), ("cm", _numbers(pdf.listed(form, "Matrix")), ()), *inner, ("Q", (), ())]
+                known[key] = (placed, inner_size) if any(shown for _, _, shown in inner) else ([], 0)
+            steps += known[key][0]
+            size += known[key][1]
+        if operator in OPERATORS:
+            steps.append((operator, _numbers(operands), strings))
+            size += _STEP_BYTES
         if size > MAX_VALUE_BYTES:
             raise DamagedDocument("the pages draw more than a Spark value can hold")
     return steps, size

@@ -8,12 +8,13 @@ from crawlsift.functions.base import column_function
 from crawlsift.schemas import STRING, schema_of
 
 _NUMBER, _NUMBERS = DoubleType(), ArrayType(DoubleType())
-# An operator with its operands. Each operand has a place in both arrays, and is null in one of them at least.
+# An operator with its operands. What it shows has a place in both arrays, as a string or as a move between strings.
 STEP = schema_of(operator=STRING, numbers=_NUMBERS, strings=ArrayType(STRING))
 
 _MOVES, _GOES_DOWN = ("Td", "TD"), ("T*", "'", '"')
 _STARTS_LINE = ("BT", "Tm", *_MOVES, *_GOES_DOWN)
-OPERATORS = (*_STARTS_LINE, "Tj", "TJ", "Tf", "TL", "cm", "q", "Q")
+SHOWS_TEXT = ("Tj", "TJ", "'", '"')
+OPERATORS = frozenset([*_STARTS_LINE, *SHOWS_TEXT, "Tf", "TL", "cm", "q", "Q"])
 
 # A move within a line, in thousandths of the font size, from which on it is read as a space.
 _WORD_GAP = -200
@@ -32,11 +33,11 @@ def _starts_line(step: Column) -> Column:
 
 
 def _shown(step: Column) -> Column:
-    def piece(string: Column, number: Column) -> Column:
-        return F.coalesce(string, F.when((step["operator"] == "TJ") & (number <= _WORD_GAP), " "))
+    def piece(string: Column, move: Column) -> Column:
+        return F.coalesce(string, F.when(move <= _WORD_GAP, " "))
 
-    shows_text = step["operator"].isin("Tj", "TJ", "'", '"')
-    return F.when(shows_text, F.array_join(F.zip_with(step["strings"], step["numbers"], piece), "")).otherwise("")
+    joined = F.array_join(F.zip_with(step["strings"], step["numbers"], piece), "")
+    return F.when(F.size(step["strings"]) > 0, joined).otherwise("")
 
 
 @column_function
