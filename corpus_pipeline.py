@@ -81,8 +81,10 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents. Each result is written as Parquet to shared scratch space and read again."""
     docs = read_documents(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = storage.materialize(stage(spark, docs, sf_dir), name)
+    with storage.temporary_folder(spark, "corpus-pipeline") as work:
+        for name, stage in STAGES:
+            is_last = name == STAGES[-1][0]
+            docs = storage.materialize(stage(spark, docs, sf_dir), name, within=None if is_last else work)
     return docs
 
 
