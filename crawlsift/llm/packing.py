@@ -64,7 +64,7 @@ def pack_documents(
     per piece: `doc_id`, `piece` from 0, `start` and `length` in the document's ids, those `ids` as little-endian
     unsigned 32-bit integers, `sequence_id`, and the `offset` there. Other columns are not passed on.
 
-    Only the driver reads `tokenizer_file`. A task packs the pieces of about `instance_bytes` of text at a time.
+    Executors need no access to `tokenizer_file`. A task packs the pieces of about `instance_bytes` of text at a time.
 
     A null or empty text is `end_id` alone. Every row is packed, also if it is repeated or its id is null. Pieces of
     equal length are placed by a hash, so the order and partitioning of distinct rows do not matter.

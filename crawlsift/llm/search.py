@@ -57,7 +57,7 @@ class _Basis:
 
 
 def _fit_basis(vectors: DataFrame, width: int) -> _Basis:
-    """The SVD of all vectors, from their Gram matrix. The driver gets `width` squared numbers."""
+    """The SVD of all vectors, from their Gram matrix. Only its `width` squared numbers are collected."""
 
     def gram_matrix(batches: Batches) -> Iterator[list]:
         gram = np.zeros((width, width))

@@ -64,7 +64,7 @@ def splits_into_words(definition: str) -> bool:
 class Encoder:
     """Gives the ids that the tokenizer gives for whole texts, without special tokens, padding or truncation.
 
-    It is made on the driver. Each task gets a copy, which loads the tokenizer and remembers words for itself.
+    Each task gets a copy, which loads the tokenizer and remembers words for itself.
     """
 
     def __init__(self, definition: str):

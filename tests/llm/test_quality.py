@@ -48,6 +48,7 @@ def test_odd_rows_and_limits(spark):
 
 
 def test_each_rule_removes_its_lines(spark):
+    # The notices and the telephone number are made up for the test.
     good = [prose(1, 90), "", "She said “stop.”", "It costs $5. Call 555-0100", "これは文です。"]
     navigation = ["Home | News | About us.", "Shop > Garden > Tools", "Read more...", "12 comments"]
     boilerplate = ["Copyright 2021 Example Ltd.", "This site uses cookies."]
