@@ -29,6 +29,7 @@ _ESCAPED = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f", b"\
 _ESCAPED |= {b"%0*o" % (digits, code): bytes([code & 0xFF]) for digits in (1, 2, 3) for code in range(8**digits)}
 _INLINE_IMAGE_END = re.compile(rb"\sEI(?!\S)|\Z")
 _SECTION = re.compile(rb"(?<!\d)(\d++)\s++\d++\s++obj|trailer(?=\s*+<<)")
+_SECTION_END = re.compile(rb">>\s*+stream|(?=%s)|\Z" % _SECTION.pattern)
 _STREAM_START, _STREAM_END = re.compile(rb"\r?\n?"), re.compile(rb"\s*endstream")
 
 
@@ -108,8 +109,7 @@ class PdfFile:
 
     def _read_section(self, data: bytes, section: re.Match, streams_end: int) -> int:
         """An object that never closes ends at the next header, so that no part of the file is scanned over and over."""
-        following = _SECTION.search(data, section.end())
-        own = data[section.end() : following.start() if following else None]
+        own = data[section.end() : _SECTION_END.search(data, section.end()).end()]
         operator, operands, length = next(statements(own + b"\nendobj"))
         position = section.end() + min(length, len(own))
         value = operands[0] if operands else None
