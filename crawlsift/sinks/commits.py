@@ -40,7 +40,10 @@ class CommitLog:
         return f"{self._path}/data-{uuid.uuid4().hex}"
 
     def commit(self, base: Version, folders: list[str]) -> Version:
-        """Publish `folders` as the version after `base`. Fails if another writer has published one in the meantime."""
+        """Publish `folders` as the version after `base`. Fails if another writer has published one in the meantime.
+
+        That check is a safeguard, not a lock: only on HDFS does it also catch two commits in the same instant.
+        """
         names = "".join(f"{folder.rpartition('/')[2]}\n" for folder in folders)
         try:
             storage.publish_text(self._spark, self._version_file(base.number + 1), names)
