@@ -13,6 +13,7 @@ Hashes only route and rule out. Every removal rests on a comparison of the bytes
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from crawlsift import storage
 from crawlsift.functions.base import let
 from crawlsift.llm import prefix_free, spans
-from crawlsift.llm.arrays import RollingHashes, ranges, runs
+from crawlsift.llm.arrays import RollingHashes, portions, ranges, runs
 from crawlsift.llm.batches import (
     PORTION_BYTES,
     Batches,
@@ -39,7 +40,8 @@ from crawlsift.llm.groups import in_groups_having
 
 # A row of bytes is known by its document and its offset there.
 _PLACE = [*ROW_KEY, "offset"]
-_SEGMENT_SCHEMA = f"{ROW_KEY_SCHEMA}, offset int, shard long, bytes binary"
+# A segment that is known to be repeated has only its size, and no shard or bytes.
+_SEGMENT_SCHEMA = f"{ROW_KEY_SCHEMA}, offset int, size int, shard long, bytes binary"
 # Each time that a crowded shard is divided, its windows choose among this many times fewer hashes.
 _NARROWING = 6
 _COMPARED_BYTES = 1 << 22
@@ -104,30 +106,36 @@ class _Windows:
                 starts, lengths = np.delete(phrases.starts, repeated), np.delete(phrases.lengths, repeated)
                 # Ruled out are a unique phrase with the byte before it, and the two bytes where texts meet.
                 free = self._avoiding(np.append(starts, offsets) - 1, np.append(starts + lengths, offsets + 1))
-                yield self._segments(batch, hashes, free, choices)
+                yield from self._segments(batch, hashes, free, choices)
 
         return map_batches(parts, cut_candidates, _SEGMENT_SCHEMA)
 
     def divided(self, segments: DataFrame, choices: int) -> DataFrame:
-        """The same windows in shorter segments, whose shards depend on more of each window."""
+        """The same windows in shorter segments, whose shards depend on more of each window.
+
+        The segments at hand are sorted first. Windows that are equal among them are settled, and only one goes on.
+        """
 
         def cut_finer(batches: Batches) -> Iterator[list]:
-            for batch in in_portions(batches, "bytes", PORTION_BYTES // _NARROWING):
+            for batch in in_portions(batches, "bytes"):
                 data, offsets = flat_bytes(batch["bytes"])
-                yield self._segments(batch, RollingHashes(data), self._starts(offsets), choices)
+                is_repeated, distinct = self._compare_neighbours(data, offsets)
+                rows, starts, ends = self._covered(offsets, is_repeated)
+                yield [*_places(batch, rows, starts), ends - starts, pa.nulls(len(rows)), pa.nulls(len(rows))]
+                yield from self._segments(batch, RollingHashes(data), distinct, choices)
 
         return map_batches(segments, cut_finer, _SEGMENT_SCHEMA)
 
-    def _segments(self, batch: pa.RecordBatch, hashes: RollingHashes, starts: np.ndarray, choices: int) -> list:
+    def _segments(self, batch: pa.RecordBatch, hashes: RollingHashes, starts: np.ndarray, choices: int) -> Iterator:
         """Columns of segments for the windows at `starts`. A shard is the least hash of `choices` substrings."""
         data, offsets = flat_bytes(batch["bytes"])
         shards = _sliding_minimum(hashes.sliding(self.length - choices + 1), choices)[starts]
         firsts, counts = runs(shards, starts - np.arange(len(starts)))
-        starts = starts[firsts]
+        starts, shards, sizes = starts[firsts], shards[firsts], counts + self.length - 1
         rows = np.searchsorted(offsets, starts, side="right") - 1
-        row_id, row_hash, offset = (batch[name].to_numpy()[rows] for name in _PLACE)
-        content = substrings(data, starts, counts + self.length - 1)
-        return [row_id, row_hash, offset + starts - offsets[rows], shards[firsts], content]
+        for own in portions(sizes, PORTION_BYTES):
+            places = _places(batch, rows[own], starts[own] - offsets[rows[own]])
+            yield [*places, sizes[own], shards[own], substrings(data, starts[own], sizes[own])]
 
     def repeats(self, distinct: DataFrame) -> DataFrame:
         """For distinct segments, the ranges that repeated windows cover: `digest`, `start` and `end`."""
@@ -135,28 +143,39 @@ class _Windows:
         def search_shards(batches: Batches) -> Iterator[list]:
             for batch in in_whole_groups(in_portions(batches, "bytes"), "shard"):
                 data, offsets = flat_bytes(batch["bytes"])
-                starts = self._starts(offsets)
-                is_repeated = np.repeat(batch["copies"].to_numpy() > 1, np.diff(offsets))
-                is_repeated[self._equal_neighbours(data, offsets, starts)] = True
-
-                starts = starts[is_repeated[starts]]
-                firsts, counts = runs(starts - np.arange(len(starts)))
-                rows = np.searchsorted(offsets, starts[firsts], side="right") - 1
-                first = starts[firsts] - offsets[rows]
-                yield [batch["digest"].take(rows), first, first + counts + self.length - 1]
+                is_repeated, _ = self._compare_neighbours(data, offsets)
+                is_repeated |= np.repeat(batch["copies"].to_numpy() > 1, np.diff(offsets))
+                rows, starts, ends = self._covered(offsets, is_repeated)
+                yield [batch["digest"].take(rows), starts, ends]
 
         shards = distinct.repartition("shard").sortWithinPartitions("shard")
         return map_batches(shards.withColumn("digest", _digest()), search_shards, "digest binary, start int, end int")
 
-    def _equal_neighbours(self, data: np.ndarray, offsets: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """The windows that equal the one before or after them in the suffix array."""
-        ordered, ranks = prefix_free.sort_suffixes(data, offsets, starts, self.length, self._spacing)
-        tied = np.flatnonzero(ranks[1:] == ranks[:-1])
-        windows, found = sliding_window_view(data, self.length), []
+    def _compare_neighbours(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Whether the window at each byte equals a neighbour in the suffix array, and the first of each kind."""
+        ordered, ranks = prefix_free.sort_suffixes(data, offsets, self._starts(offsets), self.length, self._spacing)
+        windows, equals_previous = sliding_window_view(data, self.length), np.zeros(len(ordered), bool)
+        tied = 1 + np.flatnonzero(ranks[1:] == ranks[:-1])
         for places in np.array_split(tied, 1 + len(tied) * self.length // _COMPARED_BYTES):
-            equal = places[(windows[ordered[places]] == windows[ordered[places + 1]]).all(axis=1)]
-            found += [ordered[equal], ordered[equal + 1]]
-        return np.concatenate(found)
+            equals_previous[places] = (windows[ordered[places]] == windows[ordered[places - 1]]).all(axis=1)
+        is_repeated = np.zeros(len(data), bool)
+        is_repeated[ordered] = equals_previous | np.roll(equals_previous, -1)
+        return is_repeated, np.sort(np.minimum.reduceat(ordered, np.flatnonzero(~equals_previous)))
+
+    def _covered(self, offsets: np.ndarray, is_repeated: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each run of repeated windows, its row and the range of that row's bytes that it covers."""
+        starts = self._starts(offsets)
+        starts = starts[is_repeated[starts]]
+        firsts, counts = runs(starts - np.arange(len(starts)))
+        rows = np.searchsorted(offsets, starts[firsts], side="right") - 1
+        within_row = starts[firsts] - offsets[rows]
+        return rows, within_row, within_row + counts + self.length - 1
+
+
+def _places(batch: pa.RecordBatch, rows: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
+    """The `_PLACE` columns for positions within some rows."""
+    row_id, row_hash, offset = (batch[name].to_numpy()[rows] for name in _PLACE)
+    return [row_id, row_hash, offset + starts]
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -189,20 +208,18 @@ def _segments_in_small_shards(parts: DataFrame, windows: _Windows, shard_bytes:
     when the shard depends on the whole window.
     """
     choices = windows.length - windows.length // 8
-    segments, settled = windows.candidate_segments(parts, choices), []
+    segments, settled = storage.materialize(windows.candidate_segments(parts, choices), "segments", work), []
     while choices > 1:
-        segments = storage.materialize(segments, "segments", work)
-        distinct = segments.select("shard", F.xxhash64("bytes"), F.length("bytes").alias("size")).distinct()
+        distinct = segments.dropna(subset="shard").select("shard", F.xxhash64("bytes"), "size").distinct()
         crowded = distinct.groupBy("shard").agg(F.sum("size").alias("size")).where(F.col("size") > shard_bytes)
         crowded, count = storage.materialize_and_count(crowded.select("shard"), "crowded", within=work)
         if not count:
             break
         settled.append(segments.join(crowded, "shard", "left_anti"))
         choices = max(choices // _NARROWING, 1)
-        segments = windows.divided(segments.join(crowded, "shard", "left_semi"), choices)
-    for more in settled:
-        segments = segments.unionByName(more)
-    return segments
+        divided = windows.divided(segments.join(crowded, "shard", "left_semi"), choices)
+        segments = storage.materialize(divided, "segments", work)
+    return reduce(DataFrame.unionByName, settled, segments)
 
 
 def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 400, shard_bytes: int = 1 << 17) -> DataFrame:
@@ -221,9 +238,15 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 400, shard_bytes: in
     with storage.temporary_folder(docs.sparkSession, "suffix-dedup") as work:
         parts = _with_repeated_phrases(windows.parts(docs), windows, work)
         segments = _segments_in_small_shards(parts, windows, shard_bytes, work)
-        repeats = windows.repeats(segments.groupBy("shard", "bytes").agg(F.count("*").alias("copies")))
-        found = segments.select(*_PLACE, _digest().alias("digest")).join(repeats, "digest")
-        found = found.withColumns({bound: F.col("offset") + F.col(bound) for bound in ("start", "end")})
+        sharded, known = segments.where(F.col("shard").isNotNull()), segments.where(F.col("shard").isNull())
+        repeats = windows.repeats(sharded.groupBy("shard", "bytes").agg(F.count("*").alias("copies")))
+        found = (
+            sharded.withColumn("digest", _digest())
+            .join(repeats, "digest")
+            .select(*_PLACE, "start", "end")
+            .union(known.select(*_PLACE, F.lit(0), "size"))
+            .withColumns({bound: F.col("offset") + F.col(bound) for bound in ("start", "end")})
+        )
         merged = storage.materialize(spans.merge_ranges(found), "repeated-spans")
 
     def outside_spans(data: Column) -> Column:

@@ -15,6 +15,8 @@ from crawlsift.llm.suffix_dedup import remove_repeated_bytes
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
 from tests.support import assert_same_rows, rows_of
 
+FRAGMENTS = st.sampled_from([b"a", b"b", b"\0", b"\xff", b"ab" * 9, b"the same words"])
+
 
 def without_repeats(rows: list[tuple], length: int) -> list[tuple]:
     """The id, the removed spans and the kept bytes of each row, by counting every window."""
@@ -38,11 +40,7 @@ def assert_matches_brute_force(spark, rows: list[tuple], length: int, **options)
 
 
 @settings(deadline=None, max_examples=300, database=None)
-@given(
-    st.lists(st.lists(st.sampled_from([b"a", b"b", b"\0", b"\xff", b"ab" * 9, b"the same words"]), min_size=1), min_size=1),
-    st.integers(1, 200),
-    st.integers(1, 12),
-)
+@given(st.lists(st.lists(FRAGMENTS, min_size=1), min_size=1), st.integers(1, 200), st.integers(1, 12))
 def test_dictionary_and_parse_give_the_order_of_the_suffixes(parts, depth, spacing):
     texts = [b"".join(own) for own in parts]
     suffixes = [text[start:][:depth] for text in texts for start in range(len(text))]
@@ -94,6 +92,7 @@ def test_texts_spliced_from_one_another(spark, length):
 def test_crowded_shards_are_divided_without_loss(spark):
     passage = prose("quoted", 75)
     rows = [(number, f"{prose(number, 20)} {passage} {prose(-number, 20)}") for number in range(200)]
+    rows += [(number, f"{prose(number, 9)} {'over and ' * (number - 160)}") for number in range(200, 260)]
     assert_matches_brute_force(spark, rows, 400, shard_bytes=900)
 
 
