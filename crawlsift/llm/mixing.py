@@ -119,7 +119,9 @@ def _dealt_blocks(spark: SparkSession, quotas: np.ndarray, shard_blocks: int, se
                 sources, blocks = splitting_tree.draw_blocks(quotas, shard, shard_count, seed)
                 yield [sources, blocks, np.full(len(blocks), shard)]
 
-    return map_batches(spark.range(shard_count), draw_blocks, "number long, block long, shard long")
+    blocks = map_batches(spark.range(shard_count), draw_blocks, "number long, block long, shard long")
+    # Spark takes the blocks to be as few as the shards, and without the hint would broadcast them.
+    return blocks.hint("shuffle_hash")
 
 
 def plan_mix(
