@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crawlsift import storage
@@ -160,19 +160,23 @@ def _search_bands(queries: DataFrame, bands: DataFrame, basis: _Basis, k: int, b
             found.append(np.column_stack([*askers, best[:, 1:]]))
         return pa.table(list(np.concatenate(found).T), ["query_id", "query_hash", "vec_id", "score"])
 
-    last_band = queries.agg(F.max("last_band")).first()[0]
     block = F.pmod(F.xxhash64("vec_id", "vector"), F.lit(blocks)).cast("int")
     visits = queries.withColumns({"query_hash": F.xxhash64("vector"), "block": block})
     visits = visits.withColumn("band", F.explode(F.sequence(F.lit(0), "last_band")))
-    visited = bands.where(F.col("band") <= last_band)
-    visited = visited.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    visited = bands.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     cells = visits.groupBy("block", "band").cogroup(visited.groupBy("block", "band"))
     return cells.applyInArrow(search_band, _MATCH_SCHEMA)
 
 
-def _ranked(matches: DataFrame, k: int) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy("query_id", "query_hash").orderBy(F.desc("score"), "vec_id"))
-    return matches.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+def _ranked(matches: DataFrame, k: int, band_count: int) -> DataFrame:
+    """A query that ties in every band has k matches from each, so they are merged in two steps."""
+
+    def best_per(rows: DataFrame, *more: Column) -> DataFrame:
+        by_score = Window.partitionBy("query_id", "query_hash", *more).orderBy(F.desc("score"), "vec_id")
+        return rows.withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= k)
+
+    salt = F.pmod(F.xxhash64("vec_id"), F.lit(math.isqrt(band_count)))
+    return best_per(best_per(matches, salt)).select("query_id", "rank", "vec_id", "score")
 
 
 def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int, block_components: int = 1 << 20) -> DataFrame:
@@ -192,7 +196,7 @@ def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int, block_com
         vectors = storage.materialize(_distinct_vectors(vectors), "vectors", work)
         (query_count, query_width), (count, width) = _count_and_width(queries), _count_and_width(vectors)
         if not query_count or not count:
-            return _ranked(spark.createDataFrame([], _MATCH_SCHEMA), k)
+            return _ranked(spark.createDataFrame([], _MATCH_SCHEMA), k, 1)
         width = max(width, query_width)
         block_rows = math.ceil(block_components / width)
 
@@ -204,8 +208,10 @@ def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int, block_com
         bands = storage.materialize(bands.select("band", "vec_id", "vector", "norm"), "bands", work)
         basis = _fit_basis(vectors, width)
         seeded = storage.materialize(_with_floors(queries, bands, basis, k, k + block_rows // 8), "floors", work)
-        matches = _search_bands(seeded, bands, basis, k, math.ceil(query_count / block_rows))
-        return storage.materialize(_ranked(matches, k), "matches")
+        band_count = seeded.agg(F.max("last_band")).first()[0] + 1
+        reached = bands.where(F.col("band") < band_count)
+        matches = _search_bands(seeded, reached, basis, k, math.ceil(query_count / block_rows))
+        return storage.materialize(_ranked(matches, k, band_count), "matches")
 
 
 def quantize(embeddings: DataFrame, scale: int) -> DataFrame:
