@@ -21,8 +21,12 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# Once a step's result is written, nothing reads its shuffle files. Spark would keep them until a garbage collection.
-SHORT_LIVED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# For steps that write an intermediate table. Nothing reads their shuffle files afterwards, which Spark would keep
+# until a garbage collection. Arrow batches are held several times over outside the heap, so they stay small.
+INTERMEDIATE_STEP = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 @contextmanager

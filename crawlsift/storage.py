@@ -106,7 +106,7 @@ def materialize(frame: DataFrame, label: str, within: str | None = None) -> Data
     """
     spark = frame.sparkSession
     folder = _new_path(within, label) if within else scratch_folder(spark, label)
-    with settings.defaults(spark, settings.SHORT_LIVED_SHUFFLES):
+    with settings.defaults(spark, settings.INTERMEDIATE_STEP):
         frame.write.parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
 
