@@ -17,6 +17,12 @@ Batches = Iterator[pa.RecordBatch]
 PORTION_BYTES = 1 << 19
 
 
+def release_memory() -> None:
+    """Return freed memory to the system. A worker outlives its tasks, and would otherwise keep the peaks of all."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_batches(frame: DataFrame, function: Callable[[Batches], Iterable[list]], schema: str | StructType) -> DataFrame:
     """`mapInArrow` for a function that yields lists of NumPy or Arrow columns. Unsigned hashes keep their bits."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -26,9 +32,11 @@ def map_batches(frame: DataFrame, function: Callable[[Batches], Iterable[list]],
         return column.view(np.int64) if isinstance(column, np.ndarray) and column.dtype == np.uint64 else column
 
     def apply(batches: Batches) -> Batches:
+        release_memory()
         for columns in function(batches):
             if len(columns[0]):
                 yield pa.record_batch([signed(column) for column in columns], schema=arrow_schema)
+        release_memory()
 
     apply.__name__ = function.__name__
     return frame.mapInArrow(apply, struct)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from crawlsift import storage
 from crawlsift.llm.arrays import portions, ranges, scramble
-from crawlsift.llm.batches import PORTION_BYTES, Batches, map_batches
+from crawlsift.llm.batches import PORTION_BYTES, Batches, map_batches, release_memory
 from crawlsift.llm.characters import Words, words_in
 from crawlsift.llm.documents import with_fields
 from crawlsift.llm.groups import collect_groups
@@ -149,6 +149,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
 
     def predict_languages(texts: pa.Array) -> pa.Array:
+        release_memory()
         sizes = pc.binary_length(texts).to_numpy() + len(model.languages)
         languages, scores = zip(*(model.predict(texts[rows]) for rows in portions(sizes, PORTION_BYTES)))
         columns = [pa.array(np.concatenate(languages), pa.string()), pa.array(np.concatenate(scores))]

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from crawlsift.functions.base import total
 from crawlsift.llm import bins
 from crawlsift.llm.arrays import offsets_of, owners_of, ranges, scramble
-from crawlsift.llm.batches import Batches, binary_array, in_portions, map_batches
+from crawlsift.llm.batches import Batches, binary_array, in_portions, map_batches, release_memory
 from crawlsift.llm.documents import row_key, text_or_empty
 from crawlsift.llm.tokens import ID_TYPE, Encoder
 
@@ -73,6 +73,7 @@ def pack_documents(
         raise ValueError("capacity must be at least 1")
 
     def pack_instance(key: tuple, pieces: pa.Table) -> pa.Table:
+        release_memory()
         order = np.argsort(pieces["lot"].to_numpy())
         numbers, offsets = np.empty_like(order), np.empty_like(order)
         numbers[order], offsets[order] = bins.pack(pieces["length"].to_numpy()[order].tolist(), capacity)
