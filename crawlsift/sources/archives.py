@@ -79,11 +79,7 @@ def _read_each(archives: DataFrame, rows_of: _RowMaker, schema: StructType, spli
 
     if "content" in archives.columns:
         return flat_map(archives.select("file_path", "content"), read_held_archive, schema)
-    if archives.isStreaming:
-        stretches = archives.select("file_path", "uri", F.lit(0).alias("start"), "file_size")
-    else:
-        stretches = stretches_of(archives, split_bytes)
-    return flat_map(stretches, read_stored_archive, schema)
+    return flat_map(stretches_of(archives, split_bytes), read_stored_archive, schema)
 
 
 @column_function

@@ -45,6 +45,28 @@ def _can_be_cut(stream: BinaryIO | None) -> bool:
     return stream is not None and not is_compressed_whole(StoredFile(stream))
 
 
+def _chained(files: DataFrame, split_bytes: int) -> DataFrame:
+    """The `STRETCHES` of listed files, from start to end. Those that are not among a file's `hops` are measured."""
+    opened: dict = {}
+    limit = value_limit(files.sparkSession)
+
+    def follow_hops(file_path: str, uri: str, size: int, hops: list[dict]) -> Iterator[tuple]:
+        guessed, start = {hop["start"]: hop["stop"] for hop in hops}, 0
+        with open_file(uri, opened) as stream:
+            if guessed.get(0) == size or not _can_be_cut(stream):
+                yield file_path, uri, 0, size
+                return
+            while start < size:
+                if not (stop := guessed.get(start)):
+                    reader = ArchiveReader(stream, start, (start // split_bytes + 1) * split_bytes, limit)
+                    deque(reader, maxlen=0)
+                    stop = reader.resume_at or size
+                yield file_path, uri, start, stop
+                start = stop
+
+    return flat_map(files.select(*LISTING.names, "hops"), follow_hops, STRETCHES)
+
+
 def _cut(large: DataFrame, split_bytes: int, cost: int) -> DataFrame:
     opened: dict = {}
     limit = value_limit(large.sparkSession)
@@ -62,35 +84,35 @@ def _cut(large: DataFrame, split_bytes: int, cost: int) -> DataFrame:
                     yield file_path, uri, size, start, reader.resume_at or size
                     return
 
-    def follow_hops(file_path: str, uri: str, size: int, hops: list[dict]) -> Iterator[tuple]:
-        guessed, start = {hop["start"]: hop["stop"] for hop in hops}, 0
-        with open_file(uri, opened) as stream:
-            while start < size:
-                stop = guessed.get(start)
-                if stream and not stop:
-                    reader = ArchiveReader(stream, start, (start // split_bytes + 1) * split_bytes, limit)
-                    deque(reader, maxlen=0)
-                    stop = reader.resume_at
-                yield file_path, uri, start, stop or size
-                start = stop or size
-
     boundaries = F.sequence(F.lit(0).cast(LONG), F.col("file_size") - 1, F.lit(split_bytes).cast(LONG))
     ranges = large.select(*LISTING.names, F.explode(boundaries).alias("boundary"))
     hops = flat_map(deal_out(ranges, cost), guess_hop, _HOPS)
     # A file has one hop per `split_bytes`: at the default, 512 pairs of numbers for each terabyte.
     per_file = hops.groupBy(LISTING.names).agg(F.collect_list(F.struct("start", "stop")).alias("hops"))
-    return storage.materialize(flat_map(per_file, follow_hops, STRETCHES), "stretches")
+    return storage.materialize(_chained(per_file, split_bytes), "stretches")
+
+
+def _whole(files: DataFrame) -> DataFrame:
+    return files.select("file_path", "uri", F.lit(0).cast(LONG).alias("start"), F.col("file_size").alias("stop"))
+
+
+def _stretches_of_stream(listing: DataFrame, split_bytes: int) -> DataFrame:
+    """Gathering guesses would take state. So one task skims a large archive for its cuts, and many extract it."""
+    is_large = F.col("file_size") > split_bytes
+    large = listing.where(is_large).withColumn("hops", F.array().cast("array<struct<start: long, stop: long>>"))
+    cut = _chained(large, split_bytes).repartition(listing.sparkSession.sparkContext.defaultParallelism)
+    return _whole(listing.where(~is_large)).unionByName(cut)
 
 
 def stretches_of(listing: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
-    """The listed archives as `STRETCHES` of about `split_bytes` at most, partitioned for reading."""
+    """The archives of a listing or a stream as `STRETCHES` of about `split_bytes` at most, partitioned for reading."""
+    if listing.isStreaming:
+        return _stretches_of_stream(listing, split_bytes)
     cost, largest = listing.agg(reading_cost("file_size"), F.max("file_size")).first()
     share = max(_SMALLEST_SHARE_BYTES, cost // listing.sparkSession.sparkContext.defaultParallelism)
     split_bytes = min(split_bytes, share)
     is_large = F.col("file_size") > split_bytes
-    stretches = listing.where(~is_large).select(
-        "file_path", "uri", F.lit(0).cast(LONG).alias("start"), F.col("file_size").alias("stop")
-    )
+    stretches = _whole(listing.where(~is_large))
     if largest and largest > split_bytes:
         stretches = stretches.unionByName(_cut(listing.where(is_large), split_bytes, cost))
     return deal_out(stretches, cost)

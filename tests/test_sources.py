@@ -9,7 +9,7 @@ import pytest
 from crawlsift.operators.audits import audit_archives
 from crawlsift.plans.archives import record_index
 from crawlsift.sources import members
-from crawlsift.sources.archives import scan_blocks, scan_records
+from crawlsift.sources.archives import scan_blocks, scan_records, watch_folder
 from crawlsift.sources.folders import list_files, load_files, read_files
 from crawlsift.sources.framing import ArchiveReader, Frame, Loss
 from crawlsift.sources.splits import stretches_of
@@ -93,6 +93,18 @@ def test_a_large_archive_is_shared_among_tasks(spark, tmp_path, deceptive_archiv
     assert sum(lengths) == len(deceptive_archives["members.warc.gz"]) and max(lengths) < 10_000
 
 
+def test_large_archives_of_a_stream_are_shared_among_tasks(spark, tmp_path, deceptive_archives):
+    inbox, output = write_files(tmp_path / "in", deceptive_archives), str(tmp_path / "out")
+    columns = ["file_path", "file_offset", "block"]
+    blocks = scan_blocks(watch_folder(spark, inbox), 5000).selectExpr(*columns, "spark_partition_id() AS task")
+    writer = blocks.writeStream.option("checkpointLocation", str(tmp_path / "checkpoint"))
+    writer.trigger(availableNow=True).start(output).awaitTermination()
+
+    found = spark.read.parquet(output)
+    assert_same_rows(found.select(columns), rows_of(scan_blocks(list_files(spark, inbox)).select(columns)))
+    assert found.where("file_path = 'members.warc.gz'").select("task").distinct().count() > 1
+
+
 @pytest.mark.parametrize("pack", [b"".join, lambda records: b"".join(map(gzipped, records))])
 def test_an_archive_cut_at_any_byte(pack, monkeypatch):
     monkeypatch.setattr(members, "READ_BYTES", 7)
