@@ -1,4 +1,4 @@
-"""Session settings that suit particular steps. They apply for that step only, and never override the user's own."""
+"""Session settings that suit particular steps. They never override the user's own."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -21,20 +21,26 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Arrow batches are held several times over outside the heap, in the JVM and in Python.
+SMALL_ARROW_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+
 # For steps that write an intermediate table. Nothing reads their shuffle files afterwards, which Spark would keep
-# until a garbage collection. Arrow batches are held several times over outside the heap, so they stay small.
-INTERMEDIATE_STEP = {
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
-}
+# until a garbage collection.
+INTERMEDIATE_STEP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true", **SMALL_ARROW_BATCHES}
 
 
-@contextmanager
-def defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Fill in the settings that the session leaves open. A stream keeps those that it was started with."""
+def fill_in(spark: SparkSession, settings: dict[str, str]) -> list[str]:
+    """Make the settings that the session leaves open, until they are unset, and return their names."""
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, settings[name])
+    return unset
+
+
+@contextmanager
+def defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """`fill_in` for one block. A stream keeps the settings that it was started with."""
+    unset = fill_in(spark, settings)
     try:
         yield
     finally:
