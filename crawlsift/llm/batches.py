@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -23,6 +23,13 @@ def release_memory() -> None:
     pa.system_memory_pool().release_unused()
 
 
+def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A few rows as part of the plan. Given as a list, they would start a second set of workers on each executor."""
+    struct = StructType.fromDDL(schema)
+    named = [dict(zip(struct.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)
+
+
 def map_batches(frame: DataFrame, function: Callable[[Batches], Iterable[list]], schema: str | StructType) -> DataFrame:
     """`mapInArrow` for a function that yields lists of NumPy or Arrow columns. Unsigned hashes keep their bits."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

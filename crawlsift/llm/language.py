@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from crawlsift import storage
 from crawlsift.llm.arrays import portions, ranges, scramble
-from crawlsift.llm.batches import PORTION_BYTES, Batches, map_batches, release_memory
+from crawlsift.llm.batches import PORTION_BYTES, Batches, map_batches, release_memory, small_table
 from crawlsift.llm.characters import Words, words_in
 from crawlsift.llm.documents import with_fields
 from crawlsift.llm.groups import collect_groups
@@ -115,7 +115,7 @@ def train_language_model(
     rows = collect_groups(labelled, "lang", F.count("*"), MAX_LANGUAGES)
     rates = [(lang, speaker, rows_per_language / count) for speaker, (lang, count) in enumerate(rows.items())]
     sample = (
-        labelled.join(F.broadcast(spark.createDataFrame(rates, "lang string, speaker int, rate double")), "lang")
+        labelled.join(F.broadcast(small_table(spark, rates, "lang string, speaker int, rate double")), "lang")
         .where(F.pmod(F.xxhash64("text"), F.lit(_LOTS)) < F.col("rate") * _LOTS)
         .select("speaker", "text")
     )

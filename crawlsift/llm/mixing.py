@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from crawlsift import storage
 from crawlsift.llm import splitting_tree
-from crawlsift.llm.batches import Batches, map_batches
+from crawlsift.llm.batches import Batches, map_batches, small_table
 from crawlsift.llm.documents import ROW_KEY, SPACE, WORD, keyed_rows, row_key, text_or_empty, word_count
 from crawlsift.llm.groups import collect_groups, join_groups
 from crawlsift.operators.skew import shuffle_partitions
@@ -149,7 +149,8 @@ def plan_mix(
     sizes = collect_groups(sized, "source", F.sum("size"), MAX_SOURCES)
     targets = source_targets(sizes, weights(list(sizes)) if callable(weights) else weights, scale, max_epochs)
     quotas = [round(target) for target in targets.values()]
-    sources = spark.createDataFrame(
+    sources = small_table(
+        spark,
         zip(range(len(sizes)), sizes, sizes.values(), targets.values(), quotas),
         "number long, source string, source_size long, target double, quota long",
     )

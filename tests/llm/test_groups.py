@@ -2,7 +2,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from crawlsift import storage
+from crawlsift.llm.batches import small_table
 from crawlsift.llm.groups import collect_groups, in_groups_having, with_group_values
+from tests.support import plan_of, rows_of
 
 ROWS = 300_000
 
@@ -34,3 +36,9 @@ def test_labels_are_collected_in_order_and_only_up_to_a_bound(spark):
     assert list(collect_groups(rows, "label", F.count("*"), 3).items()) == [("B", 1), ("b", 2), (None, 1)]
     with pytest.raises(ValueError, match="more than 2"):
         collect_groups(rows, "label", F.count("*"), 2)
+
+
+@pytest.mark.parametrize("rows", [[], [("å", 2**40, 0.5), (None, 0, None)]])
+def test_a_small_table_is_part_of_the_plan(spark, rows):
+    table = small_table(spark, iter(rows), "label string, size long, rate double")
+    assert rows_of(table) == rows and "LocalTableScan" in plan_of(table)
