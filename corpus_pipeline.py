@@ -3,6 +3,9 @@
 Each stage takes a session, the documents that the stage before it kept, and the folder of the input tables. All but
 the last return the columns of `DOCUMENT_COLUMNS`; any others are ignored. An empty table passes through every stage.
 
+The first and the last stage pass whole texts to Python while their caller writes the result. They therefore leave the
+session with small Arrow batches, unless it names a size of its own; `run` puts the session back as it was.
+
     spark-submit corpus_pipeline.py <folder that holds documents.parquet> <new output folder>
 """
 
@@ -11,7 +14,7 @@ import argparse
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlsift import storage
+from crawlsift import settings, storage
 from crawlsift.llm.language import has_letter, identify_languages, train_language_model
 from crawlsift.llm.packing import assemble_sequences
 from crawlsift.llm.queries import read_documents, standard_mix, standard_packing
@@ -32,6 +35,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Texts that are null or have no letter go; if no row has a label, only those. A null `lang` is filled with the
     prediction. Repeated rows stay or go together.
     """
+    settings.fill_in(spark, settings.SMALL_ARROW_BATCHES)
     model = train_language_model(docs)
     is_accepted = F.col("score") >= MIN_LANGUAGE_SCORE if model.languages else has_letter(F.col("text"))
     kept = identify_languages(docs.select(*DOCUMENT_COLUMNS), model).where(is_accepted)
@@ -66,6 +70,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize and pack every row, repeats included: a row per piece, with its ids and its place in a sequence."""
+    settings.fill_in(spark, settings.SMALL_ARROW_BATCHES)
     return standard_packing(docs)
 
 
@@ -81,7 +86,10 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents. Each result is written as Parquet to shared scratch space and read again."""
     docs = read_documents(spark, sf_dir)
-    with storage.temporary_folder(spark, "corpus-pipeline") as work:
+    with (
+        settings.defaults(spark, settings.SMALL_ARROW_BATCHES),
+        storage.temporary_folder(spark, "corpus-pipeline") as work,
+    ):
         for name, stage in STAGES:
             is_last = name == STAGES[-1][0]
             docs = storage.materialize(stage(spark, docs, sf_dir), name, within=None if is_last else work)
