@@ -6,6 +6,13 @@ from tests.llm.corpus import SCHEMA, documents, odd_rows, prose, with_clashing_c
 from tests.support import assert_same_rows, rows_of
 
 STAGES = dict(corpus_pipeline.STAGES)
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+@pytest.fixture(autouse=True)
+def default_batches_afterwards(spark):
+    yield
+    spark.conf.unset(BATCH_BYTES)
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
@@ -56,6 +63,15 @@ def test_later_stages_on_odd_rows(spark, name, left_out):
     assert {row.doc_id for row in result.collect()} == {row[0] for row in odd_rows()} - left_out
 
 
+@pytest.mark.parametrize("name", ["language_id", "best_fit_packing"])
+def test_results_are_written_in_small_batches_unless_the_session_names_a_size(spark, name):
+    STAGES[name](spark, documents(spark, []), "")
+    assert spark.conf.get(BATCH_BYTES) == "8m"
+    spark.conf.set(BATCH_BYTES, "32m")
+    STAGES[name](spark, documents(spark, []), "")
+    assert spark.conf.get(BATCH_BYTES) == "32m"
+
+
 def test_without_labels_only_texts_without_a_letter_go(spark):
     kept = STAGES["language_id"](spark, documents(spark, [(1, "word"), (2, "42"), (3, None)]), "")
     assert rows_of(kept.select("doc_id", "lang")) == [(1, "und")]
@@ -66,3 +82,4 @@ def test_empty_table_through_the_command_line(spark, tmp_path):
     corpus_pipeline.main([str(tmp_path), str(tmp_path / "sequences")])
     sequences = spark.read.parquet(str(tmp_path / "sequences"))
     assert sequences.columns == ["sequence_id", "ids", "doc_ids", "offsets"] and sequences.isEmpty()
+    assert spark.conf.get(BATCH_BYTES, None) is None
