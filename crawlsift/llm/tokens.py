@@ -83,6 +83,9 @@ class Encoder:
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_padding()
         tokenizer.no_truncation()
+        # A model's own cache of words is not freed with it, so a worker would grow by megabytes with every task.
+        if hasattr(tokenizer.model, "_resize_cache"):
+            tokenizer.model._resize_cache(0)
         return tokenizer
 
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from crawlsift.llm import bins, queries
+from crawlsift.llm.batches import release_memory
 from crawlsift.llm.packing import assemble_sequences, pack_documents
 from crawlsift.llm.tokens import Encoder, splits_into_words
 from tests.llm.corpus import documents, odd_rows, with_clashing_columns
@@ -122,3 +123,17 @@ def test_odd_rows_over_several_instances(spark, tokenizer_file, tokenizer):
 
 def test_empty_table(spark, tokenizer_file):
     assert rows_of(pack_documents(documents(spark, []), tokenizer_file)) == []
+
+
+@pytest.mark.skipif(not os.path.exists("/proc/self/statm"), reason="reads the memory of a Linux process")
+def test_a_worker_does_not_grow_with_its_tasks(tokenizer_file, sample):
+    definition, texts = Path(tokenizer_file).read_text(), pa.array([row[1] or "" for row in sample[:200]])
+
+    def resident_bytes_after(tasks: int) -> int:
+        for _ in range(tasks):
+            Encoder(definition).encode(texts)
+        release_memory()
+        return int(Path("/proc/self/statm").read_text().split()[1]) * os.sysconf("SC_PAGE_SIZE")
+
+    warmed_up = resident_bytes_after(4)
+    assert resident_bytes_after(16) - warmed_up < 30 << 20
