@@ -8,8 +8,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from crawlsift.llm import prefix_free, queries
-from crawlsift.llm.arrays import offsets_of
+from crawlsift.llm import prefix_free, queries, suffix_dedup
+from crawlsift.llm.arrays import RollingHashes, offsets_of
 from crawlsift.llm.batches import PORTION_BYTES
 from crawlsift.llm.suffix_dedup import remove_repeated_bytes
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
@@ -51,6 +51,18 @@ def test_dictionary_and_parse_give_the_order_of_the_suffixes(parts, depth, spaci
     assert len(windows) == len(dict(windows))
 
 
+@settings(deadline=None, max_examples=300, database=None)
+@given(st.lists(st.lists(FRAGMENTS, min_size=1), min_size=1), st.integers(2, 60))
+def test_neighbours_in_that_order_show_every_repeated_window(parts, length):
+    texts = [b"".join(own).ljust(length) for own in parts]
+    joined, offsets = b"".join(texts), offsets_of([len(text) for text in texts])
+    starts = [start for first, end in zip(offsets, offsets[1:]) for start in range(first, end - length + 1)]
+    counts = Counter(joined[start : start + length] for start in starts)
+    is_repeated, _ = suffix_dedup._Windows(length)._compare_neighbours(np.frombuffer(joined, np.uint8), offsets)
+    expected = [start for start in starts if counts[joined[start : start + length]] > 1]
+    assert np.flatnonzero(is_repeated).tolist() == expected
+
+
 def test_repeats_in_the_sample(spark, sample_folder, sample):
     expected = [
         (doc_id, len(row[1].encode()), len(row[1].encode()) - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
@@ -96,5 +108,42 @@ def test_crowded_shards_are_divided_without_loss(spark):
     assert_matches_brute_force(spark, rows, 400, shard_bytes=900)
 
 
+def test_only_text_that_is_in_doubt_is_sorted(spark, monkeypatch):
+    sorted_bytes = spark.sparkContext.accumulator(0)
+
+    class CountingWindows(suffix_dedup._Windows):
+        def _compare_neighbours(self, data, offsets):
+            sorted_bytes.add(len(data))
+            return super()._compare_neighbours(data, offsets)
+
+    monkeypatch.setattr(suffix_dedup, "_Windows", CountingWindows)
+    originals = [prose(number, 400) for number in range(30)]
+    edited = [re.sub("(.{380}).", r"\1#", text) for text in originals[15:]]
+    quoting = [f"{prose(-number, 30)} {prose('quoted', 90)} {prose(number, 30, 'de')}" for number in (1, 2)]
+    assert_matches_brute_force(spark, list(enumerate([*originals, *originals[:15], *edited, *quoting])), 400)
+    assert 0 < sorted_bytes.value < 5_000
+
+
+def test_different_windows_with_one_hash_are_kept(spark):
+    # A Thue-Morse word and its complement have the same polynomial hash modulo 2**64.
+    texts = ["".join(letters[place.bit_count() % 2] for place in range(2048)) for letters in ("ab", "ba")]
+    assert len({RollingHashes(np.frombuffer(text.encode(), np.uint8)).sliding(2048).item() for text in texts}) == 1
+    segments = spark.createDataFrame([(0, text.encode(), 1) for text in texts], "shard long, bytes binary, copies long")
+    assert rows_of(suffix_dedup._Windows(2048).repeats(segments)) == []
+
+
+def test_shared_passages_are_judged_by_their_bytes_and_not_their_words(spark, tmp_path):
+    passages = [prose(f"shared {number}", 51 + number) for number in range(30)]
+    assert min(map(len, passages)) < 400 < max(map(len, passages))
+    cases = [(prose(f"clean {number}", 200), 0) for number in range(30)]
+    for mark in "<>":
+        for number, passage in enumerate(passages):
+            text = mark.join([prose(f"before {mark}{number}", 70), passage, prose(f"after {mark}{number}", 70)])
+            cases.append((text, len(passage) if len(passage) >= 400 else 0))
+    documents(spark, list(enumerate(text for text, _ in cases))).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.repeated_bytes(spark, str(tmp_path)).select("doc_id", "n_bytes", "n_removed")
+    assert_same_rows(found, [(doc_id, len(text), removed) for doc_id, (text, removed) in enumerate(cases)])
+
+
 def test_empty_table(spark):
     assert rows_of(remove_repeated_bytes(documents(spark, []))) == []
