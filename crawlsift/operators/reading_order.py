@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crawlsift import media
-from crawlsift.formats.pdf import read_drawing
+from crawlsift.formats.pdf import stream_drawing
 from crawlsift.functions.pdf import placed_lines
 from crawlsift.functions.text import tidy
 from crawlsift.operators.documents import may_be
@@ -41,7 +41,8 @@ def _drawn_pieces(files: DataFrame) -> DataFrame:
 
     The partitioning by file serves all later steps. Rows are small but sorted often, so it is not merged by size.
     """
-    drawings = files.where(may_be("content", media.PDF)).select("file_path", read_drawing(F.col("content")).alias("it"))
+    pdfs = files.where(may_be("content", media.PDF))
+    drawings = pdfs.select("file_path", stream_drawing(F.col("content")).alias("it"))
     pages = (
         drawings.select("file_path", F.transform("it.pages", lambda steps: placed_lines(steps)).alias("pages"))
         .repartition(shuffle_partitions(files.sparkSession), "file_path")
